@@ -1,0 +1,19 @@
+"""The jobs' default arguments, which describe the review of the trading year 2025."""
+
+from datetime import date, datetime
+
+YEAR = 2025
+YEAR_OPENING = datetime(YEAR, 1, 1)
+CLOSING_DAY = date(YEAR, 12, 31)
+CLOSING_RUN_TIME = datetime(YEAR + 1, 1, 1, 6)
+
+FIRST_QUARTER_START = date(YEAR, 1, 1)
+FIRST_QUARTER_END = date(YEAR, 3, 31)
+
+# Models learn from the time before these days and are checked against the rest of the year.
+SECOND_HALF_START = date(YEAR, 7, 1)
+LAST_QUARTER_START = date(YEAR, 10, 1)
+LAST_30_DAYS_START = date(YEAR, 12, 2)
+
+# A search for laptops as it comes from a search box, padded and in capitals.
+SEARCH_TEXT = " НОУТ "
