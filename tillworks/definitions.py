@@ -4,6 +4,7 @@ They are written for clarity and not for scale, and the tests hold each job to i
 files lie in an `sql` folder beside the code that they describe.
 """
 
+from functools import cache
 from importlib.resources import files
 
 PACKAGES = ("tillworks.operators", "tillworks.streaming", "tillworks.models")
@@ -19,10 +20,15 @@ def defined_jobs() -> list[str]:
 
 def sql_definition(job: str) -> str:
     """The complete statement for a job."""
-    statements = _statements()
-    return f"{statements[SHARED_TERMS]}SELECT * FROM (\n{statements[job]})"
+    return with_shared_terms(_statements()[job])
 
 
+def with_shared_terms(query: str) -> str:
+    """A query completed with the shared common table expressions."""
+    return f"{_statements()[SHARED_TERMS]}SELECT * FROM (\n{query})"
+
+
+@cache
 def _statements() -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

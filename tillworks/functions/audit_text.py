@@ -100,4 +100,5 @@ def line_pattern(field: str, old: str, new: str = r"[^\n]*") -> str:
 
 
 def _translated(value: Column, words: Mapping[str, str]) -> Column:
-    return F.try_element_at(F.create_map(*(F.lit(w) for pair in words.items() for w in pair)), value)
+    glossary = F.create_map(*(F.lit(word) for pair in words.items() for word in pair))
+    return F.try_element_at(glossary, value)

@@ -23,7 +23,7 @@ def amount(quantity: ColumnOrName, price: ColumnOrName = "price") -> Column:
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient to two places, halves away from zero; null if the denominator is 0.
 
-    Spark's decimal division rounds to six places, and rounding that again can cross a half.
+    A decimal quotient is already rounded to six places, and rounding it again can cross a half.
     Dropping the remainder first cuts the quotient at three places, which never can.
     """
     scaled = as_column(numerator).cast(AMOUNT) * 1000

@@ -29,12 +29,10 @@ def client_clusters(store: Store, k: int = 8, seed: int = 1) -> DataFrame:
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) * (own - centre))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
     # There are k centres, so broadcasting them is safe.
     return assigned.join(F.broadcast(centres), "cluster").select(
-        "user_id",
-        "purchase_count",
-        F.col("cluster").cast("long"),
-        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term)).alias("distance"),
+        "user_id", "purchase_count", F.col("cluster").cast("long"), distance.alias("distance")
     )
 
 

@@ -154,6 +154,8 @@ def _best_discount() -> Column:
 
     def merit(discount: Column) -> Column:
         units = _units_at(discount)
-        return F.struct(units >= F.col("stock"), units * (100 - discount), (-discount).alias("less"))
+        # Takings are rounded so that floating-point noise cannot favour a deeper discount.
+        clears, takings = units >= F.col("stock"), F.round(units * (100 - discount), 4)
+        return F.struct(clears, takings, (-discount).alias("less"))
 
     return -F.array_max(F.transform(F.concat(F.array(current), deeper), merit))["less"]

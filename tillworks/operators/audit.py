@@ -23,7 +23,13 @@ from tillworks.functions.money import PRICE
 from tillworks.functions.text import search_key
 from tillworks.operators.catalog import ADMINISTRATOR
 from tillworks.scaling.joins import join_summary
-from tillworks.scaling.ordering import SlicedOrder, count_before, first_after, last_before, sum_after
+from tillworks.scaling.ordering import (
+    SlicedOrder,
+    count_before,
+    first_after,
+    last_before,
+    sum_after,
+)
 from tillworks.sources.schema import PRODUCTS
 from tillworks.sources.store import Store
 

@@ -70,7 +70,7 @@ class Merge:
 
 
 def merge_changes(products: DataFrame, changes: DataFrame) -> Merge:
-    """Judge a mixed batch of inserts, updates and deletes. A redelivered change counts once.
+    """Decide a mixed batch of inserts, updates and deletes. A redelivered change counts once.
 
     A change is refused for the first of: unknown_type, missing_value, out_of_range, article_exists
     (insert) and article_unknown (update, delete). A refused change has no effect.

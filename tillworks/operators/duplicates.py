@@ -184,7 +184,8 @@ def _signatures(width: int) -> Column:
         return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(width - 1)), from_first))
 
     # The one-element array makes Spark regroup the name once, not once per signature.
-    return F.array_distinct(F.flatten(F.transform(F.array(F.rpad(regrouped, width, " ")), without_two)))
+    telling = F.array(F.rpad(regrouped, width, " "))
+    return F.array_distinct(F.flatten(F.transform(telling, without_two)))
 
 
 def _listing_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:

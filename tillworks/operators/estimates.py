@@ -121,11 +121,12 @@ def approx_frequent_articles(lines: DataFrame, share: float = 0.005) -> DataFram
             F.expr(f"approx_top_k_accumulate(article, {tracked})").alias("sketch"),
             F.count("*").alias("lines"),
         )
+        # A constant group, because an ungrouped merge of sketches fails on an empty partition.
+        .groupBy(F.lit(ALL_TIME))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("lines").alias("total_lines"),
         )
-        .where(F.col("total_lines") > 0)
     )
     return (
         merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")), "total_lines")

@@ -28,8 +28,9 @@ class DailySales(StoredTable):
         if self.has_reached(through):
             return
         lines = self._unmerged(store).where(F.col("order_item_id") <= through)
+        increment = daily_sales(store.with_tables(order_items=lines))
         with scratch_scope():
-            self.upsert(self.summed_with(daily_sales(store.with_tables(order_items=lines))), through)
+            self.upsert(self.summed_with(increment), through)
 
     def catch_up(self, store: Store, increments: int = 1) -> None:
         """Merge all unmerged lines, in about equal increments that each survive a later stop."""

@@ -101,9 +101,7 @@ def pickup_code_clashes(store: Store) -> DataFrame:
     """
     code = ["point_id", "receive_code"]
     span = [*code, "order_date", "delivery_date"]
-    orders = store.orders.where(
-        F.isnotnull("order_id") & F.isnotnull("point_id") & F.isnotnull("receive_code") & _is_timed()
-    )
+    orders = store.orders.dropna(subset=["order_id", *code]).where(_is_timed())
     ends = (
         orders.groupBy(*span)
         .agg(F.count("*").alias("orders"))

@@ -158,6 +158,8 @@ def _merged_store(store: Store, operator: MergeOperator, output_dir: str | None)
         if published.get("origin") != origin:
             raise FileExistsError(f"{folder} already holds the output of a different job")
         return Store.open(spark, folder)
+    if Store.open(spark, folder).has(PRODUCTS):
+        raise FileExistsError(f"{folder} already holds a store")
 
     superseded = (PRODUCTS.name, PRODUCT_CHANGES.name, REJECTED_CHANGES.name)
     kept = {name: paths for name, paths in store.paths.items() if name not in superseded}

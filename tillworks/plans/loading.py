@@ -1,6 +1,6 @@
 """Loading the store's exports, and checking them against its constraints."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tillworks.operators import quality
 from tillworks.session import concurrently
 from tillworks.sources.raw import has_export, read_export
-from tillworks.sources.schema import CORE_TABLES, OPTIONAL_TABLES, Table
+from tillworks.sources.schema import CORE_TABLES, FEEDS, OPTIONAL_TABLES, Table
 from tillworks.sources.scratch import output_folder
+from tillworks.sources.sqlite import read_sqlite
 from tillworks.sources.store import Store, publish_store, with_dates
 
 
@@ -21,13 +22,31 @@ def load_store(
 ) -> DataFrame:
     """Copy the raw exports to a typed store, and count each column's rows, nulls and bad values.
 
+    `file_format` is parquet, orc or csv, or sqlite if `store_dir` is the shop's database file.
     Dates that cannot be read become null. Nothing else is changed, and no row is dropped. All
-    tables are published together, and any job can take `output_dir` as its store.
+    tables are published together, and any job can take `output_dir` as its store. Feeds that lie
+    beside Parquet exports stay where they are, and the new store refers to them.
     """
-    optional = [t for t in OPTIONAL_TABLES if has_export(spark, store_dir, t, file_format)]
-    tables = [*CORE_TABLES, *optional]
-    exports = concurrently(spark, lambda t: read_export(spark, store_dir, t, file_format), tables)
-    return _load(spark, dict(zip(tables, exports)), output_folder(spark, output_dir, "store"))
+    if file_format == "sqlite":
+        tables = [*CORE_TABLES, *OPTIONAL_TABLES]
+        read = partial(read_sqlite, spark, store_dir)
+    else:
+        optional = (t for t in OPTIONAL_TABLES if has_export(spark, store_dir, t, file_format))
+        tables = [*CORE_TABLES, *optional]
+        read = partial(read_export, spark, store_dir, file_format=file_format)
+    exports = dict(zip(tables, concurrently(spark, read, tables)))
+
+    feeds = {}
+    if file_format == "parquet":
+        beside = Store.open(spark, store_dir).paths
+        feeds = {feed.name: beside[feed.name] for feed in FEEDS}
+    loaded = publish_store(
+        output_folder(spark, output_dir, "store"),
+        Store(spark, feeds, typed=True),
+        {table.name: with_dates(rows, table) for table, rows in exports.items()},
+    )
+    profiles = (_profile(table, rows, loaded.table(table)) for table, rows in exports.items())
+    return reduce(DataFrame.unionByName, profiles)
 
 
 def range_violations(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -46,13 +65,6 @@ def orphan_references(spark: SparkSession, store_dir: str) -> DataFrame:
     return quality.orphan_references(Store.open(spark, store_dir))
 
 
-def _load(spark: SparkSession, exports: dict[Table, DataFrame], folder: str) -> DataFrame:
-    typed = {table.name: with_dates(rows, table) for table, rows in exports.items()}
-    loaded = publish_store(folder, Store(spark, typed=True), typed)
-    profiles = (_profile(table, rows, loaded.table(table)) for table, rows in exports.items())
-    return reduce(DataFrame.unionByName, profiles)
-
-
 def _profile(table: Table, source: DataFrame, loaded: DataFrame) -> DataFrame:
     """One row of counts per column of the loaded table."""
 

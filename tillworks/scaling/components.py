@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.scaling.joins import join_summary
@@ -39,9 +39,10 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(
-        *(F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id")) for end in "ab")
-    )
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+
+    lower_end = F.least(drawn("a"), drawn("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
     return ends.groupBy("node").agg(F.min("lower_end")["id"].alias("component"))
 

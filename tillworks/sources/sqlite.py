@@ -1,0 +1,78 @@
+"""Reading the shop application's SQLite file, in parallel ranges of row ids."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tillworks.sources.raw import SchemaError, conformed
+from tillworks.sources.schema import Table
+
+# The database's names for each table and for its columns, in the order of our schema.
+# The users' passwords are never read.
+DATABASE_NAMES = {
+    "store_roles": ("Roles", "RoleID RoleName"),
+    "store_users": ("Users", "UserID FIO Login RoleID"),
+    "categories": ("Categories", "CategoryID CategoryName"),
+    "manufacturers": ("Manufacturers", "ManufacturerID ManufacturerName"),
+    "suppliers": ("Suppliers", "SupplierID SupplierName"),
+    "products": (
+        "Products",
+        "Article ProductName CategoryID ManufacturerID SupplierID Price Discount QuantityInStock "
+        "Description Photo WarrantyMonths",
+    ),
+    "pickup_points": ("PickupPoints", "PointID Address WorkHours Phone"),
+    "store_orders": (
+        "Orders",
+        "OrderID OrderDate DeliveryDate PointID UserID ReceiveCode StatusID",
+    ),
+    "order_items": ("OrderItems", "OrderItemID OrderID Article Quantity"),
+    "statuses": ("Statuses", "StatusID StatusName"),
+    "product_logs": (
+        "ProductLogs",
+        "LogID Action ProductArticle ProductName UserName Details ActionTime",
+    ),
+}
+
+ROWS_PER_BATCH = 10_000
+
+
+def read_sqlite(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """One table of the database, with its declared schema.
+
+    Every executor must see the file at `path`, and nothing may write to it meanwhile, so use a
+    backup on a shared mount. Each task opens it read-only and streams its own range of rows.
+    """
+    uri = f"{Path(path).resolve().as_uri()}?mode=ro"
+    source, source_columns = DATABASE_NAMES[table.name]
+    with closing(sqlite3.connect(uri, uri=True)) as database:
+        present = {name for _, name, *_ in database.execute(f"PRAGMA table_info({source})")}
+        if not present:
+            raise SchemaError(f"table {table.name} is missing: {path} has no {source}")
+        first, last = (
+            database.execute(f"SELECT {end}(rowid) FROM {source}").fetchone()[0] or 0
+            for end in ("min", "max")
+        )
+    pairs = zip(table.columns, source_columns.split(), strict=True)
+    columns = {ours: theirs for ours, theirs in pairs if theirs in present}
+
+    # SQLite does not enforce column types, so values travel as text and Spark casts them.
+    texts = ", ".join(f"CAST({name} AS TEXT)" for name in columns.values())
+    query = f"SELECT {texts} FROM {source} WHERE rowid BETWEEN ? AND ?"
+    tasks = spark.sparkContext.defaultParallelism
+    step = (last - first) // tasks + 1
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as database:
+            for start in (start for batch in batches for start in batch["id"].to_pylist()):
+                cursor = database.execute(query, (start, min(start + step - 1, last)))
+                while rows := cursor.fetchmany(ROWS_PER_BATCH):
+                    arrays = [pa.array(values, pa.string()) for values in zip(*rows)]
+                    yield pa.record_batch(arrays, names=list(columns))
+
+    as_text = ", ".join(f"{name} string" for name in columns)
+    starts = spark.range(first, last + 1, step, tasks)
+    return conformed(starts.mapInArrow(read_ranges, as_text), table)

@@ -68,6 +68,11 @@ class Store:
             raise ValueError(f"the store has no table {table.name}")
         return self.spark.read.schema(table.schema(self.typed)).parquet(*self.paths[table.name])
 
+    def create_views(self) -> None:
+        """Register each table that the store has as a temporary view, for ad hoc `spark.sql`."""
+        for table in filter(self.has, schema.TABLES.values()):
+            with_dates(self.table(table), table).createOrReplaceTempView(table.name)
+
     roles = _table_property(schema.ROLES)
     statuses = _table_property(schema.STATUSES)
     categories = _table_property(schema.CATEGORIES)

@@ -72,7 +72,9 @@ def maintain_client_segments(
     counted = StoredTable(spark, f"{folder}/counted_orders")
     counted.create_empty("order_id string")
     clients = StoredTable(spark, f"{folder}/{CLIENTS}", key=["user_id"])
-    clients.create_empty("user_id bigint, order_count bigint, revenue decimal(38,2), segment string")
+    clients.create_empty(
+        "user_id bigint, order_count bigint, revenue decimal(38,2), segment string"
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
         orders = materialize(
