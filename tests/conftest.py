@@ -14,6 +14,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": False,
+        # Many short queries run faster with the quick compiler and the throughput collector.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
+        "spark.driver.memory": "4g",
+        # Any join that degenerates into a cross product fails its test.
+        "spark.sql.crossJoin.enabled": False,
         # A zone with daylight saving, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -54,6 +61,11 @@ def small(spark, small_dir):
     return Store.open(spark, small_dir)
 
 
+@pytest.fixture(scope="session")
+def messy(spark, messy_dir):
+    return Store.open(spark, messy_dir)
+
+
 @pytest.fixture
 def store_of(spark, tmp_path_factory):
     """Builds a store from lists of rows by table name; the other tables are empty."""

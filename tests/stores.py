@@ -20,7 +20,8 @@ def write_rows(path, table_name, rows):
     table = TABLES[table_name]
     records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in rows]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema())), path)
+    columns = pa.Table.from_pylist(records, to_arrow_schema(table.schema()))
+    pq.write_table(columns, path, row_group_size=1000)
 
 
 def write_store(folder, tables):
@@ -197,14 +198,15 @@ def messy_tables(seed=7):
         orders.append(original | {"order_id": f"COPY{n}"})
         for order_id, article, quantity in list(items):
             if order_id == original["order_id"]:
-                items += [(f"COPY{n}", article, quantity - 1), (f"COPY{n}", article, pick([1, 1, 2]))]
+                items += [(f"COPY{n}", article, part) for part in (quantity - 1, pick([1, 1, 2]))]
 
     # The first two moments lead into the turn of the year and into a daylight-saving gap.
     logs = []
     for time in (datetime(2024, 12, 31, 22), datetime(2025, 3, 9, 1), datetime(2024, 11, 20)):
         for _ in range(130):
             time += timedelta(seconds=pick([0, 1, 60, 600, 1800, 1801, -900, 4000]))
-            article, action = any_article(), pick([None, "Добавление", "Удаление", *["Изменение"] * 4])
+            article = any_article()
+            action = pick([None, "Добавление", "Удаление", *["Изменение"] * 4])
             details = "\n".join(dice.sample(DETAIL_LINES, pick([0, 1, 2, 4]))) + pick(["", "\n"])
             logs.append((action, article, pick([None, *NAMES]), "admin", details, time))
             person = pick([None, "admin", "Анна", "Анна", "Анна", "Борис", "анна", "Вера"])

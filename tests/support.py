@@ -12,6 +12,17 @@ import pytest
 from tillworks.sources.files import Location
 from tillworks.sources.schema import TABLES
 
+# Makes a test-sized table look too large to broadcast, and its hot key too large for one task.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.files.openCostInBytes": 0,
+    "spark.sql.maxMetadataStringLength": 1000,
+}
+
 
 def rows_of(frame, *columns):
     """The rows of a DataFrame, in its order, as plain tuples."""
@@ -19,6 +30,13 @@ def rows_of(frame, *columns):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def final_plan(frame, capsys):
+    """Run a DataFrame, and return the plan that adaptive execution settled on."""
+    frame.collect()
+    frame.explain()
+    return capsys.readouterr().out.split("\n+- == Initial Plan ==")[0]
+
+
 def duck(store_dir):
     """An in-process DuckDB connection with the store's tables as views."""
     connection = duckdb.connect()

@@ -1,7 +1,6 @@
 """Merging changes into the catalog, and publishing the outcome."""
 
 from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import pytest

@@ -1,8 +1,10 @@
-"""Every job that has a plain SQL statement returns exactly what the statement does."""
+"""Every job runs, and each one that has a plain SQL statement returns what the statement does."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, duck, rows_of
 from tillworks.cli import jobs
 from tillworks.definitions import defined_jobs, sql_definition
 from tillworks.plans.reports import REPORT_NAMES
@@ -11,18 +13,38 @@ JOBS = jobs()
 SORTED_JOBS = {*REPORT_NAMES, "orders_in_period", "audit_history"}
 
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_statement_on_the_sample_store(spark, sample_dir, name):
-    result = JOBS[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, sql_definition(name), ordered=name in SORTED_JOBS)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """(columns, rows) by job and store. The selected cases run side by side to save time."""
+
+    def run(name, folder):
+        frame = JOBS[name](spark, folder)
+        return frame.columns, rows_of(frame)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["store"]) for item in selected]
+    with ThreadPoolExecutor(5) as pool:
+        running = {
+            (name, store): pool.submit(run, name, request.getfixturevalue(store))
+            for name, store in cases
+        }
+        yield lambda name, store: running[name, store].result()
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("store", ["sample_dir", "messy_dir"])
 @pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_statement_on_messy_rows(spark, messy_dir, name):
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, sql_definition(name))
+def test_job_matches_its_statement(request, results, name, store):
+    columns, rows = results(name, store)
+    expected = duck(request.getfixturevalue(store)).execute(sql_definition(name))
+    assert columns == [column[0] for column in expected.description]
+    # Rows without a key can tie in the messy store, so only the sample store fixes the order.
+    assert_same_rows(rows, expected.fetchall(), name in SORTED_JOBS and store == "sample_dir")
 
 
+@pytest.mark.parametrize("store", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_an_empty_store(spark, empty_dir, name):
+def test_job_runs_on_an_empty_store(results, name, store):
+    _, rows = results(name, store)
     accounting_rows = {"load_store": 43, "report_batch_export": 8}
-    assert len(JOBS[name](spark, empty_dir).collect()) == accounting_rows.get(name, 0)
+    assert len(rows) == accounting_rows.get(name, 0)

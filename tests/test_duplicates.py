@@ -73,7 +73,8 @@ def with_slips(dice, name):
     """The name with up to three made-up typing slips."""
     for _ in range(dice.randrange(4)):
         at = dice.randrange(len(name) + 1)
-        name = name[:at] + dice.choice(["", "7", "z", "ё", "🔥", " "]) + name[at + dice.randrange(2) :]
+        typed = dice.choice(["", "7", "z", "ё", "🔥", " "])
+        name = name[:at] + typed + name[at + dice.randrange(2) :]
     return name
 
 

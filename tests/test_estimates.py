@@ -2,7 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,12 +75,13 @@ def test_order_value_quantiles(spark, store_dir):
     values = defaultdict(list)
     for month, value in exact(
         store_dir,
-        "SELECT month, sum(revenue) FROM sales WHERE month > '' GROUP BY month, order_id ORDER BY 2",
+        """SELECT month, sum(revenue) AS value FROM sales WHERE month IS NOT NULL
+           GROUP BY month, order_id ORDER BY value""",
     ):
         values[month].append(value)
         values["all"].append(value)
     found = sorted(rows_of(sales.approx_order_value_quantiles(spark, store_dir)))
-    assert [row[:2] for row in found] == [(p, n) for p in sorted(values) for n in (25, 50, 75, 90, 99)]
+    assert [row[:2] for row in found] == list(product(sorted(values), (25, 50, 75, 90, 99)))
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for period, percent, count, value in found:
         first, last = bisect_left(values[period], value) + 1, bisect_right(values[period], value)

@@ -26,11 +26,6 @@ def store_dir(request, data_dir):
     return str(data_dir / request.param)
 
 
-@pytest.fixture
-def messy(spark, messy_dir):
-    return Store.open(spark, messy_dir)
-
-
 def exact(store_dir, query):
     return duck(store_dir).sql(with_shared_terms(query))
 
@@ -113,7 +108,7 @@ def test_recommendations_beat_the_most_popular_products(spark, store_dir):
 
 @pytest.mark.parametrize("store", ["small_dir", "messy_dir"])
 def test_a_list_is_short_only_when_candidates_run_out(spark, request, monkeypatch, store):
-    monkeypatch.setattr("tillworks.models.recommendations.STRETCH", 4)
+    monkeypatch.setattr("tillworks.scaling.copies.STRETCH", 4)
     checked_recommendations(spark, request.getfixturevalue(store))
 
 
@@ -183,7 +178,8 @@ def test_a_products_own_label_and_case_do_not_affect_its_prediction(messy):
 
 
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, store_dir):
-    rows = predictions.client_clusters(spark, store_dir).toPandas().set_index("user_id").sort_index()
+    clustered = predictions.client_clusters(spark, store_dir)
+    rows = clustered.toPandas().set_index("user_id").sort_index()
     query = f"""
         SELECT user_id, category_id, count(*) AS n FROM {PURCHASES}
         AND category_id IN (SELECT category_id FROM categories) GROUP BY ALL"""

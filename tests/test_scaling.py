@@ -9,23 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import AS_IF_LARGE, assert_same_rows, final_plan, rows_of
 from tillworks.scaling import ordering
 from tillworks.scaling.components import connected_components
-from tillworks.scaling.joins import MAX_BROADCAST_ROWS, broadcast_if_few, join_summary
+from tillworks.scaling.copies import STRETCH, numbered_copies
+from tillworks.scaling.joins import MAX_BROADCAST_ROWS, broadcast_if_few, skew_join
 from tillworks.scaling.ordering import SlicedOrder
 from tillworks.scaling.pairs import BLOCK_SIZE, pair_members
 from tillworks.session import session_settings
 
-# Makes a test-sized table look too large to broadcast, and its hot key too large for one task.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 @pytest.fixture(scope="module")
 def skewed(spark):
@@ -40,12 +32,6 @@ def skewed(spark):
     return spark.createDataFrame(rows, "key string, day int, id long, value long").cache()
 
 
-def plan_of(frame, capsys):
-    frame.collect()
-    frame.explain()
-    return capsys.readouterr().out
-
-
 @pytest.mark.parametrize("groups", [["key"], []])
 @pytest.mark.parametrize("sampled_from", ["true", "id % 50 = 0 AND id < 900", "false"])
 def test_a_sliced_scan_equals_a_window_wherever_it_is_cut(skewed, groups, sampled_from):
@@ -92,16 +78,16 @@ def test_exact_quantiles_count_repeats_and_skip_nulls(skewed):
 def test_spark_splits_the_hot_key_of_a_summary_join(spark, skewed, capsys):
     sizes = skewed.groupBy("key").count()
     with session_settings(spark, AS_IF_LARGE):
-        assert "skew=true" not in plan_of(skewed.join(sizes, "key"), capsys)
-        joined = join_summary(skewed, sizes, ["key"])
-        assert "skew=true" in plan_of(joined, capsys)
+        assert "skew=true" not in final_plan(skewed.join(sizes, "key"), capsys)
+        joined = skew_join(skewed, sizes, ["key"])
+        assert "skew=true" in final_plan(joined, capsys)
         assert joined.count() == skewed.count()
 
 
 def test_a_summary_is_broadcast_only_within_its_bound(spark, skewed, capsys):
     def plan(at_most):
         sizes = broadcast_if_few(skewed.groupBy("key").count(), at_most)
-        return plan_of(join_summary(skewed, sizes, ["key"]), capsys)
+        return final_plan(skew_join(skewed, sizes, ["key"]), capsys)
 
     with session_settings(spark, AS_IF_LARGE):
         assert "Broadcast" in plan(MAX_BROADCAST_ROWS)
@@ -118,6 +104,12 @@ def test_each_pair_of_a_group_appears_once_across_blocks(spark):
     assert sorted(rows_of(pair_members(members))) == expected
 
 
+def test_copies_are_numbered_across_stretches(spark):
+    counts = [1, STRETCH, 2 * STRETCH + 1]
+    copies = numbered_copies(spark.createDataFrame(zip(counts), "n long"), "n", "copy")
+    assert sorted(rows_of(copies)) == [(n, copy) for n in counts for copy in range(n)]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = [(n, n + 1) for n in range(500)]
     hub = [(1000, n) for n in range(1001, 1400)]

@@ -152,7 +152,7 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

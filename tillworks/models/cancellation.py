@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.models.logistic import fit_logistic, log_odds
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.schema import STATUS_CANCELLED
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -29,7 +29,7 @@ def order_cancellation_risk(store: Store, start: date) -> DataFrame:
     wait = F.datediff("delivery_date", "order_date")
     wait = F.when(wait >= 0, F.least(wait, F.lit(LONG_WAIT_DAYS)))
     cancelled = F.col("status_name") == STATUS_CANCELLED
-    orders = (
+    orders = materialize(
         store.dated_orders()
         .where(F.isnotnull("order_id"))
         .join(store.statuses, "status_id")
@@ -48,7 +48,6 @@ def order_cancellation_risk(store: Store, start: date) -> DataFrame:
     described = orders
     for key in PRIOR_ORDERS:
         described = _with_record(described, orders, key, store_rate)
-    described = materialize(described)
 
     features = ["wait", "wait_unknown", *(f"{key}_record" for key in PRIOR_ORDERS)]
     model = fit_logistic(described.where(F.isnotnull("outcome")), features, "outcome")
@@ -62,7 +61,7 @@ def _with_record(rows: DataFrame, orders: DataFrame, key: str, store_rate: float
 
     An order's own outcome is left out, or the model would learn to read the answer from it.
     """
-    records = (
+    records = materialize(
         orders.where(F.isnotnull(key) & F.isnotnull("outcome"))
         .groupBy(key)
         .agg(F.count("*").alias("known"), F.sum("outcome").alias("cancellations"))
@@ -70,6 +69,6 @@ def _with_record(rows: DataFrame, orders: DataFrame, key: str, store_rate: float
     others = or_zero(F.col("known") - F.isnotnull("outcome").cast("int"))
     others_cancelled = or_zero(F.col("cancellations") - or_zero("outcome"))
     rate = (others_cancelled + PRIOR_ORDERS[key] * store_rate) / (others + PRIOR_ORDERS[key])
-    return join_summary(rows, records, [key], "left").select(
+    return skew_join(rows, records, [key], "left").select(
         *rows.columns, log_odds(rate).alias(f"{key}_record")
     )

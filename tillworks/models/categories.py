@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
@@ -47,7 +47,7 @@ def category_prediction(store: Store) -> DataFrame:
     others = F.col("labelled") - F.isnotnull("label").cast("int")
     odds = best["count"] / (others - best["count"] + DOUBT)
     votes = (
-        join_summary(clues, leaders, ["clue"], "left")
+        skew_join(clues, leaders, ["clue"], "left")
         .groupBy("article", "label", F.when(best["count"] > 0, best["category"]).alias("category"))
         # Decimal sums do not depend on the order of the rows, so ties fall the same way each run.
         .agg(F.sum(odds.cast("decimal(18,6)")).alias("votes"))

@@ -22,9 +22,10 @@ def client_clusters(store: Store, k: int = 8, seed: int = 1) -> DataFrame:
     """
     profiles = materialize(_profiles(store)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(profiles).transform(profiles)
+        return profiles.select("user_id", "purchase_count").withColumns(
+            {"cluster": F.lit(0).cast("long"), "distance": F.lit(0.0)}
+        )
+    assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(profiles).transform(profiles)
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres = assigned.groupBy("cluster").agg(mean.alias("centre"))

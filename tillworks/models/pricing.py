@@ -10,12 +10,13 @@ from tillworks.functions.money import AMOUNT
 from tillworks.functions.product_rules import applied_discount
 from tillworks.operators.audit import price_changes
 from tillworks.operators.sales import daily_article_lines, product_sales
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
-# The discounts that a clearance plan may propose, in percent.
-CLEARANCE_DISCOUNTS = tuple(range(5, 75, 5))
+# A clearance plan proposes discounts in steps of this many percent, up to the maximum.
+DISCOUNT_STEP = 5
+MAX_DISCOUNT = 70
 
 # A category's elasticity starts from this many price changes at the usual one, and is kept within
 # these limits, since estimates from few changes are wild.
@@ -60,7 +61,7 @@ def price_elasticity(store: Store, days: int = 28) -> DataFrame:
     )
     varies = F.min("price_step") < F.max("price_step")
     return (
-        join_summary(changes, responses, ["article", "order_date"])
+        skew_join(changes, responses, ["article", "order_date"])
         .groupBy("category_id")
         .agg(
             F.count("*").alias("change_count"),
@@ -105,7 +106,7 @@ def clearance_discount_plan(
     stock, current = F.col("stock"), F.col("current_discount")
     pace = F.col("own_pace") + (F.col("category_pace") - F.col("own_pace")) * CATEGORY_PACE_WEIGHT
     slow = (
-        join_summary(products, categories, ["category_id"])
+        skew_join(products, categories, ["category_id"], "left")
         .withColumn("units_as_priced", pace)
         .where((stock > F.col("units_as_priced")) & (current < 100))
         .withColumn("proposed_discount", _best_discount())
@@ -149,13 +150,11 @@ def _units_at(discount: Column) -> Column:
 
 
 def _best_discount() -> Column:
-    current = F.col("current_discount")
-    deeper = F.filter(F.lit(list(CLEARANCE_DISCOUNTS)), lambda discount: discount > current)
-
-    def merit(discount: Column) -> Column:
-        units = _units_at(discount)
-        # Takings are rounded so that floating-point noise cannot favour a deeper discount.
-        clears, takings = units >= F.col("stock"), F.round(units * (100 - discount), 4)
-        return F.struct(clears, takings, (-discount).alias("less"))
-
-    return -F.array_max(F.transform(F.concat(F.array(current), deeper), merit))["less"]
+    """The smallest discount that clears the stock, or else the one with the highest takings."""
+    current, elasticity = F.col("current_discount"), F.col("elasticity")
+    price_ratio = F.pow(F.col("units_as_priced") / F.col("stock"), -1 / elasticity)
+    clearing = F.ceil((100 - (100 - current) * price_ratio) / DISCOUNT_STEP) * DISCOUNT_STEP
+    # Short of clearing, takings rise with the discount exactly when demand is elastic.
+    pays_off = (elasticity < -1) & (F.col("units_as_priced") > 0)
+    best = F.when(clearing <= MAX_DISCOUNT, clearing).when(pays_off, MAX_DISCOUNT)
+    return F.greatest(best, current)

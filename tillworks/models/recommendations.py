@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.sales import purchases
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.copies import numbered_copies
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import SlicedOrder, count_before, sum_after, sum_before
-from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
@@ -18,9 +18,6 @@ FAVOURITE_CATEGORIES = 3
 # A client's taste starts from the whole store's, weighted as this many products bought.
 STORE_WEIGHT = 4
 
-# A client's walk down a ranking is cut into stretches of this many places.
-STRETCH = 4096
-
 
 def product_recommendations(store: Store, before: date, n: int = 10) -> DataFrame:
     """For each client with a purchase before `before`, `n` products that only others have bought.
@@ -44,13 +41,14 @@ def product_recommendations(store: Store, before: date, n: int = 10) -> DataFram
     shelved = owned.withColumn("shelf", F.explode(shelves))
 
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "article")
-    offers = join_summary(_places_to_see(shelved, n), _rankings(shelved), ["shelf", "rank"])
+    offers = skew_join(_places_to_see(shelved, n), _rankings(shelved), ["shelf", "rank"], "left")
+    # A row without a score, for an owned article or a place past a shelf's end, rules it out.
     return (
         offers.select("user_id", "article", (F.col("taste") * F.col("share")).alias("score"))
         .unionByName(owned.select("user_id", "article"), allowMissingColumns=True)
         .groupBy("user_id", "article")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned"))
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("ruled_out"))
+        .where(~F.col("ruled_out"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
         .select("user_id", F.col("place").cast("long"), "article", "score")
@@ -76,16 +74,11 @@ def _places_to_see(shelved: DataFrame, n: int) -> DataFrame:
     owned = F.col("owned")
     by_taste = Window.partitionBy("user_id").orderBy(owned.desc(), "shelf")
     weight = F.when(is_store, STORE_WEIGHT).otherwise(owned)
-    last_rank = owned + (n - 1)
-    first = F.col("first")
-    return (
+    favourites = (
         shelved.groupBy("user_id", "shelf")
         .agg(F.count("*").alias("owned"))
         .withColumn("choice", F.row_number().over(by_taste))
         .where(F.col("choice") <= 1 + FAVOURITE_CATEGORIES)
         .withColumn("taste", weight / (F.first(owned).over(by_taste) + STORE_WEIGHT))
-        .withColumn("first", F.explode(F.sequence(F.lit(0), last_rank, F.lit(STRETCH))))
-        .repartition(shuffle_partitions(shelved.sparkSession), "user_id", "first")
-        .withColumn("rank", F.explode(F.sequence(first, F.least(first + (STRETCH - 1), last_rank))))
-        .select("user_id", "shelf", "rank", "taste")
     )
+    return numbered_copies(favourites.drop("choice"), owned + n, "rank")

@@ -22,7 +22,7 @@ from tillworks.functions.dates import seconds, time_slot
 from tillworks.functions.money import PRICE
 from tillworks.functions.text import search_key
 from tillworks.operators.catalog import ADMINISTRATOR
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import (
     SlicedOrder,
     count_before,
@@ -238,7 +238,7 @@ def orphan_article_causes(store: Store) -> DataFrame:
         .when(F.isnotnull("suggested_article"), "mistyped")
         .otherwise("unknown")
     )
-    return join_summary(explained, suggestions, ["spelling"], "left").select(
+    return skew_join(explained, suggestions, ["spelling"], "left").select(
         "article",
         cause.alias("cause"),
         "line_count",
@@ -296,7 +296,7 @@ def editor_sessions(logs: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
         .select("user_name", "slot", F.max("opening").over(by_slot).alias("session_start"))
     )
     return (
-        join_summary(entries, slots, ["user_name", "slot"])
+        skew_join(entries, slots, ["user_name", "slot"], "left")
         .groupBy("user_name", "session_start")
         .agg(
             F.max("action_time").alias("session_end"),

@@ -6,13 +6,12 @@ few outsized ones, such as a catch-all order number, never are: each article car
 each of them that it is in, and the results are completed exactly from those bit masks.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
-from tillworks.scaling.joins import join_summary
+from tillworks.functions.frames import union_all
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.pairs import pair_members
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -26,15 +25,17 @@ MAX_RANK_STEPS = 200
 
 
 def basket_items(store: Store) -> DataFrame:
-    """One row per basket and article: basket (a number), article and the basket's size."""
+    """One row per basket and article, with the basket's size. Line ids serve as compact keys."""
     items = (
         store.order_items.where((F.col("quantity") > 0) & F.isnotnull("order_id"))
+        .transform(skew_join, store.products.select("article").dropna(), ["article"], "left_semi")
         .groupBy("order_id", "article")
-        .agg(F.min("order_item_id").alias("line"))
-        .join(store.products, "article", "left_semi")
+        .agg(F.min("order_item_id").alias("item"))
+    )
+    baskets = items.groupBy("order_id").agg(
+        F.min("item").alias("basket"), F.count("*").alias("size")
     )
-    baskets = items.groupBy("order_id").agg(F.min("line").alias("basket"), F.count("*").alias("size"))
-    return materialize(join_summary(items, baskets, ["order_id"]).select("basket", "article", "size"))
+    return materialize(skew_join(items, baskets, ["order_id"], "left").drop("order_id"))
 
 
 def products_bought_together(store: Store, min_baskets: int = 3) -> DataFrame:
@@ -97,7 +98,7 @@ def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) ->
     needed = max(min_baskets, -(-_basket_count(items).first()[0] // one_in))
     frequent = _article_counts(items).where(F.col("baskets") >= needed)
     baskets = (
-        join_summary(items.where(F.col("size") > 1), frequent, ["article"], "left_semi")
+        skew_join(items.where(F.col("size") > 1), frequent, ["article"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("article")).alias("rest"))
     )
@@ -115,7 +116,7 @@ def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) ->
         found.append(extensions)
         viable = extensions.groupBy("articles").agg(F.collect_list("next").alias("viable"))
         growing = _grown(
-            join_summary(growing, viable.where(F.size("viable") > 1), ["articles"]).withColumn(
+            skew_join(growing, viable.where(F.size("viable") > 1), ["articles"]).withColumn(
                 "rest", F.sort_array(F.array_intersect("rest", "viable"))
             )
         )
@@ -123,7 +124,7 @@ def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) ->
             break
 
     articles = F.array_append("articles", F.col("next"))
-    return reduce(DataFrame.unionByName, found).select(
+    return union_all(found).select(
         articles.alias("articles"),
         F.size(articles).cast("long").alias("bundle_size"),
         "basket_count",
@@ -200,7 +201,7 @@ def _overlapping_masks(masks: DataFrame) -> DataFrame:
         )
     )
     return (
-        pair_members(join_summary(holders, sizes, ["group"]))
+        pair_members(skew_join(holders, sizes, ["group"]))
         .where(F.col("group") == common.bitwiseAND(-common))
         .select(F.inline(both_ways))
         .unionByName(distinct.withColumn("other", F.col("mask")))
@@ -234,7 +235,7 @@ def _neighbour_counts(items: DataFrame) -> DataFrame:
             .groupBy("mask")
             .agg((F.sum("count") - 1).alias("neighbours"))
         )
-        counts = counts.unionByName(join_summary(masks, reached, ["mask"]).drop("mask"))
+        counts = counts.unionByName(skew_join(masks, reached, ["mask"]).drop("mask"))
     return counts.groupBy("article").agg(F.sum("neighbours").alias("neighbours"))
 
 
@@ -261,7 +262,8 @@ def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> Data
     last_norm, least_share = float("inf"), 0.0
     for _ in range(MAX_RANK_STEPS):
         allowance = (1 - DAMPING) * (1 + strength * max(least_share, 0.0)) / 2
-        norm, error = state.agg(inner(residual, residual), F.max(F.abs(residual) / allowance)).first()
+        error_bound = F.max(F.abs(residual) / allowance)
+        norm, error = state.agg(inner(residual, residual), error_bound).first()
         if error is None or error <= tolerance:
             return state.select("article", "strength", (score + residual).alias("score"))
 
@@ -292,7 +294,9 @@ def _with_inflow(items: DataFrame, articles: DataFrame, value: Column) -> DataFr
         .agg(F.sum("share").alias("total"))
     )
     received = (
-        join_summary(items, totals, ["basket"]).groupBy("article").agg(F.sum("total").alias("inflow"))
+        skew_join(items, totals, ["basket"], "left")
+        .groupBy("article")
+        .agg(F.sum("total").alias("inflow"))
     )
     own_part = F.col("baskets") * share
     return articles.join(received, "article").withColumn("inflow", F.col("inflow") - own_part)

@@ -1,14 +1,13 @@
 """Listing, filtering and searching the catalog, and who may do so."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import is_true
+from tillworks.functions.frames import union_all
 from tillworks.functions.product_rules import DEEP_DISCOUNT
 from tillworks.functions.text import search_key, stripped
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.store import Store
 
 # The markup that the storefront puts around a search hit.
@@ -90,7 +89,7 @@ def catalog_flags(
 ) -> DataFrame:
     """Add deep_discount (above `deep` percent) and photo_missing (no file of the stripped name)."""
     files = photo_files.select(F.col("photo").alias("_file")).dropna().distinct()
-    looked_up = join_summary(
+    looked_up = skew_join(
         products.withColumn("_file", stripped("photo")),
         files.withColumn("_listed", F.lit(True)),
         ["_file"],
@@ -125,7 +124,7 @@ def dimension_values(store: Store) -> DataFrame:
         )
         for dimension, rows in lookups.items()
     )
-    return reduce(DataFrame.unionByName, choices)
+    return union_all(choices)
 
 
 def user_entitlements(store: Store) -> DataFrame:

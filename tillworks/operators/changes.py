@@ -15,6 +15,7 @@ from tillworks.functions.audit_text import audit_action, details_text, field_cha
 from tillworks.functions.columns import ColumnOrName, explode_present, or_zero
 from tillworks.functions.dates import start_of_second
 from tillworks.functions.product_rules import DELETE, INSERT, UPDATE, change_fault
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import SlicedOrder, count_before, last_before
 from tillworks.sources.schema import PRODUCT_CHANGES, PRODUCT_LOGS, PRODUCTS
 from tillworks.sources.scratch import materialize
@@ -26,7 +27,7 @@ class Merge:
 
     stored: DataFrame
     verdicts: DataFrame
-    order: SlicedOrder
+    only: str | None
 
     def products(self) -> DataFrame:
         """The new catalog. `last_seq` is a product's last accepted change; null if untouched."""
@@ -52,10 +53,13 @@ class Merge:
         the name that the product had then.
         """
         change_type = F.col("change_type")
-        numbered = assign_ids(logs, self.accepted(), "log_id", ["seq"])
-        entries = self.order.scan(
-            numbered, submitted_before=last_before(F.when(change_type != DELETE, tracked_values()))
-        ).withColumn("before", F.coalesce("submitted_before", "stored_values"))
+        accepted = self.accepted().withColumnRenamed("stored_values", "before")
+        entries = assign_ids(logs, accepted, "log_id", ["seq"])
+        # Among inserts alone or deletes alone, an article is accepted at most once.
+        if self.only not in (INSERT, DELETE):
+            submitted = last_before(F.when(change_type != DELETE, tracked_values()))
+            entries = _by_article(accepted).scan(entries, submitted=submitted)
+            entries = entries.withColumn("before", F.coalesce("submitted", "before"))
         name = F.when(change_type == DELETE, F.col("before.product_name"))
         details = F.when(change_type == UPDATE, details_text(F.col("before"), tracked_values()))
         return entries.select(
@@ -69,43 +73,48 @@ class Merge:
         )
 
 
-def merge_changes(products: DataFrame, changes: DataFrame) -> Merge:
-    """Decide a mixed batch of inserts, updates and deletes. A redelivered change counts once.
+def merge_changes(products: DataFrame, changes: DataFrame, only: str | None = None) -> Merge:
+    """Decide a batch of inserts, updates and deletes, or `only` one type. A repeat counts once.
 
     A change is refused for the first of: unknown_type, missing_value, out_of_range, article_exists
     (insert) and article_unknown (update, delete). A refused change has no effect.
     """
-    is_insert = F.col("change_type") == INSERT
-    sets_presence = F.isnull("fault") & (F.col("change_type") != UPDATE)
-    order = SlicedOrder(changes, ["article"], ["seq"])
+    change_type = F.col("change_type")
+    is_insert = change_type == INSERT
+    if only is not None:
+        changes = changes.where(change_type == only)
     screened = changes.dropDuplicates(["seq"]).withColumn("fault", change_fault())
-    in_context = order.scan(
-        screened, left_present=last_before(F.when(sets_presence, is_insert))
-    ).join(products.select("article", tracked_values().alias("stored_values")), "article", "left")
 
-    present = F.coalesce("left_present", F.isnotnull("stored_values"))
+    present = F.isnotnull("stored_values")
+    # Updates alone never change which articles are present.
+    if only != UPDATE:
+        leaves_present = F.when(F.isnull("fault") & (change_type != UPDATE), is_insert)
+        screened = _by_article(changes).scan(screened, left_present=last_before(leaves_present))
+        present = F.coalesce("left_present", present)
     conflict = F.when(is_insert & present, "article_exists").when(
         ~is_insert & ~present, "article_unknown"
     )
-    verdicts = in_context.select(
+
+    stored = products.select("article", tracked_values().alias("stored_values")).dropna()
+    verdicts = skew_join(screened, stored, ["article"], "left").select(
         *PRODUCT_CHANGES.columns, "stored_values", F.coalesce("fault", conflict).alias("reason")
     )
-    return Merge(products, materialize(verdicts), order)
+    return Merge(products, materialize(verdicts), only)
 
 
 def insert_products(products: DataFrame, changes: DataFrame) -> Merge:
     """Merge only the inserts. The first valid insert of a new article wins."""
-    return merge_changes(products, changes.where(F.col("change_type") == INSERT))
+    return merge_changes(products, changes, only=INSERT)
 
 
 def update_products(products: DataFrame, changes: DataFrame) -> Merge:
     """Merge only the updates. The last valid one sets every column, nulls too; none inserts."""
-    return merge_changes(products, changes.where(F.col("change_type") == UPDATE))
+    return merge_changes(products, changes, only=UPDATE)
 
 
 def delete_products(products: DataFrame, changes: DataFrame) -> Merge:
     """Merge only the deletes. The order lines of a removed product stay, as orphans."""
-    return merge_changes(products, changes.where(F.col("change_type") == DELETE))
+    return merge_changes(products, changes, only=DELETE)
 
 
 def proposed_versions(changes: DataFrame) -> DataFrame:
@@ -146,6 +155,10 @@ def append_audit(
     return logs.unionByName(added.select(*PRODUCT_LOGS.columns))
 
 
+def _by_article(changes: DataFrame) -> SlicedOrder:
+    return SlicedOrder(changes, ["article"], ["seq"])
+
+
 def _latest_per_article(changes: DataFrame) -> DataFrame:
     # Spark applies a rank limit before the shuffle, so each task sends one row per article.
     latest_first = Window.partitionBy("article").orderBy(F.desc("seq"))

@@ -1,14 +1,14 @@
 """Things entered twice: repeated orders, and goods listed under more than one article."""
 
-from functools import reduce
 from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.frames import union_all
 from tillworks.functions.text import normalized_name, stripped
 from tillworks.scaling.components import connected_components
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.pairs import BLOCK_SIZE, pair_members
 from tillworks.session import shuffle_partitions
 from tillworks.sources.schema import ORDERS
@@ -29,7 +29,7 @@ def duplicate_orders(store: Store) -> DataFrame:
     orders = store.table(ORDERS).where(F.isnotnull("order_id") & F.isnotnull("user_id"))
     shared_headers = orders.groupBy(*header).count().where(F.col("count") > 1)
     suspects = materialize(
-        join_summary(orders, shared_headers, header, "left_semi").select("order_id", *header)
+        skew_join(orders, shared_headers, header, "left_semi").select("order_id", *header)
     )
 
     digest = F.sha2(F.concat_ws(":", "units", "article"), 256)
@@ -38,7 +38,7 @@ def duplicate_orders(store: Store) -> DataFrame:
         for n in range(4)
     }
     contents = (
-        store.order_items.join(suspects, "order_id", "left_semi")
+        skew_join(store.order_items, suspects, ["order_id"], "left_semi")
         .groupBy("order_id", "article")
         .agg(F.sum("quantity").alias("units"))
         .select("order_id", digest.alias("digest"))
@@ -54,7 +54,7 @@ def duplicate_orders(store: Store) -> DataFrame:
         .where(F.col("group_size") > 1)
     )
     return (
-        join_summary(described, groups, identity)
+        skew_join(described, groups, identity)
         .where(F.col("order_id") != F.col("original_order_id"))
         .select("order_id", "original_order_id", "user_id", "group_size")
     )
@@ -71,7 +71,7 @@ def duplicate_product_groups(store: Store) -> DataFrame:
     names = products.select(
         "article", "manufacturer_id", normalized_name("product_name").alias("text")
     ).where(F.isnotnull("manufacturer_id") & (F.col("text") != ""))
-    photos = join_summary(
+    photos = skew_join(
         products.select("article", stripped("photo").alias("text")).dropna(),
         store.photo_files.select(F.col("photo").alias("text")).distinct(),
         ["text"],
@@ -84,7 +84,7 @@ def duplicate_product_groups(store: Store) -> DataFrame:
         .agg(F.min("article").alias("b"), F.count("*").alias("listings"))
         .where(F.col("listings") > 1)
     )
-    links = join_summary(traits, shared, trait).select(F.col("article").alias("a"), "b")
+    links = skew_join(traits, shared, trait).select(F.col("article").alias("a"), "b")
 
     components = connected_components(links).withColumnRenamed("node", "article")
     members = materialize(components.join(products.select("article", "stock"), "article"))
@@ -93,7 +93,7 @@ def duplicate_product_groups(store: Store) -> DataFrame:
         F.count("*").alias("group_size"),
         F.sum("stock").alias("group_stock"),
     )
-    return join_summary(members, groups, ["component"]).select(
+    return skew_join(members, groups, ["component"], "left").select(
         "article", "group_article", "group_size", "group_stock"
     )
 
@@ -104,7 +104,7 @@ def similar_product_names(store: Store) -> DataFrame:
     Names are normalized first, and equal ones are compared only once.
     """
     scope = ["manufacturer_id", "category_id", "name"]
-    listings = (
+    listings = materialize(
         store.products.withColumn("name", normalized_name("product_name"))
         .select("article", *scope)
         .dropna()
@@ -117,7 +117,7 @@ def similar_product_names(store: Store) -> DataFrame:
     repeated = names.where(F.col("copies") > 1).select(
         spelling.alias("low"), spelling.alias("high"), F.lit(0).alias("distance")
     )
-    members = join_summary(listings, names, scope).select("article", "id", "copies")
+    members = skew_join(listings, names, scope, "left").select("article", "id", "copies")
     return _listing_pairs(_close_names(names).unionByName(repeated), members)
 
 
@@ -125,33 +125,34 @@ def _close_names(names: DataFrame) -> DataFrame:
     """Every pair of distinct names within MAX_EDITS, as (low, high, distance).
 
     Two such names become equal once each loses up to two characters, so they share one of their
-    `_signatures`, at every width. Names with a common signature are compared in full. Where that
+    signatures, at every width. Names with a common signature are compared in full. Where that
     would cost more than wider signatures do, they move on to twice the width instead, so the work
     per name stays bounded and no pair is lost.
     """
     found = []
     width = FIRST_SIGNATURE_WIDTH
     while True:
-        signed = names.withColumn("group", F.explode(_signatures(width)))
-        crowded = (F.count("*") > comb(2 * width, MAX_EDITS)) & (F.max(F.length("name")) > width)
+        signed = _with_signatures(names, width)
+        crowded = (F.count("*") > comb(2 * width, MAX_EDITS)) & (F.max("length") > width)
         groups = materialize(
             signed.groupBy("group")
             .agg(F.count("*").alias("size"), crowded.alias("crowded"))
             .where(F.col("size") > 1)
         )
-        members = join_summary(signed, groups.where(~F.col("crowded")), ["group"])
+        # Written out first, because the planner cannot tell how many signatures there are.
+        sharing = materialize(skew_join(signed, groups, ["group"], "left_semi"))
+        members = skew_join(sharing, groups.where(~F.col("crowded")), ["group"])
         found.append(pair_members(members.withColumn("member", F.struct("id", "copies", "name"))))
 
         unresolved = groups.where("crowded")
         if unresolved.isEmpty():
             break
-        names = materialize(
-            join_summary(signed, unresolved, ["group"], "left_semi").drop("group").distinct()
-        )
+        in_crowds = skew_join(sharing, unresolved, ["group"], "left_semi")
+        names = materialize(in_crowds.select(names.columns).distinct())
         width *= 2
 
     return (
-        reduce(DataFrame.unionByName, found)
+        union_all(found)
         .select(
             F.col("low").dropFields("name").alias("low"),
             F.col("high").dropFields("name").alias("high"),
@@ -162,8 +163,8 @@ def _close_names(names: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(width: int) -> Column:
-    """Hashes of a name's `width` most telling characters, with each choice of two left out.
+def _with_signatures(names: DataFrame, width: int) -> DataFrame:
+    """Add as `group` a hash of a name's `width` most telling characters, less each choice of two.
 
     Digits come first, then Latin letters, since model codes tell products apart best. Regrouping
     the characters this way keeps their order within each kind, and so commutes with deleting some.
@@ -171,21 +172,21 @@ def _signatures(width: int) -> Column:
     regrouped = F.concat(
         *(F.regexp_replace("name", others, "") for others in ("[^0-9]+", "[^a-z]+", "[0-9a-z]+"))
     )
-    scope = F.xxhash64("manufacturer_id", "category_id")
-
-    def without_two(text: Column) -> Column:
-        def hashed(first: Column, second: Column) -> Column:
-            rest = F.overlay(F.overlay(text, F.lit(""), second, 1), F.lit(""), first, 1)
-            return F.xxhash64(scope, rest)
-
-        def from_first(first: Column) -> Column:
-            return F.transform(F.sequence(first + 1, F.lit(width)), lambda at: hashed(first, at))
-
-        return F.flatten(F.transform(F.sequence(F.lit(1), F.lit(width - 1)), from_first))
-
-    # The one-element array makes Spark regroup the name once, not once per signature.
-    telling = F.array(F.rpad(regrouped, width, " "))
-    return F.array_distinct(F.flatten(F.transform(telling, without_two)))
+    variants = names.withColumns(
+        {"length": F.length("name"), "text": F.rpad(regrouped, width, " "), "at": F.lit(1)}
+    )
+    text, at, start = F.col("text"), F.col("at"), F.col("start")
+    for left in range(width, width - MAX_EDITS, -1):
+        # Of a run of equal characters only the first is dropped, as the others give the same text.
+        opens_run = (at == start) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
+        variants = (
+            variants.withColumn("start", at)
+            .withColumn("at", F.explode(F.sequence(start, F.lit(left))))
+            .where(opens_run)
+            .withColumn("text", F.overlay(text, F.lit(""), at, 1))
+        )
+    signature = F.xxhash64("manufacturer_id", "category_id", text)
+    return variants.select(*names.columns, "length", signature.alias("group"))
 
 
 def _listing_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def _listing_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
     halves = (
         name_pairs.withColumn("id", F.col("low.id"))
-        .transform(join_summary, firsts, ["id"])
+        .transform(skew_join, firsts, ["id"], "left")
         .select(
             "first",
             "distance",

@@ -67,8 +67,8 @@ def approx_category_buyer_overlap(store: Store) -> DataFrame:
         "place", F.explode(F.sequence(F.lit(1), F.col("place") - 1))
     )
     return (
-        sketches.toDF("category_a", "buyers_a", "place")
-        .join(later.toDF("category_b", "buyers_b", "place"), "place")
+        later.toDF("category_b", "buyers_b", "place")
+        .join(sketches.toDF("category_a", "buyers_a", "place"), "place", "left")
         .select(
             "category_a",
             "category_b",

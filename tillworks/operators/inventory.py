@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import is_true, or_zero, sum_if
 from tillworks.functions.money import amount
 from tillworks.functions.product_rules import INSERT, LOW_STOCK, UPDATE, available_stock
-from tillworks.operators.sales import daily_article_lines, product_sales, sale_lines
-from tillworks.scaling.joins import broadcast_if_few, join_summary
+from tillworks.operators.sales import daily_article_lines, priced_lines, product_sales
+from tillworks.scaling.joins import broadcast_if_few, skew_join
 from tillworks.scaling.ordering import SlicedOrder, exact_quantiles, last_before, sum_before
 from tillworks.sources.schema import STATUS_NEW
 from tillworks.sources.scratch import materialize
@@ -107,8 +107,14 @@ def low_stock_alerts(
 
 def supplier_scorecard(store: Store, low: int = LOW_STOCK) -> DataFrame:
     """Every supplier's range, stock and sales; 0 where there is nothing to count."""
-    sales = sale_lines(store)
-    orders = sales.groupBy("supplier_id").agg(F.count_distinct("order_id").alias("order_count"))
+    orders = (
+        priced_lines(store)
+        .select("supplier_id", "order_id")
+        .distinct()
+        .join(store.orders.select("order_id"), "order_id")
+        .groupBy("supplier_id")
+        .agg(F.count("*").alias("order_count"))
+    )
     ranges = (
         product_sales(store, how="left")
         .where(F.isnotnull("article"))
@@ -138,7 +144,7 @@ def price_outliers(store: Store, factor: int = 10) -> DataFrame:
     ).join(store.categories.select("category_id"), "category_id")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        join_summary(products, broadcast_if_few(medians, store.categories.count()), ["category_id"])
+        skew_join(products, broadcast_if_few(medians, store.categories.count()), ["category_id"])
         .select("article", "category_id", "price", "median_price", direction.alias("direction"))
         .where(F.isnotnull("direction"))
     )

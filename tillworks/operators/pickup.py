@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_if
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import quantile_of_counts
 from tillworks.sources.schema import STATUS_CANCELLED
 from tillworks.sources.store import Store
@@ -118,7 +118,7 @@ def pickup_code_clashes(store: Store) -> DataFrame:
         .agg((F.sum("term") - 1).alias("clash_count"))
         .where(F.col("clash_count") > 0)
     )
-    return join_summary(orders, clashing, span).select("order_id", *code, "clash_count")
+    return skew_join(orders, clashing, span).select("order_id", *code, "clash_count")
 
 
 def _is_timed() -> Column:

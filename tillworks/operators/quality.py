@@ -1,14 +1,17 @@
 """Checks of the constraints that files cannot enforce. They report rows and never remove any."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import explode_present
+from tillworks.functions.frames import union_all
 from tillworks.functions.money import AMOUNT
 from tillworks.functions.product_rules import INSERT, VALUE_LIMITS
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.copies import numbered_copies
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.schema import PRODUCT_CHANGES, PRODUCTS, Table
 from tillworks.sources.store import Store
 
@@ -23,24 +26,11 @@ def range_violations(store: Store) -> DataFrame:
 def key_violations(store: Store) -> DataFrame:
     """Nulls in keys and required columns, and every row that shares a key or unique value."""
     tables = {table: store.table(table) for table in store.own_tables()}
-    nulls = [_missing_values(rows, table) for table, rows in tables.items()]
-
-    # All unique columns go through one aggregation, under a small number that names the column.
-    unique = [(table, name) for table in tables for name in (table.key, *table.unique)]
-    values = _union(
-        tables[table].select(
-            F.lit(number).alias("check"), F.col(name).cast("string").alias("value"), _row_key(table)
-        )
-        for number, (table, name) in enumerate(unique)
-    ).where(F.isnotnull("value"))
-    repeated = values.groupBy("check", "value").count().where(F.col("count") > 1)
-    duplicates = join_summary(values, repeated, ["check", "value"], "left_semi").select(
-        F.lit([table.name for table, _ in unique])[F.col("check")].alias("table_name"),
-        "row_key",
-        F.lit([name for _, name in unique])[F.col("check")].alias("column_name"),
-        F.lit("duplicate").alias("rule"),
+    counted = union_all(_counted_breaches(rows, table) for table, rows in tables.items())
+    shared = (
+        _shared_values(rows, table, name) for table, rows in tables.items() for name in table.unique
     )
-    return _union([*nulls, duplicates])
+    return union_all([numbered_copies(counted, "rows", "copy").drop("rows", "copy"), *shared])
 
 
 def bulk_load_violations(store: Store) -> DataFrame:
@@ -53,13 +43,12 @@ def bulk_load_violations(store: Store) -> DataFrame:
 def orphan_references(store: Store) -> DataFrame:
     """Every non-null foreign key that matches no row of its parent table."""
     tables = store.own_tables()
-    return _union(
+    return union_all(
         store.table(child)
         .where(F.isnotnull(parent.key))
         .join(store.table(parent), parent.key, "left_anti")
         .select(
-            F.lit(child.name).alias("table_name"),
-            _row_key(child),
+            *_place(child),
             F.lit(parent.key).alias("column_name"),
             F.lit("foreign_key").alias("rule"),
             F.col(parent.key).cast("string").alias("value"),
@@ -71,7 +60,8 @@ def orphan_references(store: Store) -> DataFrame:
 
 
 def _outside_limits(rows: DataFrame, table: Table) -> DataFrame:
-    checks = []
+    """Check all limits in one scan, whose filter lets it skip the files that break none."""
+    breaches, findings = [], []
     for name, (lowest, highest) in VALUE_LIMITS.items():
         value = F.col(name)
         finding = F.struct(
@@ -79,32 +69,42 @@ def _outside_limits(rows: DataFrame, table: Table) -> DataFrame:
             F.when(value < lowest, "below_min").otherwise("above_max").alias("rule"),
             value.cast(AMOUNT).alias("value"),
         )
-        checks.append(((value < lowest) | (value > highest), finding))
-    return _findings(rows, table, checks)
-
-
-def _missing_values(rows: DataFrame, table: Table) -> DataFrame:
-    rule = F.lit("not_null").alias("rule")
-    checks = [
-        (F.isnull(name), F.struct(F.lit(name).alias("column_name"), rule))
-        for name in (table.key, *table.required)
-    ]
-    return _findings(rows, table, checks)
-
-
-def _findings(rows: DataFrame, table: Table, checks: list[tuple[Column, Column]]) -> DataFrame:
-    """Run (is broken, finding) checks in one scan, which skips the files that break none."""
-    breaks_any = reduce(lambda either, broken: either | broken, (broken for broken, _ in checks))
-    return rows.where(breaks_any).select(
-        F.lit(table.name).alias("table_name"),
-        _row_key(table),
-        explode_present(*(F.when(broken, finding) for broken, finding in checks)),
+        breaches.append((value < lowest) | (value > highest))
+        findings.append(F.when(breaches[-1], finding))
+    suspects = rows.where(reduce(operator.or_, breaches))
+    return suspects.select(*_place(table), explode_present(*findings))
+
+
+def _counted_breaches(rows: DataFrame, table: Table) -> DataFrame:
+    """Per key value, column and rule, the number of `rows` that break the rule.
+
+    A finding shows only its row's key, so counts are enough, and no row has to be joined back.
+    """
+    with_key = F.count(table.key)
+    counts = {(table.key, "duplicate"): F.when(with_key > 1, with_key)}
+    for name in (table.key, *table.required):
+        counts[name, "not_null"] = F.count_if(F.isnull(name))
+    findings = (
+        F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), count.alias("rows"))
+        for (name, rule), count in counts.items()
+    )
+    breaks_any = F.greatest(*counts.values()) > 0
+    return (
+        rows.groupBy(table.key)
+        .agg(F.when(breaks_any, F.array(*findings)).alias("findings"))
+        .select(*_place(table), F.inline("findings"))
+        .where(F.col("rows") > 0)
     )
 
 
-def _row_key(table: Table) -> Column:
-    return F.col(table.key).cast("string").alias("row_key")
+def _shared_values(rows: DataFrame, table: Table, name: str) -> DataFrame:
+    """The rows whose value in the unique column `name` is also another row's."""
+    repeated = rows.groupBy(name).agg(F.count(name).alias("rows")).where(F.col("rows") > 1)
+    return skew_join(rows, repeated, [name], "left_semi").select(
+        *_place(table), F.lit(name).alias("column_name"), F.lit("duplicate").alias("rule")
+    )
 
 
-def _union(frames) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _place(table: Table) -> list[Column]:
+    """The columns that say where a finding is."""
+    return [F.lit(table.name).alias("table_name"), F.col(table.key).cast("string").alias("row_key")]

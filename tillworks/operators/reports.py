@@ -21,7 +21,7 @@ from tillworks.functions.money import (
 )
 from tillworks.functions.product_rules import LOW_STOCK
 from tillworks.operators.sales import order_sales
-from tillworks.scaling.joins import broadcast_if_few, join_summary
+from tillworks.scaling.joins import broadcast_if_few, skew_join
 from tillworks.sources.store import Store
 
 BEST_SELLERS = 10
@@ -39,7 +39,7 @@ def top_products(store: Store, n: int = BEST_SELLERS) -> DataFrame:
     best_first = [F.desc("units"), "article"]
     winners = units.join(store.products, "article").orderBy(*best_first).limit(n)
     order_counts = (
-        join_summary(store.order_items, broadcast_if_few(winners.select("article"), n), ["article"])
+        skew_join(store.order_items, broadcast_if_few(winners.select("article"), n), ["article"])
         .groupBy("article")
         .agg(F.count_distinct("order_id").alias("order_count"))
     )
@@ -121,7 +121,7 @@ def discount_above_average(store: Store) -> DataFrame:
     known = broadcast_if_few(means.join(store.categories, "category_id"), store.categories.count())
     surplus = F.col("discount").cast(AMOUNT) * F.col("products") - F.col("total")
     return (
-        join_summary(discounted, known, ["category_id"])
+        skew_join(discounted, known, ["category_id"])
         .where(surplus > 0)
         .select(
             "article",

@@ -7,12 +7,12 @@ come from the store's own feed unless `changes_path` names other Parquet files.
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
+from tillworks.functions.frames import union_all
 from tillworks.operators import changes
 from tillworks.sources.releases import Releases
 from tillworks.sources.schema import (
@@ -91,7 +91,7 @@ def save_changes(
         for store, table in counted
     )
     return (
-        reduce(DataFrame.unionByName, rows)
+        union_all(rows)
         .groupBy("table_name")
         .agg(
             F.count_if(~F.col("is_new")).alias("rows_before"),

@@ -1,10 +1,11 @@
 """Loading the store's exports, and checking them against its constraints."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.frames import union_all
 from tillworks.operators import quality
 from tillworks.session import concurrently
 from tillworks.sources.raw import has_export, read_export
@@ -46,7 +47,7 @@ def load_store(
         {table.name: with_dates(rows, table) for table, rows in exports.items()},
     )
     profiles = (_profile(table, rows, loaded.table(table)) for table, rows in exports.items())
-    return reduce(DataFrame.unionByName, profiles)
+    return union_all(profiles)
 
 
 def range_violations(spark: SparkSession, store_dir: str) -> DataFrame:

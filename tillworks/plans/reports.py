@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import cache, reduce
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.frames import union_all
 from tillworks.functions.money import SEGMENT_BOUNDS
 from tillworks.functions.product_rules import LOW_STOCK
 from tillworks.operators import reports
@@ -235,16 +236,21 @@ def _report_builders(store: Store, as_of: date) -> dict[str, Callable[[], DataFr
 
 
 def _export_summary(run: ReportRun, names: Sequence[str]) -> DataFrame:
-    counts = (
-        run.read(name, HEADINGS[name]).agg(
-            F.lit(name).alias("report"),
-            F.lit(run.relative_path(name)).alias("path"),
-            F.count("*").alias("row_count"),
+    """Count each report's exported records and history entries in one aggregation."""
+    is_record = F.col("is_record")
+    entries = run.history().where(F.col("report").isin(names))
+    records = (run.read(name, HEADINGS[name]).select(F.lit(name).alias("report")) for name in names)
+    path = F.coalesce(*(F.when(F.col("report") == name, run.relative_path(name)) for name in names))
+    return (
+        union_all(records)
+        .withColumn("is_record", F.lit(True))
+        .unionByName(entries.select("report", F.lit(False).alias("is_record")))
+        .groupBy("report", path.alias("path"))
+        .agg(
+            F.count_if(is_record).alias("row_count"),
+            F.count_if(~is_record).alias("history_entries"),
         )
-        for name in names
     )
-    entries = run.history().groupBy("report").agg(F.count("*").alias("history_entries"))
-    return reduce(DataFrame.unionByName, counts).join(entries, "report", "left")
 
 
 def _exported(

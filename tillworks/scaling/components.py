@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.scratch import materialize
 
 
@@ -50,5 +50,5 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _moved(rows: DataFrame, column: str, step: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by the ones they moved to in `step`."""
     moves = step.select(F.col("node").alias(column), F.col("component").alias("_target"))
-    joined = join_summary(rows, moves, [column], "left")
+    joined = skew_join(rows, moves, [column], "left")
     return joined.withColumn(column, F.coalesce("_target", column)).drop("_target")

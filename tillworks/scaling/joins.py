@@ -1,4 +1,4 @@
-"""Joining rows back to a summary of their group without sending a hot group to one task."""
+"""Joins that do not send a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -9,19 +9,22 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 100_000
 
 
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows` to an aggregate over `keys`, in a form whose hot keys Spark can split.
+    """Join `rows` to `lookup` in a form whose hot keys Spark can always split. Null matches null.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
-    and no later step relies on the join's partitioning. An aggregate is already partitioned by its
-    keys, so a plain join would not qualify. A null-safe join is partitioned by expressions of its
-    own and always does. As in the grouping, null keys match each other.
+    and no later step relies on the join's partitioning. A plain join of two tables qualifies. One
+    that joins rows back to their own aggregate, or is then grouped by its key, does not. A
+    null-safe join is partitioned by expressions of its own, and so qualifies in those cases too.
+
+    Where every row has a match, prefer a left join: it keeps Spark from broadcasting `rows`, whose
+    size it underestimates after an explode.
     """
-    theirs = {key: f"_summary_{key}" for key in keys}
+    theirs = {key: f"_lookup_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
-    return rows.join(summary.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
+    return rows.join(lookup.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
 def broadcast_if_few(summary: DataFrame, at_most: int) -> DataFrame:

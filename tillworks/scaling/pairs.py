@@ -11,7 +11,7 @@ BLOCK_SIZE = 128
 
 
 def pair_members(members: DataFrame) -> DataFrame:
-    """Turn distinct rows (group, size, member) into rows (group, low, high), one per pair.
+    """Turn rows (group, size, member) into rows (group, low, high), one per distinct pair.
 
     `size` is the group's number of members, or a bound on it. A group is hashed into blocks of
     about BLOCK_SIZE, and each pair of blocks is a cell of its own, so no task holds a large group.
@@ -27,8 +27,8 @@ def pair_members(members: DataFrame) -> DataFrame:
     cells = copies.groupBy(
         "group", F.least(own, other).alias("row"), F.greatest(own, other).alias("column")
     ).agg(
-        F.collect_list(F.when(own <= other, member)).alias("in_row"),
-        F.collect_list(F.when(own > other, member)).alias("in_column"),
+        F.collect_set(F.when(own <= other, member)).alias("in_row"),
+        F.collect_set(F.when(own > other, member)).alias("in_column"),
     )
     rest_of_row = F.slice("in_row", F.col("index") + 2, F.size("in_row"))
     partners = F.when(F.col("row") == F.col("column"), rest_of_row).otherwise(F.col("in_column"))

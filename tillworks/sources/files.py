@@ -10,7 +10,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 

@@ -1,13 +1,14 @@
 """Parquet tables that jobs keep current: replaced, appended to or upserted, each all-or-nothing."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_of
+from tillworks.functions.frames import union_all
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.releases import Releases
 from tillworks.sources.scratch import materialize
 
@@ -81,17 +82,19 @@ class StoredTable:
 
         def scan(parts: list[str]) -> DataFrame:
             rows = self._scan(parts, schema, months)
-            return rows if matching is None else _filtered(rows, matching, "left_semi")
+            if matching is not None:
+                rows = skew_join(rows, matching, matching.columns, "left_semi")
+            return rows
 
         rows = scan(self._state["base"]).select(schema.names)
         if upserts := self._state["upserts"]:
             layers = (scan([part]).withColumn("_layer", F.lit(n)) for n, part in enumerate(upserts))
-            changed = reduce(DataFrame.unionByName, layers)
+            changed = union_all(layers)
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
             kept = changed.withColumn("_age", F.row_number().over(newest_first)).where(
                 (F.col("_age") == 1) & ~F.col(_REMOVED)
             )
-            rows = _filtered(rows, changed.select(self.key), "left_anti")
+            rows = skew_join(rows, changed, self.key, "left_anti")
             rows = rows.unionByName(kept.select(schema.names))
         return rows
 
@@ -148,7 +151,7 @@ class StoredTable:
             changed = rows.withColumn(_REMOVED, F.lit(False))
             if replacing is not None:
                 changed = materialize(changed)
-                gone = _filtered(replacing, changed.select(self.key), "left_anti")
+                gone = skew_join(replacing, changed, self.key, "left_anti")
                 changed = changed.unionByName(gone.withColumn(_REMOVED, F.lit(True)))
             self._publish(position, upserts=[*self._state["upserts"], self._write(changed)])
             if len(self._state["upserts"]) >= MAX_PENDING_UPSERTS:
@@ -186,7 +189,7 @@ class StoredTable:
         if not by_month:
             return self._spark.read.schema(stored).parquet(*paths)
         reader = self._spark.read.schema(stored.add(MONTH, "string"))
-        rows = reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        rows = union_all(map(reader.parquet, paths))
         return rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
 
 
@@ -199,10 +202,3 @@ def publish_table(rows: DataFrame, folder: str, by_month_of: str | None = None)
 
 def _month(dated_by: str) -> Column:
     return F.coalesce(month_of(dated_by), F.lit(UNDATED))
-
-
-def _filtered(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on all columns of `others`, where null equals null."""
-    names = others.columns
-    same: list[Column] = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in names]
-    return rows.join(others.toDF(*(f"_other_{name}" for name in names)), same, how)

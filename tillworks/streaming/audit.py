@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.audit_text import is_person
 from tillworks.functions.dates import seconds, start_of_hour
 from tillworks.operators.audit import SESSION_GAP_SECONDS, editor_sessions
-from tillworks.scaling.joins import join_summary
+from tillworks.scaling.joins import skew_join
 from tillworks.sources.tables import StoredTable
 from tillworks.streaming.runner import start
 
@@ -70,11 +70,11 @@ def maintain_editor_sessions(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         entries.append(batch, batch_id)
         arrived = covering(batch.select("user_name", "action_time", "action_time"))
-        stale = join_summary(sessions.read(), arrived, ["user_name"]).where(
+        stale = skew_join(sessions.read(), arrived, ["user_name"]).where(
             (F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until)
         )
         redone = covering(arrived.union(stale.select("user_name", "session_start", "session_end")))
-        affected = join_summary(entries.read(), redone, ["user_name"]).where(
+        affected = skew_join(entries.read(), redone, ["user_name"]).where(
             F.col("action_time").between(since, until)
         )
         sessions.upsert(

@@ -1,11 +1,12 @@
 """Reading a table's files as a stream, and handing a stream to a job batch by batch."""
 
 from collections.abc import Callable
-from functools import reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillworks.functions.frames import union_all
 from tillworks.session import session_settings
 from tillworks.sources.schema import Table
 from tillworks.sources.scratch import materialize, scratch_scope
@@ -14,8 +15,16 @@ from tillworks.sources.store import Store
 # Bounds a batch, and with it the rows of one hot key that a state partition gets at a time.
 MAX_BYTES_PER_BATCH = 8 << 30
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept on disk, and each batch uploads only what it changed.
+# A session's own values take precedence.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_STARTING = Lock()
 
 
 def read_stream(store: Store, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -32,7 +41,7 @@ def read_stream(store: Store, table: Table, files_per_batch: int | None = None)
         return f"{folder}/{{{name}}}"
 
     streams = (reader.parquet(as_pattern(path)) for path in store.paths[table.name])
-    return reduce(DataFrame.unionByName, streams)
+    return union_all(streams)
 
 
 def start(
@@ -45,7 +54,7 @@ def start(
 
     The query runs at the interval `every`, such as '1 minute', or else until it has caught up.
     Spark repeats the last batch after a stop, so `on_batch` must give the batch id as the position
-    of each write. State is never evicted, so it goes to disk unless the session says otherwise.
+    of each write.
     """
     spark = stream.sparkSession
 
@@ -61,6 +70,6 @@ def start(
         .option("checkpointLocation", f"{folder}/checkpoint")
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    state_store = spark.conf.get(STATE_STORE_SETTING, DISK_STATE_STORE)
-    with session_settings(spark, {STATE_STORE_SETTING: state_store}):
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    with _STARTING, session_settings(spark, settings):
         return writer.start()
