@@ -70,6 +70,16 @@ def test_the_forecast_beats_last_month_and_zero(spark, store_dir):
     assert error < rows.actual_units.sum()
 
 
+def test_one_freak_day_does_not_set_the_forecast(store_of):
+    start = date(2025, 12, 2)
+    store = store_of(
+        products=[product("A")],
+        store_orders=[order(f"O{age}", str(start - timedelta(age))) for age in range(1, 201)],
+        order_items=lines(*((f"O{age}", "A", 1) for age in [*range(1, 201), *[40] * 5000])),
+    )
+    assert rows_of(demand_forecast(store, start), "forecast_units") == [(pytest.approx(30, abs=1),)]
+
+
 def test_the_forecast_reports_true_demand_beside_it(spark, messy_dir):
     query = """
         SELECT article,

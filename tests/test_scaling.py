@@ -62,6 +62,13 @@ def test_a_sliced_scan_spreads_a_hot_key_over_tasks(spark, skewed):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 2
 
 
+def test_a_sliced_scan_works_with_a_clusters_number_of_partitions(spark):
+    rows = spark.range(30_000, numPartitions=2)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        scanned = SlicedOrder(rows, [], ["id"]).scan(rows, earlier=ordering.count_before())
+        assert sorted(rows_of(scanned)) == [(n, n) for n in range(30_000)]
+
+
 def test_exact_quantiles_count_repeats_and_skip_nulls(skewed):
     values = skewed.select("key", (F.col("id") % 97 * F.col("day")).alias("x"))
     by_key = {}

@@ -14,9 +14,10 @@ DOUBT = 2
 def category_prediction(store: Store) -> DataFrame:
     """The category that a product's clues point to, beside the one it is filed under.
 
-    Clues are the words of its name, its manufacturer, its supplier and its price band. Each votes
-    for its most common category, with the odds that this one is right. A product's own label is
-    subtracted from every count that it sees, so a misfiled product is outvoted, not confirmed.
+    Clues are the words of its name, its manufacturer, its supplier and its price band. Each points
+    to its most common category, and the clue that is most often right decides (a decision list).
+    Weak clues are not added up, as they would all favour the largest category. A product's own
+    label is subtracted from every count that it sees, so a misfiled one does not confirm itself.
     """
     labels = store.categories.select("category_id", F.col("category_id").alias("label"))
     clues = materialize(
@@ -45,23 +46,24 @@ def category_prediction(store: Store) -> DataFrame:
 
     best = F.greatest(without_own("leader"), without_own("runner_up"))
     others = F.col("labelled") - F.isnotnull("label").cast("int")
-    odds = best["count"] / (others - best["count"] + DOUBT)
-    votes = (
-        skew_join(clues, leaders, ["clue"], "left")
-        .groupBy("article", "label", F.when(best["count"] > 0, best["category"]).alias("category"))
-        # Decimal sums do not depend on the order of the rows, so ties fall the same way each run.
-        .agg(F.sum(odds.cast("decimal(18,6)")).alias("votes"))
+    verdict = F.struct(
+        (best["count"] / (others + DOUBT)).alias("confidence"), best["category"].alias("category")
     )
-    winner = F.max_by("category", F.struct("votes", "category"))
-    confidence = F.max("votes").cast("double") / (F.sum("votes").cast("double") + 1)
-    return votes.groupBy("article", F.col("label").alias("known_category_id")).agg(
-        winner.alias("predicted_category_id"),
-        F.when(winner.isNotNull(), confidence).alias("confidence"),
+    return (
+        skew_join(clues, leaders, ["clue"], "left")
+        .groupBy("article", "label")
+        .agg(F.max(F.when(best["count"] > 0, verdict)).alias("surest"))
+        .select(
+            "article",
+            F.col("label").alias("known_category_id"),
+            F.col("surest.category").alias("predicted_category_id"),
+            "surest.confidence",
+        )
     )
 
 
 def _clues() -> Column:
-    """A product's distinct clues. All share one, so that even an empty product gets a vote."""
+    """A product's distinct clues. All share one, so that even an empty product has a clue."""
     words = F.regexp_extract_all(F.lower("product_name"), F.lit(r"\p{L}{2,}"), 0)
     traits = {
         "manufacturer": F.col("manufacturer_id"),

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from math import expm1, log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import sum_if
@@ -18,6 +18,10 @@ YEAR_DAYS = 365
 # A new product counts as having been on sale this long, so that its first line is not a trend.
 MIN_DAYS_ON_SALE = 30
 
+# A day with more than this many times the median day's lines, such as a bulk import, is scaled
+# down to that.
+BUSIEST_DAY = 4
+
 # A product's units per line start from this many lines of the store's average.
 PRIOR_LINES = 10
 
@@ -41,9 +45,11 @@ def demand_forecast(store: Store, start: date, days: int = 30) -> DataFrame:
     )
     age = F.col("age")
     is_past = age > 0
-    season, usual_line_units = _store_pattern(history.where(is_past), days)
+    store_days = materialize(_store_days(history.where(is_past)))
+    season, usual_line_units = _store_pattern(store_days, days)
 
-    products = history.groupBy("article").agg(
+    damped = history.join(store_days.select("age", "damping"), "age", "left")
+    products = damped.groupBy("article").agg(
         F.max(age).alias("days_on_sale"),
         _daily_rate(age).alias("daily_lines"),
         sum_if(is_past, "line_count").alias("past_lines"),
@@ -62,12 +68,21 @@ def demand_forecast(store: Store, start: date, days: int = 30) -> DataFrame:
     )
 
 
-def _store_pattern(past: DataFrame, days: int) -> tuple[float, float]:
+def _store_days(past: DataFrame) -> DataFrame:
+    """The whole store's lines and units per day, with the damping that the day needs."""
+    lines = F.col("line_count")
+    totals = past.groupBy("age").agg(*(F.sum(name).alias(name) for name in ("line_count", "units")))
+    # One row per calendar day is left, so the window needs no partitioning.
+    busiest = BUSIEST_DAY * F.median(lines).over(Window.partitionBy())
+    return totals.withColumn("damping", F.least(F.lit(1.0), busiest / lines))
+
+
+def _store_pattern(store_days: DataFrame, days: int) -> tuple[float, float]:
     """Last year's seasonal lift into the period (1 if unknown), and the mean units per line."""
     age_then = F.col("age") - YEAR_DAYS
     lines_then = sum_if(age_then.between(1 - days, 0), "line_count")
     lift = F.try_divide(lines_then / min(days, YEAR_DAYS), _daily_rate(age_then))
-    season, line_units = past.agg(
+    season, line_units = store_days.agg(
         F.when(F.max(age_then) >= MIN_DAYS_ON_SALE, lift), F.sum("units") / F.sum("line_count")
     ).first()
     return season or 1.0, line_units or 1.0
@@ -75,7 +90,8 @@ def _store_pattern(past: DataFrame, days: int) -> tuple[float, float]:
 
 def _daily_rate(age: Column) -> Column:
     """The aggregate for recency-weighted lines per day, over the days of positive `age`."""
-    weighted_lines = sum_if(age > 0, F.col("line_count") * F.exp(age * -DAILY_DECAY))
+    weight = F.col("damping") * F.exp(age * -DAILY_DECAY)
+    weighted_lines = sum_if(age > 0, F.col("line_count") * weight)
     days_on_sale = F.greatest(F.max(age), F.lit(MIN_DAYS_ON_SALE))
     weighted_days = (1 - F.exp(days_on_sale * -DAILY_DECAY)) / expm1(DAILY_DECAY)
     return weighted_lines / weighted_days

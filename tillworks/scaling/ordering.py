@@ -5,7 +5,6 @@ sort order is cut into slices at sampled rows. Each slice is windowed on its own
 from the other slices of its group comes from a summary with one row per slice.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,11 +17,10 @@ from tillworks.functions.columns import ColumnOrName, as_column, or_zero
 from tillworks.scaling.joins import skew_join
 from tillworks.session import shuffle_partitions
 
-CUTS_PER_SHUFFLE_PARTITION = 4
+CUTS_PER_SHUFFLE_PARTITION = 2
 MIN_CUTS = 63
 MAX_CUTS = 8_191
 
-_IS_CUT = "_is_cut"
 _SLICE = "_slice"
 
 
@@ -90,23 +88,21 @@ class SlicedOrder:
     def __init__(self, like: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName]):
         self._groups = list(groups)
         self._order = [as_column(column) for column in order]
-        self._group_hash = F.xxhash64(F.lit(0), *groups)
-        self._place = F.struct(
-            self._group_hash.alias("group"),
+        place = F.struct(
+            F.xxhash64(F.lit(0), *groups).alias("group"),
             *(column.alias(f"order_{n}") for n, column in enumerate(self._order)),
         )
-        places = like.select(self._place.alias("place")).select("place.*")
-        self._place_type = places.schema
-        self._cuts = _sample_cuts(places)
+        self._slice = _slice_number(place, *_sample_cuts(like.select(place.alias("place"))))
 
     def scan(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one new column per look. `rows` is read twice, but shuffled only once."""
         slices = [*self._groups, _SLICE]
-        sliced = self._sliced(rows).withColumns({name: look.value for name, look in looks.items()})
+        values = {name: look.value for name, look in looks.items()}
+        sliced = rows.withColumns({_SLICE: self._slice, **values})
 
         # Only groups that were cut have slices, so this has at most two rows per cut.
         summary = (
-            sliced.where(_IS_CUT)
+            sliced.where(F.isnotnull(_SLICE))
             .groupBy(*slices)
             .agg(*(look.of_slice(name, self._order).alias(name) for name, look in looks.items()))
         )
@@ -125,19 +121,6 @@ class SlicedOrder:
             *(look.combined(name, f"_carried_{name}").alias(name) for name, look in looks.items()),
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add the number of cuts below each row, by binary search; null if its group has none."""
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(self._place_type))
-        cut_groups = sorted({json.loads(cut)["group"] for cut in self._cuts})
-        rows = rows.withColumns({"_place": self._place, _IS_CUT: self._group_hash.isin(cut_groups)})
-        passed = F.when(F.col(_IS_CUT), 0)
-        for bit in reversed(range(max(len(self._cuts).bit_length(), 1))):
-            further = passed + (1 << bit)
-            is_beyond = F.try_element_at(cuts, further) < F.col("_place")
-            rows = rows.withColumn(_SLICE, F.when(is_beyond, further).otherwise(passed))
-            passed = F.col(_SLICE)
-        return rows
-
 
 def exact_quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
@@ -162,14 +145,40 @@ def quantile_of_counts(value: str, reached: Column, total: Column, share: Fracti
     return F.min(F.when(reached * share.denominator >= total * share.numerator, F.col(value)))
 
 
-def _sample_cuts(places: DataFrame) -> list[str]:
-    """At most MAX_CUTS of the places, picked by hash, in order and as JSON."""
+def _sample_cuts(places: DataFrame) -> tuple[Column, int]:
+    """A sorted array literal of at most MAX_CUTS places picked by hash, and its length."""
     partitions = shuffle_partitions(places.sparkSession)
     wanted = min(max(partitions * CUTS_PER_SHUFFLE_PARTITION, MIN_CUTS), MAX_CUTS)
-    fields = places.columns
+    place_type = places.schema["place"].dataType
+    fields = place_type.names
     draw = F.xxhash64(*fields)
-    picked = places.groupBy(F.pmod(draw, F.lit(wanted))).agg(
-        *(F.min_by(name, draw).alias(name) for name in fields)
+    picked = (
+        places.select("place.*")
+        .groupBy(F.pmod(draw, F.lit(wanted)))
+        .agg(*(F.min_by(name, draw).alias(name) for name in fields))
     )
-    cuts = picked.orderBy(*fields).limit(wanted).select(F.to_json(F.struct(*fields)))
-    return [cut for (cut,) in cuts.collect()]
+    cuts = picked.orderBy(*fields).limit(wanted).select(F.to_json(F.struct(*fields))).collect()
+    as_json = "[" + ",".join(cut for (cut,) in cuts) + "]"
+    return F.from_json(F.lit(as_json), ArrayType(place_type)), len(cuts)
+
+
+def _slice_number(place: Column, all_cuts: Column, cut_count: int) -> Column:
+    """The number of cuts below `place`, by binary search; null if its group has no cut.
+
+    The search is one expression that names the cuts and the place once each. Unrolled into a
+    chain of columns, it would take the optimizer time exponential in its number of steps.
+    """
+    steps = F.lit([1 << bit for bit in reversed(range(max(cut_count.bit_length(), 1)))])
+
+    def search(cuts: Column, own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when(F.try_element_at(cuts, further) < own, further).otherwise(passed)
+
+        def if_group_is_cut(passed: Column) -> Column:
+            nearest = [F.get(cuts, passed - 1)["group"], F.get(cuts, passed)["group"]]
+            return F.when(own["group"].isin(nearest), passed)
+
+        return F.aggregate(steps, F.lit(0), advance, if_group_is_cut)
+
+    return F.zip_with(F.array(all_cuts), F.array(place), search)[0]

@@ -33,7 +33,9 @@ def read_export(
         raise SchemaError(f"table {table.name} is missing: there is no {path}")
     if file_format == "csv":
         return conformed(read_csv(spark, path), table)
-    return conformed(spark.read.format(file_format).load(path), table)
+    stored = spark.read.format(file_format).load(path).columns
+    declared = StructType([field for field in table.schema() if field.name in stored])
+    return conformed(spark.read.format(file_format).schema(declared).load(path), table)
 
 
 def conformed(rows: DataFrame, table: Table) -> DataFrame:
@@ -41,9 +43,8 @@ def conformed(rows: DataFrame, table: Table) -> DataFrame:
     absent = [name for name in table.columns if name not in rows.columns]
     if missing := [name for name in absent if name not in table.defaults]:
         raise SchemaError(f"table {table.name} is missing the columns: {', '.join(missing)}")
-    declared: StructType = table.schema()
     filled = rows.withColumns({name: F.lit(table.defaults[name]) for name in absent})
-    return filled.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+    return filled.select(*(F.col(field.name).cast(field.dataType) for field in table.schema()))
 
 
 def _path(folder: str, table: Table, file_format: str) -> str:

@@ -8,6 +8,7 @@ from tillworks.functions.audit_text import is_person
 from tillworks.functions.dates import seconds, start_of_hour
 from tillworks.operators.audit import SESSION_GAP_SECONDS, editor_sessions
 from tillworks.scaling.joins import skew_join
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import StoredTable
 from tillworks.streaming.runner import start
 
@@ -58,7 +59,8 @@ def maintain_editor_sessions(
         "user_name string, session_start timestamp_ntz, session_end timestamp_ntz, "
         "entry_count bigint, deletions bigint, article_count bigint"
     )
-    gap, since, until = seconds(gap_seconds), F.col("since"), F.col("until")
+    gap = seconds(gap_seconds)
+    time, since, until = F.col("action_time"), F.col("since"), F.col("until")
 
     def covering(spans: DataFrame) -> DataFrame:
         return (
@@ -73,10 +75,13 @@ def maintain_editor_sessions(
         stale = skew_join(sessions.read(), arrived, ["user_name"]).where(
             (F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until)
         )
-        redone = covering(arrived.union(stale.select("user_name", "session_start", "session_end")))
-        affected = skew_join(entries.read(), redone, ["user_name"]).where(
-            F.col("action_time").between(since, until)
+        redone = materialize(
+            covering(arrived.union(stale.select("user_name", "session_start", "session_end")))
         )
+        # A literal bound reaches the scan, which then skips the files of older entries.
+        (earliest,) = redone.agg(F.min(since).cast("string")).first()
+        recent = entries.read().where(time >= F.lit(earliest).cast("timestamp_ntz"))
+        affected = skew_join(recent, redone, ["user_name"]).where(time.between(since, until))
         sessions.upsert(
             editor_sessions(affected, gap_seconds), batch_id, replacing=stale.drop("since", "until")
         )
