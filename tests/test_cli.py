@@ -23,6 +23,12 @@ def test_options_are_parsed_to_the_types_that_the_job_takes():
     assert options.names == ["low_stock", "top_products"]
 
 
+def test_today_is_a_date():
+    earliest = date.today()
+    options = cli.build_parser().parse_args("low_stock in --as-of today".split())
+    assert earliest <= options.as_of <= date.today()
+
+
 def test_every_job_has_help(capsys):
     parser = cli.build_parser()
     for name in cli.jobs():

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.stores import order, product, small_tables
-from tests.support import rows_of, stopped_at
+from tests.support import duck, rows_of, stopped_at
+from tillworks.definitions import sql_definition
 from tillworks.operators import reports
 from tillworks.plans import reports as jobs
 from tillworks.session import session_settings
@@ -181,10 +182,10 @@ def test_a_stopped_batch_is_finished_without_doubling_anything(spark, small_dir,
     assert all(path.stat().st_mtime_ns == time for path, time in early.items())
 
 
-def test_the_batch_exports_what_the_single_reports_return(spark, messy_dir, tmp_path):
+def test_the_batch_exports_every_record_of_each_report_in_order(spark, messy_dir, tmp_path):
     jobs.report_batch_export(spark, messy_dir, tmp_path)
     for name, headings in jobs.HEADINGS.items():
-        report = rows_of(getattr(jobs, name)(spark, messy_dir), *headings)
+        report = duck(messy_dir).sql(sql_definition(name)).select(*headings).fetchall()
         headers, records = read_export(tmp_path / f"reports/{name}_20260101_060000.csv")
         assert headers == {tuple(headings.values())}
         assert records == [["" if value is None else str(value) for value in row] for row in report]

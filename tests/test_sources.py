@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from itertools import product
 from pathlib import Path
 from unittest import mock
 
@@ -22,6 +23,7 @@ from tillworks.sources.tables import StoredTable
 # Made-up values that CSV writers and readers tend to damage.
 AWKWARD = ["a\nb", "a\r\nb", "a\rb", "\r\n", "x\n", " x ", "\tx\t", " ", '"', '""', '"a"b', ' "a" ']
 AWKWARD += ['a"\r\n"b', "a\\", '\\"', "a,b", "#x", "None", "null", "🔥", "я" * 60_000, "", None]
+AWKWARD += ["a\0b", "a,\0\\\0", "\\\\", "a\\,b"]
 
 
 def blanks_as_nulls(rows):
@@ -30,7 +32,8 @@ def blanks_as_nulls(rows):
 
 @pytest.fixture(scope="module")
 def awkward(spark):
-    rows = [*((text, n, text) for n, text in enumerate(AWKWARD)), (None, None, None)]
+    mixtures = map("".join, product('a", \r\n\\\0', repeat=4))
+    rows = [*((text, n, text) for n, text in enumerate([*AWKWARD, *mixtures])), (None, None, None)]
     return spark.createDataFrame(rows, "first string, n long, last string")
 
 
@@ -38,7 +41,7 @@ def test_csv_bytes_equal_those_of_pythons_own_writer(awkward, tmp_path):
     write_csv(awkward.coalesce(1), str(tmp_path / "out.csv"))
     expected = io.StringIO(newline="")
     csv.writer(expected).writerows([awkward.columns, *rows_of(awkward)])
-    (written,) = tmp_path.glob("out.csv/part-*")
+    (written,) = tmp_path.glob("out.csv/part-*.csv")
     assert written.read_bytes() == expected.getvalue().encode()
 
 
@@ -84,7 +87,7 @@ def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, n long")
 
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
     table = StoredTable(spark, tmp_path, key=["key"])
     steps = [
         (rows(("a", 1), ("b", 1), (None, 1)), None, {"a": 1, "b": 1, None: 1}),
@@ -99,6 +102,15 @@ def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
         assert_same_rows(rows_of(StoredTable(spark, tmp_path).read()), list(expected.items()))
 
 
+def test_appends_are_compacted_and_keep_their_position(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = StoredTable(spark, tmp_path)
+    for position in (0, 1, 2, 2):
+        table.append(spark.range(position, position + 1), position)
+    assert sorted(rows_of(table.read())) == [(0,), (1,), (2,)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     first.replace(spark.range(1))

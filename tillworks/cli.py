@@ -1,6 +1,7 @@
 """The command line: `tillworks <job> <store folder> [options]`.
 
-Each job in `tillworks.plans` is a command, and its keyword arguments are the options.
+Each job in `tillworks.plans` is a command, and its keyword arguments are the options. Dates and
+times are written in ISO form, or as `today` and `now`.
 """
 
 import argparse
@@ -20,7 +21,10 @@ from tillworks.sources.csv_files import write_csv
 
 Job = Callable[..., DataFrame]
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_PARSERS = {
+    date: lambda text: date.today() if text == "today" else date.fromisoformat(text),
+    datetime: lambda text: datetime.now() if text == "now" else datetime.fromisoformat(text),
+}
 
 
 def jobs() -> dict[str, Job]:

@@ -1 +1 @@
-"""Column expressions shared by the operators. All are built from Spark's own functions."""
+"""Expressions and helpers shared by the operators, all built from Spark's own functions."""

@@ -45,7 +45,7 @@ def client_rfm_scores(store: Store, as_of: date) -> DataFrame:
     ).unpivot([], list(merits), "score", "merit")
     shares = {f"bound_{n}": Fraction(n, SCORE_LEVELS) for n in range(1, SCORE_LEVELS)}
     quintiles = exact_quantiles(values, ["score"], "merit", shares)
-    bounds = {name: values for name, *values in quintiles.collect()}
+    bounds = {name: its_bounds for name, *its_bounds in quintiles.collect()}
 
     def score(name: str) -> Column:
         beaten = ((merits[name] > F.lit(bound)).cast("long") for bound in bounds.get(name, ()))

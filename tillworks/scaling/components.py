@@ -40,7 +40,9 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("id"))
+        # The first step goes by id alone, which at once collapses a star around its lowest node.
+        draw = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("id"))
 
     lower_end = F.least(drawn("a"), drawn("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))

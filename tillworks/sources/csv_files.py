@@ -1,6 +1,8 @@
 """The store's CSV dialect: UTF-8, a header, commas, doubled quotes and CRLF after each record."""
 
-from collections.abc import Mapping
+import csv
+import io
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     also rewrites the line feeds inside values.
     """
     labels = labels or {name: name for name in rows.columns}
-    header = _record([F.lit(label) for label in labels.values()])
+    header = _header(labels.values())
     record = _record([rows[name].cast("string") for name in labels])
     opens_file = F.monotonically_increasing_id() % _PARTITION_STRIDE == 0
     lines = rows.select(F.concat_ws(RECORD_END, F.when(opens_file, header), record))
@@ -32,9 +34,11 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     target = Location(rows.sparkSession, path)
     draft = target.draft()
     lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(str(draft))
-    if not any((draft / name).size() for name in draft.names()):
-        header_only = rows.sparkSession.range(1, numPartitions=1).select(header)
-        header_only.write.mode("append").text(str(draft), lineSep=RECORD_END)
+    for name in draft.names():
+        part = draft / name
+        if part.size() == 0:
+            part.write_text(header + RECORD_END)
+        part.rename_to(draft / f"{name.removesuffix('.txt')}.csv")
     draft.rename_to(target)
 
 
@@ -46,6 +50,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     reader = spark.read.options(
         header=True,
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         lineSep=RECORD_END,
         enforceSchema=False,
@@ -54,6 +59,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path, schema=schema)
 
 
+def _header(labels: Iterable[str]) -> str:
+    line = io.StringIO()
+    csv.writer(line, lineterminator=RECORD_END).writerow(labels)
+    return line.getvalue().removesuffix(RECORD_END)
+
+
 def _record(fields: list[Column]) -> Column:
     record = F.concat_ws(",", *(_field(text) for text in fields))
     # A record of one empty field would be a blank line, which readers skip.

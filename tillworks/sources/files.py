@@ -41,14 +41,18 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that readers see all of it or nothing. It must not exist yet."""
-        draft = self.draft()
-        stream = self._files.create(draft._path, False)
+    def write_text(self, text: str) -> None:
+        """Fill a file that no reader can see yet."""
+        stream = self._files.create(self._path)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that readers see all of it or nothing. It must not exist yet."""
+        draft = self.draft()
+        draft.write_text(text)
         draft.rename_to(self)
 
     def draft(self) -> "Location":

@@ -15,8 +15,8 @@ from tillworks.sources.scratch import materialize
 MONTH = "month"
 UNDATED = "undated"
 
-# Reading has to reconcile all pending upserts, so the table is rewritten after this many.
-MAX_PENDING_UPSERTS = 24
+# Each write adds a part that readers must open, so a table is rewritten when it has this many.
+MAX_PARTS = 32
 
 _REMOVED = "is_removed"
 
@@ -154,8 +154,6 @@ class StoredTable:
                 gone = skew_join(replacing, changed, self.key, "left_anti")
                 changed = changed.unionByName(gone.withColumn(_REMOVED, F.lit(True)))
             self._publish(position, upserts=[*self._state["upserts"], self._write(changed)])
-            if len(self._state["upserts"]) >= MAX_PENDING_UPSERTS:
-                self.compact()
 
     def compact(self) -> None:
         """Rewrite the current rows as one set of files."""
@@ -164,6 +162,8 @@ class StoredTable:
     def _publish(self, position: int | None, **changes: object) -> None:
         reached = self.position if position is None else position
         self._releases.publish(self._state | changes | {"position": reached})
+        if len(self._state["base"]) + len(self._state["upserts"]) >= MAX_PARTS:
+            self.compact()
 
     def _write(self, rows: DataFrame) -> str:
         part = self._releases.new_part()
