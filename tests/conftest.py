@@ -4,7 +4,16 @@ from pathlib import Path
 import pytest
 
 from tests.stores import messy_tables, small_tables, write_store
+from tests.support import stoppable
 from tillworks import Store, build_session
+from tillworks.sources.files import Location
+
+
+@pytest.fixture(scope="session", autouse=True)
+def stoppable_jobs():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Location, "rename_to", stoppable(Location.rename_to))
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -1,15 +1,14 @@
-"""Comparing results, and stopping a job half-way."""
+"""Comparing results, running cases side by side, and stopping a job half-way."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
-from unittest import mock
 
 import duckdb
 import pytest
 
-from tillworks.sources.files import Location
 from tillworks.sources.schema import TABLES
 
 # Makes a test-sized table look too large to broadcast, and its hot key too large for one task.
@@ -23,6 +22,8 @@ AS_IF_LARGE = {
     "spark.sql.maxMetadataStringLength": 1000,
 }
 
+_steps_left = {}
+
 
 def rows_of(frame, *columns):
     """The rows of a DataFrame, in its order, as plain tuples."""
@@ -64,19 +65,39 @@ def assert_matches_sql(frame, store_dir, sql, ordered=False):
 
 
 @contextmanager
-def stopped_at(step):
-    """Expect the block to fail: it is cut off when it is about to publish for the `step`th time."""
-    calls = count(1)
-    rename_to = Location.rename_to
-
-    def failing(draft, target):
-        if next(calls) >= step:
-            raise OSError("stopped by the test")
-        rename_to(draft, target)
+def side_by_side(request, test, run):
+    """Start `run(**parameters)` for every selected case of `test`, as small jobs mostly wait.
+
+    Yields a function that gives the result for a case's `request`.
+    """
+    cases = [item for item in request.session.items if item.function is test]
+    with ThreadPoolExecutor(6) as pool:
+        running = {case: pool.submit(run, **case.callspec.params) for case in cases}
+        yield lambda case_request: running[case_request.node].result()
+        pool.shutdown(cancel_futures=True)
 
-    with mock.patch.object(Location, "rename_to", failing):
+
+@contextmanager
+def stopped_at(step, folder):
+    """Expect the block to fail, cut off just before its `step`th publication in `folder`."""
+    _steps_left[f"{folder}/"] = count(step - 1, -1)
+    try:
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+    finally:
+        del _steps_left[f"{folder}/"]
+
+
+def stoppable(rename_to):
+    """Wrap the step that publishes a file, so that `stopped_at` can make it fail."""
+
+    def checked(draft, target):
+        for folder, left in list(_steps_left.items()):
+            if folder in str(target) and next(left) <= 0:
+                raise OSError("stopped by the test")
+        rename_to(draft, target)
+
+    return checked
 
 
 def _sort_key(row):

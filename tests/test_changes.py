@@ -104,7 +104,7 @@ def test_appended_entries_are_newest_by_id_not_by_time(spark, small):
 
 def test_catalog_audit_and_rejects_appear_together_and_only_once(spark, messy_dir, tmp_path):
     inputs = {path: path.read_bytes() for path in Path(messy_dir).iterdir()}
-    with stopped_at(1):
+    with stopped_at(1, tmp_path):
         jobs.apply_product_changes(spark, messy_dir, tmp_path)
     assert not Store.open(spark, tmp_path).has(PRODUCTS)
 
@@ -156,7 +156,7 @@ def test_a_merge_never_publishes_over_its_own_input(spark, tmp_path):
 
 
 def test_extending_the_trail_again_gives_the_same_rows(spark, messy_dir, tmp_path):
-    with stopped_at(1):
+    with stopped_at(1, tmp_path):
         jobs.append_audit(spark, messy_dir, tmp_path)
     for _ in range(2):
         jobs.append_audit(spark, messy_dir, tmp_path)

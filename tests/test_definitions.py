@@ -1,10 +1,8 @@
 """Every job runs, and each one that has a plain SQL statement returns what the statement does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_same_rows, duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of, side_by_side
 from tillworks.cli import jobs
 from tillworks.definitions import defined_jobs, sql_definition
 from tillworks.plans.reports import REPORT_NAMES
@@ -14,37 +12,40 @@ SORTED_JOBS = {*REPORT_NAMES, "orders_in_period", "audit_history"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """(columns, rows) by job and store. The selected cases run side by side to save time."""
+def folders(sample_dir, messy_dir):
+    return {"sample": sample_dir, "messy": messy_dir}
+
 
-    def run(name, folder):
-        frame = JOBS[name](spark, folder)
+@pytest.fixture(scope="module")
+def result_of(request, spark, folders):
+    def run(name, store):
+        frame = JOBS[name](spark, folders[store])
         return frame.columns, rows_of(frame)
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    cases = [(item.callspec.params["name"], item.callspec.params["store"]) for item in selected]
-    with ThreadPoolExecutor(5) as pool:
-        running = {
-            (name, store): pool.submit(run, name, request.getfixturevalue(store))
-            for name, store in cases
-        }
-        yield lambda name, store: running[name, store].result()
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, test_job_matches_its_statement, run) as result:
+        yield result
+
+
+@pytest.fixture(scope="module")
+def rows_when_empty(request, spark, empty_dir):
+    def run(name):
+        return rows_of(JOBS[name](spark, empty_dir))
+
+    with side_by_side(request, test_job_runs_on_an_empty_store, run) as result:
+        yield result
 
 
-@pytest.mark.parametrize("store", ["sample_dir", "messy_dir"])
+@pytest.mark.parametrize("store", ["sample", "messy"])
 @pytest.mark.parametrize("name", defined_jobs())
-def test_job_matches_its_statement(request, results, name, store):
-    columns, rows = results(name, store)
-    expected = duck(request.getfixturevalue(store)).execute(sql_definition(name))
+def test_job_matches_its_statement(request, result_of, folders, name, store):
+    columns, rows = result_of(request)
+    expected = duck(folders[store]).execute(sql_definition(name))
     assert columns == [column[0] for column in expected.description]
     # Rows without a key can tie in the messy store, so only the sample store fixes the order.
-    assert_same_rows(rows, expected.fetchall(), name in SORTED_JOBS and store == "sample_dir")
+    assert_same_rows(rows, expected.fetchall(), name in SORTED_JOBS and store == "sample")
 
 
-@pytest.mark.parametrize("store", ["empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_an_empty_store(results, name, store):
-    _, rows = results(name, store)
+def test_job_runs_on_an_empty_store(request, rows_when_empty, name):
     accounting_rows = {"load_store": 43, "report_batch_export": 8}
-    assert len(rows) == accounting_rows.get(name, 0)
+    assert len(rows_when_empty(request)) == accounting_rows.get(name, 0)

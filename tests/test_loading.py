@@ -35,7 +35,7 @@ def assert_same_tables(loaded, source):
 
 
 def test_every_row_null_and_unreadable_date_is_accounted_for(spark, messy_dir, tmp_path):
-    with stopped_at(1):
+    with stopped_at(1, tmp_path):
         load_store(spark, messy_dir, tmp_path)
     load_store(spark, messy_dir, tmp_path)
     profile = load_store(spark, messy_dir, tmp_path)

@@ -169,10 +169,13 @@ def test_an_export_of_many_files_keeps_the_order(spark, sample_dir, tmp_path):
 
 
 def test_a_stopped_batch_is_finished_without_doubling_anything(spark, small_dir, tmp_path):
-    with stopped_at(6):
+    # The first stop falls between an export and its history entry, the second inside the exports.
+    with stopped_at(2, tmp_path / "run_history"):
+        jobs.report_batch_export(spark, small_dir, tmp_path, names=jobs.REPORT_NAMES[:3])
+    with stopped_at(2, tmp_path):
         jobs.report_batch_export(spark, small_dir, tmp_path)
     early = {path: path.stat().st_mtime_ns for path in tmp_path.glob("reports/*.csv/part-*")}
-    assert 0 < len(early) < 8
+    assert len(early) == 3 and run_history(spark, tmp_path).count() == 1
 
     summary = jobs.report_batch_export(spark, small_dir, tmp_path)
     assert sorted(rows_of(summary)) == sorted(

@@ -122,7 +122,7 @@ def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
 @pytest.mark.parametrize("job, rows", [(sales.order_totals, 9), (sales.sales_line_facts, 11)])
 def test_a_monthly_table_is_replaced_whole_and_read_by_month(spark, small_dir, tmp_path, job, rows):
     job(spark, small_dir, tmp_path)
-    with stopped_at(1):
+    with stopped_at(1, tmp_path):
         job(spark, small_dir, tmp_path)
     assert StoredTable(spark, tmp_path).read().count() == rows
     assert job(spark, small_dir, tmp_path).count() == rows
@@ -137,7 +137,7 @@ def test_a_monthly_table_is_replaced_whole_and_read_by_month(spark, small_dir, t
 def test_daily_sales_resume_after_a_stop_and_ignore_a_repeat(spark, messy_dir, tmp_path):
     store = Store.open(spark, messy_dir)
     highest = max(rows_of(store.order_items, "order_item_id"))[0]
-    with stopped_at(3):
+    with stopped_at(3, tmp_path):
         sales.daily_sales_incremental_merge(spark, messy_dir, tmp_path)
     table = DailySales(spark, tmp_path)
     assert 0 < table.position < highest

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tests.stores import NOON, change, entry, messy_tables, order, product, write_rows
-from tests.support import assert_matches_sql, rows_of, stopped_at
+from tests.support import assert_matches_sql, rows_of, side_by_side, stopped_at
 from tillworks import Store
 from tillworks.definitions import sql_definition
 from tillworks.plans import streams
@@ -47,27 +47,38 @@ class Arrivals:
         return self.job(self.spark, self.store_dir, self.output_dir, files_per_batch=1)
 
 
+@pytest.fixture(scope="module")
+def after_rough_ride(request, spark, tmp_path_factory):
+    """A job's table after three shuffled batches and a stop, and again after a repeated batch."""
+    folder = tmp_path_factory.mktemp("streams")
+
+    def run(job):
+        tables = messy_tables()
+        streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
+        for rows in streamed.values():
+            random.Random(1).shuffle(rows)
+        parts = [{name: rows[n::3] for name, rows in streamed.items()} for n in range(3)]
+
+        arrivals = Arrivals(spark, folder / job.__name__, job, **tables)
+        arrivals.catch_up(**parts[0])
+        # The stop falls between a batch's two writes; the activity job has only one.
+        with stopped_at(1 if job is streams.stream_audit_activity else 2, arrivals.output_dir):
+            arrivals.catch_up(**parts[1])
+        resumed = arrivals.catch_up(**parts[2])
+
+        # Losing Spark's record of the last batch makes it repeat a batch that is fully written.
+        for record in ("2", ".2.crc"):
+            (arrivals.output_dir / "checkpoint" / "commits" / record).unlink()
+        return resumed, arrivals.catch_up()
+
+    with side_by_side(request, test_arrival_order_stops_and_repeats_change_nothing, run) as result:
+        yield result
+
+
 @pytest.mark.parametrize("job", STREAMED_TABLES, ids=lambda job: job.__name__)
-def test_shuffled_batches_and_a_stop_between_two_writes_change_nothing(spark, tmp_path, job):
-    tables = messy_tables()
-    streamed = {name: tables.pop(name) for name in STREAMED_TABLES[job]}
-    for rows in streamed.values():
-        random.Random(1).shuffle(rows)
-
-    def part(number):
-        return {name: rows[number::3] for name, rows in streamed.items()}
-
-    arrivals = Arrivals(spark, tmp_path, job, **tables)
-    arrivals.catch_up(**part(0))
-    with stopped_at(1 if job is streams.stream_audit_activity else 2):
-        arrivals.catch_up(**part(1))
-    result = arrivals.catch_up(**part(2))
-    assert_matches_sql(result, arrivals.store_dir, sql_definition(job.__name__))
-
-    # Losing Spark's record of the last batch makes it repeat a batch that is fully written.
-    for record in arrivals.output_dir.glob("checkpoint/commits/*2*"):
-        record.unlink()
-    assert_matches_sql(arrivals.catch_up(), arrivals.store_dir, sql_definition(job.__name__))
+def test_arrival_order_stops_and_repeats_change_nothing(request, after_rough_ride, messy_dir, job):
+    for table in after_rough_ride(request):
+        assert_matches_sql(table, messy_dir, sql_definition(job.__name__))
 
 
 def test_a_late_delete_overturns_later_changes(spark, tmp_path):

@@ -68,23 +68,18 @@ def orphan_references(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def _profile(table: Table, source: DataFrame, loaded: DataFrame) -> DataFrame:
     """One row of counts per column of the loaded table."""
-
-    def counts(name: str) -> Column:
-        nulls = F.col(name)
-        unreadable = F.lit(0).cast("long")
-        if name in table.text_dates:
-            unreadable = nulls - source.agg(F.count_if(F.isnull(name))).scalar()
-        return F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.col("row_count"),
-            nulls.alias("null_count"),
-            unreadable.alias("unreadable_count"),
-        )
-
     null_counts = (F.count_if(F.isnull(name)).alias(name) for name in table.columns)
-    return (
-        loaded.agg(F.count("*").alias("row_count"), *null_counts)
-        .select(F.array(*map(counts, table.columns)).alias("columns"))
-        .select(F.inline("columns"))
+    counts = loaded.agg(F.count("*").alias("row_count"), *null_counts)
+
+    def made_null(name: str) -> Column:
+        null_before = source.agg(F.count_if(F.isnull(name))).scalar()
+        return F.when(F.col("column_name") == name, F.col("null_count") - null_before)
+
+    unreadable = F.coalesce(*map(made_null, table.text_dates), F.lit(0).cast("long"))
+    return counts.unpivot("row_count", None, "column_name", "null_count").select(
+        F.lit(table.name).alias("table_name"),
+        "column_name",
+        "row_count",
+        "null_count",
+        unreadable.alias("unreadable_count"),
     )
