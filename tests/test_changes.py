@@ -47,7 +47,7 @@ def entered_one_by_one(stocks, steps):
 @settings(
     max_examples=4,
     deadline=None,
-    database=None,
+    derandomize=True,
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 @given(st.lists(STEPS, min_size=40, max_size=150))

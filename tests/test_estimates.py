@@ -7,7 +7,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck, rows_of
+from tests.support import assert_same_rows, duck, rows_of
+from tillworks import Store
 from tillworks.definitions import with_shared_terms
 from tillworks.operators import estimates
 from tillworks.plans import clients, sales
@@ -71,6 +72,22 @@ def test_buyer_overlap(spark, store_dir):
     assert_close([error_and_size(*row) for row in found])
 
 
+@pytest.mark.parametrize(
+    "estimate",
+    [
+        lambda store: estimates.approx_distinct_buyers(estimates.monthly_buyer_sketches(store)),
+        estimates.approx_category_buyer_overlap,
+    ],
+    ids=["distinct", "overlap"],
+)
+def test_buyer_estimates_ignore_repeats_and_the_order_of_lines(spark, data_dir, estimate):
+    store = Store.open(spark, data_dir / "sf0.1")
+    lines = store.order_items
+    jumbled = store.with_tables(order_items=lines.union(lines.where("quantity > 1")).repartition(5))
+    plain, repeated = (rows_of(estimate(s).drop("line_count")) for s in (store, jumbled))
+    assert_same_rows(plain, repeated)
+
+
 def test_order_value_quantiles(spark, store_dir):
     values = defaultdict(list)
     for month, value in exact(

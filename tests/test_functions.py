@@ -37,7 +37,7 @@ def test_a_time_in_a_daylight_saving_gap_is_not_shifted(spark):
     assert cut == [datetime(2025, 3, 9, 2, 30, 59)]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.integers(-(10**22), 10**22), st.integers(-(10**12), 10**12))))
 def test_ratios_are_rounded_once_with_halves_away_from_zero(spark, drawn):
     # The last fixed case is 0.00499999975, which a division to six places would lift to 0.005.

@@ -15,6 +15,7 @@ from tillworks.models.cancellation import order_cancellation_risk
 from tillworks.models.categories import category_prediction
 from tillworks.models.demand import demand_forecast
 from tillworks.models.pricing import clearance_discount_plan, price_elasticity
+from tillworks.models.recommendations import product_recommendations
 from tillworks.models.retention import repeat_purchase_prediction
 from tillworks.plans import predictions
 
@@ -95,6 +96,7 @@ def test_the_forecast_reports_true_demand_beside_it(spark, messy_dir):
     [
         (demand_forecast, ["article", "forecast_units"]),
         (repeat_purchase_prediction, ["user_id", "probability"]),
+        (product_recommendations, ["user_id", "place", "article", "score"]),
     ],
 )
 def test_later_and_undated_orders_do_not_affect_a_prediction(spark, sample_dir, model, columns):

@@ -31,10 +31,12 @@ def product_recommendations(store: Store, before: date, n: int = 10) -> DataFram
     """
     early = store.dated_orders(last=before - timedelta(days=1))
     age = F.datediff(F.lit(before), F.max("order_date"))
+    # Whole numbers, so that sums and therefore ranks do not depend on the order of the rows.
+    freshness = F.floor(1e6 * F.pow(0.5, age / POPULARITY_HALF_LIFE_DAYS)) + 1
     owned = materialize(
         purchases(store, early)
         .groupBy("user_id", "article", "category_id")
-        .agg(F.pow(0.5, age / POPULARITY_HALF_LIFE_DAYS).alias("freshness"))
+        .agg(freshness.alias("freshness"))
     )
     # Each product stands on its category's shelf and on the null shelf, which is the whole store.
     shelves = F.array_distinct(F.array("category_id", F.lit(None)))
@@ -64,8 +66,8 @@ def _rankings(shelved: DataFrame) -> DataFrame:
     ranked = SlicedOrder(articles, ["shelf"], [-popularity, "article"]).scan(
         articles, rank=count_before(), ahead=sum_before(popularity), behind=sum_after(popularity)
     )
-    share = F.try_divide(popularity, F.col("ahead") + popularity + F.col("behind"))
-    return ranked.select("shelf", "rank", "article", F.coalesce(share, F.lit(0.0)).alias("share"))
+    share = popularity / (F.col("ahead") + popularity + F.col("behind"))
+    return ranked.select("shelf", "rank", "article", share.alias("share"))
 
 
 def _places_to_see(shelved: DataFrame, n: int) -> DataFrame:

@@ -40,14 +40,15 @@ def monthly_buyer_sketches(store: Store) -> DataFrame:
 def approx_distinct_buyers(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per category by month, year and overall, from `monthly_buyer_sketches`."""
     periods = F.array("month", F.substring("month", 1, 4), F.lit(ALL_TIME))
-    return (
+    merged = (
         sketches.withColumn("period", F.explode(periods))
         .groupBy("category_id", "period")
-        .agg(
-            F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"),
-        )
+        .agg(F.sum("line_count").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
+    # A sketch keeps a running estimate that depends on the order of its input. Merged with itself,
+    # it estimates from its buckets alone, so the same buyers always give the same number.
+    buyers = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))
+    return merged.select("category_id", "period", "line_count", buyers.alias("buyers"))
 
 
 def approx_category_buyer_overlap(store: Store) -> DataFrame:

@@ -78,6 +78,7 @@ class Store:
     categories = _table_property(schema.CATEGORIES)
     manufacturers = _table_property(schema.MANUFACTURERS)
     suppliers = _table_property(schema.SUPPLIERS)
+    pickup_points = _table_property(schema.PICKUP_POINTS)
     users = _table_property(schema.USERS)
     products = _table_property(schema.PRODUCTS)
     order_items = _table_property(schema.ORDER_ITEMS)
