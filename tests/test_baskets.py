@@ -11,7 +11,7 @@ from tests.stores import lines, product
 from tests.support import assert_matches_sql, rows_of
 from tillworks import Store
 from tillworks.definitions import sql_definition
-from tillworks.operators import baskets
+from tillworks.operators import basket_links, basket_rank, baskets
 
 
 def basket_sets(store):
@@ -38,7 +38,7 @@ def assert_rank_is_exact(store):
     system = np.eye(len(index)) - 0.85 * matrix / matrix.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(index), 0.15))
 
-    assert sorted(rows_of(baskets.copurchase_rank(store))) == [
+    assert sorted(rows_of(basket_rank.copurchase_rank(store))) == [
         (article, np.count_nonzero(matrix[n]), matrix[n].sum(), pytest.approx(scores[n], rel=1e-3))
         for article, n in index.items()
     ]
@@ -77,7 +77,7 @@ def test_rank_converges_on_stars_chains_and_lone_pairs(store_of):
 
 
 def test_outsized_baskets_count_in_full(spark, messy_dir, monkeypatch):
-    monkeypatch.setattr(baskets, "OUTSIZED_ABOVE", 2)
+    monkeypatch.setattr(basket_links, "OUTSIZED_ABOVE", 2)
     store = Store.open(spark, messy_dir)
     together = baskets.products_bought_together(store)
     assert_matches_sql(together, messy_dir, sql_definition("products_bought_together"))
@@ -85,7 +85,7 @@ def test_outsized_baskets_count_in_full(spark, messy_dir, monkeypatch):
 
 
 def test_pairs_that_meet_only_in_outsized_baskets_are_found(store_of, monkeypatch):
-    monkeypatch.setattr(baskets, "OUTSIZED_ABOVE", 10)
+    monkeypatch.setattr(basket_links, "OUTSIZED_ABOVE", 10)
     dice = random.Random(5)
     articles = [f"A{n:02d}" for n in range(40)]
     contents = [dice.sample(articles, size) for size in [25] * 5 + [3] * 40]
@@ -102,7 +102,7 @@ def test_two_baskets_of_the_whole_catalog_are_never_expanded(store_of):
     store = store_with_baskets(store_of, [everything, everything, *[("A1", "A2")] * 3])
     together = baskets.products_bought_together(store)
     assert rows_of(together, "article_a", "article_b", "pair_baskets") == [("A1", "A2", 5)]
-    assert set(rows_of(baskets.copurchase_rank(store), "neighbours")) == {(49_999,)}
+    assert set(rows_of(basket_rank.copurchase_rank(store), "neighbours")) == {(49_999,)}
     assert rows_of(baskets.frequent_bundles(store)) == [(["A1", "A2"], 2, 5)]
 
 

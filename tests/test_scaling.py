@@ -15,7 +15,7 @@ from tillworks.scaling.components import connected_components
 from tillworks.scaling.copies import STRETCH, numbered_copies
 from tillworks.scaling.joins import MAX_BROADCAST_ROWS, broadcast_if_few, skew_join
 from tillworks.scaling.ordering import SlicedOrder
-from tillworks.scaling.pairs import BLOCK_SIZE, pair_members
+from tillworks.scaling.pairs import BLOCK_SIZE, pair_linked_groups, pair_members
 from tillworks.session import session_settings
 
 
@@ -111,6 +111,18 @@ def test_each_pair_of_a_group_appears_once_across_blocks(spark):
     assert sorted(rows_of(pair_members(members))) == expected
 
 
+def test_linked_groups_give_each_pair_of_their_members_once(spark):
+    groups = {"big": range(2 * BLOCK_SIZE + 5), "small": range(1000, 1003), "apart": [2000, 2001]}
+    members = spark.createDataFrame(
+        [(name, len(group), n) for name, group in groups.items() for n in group],
+        "group string, size long, member long",
+    )
+    links = spark.createDataFrame([("big", "big", 0), ("small", "big", 1)], ["group", "other", "n"])
+    expected = [(*pair, 0) for pair in combinations(groups["big"], 2)]
+    expected += [(low, high, 1) for low in groups["big"] for high in groups["small"]]
+    assert sorted(rows_of(pair_linked_groups(links, members))) == sorted(expected)
+
+
 def test_copies_are_numbered_across_stretches(spark):
     counts = [1, STRETCH, 2 * STRETCH + 1]
     copies = numbered_copies(spark.createDataFrame(zip(counts), "n long"), "n", "copy")

@@ -1,28 +1,18 @@
 """What is bought together.
 
 A basket is the set of catalog articles that one order number holds in a positive quantity.
-Baskets of every size count. Ordinary ones are expanded into pairs in cells of bounded size. The
-few outsized ones, such as a catch-all order number, never are: each article carries one bit for
-each of them that it is in, and the results are completed exactly from those bit masks.
+Baskets of every size count.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
 from tillworks.functions.frames import union_all
+from tillworks.operators.basket_links import frequent_pairs
 from tillworks.scaling.joins import skew_join
-from tillworks.scaling.pairs import pair_members
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
-# A basket is outsized if it has more articles than this and is among this many of the largest.
-OUTSIZED_ABOVE = 512
-OUTSIZED_BASKETS = 20
-
-DAMPING = 0.85
-MAX_RANK_STEPS = 200
-
 
 def basket_items(store: Store) -> DataFrame:
     """One row per basket and article, with the basket's size. Line ids serve as compact keys."""
@@ -42,16 +32,10 @@ def products_bought_together(store: Store, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
     items = basket_items(store)
     popular = materialize(_article_counts(items).where(F.col("baskets") >= min_baskets))
-    pairs, masks = _shared_baskets(items.join(popular, "article", "left_semi"))
-    pairs = pairs.select("low", "high", (F.col("ordinary") + F.col("outsized")).alias("shared"))
-    if masks is not None:
-        both_ways = pairs.unionByName(_pairs_of_outsized(masks, min_baskets))
-        pairs = both_ways.groupBy("low", "high").agg(F.max("shared").alias("shared"))
-
+    pairs = frequent_pairs(items.join(popular, "article", "left_semi"), min_baskets)
     shared = F.col("shared")
     return (
-        pairs.where(shared >= min_baskets)
-        .join(popular.toDF("low", "baskets_a"), "low")
+        pairs.join(popular.toDF("low", "baskets_a"), "low")
         .join(popular.toDF("high", "baskets_b"), "high")
         .select(
             F.col("low").alias("article_a"),
@@ -68,24 +52,6 @@ def products_bought_together(store: Store, min_baskets: int = 3) -> DataFrame:
     )
 
 
-def copurchase_rank(store: Store, tolerance: float = 0.001) -> DataFrame:
-    """PageRank of the products in the network weighted by shared baskets; scores average 1.
-
-    `strength` is an article's total link weight and `neighbours` its number of links. Each score
-    is within the relative `tolerance` of the exact solution.
-    """
-    items = basket_items(store).where(F.col("size") > 1)
-    articles = materialize(
-        items.groupBy("article").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
-        )
-    )
-    scores = _solve_rank(items.select("basket", "article"), articles, tolerance)
-    return scores.join(_neighbour_counts(items), "article").select(
-        "article", "neighbours", "strength", "score"
-    )
-
-
 def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) -> DataFrame:
     """All sets of two or more products that are in `min_baskets` and in one in `one_in` baskets.
 
@@ -148,155 +114,3 @@ def _article_counts(items: DataFrame) -> DataFrame:
 
 def _basket_count(items: DataFrame) -> DataFrame:
     return items.agg(F.count_distinct("basket"))
-
-
-def _shared_baskets(items: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The pairs that share an ordinary basket, and the masks (article, mask) of outsized ones.
-
-    Pairs are (low, high, ordinary, outsized), with the shared baskets of each kind.
-    There are no masks if no basket is outsized.
-    """
-    large = items.where(F.col("size") > OUTSIZED_ABOVE).select("basket", "size").distinct()
-    largest = large.orderBy(F.desc("size"), "basket").limit(OUTSIZED_BASKETS)
-    outsized = [row.basket for row in largest.collect()]
-
-    ordinary = items.where(~F.col("basket").isin(outsized)).select(
-        F.col("basket").alias("group"), "size", F.col("article").alias("member")
-    )
-    pairs = pair_members(ordinary).groupBy("low", "high").agg(F.count("*").alias("ordinary"))
-    if not outsized:
-        return pairs.withColumn("outsized", F.lit(0)), None
-
-    bit = F.coalesce(*(F.when(F.col("basket") == b, 1 << n) for n, b in enumerate(outsized)))
-    masks = materialize(
-        items.where(F.col("basket").isin(outsized))
-        .groupBy("article")
-        .agg(F.bit_or(bit).alias("mask"))
-    )
-    counted = (
-        pairs.join(masks.toDF("low", "low_mask"), "low", "left")
-        .join(masks.toDF("high", "high_mask"), "high", "left")
-        .withColumn("outsized", or_zero(_common_bits("low_mask", "high_mask")))
-    )
-    return counted.select("low", "high", "ordinary", "outsized"), masks
-
-
-def _common_bits(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other)))
-
-
-def _overlapping_masks(masks: DataFrame) -> DataFrame:
-    """Every ordered pair (mask, other) of masks with a common bit, each with itself included."""
-    distinct = masks.select("mask").distinct()
-    holders = distinct.select(
-        F.explode(F.lit([1 << n for n in range(OUTSIZED_BASKETS)])).alias("group"),
-        F.col("mask").alias("member"),
-    ).where(_common_bits("group", "member") > 0)
-    sizes = holders.groupBy("group").agg(F.count("*").alias("size"))
-    common = F.col("low").bitwiseAND(F.col("high"))
-    both_ways = F.array(
-        *(
-            F.struct(F.col(one).alias("mask"), F.col(other).alias("other"))
-            for one, other in (("low", "high"), ("high", "low"))
-        )
-    )
-    return (
-        pair_members(skew_join(holders, sizes, ["group"]))
-        .where(F.col("group") == common.bitwiseAND(-common))
-        .select(F.inline(both_ways))
-        .unionByName(distinct.withColumn("other", F.col("mask")))
-    )
-
-
-def _pairs_of_outsized(masks: DataFrame, at_least: int) -> DataFrame:
-    """The pairs (low, high, shared) that reach `at_least` through outsized baskets alone."""
-    able = masks.where(F.bit_count("mask") >= at_least)
-    enough = _overlapping_masks(able).withColumn("shared", _common_bits("mask", "other"))
-    return (
-        enough.where(F.col("shared") >= at_least)
-        .join(able.toDF("low", "mask"), "mask")
-        .join(able.toDF("high", "other"), "other")
-        .where(F.col("low") < F.col("high"))
-        .select("low", "high", "shared")
-    )
-
-
-def _neighbour_counts(items: DataFrame) -> DataFrame:
-    """For each article, the number of other articles that share a basket with it."""
-    pairs, masks = _shared_baskets(items)
-    counts = pairs.where(F.col("outsized") == 0).select(
-        F.explode(F.array("low", "high")).alias("article"), F.lit(1).alias("neighbours")
-    )
-    if masks is not None:
-        bearers = masks.groupBy(F.col("mask").alias("other")).count()
-        reached = (
-            _overlapping_masks(masks)
-            .join(bearers, "other")
-            .groupBy("mask")
-            .agg((F.sum("count") - 1).alias("neighbours"))
-        )
-        counts = counts.unionByName(skew_join(masks, reached, ["mask"]).drop("mask"))
-    return counts.groupBy("article").agg(F.sum("neighbours").alias("neighbours"))
-
-
-def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> DataFrame:
-    """Solve score = (1 - DAMPING) + DAMPING * inflow(score) by conjugate gradients.
-
-    Links weigh the same both ways, so the system is symmetric under the inner product that divides
-    by strength, and takes far fewer steps than power iteration. Both a constant and the strengths
-    are known to solve it for some right-hand side, which turns the residual into a bound on every
-    score's relative error. The loop stops on that bound.
-    """
-    score, residual, direction, image, strength = map(
-        F.col, ("score", "residual", "direction", "image", "strength")
-    )
-
-    def inner(one: Column, other: Column) -> Column:
-        return F.sum(one * other / strength)
-
-    # Scores in proportion to strength equal their own inflow, so the first residual is known.
-    start = strength / F.lit(articles.agg(F.avg(strength)).first()[0]).cast("double")
-    state = articles.withColumns(
-        {"score": start, "residual": (1 - DAMPING) * (1 - start), "direction": F.lit(0.0)}
-    )
-    last_norm, least_share = float("inf"), 0.0
-    for _ in range(MAX_RANK_STEPS):
-        allowance = (1 - DAMPING) * (1 + strength * max(least_share, 0.0)) / 2
-        error_bound = F.max(F.abs(residual) / allowance)
-        norm, error = state.agg(inner(residual, residual), error_bound).first()
-        if error is None or error <= tolerance:
-            return state.select("article", "strength", (score + residual).alias("score"))
-
-        state = state.withColumn("direction", residual + direction * (norm / last_norm))
-        state = materialize(
-            _with_inflow(items, state, direction)
-            .withColumn("image", direction - DAMPING * F.col("inflow"))
-            .drop("inflow")
-        )
-        curvature, least_share = state.agg(inner(direction, image), F.min(score / strength)).first()
-        step = norm / curvature
-        state = state.withColumns(
-            {"score": score + direction * step, "residual": residual - image * step}
-        )
-        last_norm = norm
-    raise ArithmeticError(f"the rank did not converge in {MAX_RANK_STEPS} steps")
-
-
-def _with_inflow(items: DataFrame, articles: DataFrame, value: Column) -> DataFrame:
-    """Add what each article receives when all share `value` out along their links.
-
-    An article receives the total of each of its baskets less its own part, so no link is formed.
-    """
-    share = value / F.col("strength")
-    totals = (
-        items.join(articles.select("article", share.alias("share")), "article")
-        .groupBy("basket")
-        .agg(F.sum("share").alias("total"))
-    )
-    received = (
-        skew_join(items, totals, ["basket"], "left")
-        .groupBy("article")
-        .agg(F.sum("total").alias("inflow"))
-    )
-    own_part = F.col("baskets") * share
-    return articles.join(received, "article").withColumn("inflow", F.col("inflow") - own_part)

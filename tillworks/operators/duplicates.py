@@ -2,15 +2,14 @@
 
 from math import comb
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.frames import union_all
 from tillworks.functions.text import normalized_name, stripped
 from tillworks.scaling.components import connected_components
 from tillworks.scaling.joins import skew_join
-from tillworks.scaling.pairs import BLOCK_SIZE, pair_members
-from tillworks.session import shuffle_partitions
+from tillworks.scaling.pairs import pair_linked_groups, pair_members
 from tillworks.sources.schema import ORDERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -113,16 +112,18 @@ def similar_product_names(store: Store) -> DataFrame:
     names = materialize(
         listings.groupBy(*scope).agg(F.min("article").alias("id"), F.count("*").alias("copies"))
     )
-    spelling = F.struct("id", "copies")
-    repeated = names.where(F.col("copies") > 1).select(
-        spelling.alias("low"), spelling.alias("high"), F.lit(0).alias("distance")
+    repeated = names.where(F.col("copies") > 1).select("id", "id", F.lit(0))
+    links = _close_names(names).union(repeated).toDF("group", "other", "distance")
+    members = skew_join(listings, names, scope, "left").select("id", "copies", "article")
+    return pair_linked_groups(links, members.toDF("group", "size", "member")).select(
+        F.col("low").alias("article_a"),
+        F.col("high").alias("article_b"),
+        F.col("distance").cast("long"),
     )
-    members = skew_join(listings, names, scope, "left").select("article", "id", "copies")
-    return _listing_pairs(_close_names(names).unionByName(repeated), members)
 
 
 def _close_names(names: DataFrame) -> DataFrame:
-    """Every pair of distinct names within MAX_EDITS, as (low, high, distance).
+    """Every pair of distinct names within MAX_EDITS, as their two ids and their distance.
 
     Two such names become equal once each loses up to two characters, so they share one of their
     signatures, at every width. Names with a common signature are compared in full. Where that
@@ -142,7 +143,7 @@ def _close_names(names: DataFrame) -> DataFrame:
         # Written out first, because the planner cannot tell how many signatures there are.
         sharing = materialize(skew_join(signed, groups, ["group"], "left_semi"))
         members = skew_join(sharing, groups.where(~F.col("crowded")), ["group"])
-        found.append(pair_members(members.withColumn("member", F.struct("id", "copies", "name"))))
+        found.append(pair_members(members.withColumn("member", F.struct("id", "name"))))
 
         unresolved = groups.where("crowded")
         if unresolved.isEmpty():
@@ -154,8 +155,8 @@ def _close_names(names: DataFrame) -> DataFrame:
     return (
         union_all(found)
         .select(
-            F.col("low").dropFields("name").alias("low"),
-            F.col("high").dropFields("name").alias("high"),
+            F.col("low.id").alias("low"),
+            F.col("high.id").alias("high"),
             F.levenshtein("low.name", "high.name", MAX_EDITS).alias("distance"),
         )
         .where(F.col("distance") >= 0)
@@ -187,37 +188,3 @@ def _with_signatures(names: DataFrame, width: int) -> DataFrame:
         )
     signature = F.xxhash64("manufacturer_id", "category_id", text)
     return variants.select(*names.columns, "length", signature.alias("group"))
-
-
-def _listing_pairs(name_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Expand pairs of names to pairs of their listings, a much-copied name block by block."""
-
-    def blocks(copies: str) -> Column:
-        return F.ceil(F.col(copies) / BLOCK_SIZE)
-
-    firsts = members.select("id", F.col("article").alias("first"))
-    seconds = members.select(
-        "id",
-        F.col("article").alias("second"),
-        F.pmod(F.xxhash64("article"), blocks("copies")).alias("block"),
-    )
-    halves = (
-        name_pairs.withColumn("id", F.col("low.id"))
-        .transform(skew_join, firsts, ["id"], "left")
-        .select(
-            "first",
-            "distance",
-            "high.id",
-            F.explode(F.sequence(F.lit(0).cast("long"), blocks("high.copies") - 1)).alias("block"),
-        )
-        .repartition(shuffle_partitions(members.sparkSession), "id", "block")
-    )
-    return (
-        halves.join(seconds, ["id", "block"])
-        .where((F.col("distance") > 0) | (F.col("first") < F.col("second")))
-        .select(
-            F.least("first", "second").alias("article_a"),
-            F.greatest("first", "second").alias("article_b"),
-            F.col("distance").cast("long"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.product_rules import DEEP_DISCOUNT
-from tillworks.operators import baskets, duplicates, estimates, incremental, revenue
+from tillworks.operators import basket_rank, baskets, duplicates, estimates, incremental, revenue
 from tillworks.sources.scratch import output_folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import publish_table
@@ -86,7 +86,7 @@ def products_bought_together(
 
 def copurchase_rank(spark: SparkSession, store_dir: str) -> DataFrame:
     """Rank the products by how much they anchor baskets."""
-    return baskets.copurchase_rank(Store.open(spark, store_dir))
+    return basket_rank.copurchase_rank(Store.open(spark, store_dir))
 
 
 def frequent_bundles(

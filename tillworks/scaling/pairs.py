@@ -4,9 +4,12 @@ Callers narrow their groups first, by signature or by setting outsized ones asid
 makes sure that whatever remains is spread over tasks, and that no pair is dropped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.scaling.joins import skew_join
+from tillworks.session import shuffle_partitions
+
 BLOCK_SIZE = 128
 
 
@@ -16,12 +19,8 @@ def pair_members(members: DataFrame) -> DataFrame:
     `size` is the group's number of members, or a bound on it. A group is hashed into blocks of
     about BLOCK_SIZE, and each pair of blocks is a cell of its own, so no task holds a large group.
     """
-    blocks = F.ceil(F.col("size") / BLOCK_SIZE)
     copies = members.where(F.col("size") > 1).select(
-        "group",
-        "member",
-        F.pmod(F.xxhash64("member"), blocks).alias("own"),
-        F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"),
+        "group", "member", _own_block().alias("own"), _each_block().alias("other")
     )
     own, other, member = F.col("own"), F.col("other"), F.col("member")
     cells = copies.groupBy(
@@ -35,9 +34,42 @@ def pair_members(members: DataFrame) -> DataFrame:
     return (
         cells.select("*", F.posexplode("in_row").alias("index", "one"))
         .select("group", "one", F.explode(partners).alias("partner"))
-        .select(
-            "group",
-            F.least("one", "partner").alias("low"),
-            F.greatest("one", "partner").alias("high"),
-        )
+        .select("group", *_low_and_high())
+    )
+
+
+def pair_linked_groups(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Expand `links` between groups, given as (group, other), to their members' pairs (low, high).
+
+    `members` are distinct rows (group, size, member). A group may be linked to itself, and further
+    columns of a link are kept. Each block of the other group is paired in a task of its own.
+    """
+    sizes = members.select(F.col("group").alias("other"), "size").distinct()
+    ones = members.select("group", F.col("member").alias("one"))
+    partners = members.select("group", _own_block(), "member").toDF("other", "block", "partner")
+    halves = (
+        skew_join(skew_join(links, sizes, ["other"], "left"), ones, ["group"], "left")
+        .withColumn("block", _each_block())
+        .repartition(shuffle_partitions(members.sparkSession), "other", "block")
+    )
+    return (
+        halves.join(partners, ["other", "block"])
+        .where((F.col("group") != F.col("other")) | (F.col("one") < F.col("partner")))
+        .select(*_low_and_high(), *links.drop("group", "other").columns)
     )
+
+
+def _block_count() -> Column:
+    return F.ceil(F.col("size") / BLOCK_SIZE)
+
+
+def _own_block() -> Column:
+    return F.pmod(F.xxhash64("member"), _block_count())
+
+
+def _each_block() -> Column:
+    return F.explode(F.sequence(F.lit(0), _block_count() - 1))
+
+
+def _low_and_high() -> list[Column]:
+    return [F.least("one", "partner").alias("low"), F.greatest("one", "partner").alias("high")]
