@@ -37,7 +37,7 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     for name in draft.names():
         part = draft / name
         if part.size() == 0:
-            part.write_text(header + RECORD_END)
+            part.write_bytes((header + RECORD_END).encode())
         part.rename_to(draft / f"{name.removesuffix('.txt')}.csv")
     draft.rename_to(target)
 

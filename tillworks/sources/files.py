@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -41,18 +45,18 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Fill a file that no reader can see yet."""
         stream = self._files.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self.draft()
-        draft.write_text(text)
+        draft.write_bytes(text.encode())
         draft.rename_to(self)
 
     def draft(self) -> "Location":

@@ -5,14 +5,18 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import session_settings
 from tillworks.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_folders")
+_folders_of_tables: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,13 +44,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute `rows` once into a scratch table, and read it back in their session or `spark`.
 
     Unlike a checkpoint, the table tells the planner its true size and is read column by column.
-    It lasts until the end of the enclosing `scratch_scope`, or else of the application.
+    It lasts until its `release`, or the end of the enclosing `scratch_scope` or the application.
     """
     spark = spark or rows.sparkSession
     folder = TemporaryFolder(spark, shared_folder(spark))
     _made_in_scope.get([]).append(folder)
     rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folders_of_tables[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables, as `materialize` returned them, that nothing will read again."""
+    for table in tables:
+        _folders_of_tables.pop(table).remove()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, so that steps do not add up on disk."""
+    with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: True}):
+        yield
 
 
 @contextmanager
