@@ -5,12 +5,17 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality, to
 take an `output_dir`, and otherwise use a fresh folder in the cluster's shared one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import read_documents, read_table
+from tillworks.llm import secret_scan, toxicity
+from tillworks.llm.corpus import fold, join_by_id, read_documents, read_table
 from tillworks.llm.decontamination import flag_contamination
+from tillworks.llm.jaccard import jaccard_classes
+from tillworks.llm.kneser_ney import train_language_model
+from tillworks.llm.language import fit_language_tagger, identify_language
 from tillworks.llm.packing import cut_into_pieces, pack_pieces
+from tillworks.llm.quality import classify_quality
 from tillworks.llm.token_files import TokenFiles, write_token_files
 from tillworks.llm.tokens import tokenizer_file
 from tillworks.llm.warc_reader import read_warc, resolve_revisits
@@ -74,3 +79,73 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Say for each document whether it holds a benchmark item, verbatim or with other values."""
     benchmark = read_table(spark, corpus_dir, "benchmark")
     return flag_contamination(read_documents(spark, corpus_dir), benchmark)
+
+
+def near_duplicate_classes(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Link documents whose 5-word shingles are at least 75% alike; list each one's class."""
+    return jaccard_classes(read_documents(spark, corpus_dir))
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Find each document's credentials, with formats learned from those that the patterns label.
+
+    Spans are listed as `kind:start:end`. `base_sha256` digests the list of the patterns' spans.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spelled, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_documents(spark, corpus_dir)
+    formats = secret_scan.learn_formats(secret_scan.label_credentials(docs))
+    return secret_scan.scan_secrets(docs, formats).select(
+        "doc_id",
+        *map(number_of, secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        number_of(secret_scan.LEARNED),
+        F.array_max("secrets.log_odds").alias("best_log_odds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score all documents for toxicity, without learning from the labels of a held-out fifth."""
+    docs, held_out = read_documents(spark, corpus_dir), fold(5) == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.array_join("toxicity.terms", " ").alias("evidence_terms"),
+        F.to_json("toxicity.neighbours").alias("evidence_examples"),
+    )
+
+
+def perplexity_quality(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rate all documents under a trigram model of all those that are labelled as good."""
+    docs = read_documents(spark, corpus_dir)
+    good = read_table(spark, corpus_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+    trusted = join_by_id(docs, good.dropna(), "left_semi")
+    model = train_language_model(trusted, output_folder(spark, output_dir, "language-model"))
+    return classify_quality(docs, model)
+
+
+def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Predict the language of all documents, without learning from a held-out quarter."""
+    docs, held_out = read_documents(spark, corpus_dir), fold(4) == 2
+    return identify_language(docs, fit_language_tagger(docs.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language.lang").alias("lang_pred"),
+        "language.score",
+        F.size("language.segments").alias("n_segments"),
+    )
