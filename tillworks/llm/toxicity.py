@@ -2,6 +2,8 @@
 
 Texts are TF-IDF vectors over the words and word stems that lean clearly towards toxic examples.
 Over all words, nearness would follow topic and language, since abuse is a few words of a long text.
+The rest of a text only adds to its vector's length, so one stray term in many words is near nothing.
+
 Neighbours are exact by cosine (`block_max`). Each votes for its label with a weight that falls with
 its distance, and a logistic curve, fitted on leave-one-out votes, turns the sum into a probability.
 """
@@ -36,7 +38,7 @@ STEM_LENGTH = 5
 MIN_LEANING = 8.0
 MIN_G_STATISTIC = 15.0
 
-NEWTON_STEPS = 50
+NEWTON_STEPS = 100
 VERDICT = (
     "score double, vote double, terms array<string>, "
     "neighbours array<struct<doc_id long, toxic int, cosine double>>"
@@ -51,12 +53,15 @@ class TermWeights:
     idf: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Unit vectors with logarithmic term frequencies, as ragged terms and weights."""
+        """The kept terms of each text and their weights in its unit vector, as a ragged array.
+
+        Term frequencies are logarithmic. Every other token has the weight 1 and matches nothing.
+        """
         words = _words_and_stems(texts)
         places = words.places_in(self.terms)[words.codes]
         owners, terms, counts = _count_pairs(owners_of(words.offsets), places)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.bincount(owners, weights**2))
+        norms = np.sqrt(np.diff(words.offsets) + np.bincount(owners, weights**2 - counts, len(texts)))
         return terms, weights / norms[owners], offsets_of(np.bincount(owners, minlength=len(texts)))
 
 
@@ -96,7 +101,7 @@ class ToxicityModel:
         )
         own_terms = self.weights.terms.take(np.concatenate(terms))
         return (
-            _logistic(self.intercept + self.slope * votes),
+            _logistic(self.intercept + self.slope * _signed_root(votes)),
             votes,
             list_column(own_terms, offsets_of(list(map(len, terms)))),
             list_column(neighbours, offsets_of(list(map(len, examples)))),
@@ -261,7 +266,7 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, stand_for: np.ndarray
     toxic, clean = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
 
-    design, curve = np.column_stack([np.ones_like(votes), votes]), np.zeros(2)
+    design, curve = np.column_stack([np.ones_like(votes), _signed_root(votes)]), np.zeros(2)
     for _ in range(NEWTON_STEPS):
         chances = _logistic(design @ curve)
         hessian = (design.T * (importance * chances * (1 - chances))) @ design + 1e-6 * np.eye(2)
@@ -270,5 +275,10 @@ def _calibrated(model: ToxicityModel, examples: DataFrame, stand_for: np.ndarray
     return replace(model, intercept=curve[0], slope=curve[1])
 
 
+def _signed_root(votes: np.ndarray) -> np.ndarray:
+    """Spreads out the small votes, among which the decision falls."""
+    return np.sign(votes) * np.sqrt(np.abs(votes))
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
