@@ -1,17 +1,20 @@
 """The searches for double entries against brute-force versions."""
 
 import random
+import string
 from collections import defaultdict
 from functools import cache
 from itertools import combinations
 from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.stores import NOON, lines, order, product
 from tests.support import rows_of
 from tillworks import Store
 from tillworks.operators import duplicates
+from tillworks.scaling import close_texts
 
 
 def normalized(name):
@@ -83,19 +86,32 @@ def test_similar_names_are_all_the_close_pairs(spark, request, store):
     assert_similar_names_are_exact(Store.open(spark, request.getfixturevalue(store)))
 
 
-def test_slips_are_found_anywhere_in_names_of_any_length(store_of):
+@pytest.mark.parametrize("pairs_per_member", [close_texts.PAIRS_PER_MEMBER, 2])
+def test_slips_are_found_anywhere_in_names_of_any_length(store_of, monkeypatch, pairs_per_member):
+    monkeypatch.setattr(close_texts, "PAIRS_PER_MEMBER", pairs_per_member)
     dice = random.Random(11)
     originals = ["я", "ab", "a1б", "Мышь Kivo DN-7282, синий", "1234567890123", "кабель 5 м, " * 60]
     names = [with_slips(dice, name) for name in originals for _ in range(25)]
     assert_similar_names_are_exact(one_shelf(store_of, names))
 
 
-def test_names_that_crowd_one_signature_move_on_to_wider_ones(store_of):
+def test_names_that_crowd_one_segment_are_told_apart_by_the_rest(store_of):
     dice = random.Random(12)
     names = ["20240001 " + "".join(dice.choices("абвг", k=dice.randrange(9))) for _ in range(500)]
     assert_similar_names_are_exact(one_shelf(store_of, [*names, "2024001", "202401"]))
 
 
+@pytest.mark.parametrize("pattern", ["{common} {own}", "{own} {common}", "{own[0]}{common}{own}!"])
+def test_a_large_family_of_names_forms_few_candidates(store_of, pattern):
+    dice, common = random.Random(13), "кабель usb type-c 3.1 gen2 100w 2024 год"
+    codes = sorted({"".join(dice.choices(string.ascii_lowercase, k=10)) for _ in range(20_000)})
+    names = [pattern.format(common=common, own=code) for code in codes]
+    store = one_shelf(store_of, [names[0].replace("usb", "ub"), *names])
+    texts = store.products.select("article", F.lit(1), "product_name").toDF("id", "scope", "text")
+    assert close_texts.candidate_pairs(texts).count() < 50 * len(names)
+    assert rows_of(duplicates.similar_product_names(store)) == [("A0", "A1", 1)]
+
+
 def test_many_copies_of_two_close_names_give_every_pair(store_of):
     assert_similar_names_are_exact(one_shelf(store_of, ["Пакет", "ПАКЕТЫ "] * 200))
 

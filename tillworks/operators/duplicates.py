@@ -1,22 +1,17 @@
 """Things entered twice: repeated orders, and goods listed under more than one article."""
 
-from math import comb
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.frames import union_all
 from tillworks.functions.text import normalized_name, stripped
+from tillworks.scaling.close_texts import close_texts
 from tillworks.scaling.components import connected_components
 from tillworks.scaling.joins import skew_join
-from tillworks.scaling.pairs import pair_linked_groups, pair_members
+from tillworks.scaling.pairs import pair_linked_groups
 from tillworks.sources.schema import ORDERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
-MAX_EDITS = 2
-FIRST_SIGNATURE_WIDTH = 8
-
 
 def duplicate_orders(store: Store) -> DataFrame:
     """Orders that repeat an earlier one: same user, date as written, point and content.
@@ -113,78 +108,12 @@ def similar_product_names(store: Store) -> DataFrame:
         listings.groupBy(*scope).agg(F.min("article").alias("id"), F.count("*").alias("copies"))
     )
     repeated = names.where(F.col("copies") > 1).select("id", "id", F.lit(0))
-    links = _close_names(names).union(repeated).toDF("group", "other", "distance")
+    shelf = F.struct("manufacturer_id", "category_id")
+    texts = names.select("id", shelf.alias("scope"), F.col("name").alias("text"))
+    links = close_texts(texts).union(repeated).toDF("group", "other", "distance")
     members = skew_join(listings, names, scope, "left").select("id", "copies", "article")
     return pair_linked_groups(links, members.toDF("group", "size", "member")).select(
         F.col("low").alias("article_a"),
         F.col("high").alias("article_b"),
         F.col("distance").cast("long"),
     )
-
-
-def _close_names(names: DataFrame) -> DataFrame:
-    """Every pair of distinct names within MAX_EDITS, as their two ids and their distance.
-
-    Two such names become equal once each loses up to two characters, so they share one of their
-    signatures, at every width. Names with a common signature are compared in full. Where that
-    would cost more than wider signatures do, they move on to twice the width instead, so the work
-    per name stays bounded and no pair is lost.
-    """
-    found = []
-    width = FIRST_SIGNATURE_WIDTH
-    while True:
-        signed = _with_signatures(names, width)
-        crowded = (F.count("*") > comb(2 * width, MAX_EDITS)) & (F.max("length") > width)
-        groups = materialize(
-            signed.groupBy("group")
-            .agg(F.count("*").alias("size"), crowded.alias("crowded"))
-            .where(F.col("size") > 1)
-        )
-        # Written out first, because the planner cannot tell how many signatures there are.
-        sharing = materialize(skew_join(signed, groups, ["group"], "left_semi"))
-        members = skew_join(sharing, groups.where(~F.col("crowded")), ["group"])
-        found.append(pair_members(members.withColumn("member", F.struct("id", "name"))))
-
-        unresolved = groups.where("crowded")
-        if unresolved.isEmpty():
-            break
-        in_crowds = skew_join(sharing, unresolved, ["group"], "left_semi")
-        names = materialize(in_crowds.select(names.columns).distinct())
-        width *= 2
-
-    return (
-        union_all(found)
-        .select(
-            F.col("low.id").alias("low"),
-            F.col("high.id").alias("high"),
-            F.levenshtein("low.name", "high.name", MAX_EDITS).alias("distance"),
-        )
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-
-
-def _with_signatures(names: DataFrame, width: int) -> DataFrame:
-    """Add as `group` a hash of a name's `width` most telling characters, less each choice of two.
-
-    Digits come first, then Latin letters, since model codes tell products apart best. Regrouping
-    the characters this way keeps their order within each kind, and so commutes with deleting some.
-    """
-    regrouped = F.concat(
-        *(F.regexp_replace("name", others, "") for others in ("[^0-9]+", "[^a-z]+", "[0-9a-z]+"))
-    )
-    variants = names.withColumns(
-        {"length": F.length("name"), "text": F.rpad(regrouped, width, " "), "at": F.lit(1)}
-    )
-    text, at, start = F.col("text"), F.col("at"), F.col("start")
-    for left in range(width, width - MAX_EDITS, -1):
-        # Of a run of equal characters only the first is dropped, as the others give the same text.
-        opens_run = (at == start) | (F.substring(text, at, 1) != F.substring(text, at - 1, 1))
-        variants = (
-            variants.withColumn("start", at)
-            .withColumn("at", F.explode(F.sequence(start, F.lit(left))))
-            .where(opens_run)
-            .withColumn("text", F.overlay(text, F.lit(""), at, 1))
-        )
-    signature = F.xxhash64("manufacturer_id", "category_id", text)
-    return variants.select(*names.columns, "length", signature.alias("group"))
