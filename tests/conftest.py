@@ -41,7 +41,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
-    """The folder that holds the stores sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the stores sf0.001, sf0.01, sf0.1 and odd."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample stores", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -57,7 +59,9 @@ def messy_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_store(tmp_path_factory.mktemp("empty"), {})
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / "photos").mkdir()
+    return write_store(folder, {})
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +69,12 @@ def sample_dir(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir):
+    """A sample store with more nulls and repeats; None if the folder of samples has none."""
+    return str(data_dir / "odd") if (data_dir / "odd").exists() else None
+
+
 @pytest.fixture(scope="session")
 def small(spark, small_dir):
     return Store.open(spark, small_dir)

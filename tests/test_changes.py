@@ -161,7 +161,26 @@ def test_extending_the_trail_again_gives_the_same_rows(spark, messy_dir, tmp_pat
     for _ in range(2):
         jobs.append_audit(spark, messy_dir, tmp_path)
     extended = f"FROM product_logs UNION ALL FROM ({sql_definition('append_audit')})"
-    assert_matches_sql(StoredTable(spark, tmp_path).read(), messy_dir, extended)
+    assert_matches_sql(Store.open(spark, tmp_path).product_logs, messy_dir, extended)
+    files = Store.open(spark, tmp_path).product_logs.inputFiles()
+    own_files = [file for file in files if str(tmp_path) in file]
+    assert_matches_sql(spark.read.parquet(*own_files), messy_dir, sql_definition("append_audit"))
+
+
+@pytest.mark.parametrize("job", [jobs.apply_product_changes, jobs.append_audit])
+def test_a_rerun_on_a_feed_that_has_grown_is_refused(spark, small_dir, tmp_path, job):
+    write_rows(tmp_path / "feed/1.parquet", PRODUCT_CHANGES.name, [change(1, "insert", "A7")])
+    job(spark, small_dir, tmp_path / "out", tmp_path / "feed")
+    write_rows(tmp_path / "feed/2.parquet", PRODUCT_CHANGES.name, [change(2, "insert", "A8")])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        job(spark, small_dir, tmp_path / "out", tmp_path / "feed")
+
+
+def test_the_receipt_of_a_clean_batch_has_a_line_for_every_table(spark, small_dir, tmp_path):
+    write_rows(tmp_path / "feed.parquet", PRODUCT_CHANGES.name, [change(1, "insert", "A7")])
+    receipt = jobs.save_changes(spark, small_dir, changes_path=tmp_path / "feed.parquet")
+    expected = [("products", 6, 7), ("product_logs", 0, 1), ("rejected_changes", 0, 0)]
+    assert rows_of(receipt) == expected
 
 
 def test_the_quarantine_holds_whole_rows(spark, messy_dir, tmp_path):

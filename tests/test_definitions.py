@@ -1,25 +1,29 @@
 """Every job runs, and each one that has a plain SQL statement returns what the statement does."""
 
+import inspect
+
 import pytest
 
 from tests.support import assert_same_rows, duck, rows_of, side_by_side
+from tillworks import year_review
 from tillworks.cli import jobs
 from tillworks.definitions import defined_jobs, sql_definition
 from tillworks.plans.reports import REPORT_NAMES
 
 JOBS = jobs()
+REVIEW_JOBS = JOBS | dict(inspect.getmembers(year_review, inspect.isfunction))
 SORTED_JOBS = {*REPORT_NAMES, "orders_in_period", "audit_history"}
 
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, messy_dir):
-    return {"sample": sample_dir, "messy": messy_dir}
+def folders(sample_dir, messy_dir, odd_dir):
+    return {"sample": sample_dir, "messy": messy_dir, "odd": odd_dir}
 
 
 @pytest.fixture(scope="module")
 def result_of(request, spark, folders):
     def run(name, store):
-        frame = JOBS[name](spark, folders[store])
+        frame = REVIEW_JOBS[name](spark, folders[store])
         return frame.columns, rows_of(frame)
 
     with side_by_side(request, test_job_matches_its_statement, run) as result:
@@ -35,9 +39,11 @@ def rows_when_empty(request, spark, empty_dir):
         yield result
 
 
-@pytest.mark.parametrize("store", ["sample", "messy"])
+@pytest.mark.parametrize("store", ["sample", "messy", "odd"])
 @pytest.mark.parametrize("name", defined_jobs())
 def test_job_matches_its_statement(request, result_of, folders, name, store):
+    if folders[store] is None:
+        pytest.skip(f"TEST_DATA_DIR has no store named {store}")
     columns, rows = result_of(request)
     expected = duck(folders[store]).execute(sql_definition(name))
     assert columns == [column[0] for column in expected.description]
@@ -47,5 +53,5 @@ def test_job_matches_its_statement(request, result_of, folders, name, store):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_an_empty_store(request, rows_when_empty, name):
-    accounting_rows = {"load_store": 43, "report_batch_export": 8}
+    accounting_rows = dict(load_store=43, report_batch_export=8, save_changes=3, store_day_close=12)
     assert len(rows_when_empty(request)) == accounting_rows.get(name, 0)

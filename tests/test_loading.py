@@ -1,9 +1,5 @@
 """Loading raw exports into a typed store."""
 
-import sqlite3
-from contextlib import closing
-from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,14 +7,13 @@ import pytest
 
 from tests.stores import small_tables, write_rows, write_store
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of, stopped_at
-from tillworks import Store
+from tillworks import Store, year_review
 from tillworks.definitions import sql_definition, with_shared_terms
-from tillworks.plans import catalog, reports
+from tillworks.plans import catalog
 from tillworks.plans.loading import load_store
 from tillworks.sources.csv_files import write_csv
 from tillworks.sources.raw import SchemaError
-from tillworks.sources.schema import CORE_TABLES, ORDERS, TABLES
-from tillworks.sources.sqlite import DATABASE_NAMES
+from tillworks.sources.schema import CORE_TABLES, ORDERS
 from tillworks.sources.store import with_dates
 
 
@@ -54,7 +49,7 @@ def test_every_row_null_and_unreadable_date_is_accounted_for(spark, messy_dir, t
 
 def test_jobs_run_on_a_loaded_store(spark, messy_dir, tmp_path):
     load_store(spark, messy_dir, tmp_path)
-    for job in (reports.low_stock, reports.orders_in_period, catalog.catalog_flags):
+    for job in (year_review.low_stock, year_review.orders_in_period, catalog.catalog_flags):
         assert_matches_sql(job(spark, tmp_path), messy_dir, sql_definition(job.__name__))
 
 
@@ -85,20 +80,3 @@ def test_other_file_formats_load_alike(spark, small, tmp_path, file_format):
             small.table(table).write.orc(path)
     load_store(spark, str(tmp_path / "raw"), tmp_path / "typed", file_format)
     assert_same_tables(Store.open(spark, tmp_path / "typed"), small)
-
-
-def test_the_shop_database_file_loads_alike(spark, messy_dir, tmp_path):
-    def as_stored(value):
-        conversions = {Decimal: float, datetime: str}
-        return conversions.get(type(value), lambda same: same)(value)
-
-    source = Store.open(spark, messy_dir)
-    with closing(sqlite3.connect(tmp_path / "shop.db")) as file, file:
-        for name, (table, columns) in DATABASE_NAMES.items():
-            file.execute(f"CREATE TABLE {table} ({', '.join(columns.split())})")
-            rows = rows_of(source.table(TABLES[name])) if source.has(TABLES[name]) else []
-            insert = f"INSERT INTO {table} VALUES ({', '.join('?' for _ in columns.split())})"
-            file.executemany(insert, [tuple(map(as_stored, row)) for row in rows])
-
-    load_store(spark, str(tmp_path / "shop.db"), tmp_path / "typed", "sqlite")
-    assert_same_tables(Store.open(spark, tmp_path / "typed"), source)

@@ -1,13 +1,13 @@
 """The standard reports on a store small enough to work out by hand, and their export."""
 
 import csv
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal as D
 from pathlib import Path
 
 import pytest
 
-from tests.stores import order, product, small_tables
+from tests.stores import lines, order, product, small_tables, write_store
 from tests.support import duck, rows_of, stopped_at
 from tillworks.definitions import sql_definition
 from tillworks.operators import reports
@@ -16,6 +16,7 @@ from tillworks.session import session_settings
 from tillworks.sources.exports import run_history
 
 END_OF_APRIL = date(2025, 4, 30)
+YEAR_END = {"run_time": datetime(2026, 1, 1, 6), "as_of": date(2025, 12, 31)}
 
 
 @pytest.fixture
@@ -171,13 +172,14 @@ def test_an_export_of_many_files_keeps_the_order(spark, sample_dir, tmp_path):
 def test_a_stopped_batch_is_finished_without_doubling_anything(spark, small_dir, tmp_path):
     # The first stop falls between an export and its history entry, the second inside the exports.
     with stopped_at(2, tmp_path / "run_history"):
-        jobs.report_batch_export(spark, small_dir, tmp_path, names=jobs.REPORT_NAMES[:3])
+        some = jobs.REPORT_NAMES[:3]
+        jobs.report_batch_export(spark, small_dir, tmp_path, names=some, **YEAR_END)
     with stopped_at(2, tmp_path):
-        jobs.report_batch_export(spark, small_dir, tmp_path)
+        jobs.report_batch_export(spark, small_dir, tmp_path, **YEAR_END)
     early = {path: path.stat().st_mtime_ns for path in tmp_path.glob("reports/*.csv/part-*")}
     assert len(early) == 3 and run_history(spark, tmp_path).count() == 1
 
-    summary = jobs.report_batch_export(spark, small_dir, tmp_path)
+    summary = jobs.report_batch_export(spark, small_dir, tmp_path, **YEAR_END)
     assert sorted(rows_of(summary)) == sorted(
         (name, f"reports/{name}_20260101_060000.csv", records, 1)
         for name, records in zip(jobs.REPORT_NAMES, [4, 4, 2, 5, 2, 4, 1, 2])
@@ -186,7 +188,7 @@ def test_a_stopped_batch_is_finished_without_doubling_anything(spark, small_dir,
 
 
 def test_the_batch_exports_every_record_of_each_report_in_order(spark, messy_dir, tmp_path):
-    jobs.report_batch_export(spark, messy_dir, tmp_path)
+    jobs.report_batch_export(spark, messy_dir, tmp_path, **YEAR_END)
     for name, headings in jobs.HEADINGS.items():
         report = duck(messy_dir).sql(sql_definition(name)).select(*headings).fetchall()
         headers, records = read_export(tmp_path / f"reports/{name}_20260101_060000.csv")
@@ -203,6 +205,24 @@ def test_a_batch_can_be_one_report_and_adds_to_the_history(spark, small_dir, tmp
     assert run_history(spark, tmp_path).count() == 2
 
 
+def test_by_default_a_batch_is_stamped_now_and_counts_back_from_today(spark, small_dir, tmp_path):
+    ages = {"recent": 29, "old": 32}
+    other_dir = write_store(
+        tmp_path / "other",
+        {
+            "products": [product("A", stock=0)],
+            "store_orders": [order(key, str(date.today() - timedelta(ages[key]))) for key in ages],
+            "order_items": lines(("recent", "A", 3), ("old", "A", 50)),
+        },
+    )
+    out, earlier = tmp_path / "out", datetime.now() - timedelta(seconds=1)
+    jobs.report_batch_export(spark, small_dir, out, earlier, ["low_stock"])
+    with pytest.raises(FileExistsError, match="other inputs"):
+        jobs.report_batch_export(spark, other_dir, out, earlier, ["low_stock"])
+    (export,) = jobs.report_batch_export(spark, other_dir, out, names=["low_stock"]).collect()
+    assert read_export(out / export.path)[1] == [["Товар", "A", "", "0", "", "3"]]
+
+
 def test_an_unknown_report_is_refused_before_anything_is_written(spark, small_dir, tmp_path):
     with pytest.raises(ValueError, match="best_guess"):
         jobs.report_batch_export(spark, small_dir, tmp_path, names=["low_stock", "best_guess"])

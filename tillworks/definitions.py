@@ -1,7 +1,7 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect, over the exported tables.
 
 They are written for clarity and not for scale, and the tests hold each job to its statement. The
-files lie in an `sql` folder beside the code that they describe.
+files lie in an `sql` folder beside the code that they describe. Dates are those of `year_review`.
 """
 
 from functools import cache

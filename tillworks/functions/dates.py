@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, as_column
+from tillworks.functions.text import stripped
 
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -17,6 +18,13 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
+def mend_date(text: ColumnOrName) -> Column:
+    """The date of text that, stripped, is a valid yyyy-M-d, yyyy/M/d or d.M.yyyy; else null."""
+    text = F.regexp_replace(stripped(text), r"\A(\d{4})/(\d\d?)/(\d\d?)\z", "$1-$2-$3")
+    text = F.regexp_replace(text, r"\A(\d\d?)\.(\d\d?)\.(\d{4})\z", "$3-$2-$1")
+    return F.regexp_extract(text, r"\A(?!0000)\d{4}-\d\d?-\d\d?\z", 0).try_cast("date")
+
+
 def month_number(day: ColumnOrName) -> Column:
     """Months since the start of year 0: cheap to group by, and differences count months."""
     return F.year(day) * 12 + F.month(day) - 1

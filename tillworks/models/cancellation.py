@@ -15,19 +15,21 @@ from tillworks.sources.store import Store
 # The cancellation rate of a client or point starts from this many orders at the store's rate.
 PRIOR_ORDERS = {"user_id": 10, "point_id": 30}
 
-# Waits beyond this many days all count as equally long.
 LONG_WAIT_DAYS = 30
 
 
-def order_cancellation_risk(store: Store, start: date) -> DataFrame:
+def order_cancellation_risk(
+    store: Store, start: date, long_wait_days: int = LONG_WAIT_DAYS
+) -> DataFrame:
     """The chance that each order dated from `start` is cancelled, learned from the earlier ones.
 
     It rests on the promised wait and on how often the client and the pickup point have cancelled
-    before. `cancelled` is what really happened, for checking; it has no part in the score.
+    before. Waits beyond `long_wait_days`, which are mostly mistyped dates, count as that long.
+    `cancelled` is what really happened, for checking; it has no part in the score.
     """
     is_known = F.col("order_date") < start
     wait = F.datediff("delivery_date", "order_date")
-    wait = F.when(wait >= 0, F.least(wait, F.lit(LONG_WAIT_DAYS)))
+    wait = F.when(wait >= 0, F.least(wait, F.lit(long_wait_days)))
     cancelled = F.col("status_name") == STATUS_CANCELLED
     orders = materialize(
         store.dated_orders()

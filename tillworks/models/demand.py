@@ -18,21 +18,24 @@ YEAR_DAYS = 365
 # A new product counts as having been on sale this long, so that its first line is not a trend.
 MIN_DAYS_ON_SALE = 30
 
-# A day with more than this many times the median day's lines, such as a bulk import, is scaled
-# down to that.
-BUSIEST_DAY = 4
+BUSIEST_DAY = 4.0
 
 # A product's units per line start from this many lines of the store's average.
 PRIOR_LINES = 10
 
 
-def demand_forecast(store: Store, start: date, days: int = 30) -> DataFrame:
+def demand_forecast(
+    store: Store, start: date, days: int = 30, busiest_day: float = BUSIEST_DAY
+) -> DataFrame:
     """Forecast the units of the `days` from `start`, using only orders dated before it.
 
     A product's rate of order lines is a recency-weighted average since its first sale, scaled by
     how the whole store moved into the same period a year before. Most products sell rarely, so the
     forecast is the median outcome, which has the least absolute error, and is often 0.
     `actual_units` and `baseline_units` (the `days` before `start`) allow checking it.
+
+    A day with more than `busiest_day` times the median day's lines, such as a bulk import, is
+    scaled down to that.
     """
     demand = store.with_tables(
         order_items=store.order_items.where(F.col("quantity") > 0),
@@ -45,7 +48,7 @@ def demand_forecast(store: Store, start: date, days: int = 30) -> DataFrame:
     )
     age = F.col("age")
     is_past = age > 0
-    store_days = materialize(_store_days(history.where(is_past)))
+    store_days = materialize(_store_days(history.where(is_past), busiest_day))
     season, usual_line_units = _store_pattern(store_days, days)
 
     damped = history.join(store_days.select("age", "damping"), "age", "left")
@@ -68,12 +71,12 @@ def demand_forecast(store: Store, start: date, days: int = 30) -> DataFrame:
     )
 
 
-def _store_days(past: DataFrame) -> DataFrame:
+def _store_days(past: DataFrame, busiest_day: float) -> DataFrame:
     """The whole store's lines and units per day, with the damping that the day needs."""
     lines = F.col("line_count")
     totals = past.groupBy("age").agg(*(F.sum(name).alias(name) for name in ("line_count", "units")))
     # One row per calendar day is left, so the window needs no partitioning.
-    busiest = BUSIEST_DAY * F.median(lines).over(Window.partitionBy())
+    busiest = busiest_day * F.median(lines).over(Window.partitionBy())
     return totals.withColumn("damping", F.least(F.lit(1.0), busiest / lines))
 
 

@@ -1,5 +1,6 @@
 """How demand answers to price, and the discounts that would clear slow stock."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,21 +12,19 @@ from tillworks.functions.product_rules import applied_discount
 from tillworks.operators.audit import price_changes
 from tillworks.operators.sales import daily_article_lines, product_sales
 from tillworks.scaling.joins import skew_join
-from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
-# A clearance plan proposes discounts in steps of this many percent, up to the maximum.
 DISCOUNT_STEP = 5
-MAX_DISCOUNT = 70
+MAX_DISCOUNT = 90
+HOLDING_RATE = 0.15
+ELASTICITY_LIMITS = (-4.0, -0.2)
 
-# A category's elasticity starts from this many price changes at the usual one, and is kept within
-# these limits, since estimates from few changes are wild.
+# A category's elasticity starts from this many price changes at the usual one.
 USUAL_ELASTICITY = -1.0
 PRIOR_CHANGES = 50
-ELASTICITY_LIMITS = (-4.0, -0.2)
 
-# The share of a product's expected pace that is taken from its category, so that unsold is not 0.
-CATEGORY_PACE_WEIGHT = 0.1
+# Each product's history counts this many units more, so that an unsold one can still sell.
+PRIOR_UNITS = 1
 
 
 def price_elasticity(store: Store, days: int = 28) -> DataFrame:
@@ -71,61 +70,81 @@ def price_elasticity(store: Store, days: int = 28) -> DataFrame:
 
 
 def clearance_discount_plan(
-    store: Store, as_of: date, horizon_days: int = 180, history_days: int = 365
+    store: Store,
+    as_of: date,
+    horizon_days: int = 365,
+    history_days: int = 365,
+    slow_days: int = 365,
+    holding_rate: float = HOLDING_RATE,
+    max_discount: int = MAX_DISCOUNT,
+    elasticity_limits: Sequence[float] = ELASTICITY_LIMITS,
 ) -> DataFrame:
-    """A discount for each product whose stock will not sell within `horizon_days` as priced.
+    """A discount for each stocked product that is unsold, or has stock for over `slow_days`.
+
+    Both go by the last `history_days`. From that pace, each further percent off today's price
+    raises demand by the same factor, which follows from the category's elasticity. That is kept
+    within `elasticity_limits`, since estimates from few price changes are wild.
 
-    Demand at a discount follows the product's pace over the last `history_days` and its category's
-    elasticity. The plan takes the smallest discount that clears the stock (action 'clear'), which
-    gives up the least revenue. If none does, it takes the one that earns the most in the horizon:
-    a deeper one ('reduce') or today's ('hold'), when price is not the way to move the stock.
+    Of today's discount and all steps up to `max_discount`, the plan takes the one that maximises
+    the revenue of the next `horizon_days` less the `holding_cost` of the `stock_left` after them;
+    the smallest on a tie. Holding a unit costs `holding_rate` of its list price a year until it
+    sells at today's pace, and year t counts 1 / (1 + t). So the longer stock would lie, the deeper
+    it is marked down. The action is 'clear' if all sells, 'reduce' for another markdown, or 'hold'.
     `markdown_cost` is what the added discount takes off the units expected to sell.
     """
     known = store.with_tables(store_orders=store.dated_orders(last=as_of))
     since = as_of - timedelta(days=history_days - 1)
     recent = store.with_tables(store_orders=store.dated_orders(since, as_of))
-    own_pace = F.greatest(or_zero("units"), F.lit(0)) * (horizon_days / history_days)
-    products = materialize(
-        product_sales(recent, how="left")
-        .where(F.isnotnull("article") & (F.col("price") > 0))
-        .select(
-            "article",
-            "category_id",
-            "stock",
-            "price",
-            applied_discount().alias("current_discount"),
-            own_pace.alias("own_pace"),
-        )
-    )
-    categories = (
-        products.groupBy("category_id")
-        .agg(F.percentile_approx("own_pace", 0.5).alias("category_pace"))
-        .join(price_elasticity(known), "category_id", "left")
-        .select("category_id", "category_pace", _trusted_elasticity().alias("elasticity"))
-    )
-    stock, current = F.col("stock"), F.col("current_discount")
-    pace = F.col("own_pace") + (F.col("category_pace") - F.col("own_pace")) * CATEGORY_PACE_WEIGHT
+    stock, price, current = F.col("stock"), F.col("price"), F.col("current_discount")
+    sold = F.greatest(or_zero("units"), F.lit(0))
+    daily_pace = (sold + PRIOR_UNITS) / history_days
+
+    def units_at(discount: Column) -> Column:
+        lift = F.exp(-F.col("elasticity") * (discount - current) / (100 - current))
+        return F.least(daily_pace * horizon_days * lift, stock)
+
+    def revenue_at(discount: Column) -> Column:
+        return units_at(discount) * price * (100 - discount) / 100
+
+    def holding_cost_at(discount: Column) -> Column:
+        left = stock - units_at(discount)
+        mean_years = left / (2 * 365 * daily_pace)
+        return left * price * holding_rate * F.log1p(mean_years)
+
+    def rated(discount: Column) -> Column:
+        loss = holding_cost_at(discount) - revenue_at(discount)
+        return F.struct(loss.alias("loss"), discount.alias("discount"))
+
+    steps = F.lit(list(range(0, max_discount + 1, DISCOUNT_STEP)))
+    choices = F.transform(F.transform(steps, lambda step: F.greatest(step, current)), rated)
     slow = (
-        skew_join(products, categories, ["category_id"], "left")
-        .withColumn("units_as_priced", pace)
-        .where((stock > F.col("units_as_priced")) & (current < 100))
-        .withColumn("proposed_discount", _best_discount())
+        product_sales(recent, how="left")
+        .withColumn("current_discount", applied_discount())
+        .where(F.isnotnull("article") & (price > 0) & (current < 100))
+        .where(stock * history_days > sold * slow_days)
+        .transform(skew_join, price_elasticity(known), ["category_id"], "left")
+        .withColumn("elasticity", _trusted_elasticity(elasticity_limits))
+        .withColumn("proposed_discount", F.array_min(choices)["discount"])
     )
-    proposed, units = F.col("proposed_discount"), F.col("expected_units")
+    proposed = F.col("proposed_discount")
+    units = units_at(proposed)
     action = F.when(units >= stock, "clear").when(proposed > current, "reduce").otherwise("hold")
-    return slow.withColumn("expected_units", _units_at(proposed)).select(
+    return slow.select(
         "article",
         "category_id",
         "stock",
         "price",
+        sold.alias("recent_units"),
         "elasticity",
         "current_discount",
         "proposed_discount",
         action.alias("action"),
-        "units_as_priced",
-        "expected_units",
-        (units * F.col("price") * (100 - proposed) / 100).cast(AMOUNT).alias("expected_revenue"),
-        (units * F.col("price") * (proposed - current) / 100).cast(AMOUNT).alias("markdown_cost"),
+        units_at(current).alias("units_as_priced"),
+        units.alias("expected_units"),
+        (stock - units).alias("stock_left"),
+        revenue_at(proposed).cast(AMOUNT).alias("expected_revenue"),
+        (units * price * (proposed - current) / 100).cast(AMOUNT).alias("markdown_cost"),
+        holding_cost_at(proposed).cast(AMOUNT).alias("holding_cost"),
     )
 
 
@@ -134,27 +153,10 @@ def _kopecks(price: str) -> Column:
     return (F.col(price) * 100).cast("double")
 
 
-def _trusted_elasticity() -> Column:
+def _trusted_elasticity(limits: Sequence[float]) -> Column:
     changes = F.when(F.isnotnull("elasticity"), F.col("change_count")).otherwise(0)
     blended = (or_zero("elasticity") * changes + USUAL_ELASTICITY * PRIOR_CHANGES) / (
         changes + PRIOR_CHANGES
     )
-    lowest, highest = map(F.lit, ELASTICITY_LIMITS)
+    lowest, highest = map(F.lit, limits)
     return F.least(F.greatest(blended, lowest), highest)
-
-
-def _units_at(discount: Column) -> Column:
-    """The units expected to sell in the horizon at `discount`, at most the stock."""
-    price_ratio = (100 - discount) / (100 - F.col("current_discount"))
-    return F.least(F.col("units_as_priced") * F.pow(price_ratio, "elasticity"), F.col("stock"))
-
-
-def _best_discount() -> Column:
-    """The smallest discount that clears the stock, or else the one with the highest takings."""
-    current, elasticity = F.col("current_discount"), F.col("elasticity")
-    price_ratio = F.pow(F.col("units_as_priced") / F.col("stock"), -1 / elasticity)
-    clearing = F.ceil((100 - (100 - current) * price_ratio) / DISCOUNT_STEP) * DISCOUNT_STEP
-    # Short of clearing, takings rise with the discount exactly when demand is elastic.
-    pays_off = (elasticity < -1) & (F.col("units_as_priced") > 0)
-    best = F.when(clearing <= MAX_DISCOUNT, clearing).when(pays_off, MAX_DISCOUNT)
-    return F.greatest(best, current)

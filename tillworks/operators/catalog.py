@@ -148,6 +148,23 @@ def unused_photo_files(store: Store) -> DataFrame:
     )
 
 
+def photo_states(products: DataFrame, files: DataFrame) -> DataFrame:
+    """Each name that is one of the distinct `files` or a product's photo, with its state.
+
+    That is the first of missing (no file), unused (no product), empty (no bytes) and ok.
+    """
+    used = products.groupBy(stripped("photo").alias("photo")).count().where(F.col("photo") != "")
+    state = (
+        F.when(F.isnull("size_bytes"), "missing")
+        .when(F.isnull("count"), "unused")
+        .when(F.col("size_bytes") == 0, "empty")
+        .otherwise("ok")
+    )
+    return files.join(used, "photo", "full").select(
+        "photo", "size_bytes", F.zeroifnull("count").alias("product_count"), state.alias("state")
+    )
+
+
 def manufacturer_name_search(store: Store) -> DataFrame:
     """Every mention of a manufacturer in a product name, and whether it is the product's own.
 

@@ -54,23 +54,22 @@ class Merge:
         """
         change_type = F.col("change_type")
         accepted = self.accepted().withColumnRenamed("stored_values", "before")
-        entries = assign_ids(logs, accepted, "log_id", ["seq"])
         # Among inserts alone or deletes alone, an article is accepted at most once.
-        if self.only not in (INSERT, DELETE):
+        builds_on_changes = self.only not in (INSERT, DELETE)
+        if builds_on_changes:
             submitted = last_before(F.when(change_type != DELETE, tracked_values()))
-            entries = _by_article(accepted).scan(entries, submitted=submitted)
-            entries = entries.withColumn("before", F.coalesce("submitted", "before"))
+            accepted = _by_article(accepted).scan(accepted, submitted=submitted)
+            accepted = accepted.withColumn("before", F.coalesce("submitted", "before"))
         name = F.when(change_type == DELETE, F.col("before.product_name"))
         details = F.when(change_type == UPDATE, details_text(F.col("before"), tracked_values()))
-        return entries.select(
-            "log_id",
+        entries = accepted.select(
+            *("seq", "article", "user_name", "action_time"),
             audit_action(change_type).alias("action"),
-            "article",
             name.otherwise(F.col("product_name")).alias("product_name"),
-            "user_name",
-            details.otherwise("").alias("details"),
-            start_of_second("action_time").alias("action_time"),
+            details.alias("details"),
         )
+        # Numbering reads its rows more than once, and should not repeat the scan above.
+        return new_audit_rows(logs, materialize(entries) if builds_on_changes else entries)
 
 
 def merge_changes(products: DataFrame, changes: DataFrame, only: str | None = None) -> Merge:
@@ -117,6 +116,25 @@ def delete_products(products: DataFrame, changes: DataFrame) -> Merge:
     return merge_changes(products, changes, only=DELETE)
 
 
+def decisive_changes(valid: DataFrame) -> DataFrame:
+    """Of faultless changes, the up to three per article that decide what a merge leaves of it.
+
+    They are its last delete, the first insert after that, and its last update.
+    """
+    seq, is_insert = F.col("seq"), F.col("change_type") == INSERT
+    deletes = valid.where(F.col("change_type") == DELETE)
+    last_deletes = deletes.groupBy("article").agg(F.max(seq).alias("_deleted"))
+    order = [F.when(is_insert, seq), seq.desc()]
+    place = F.row_number().over(Window.partitionBy("article", "change_type").orderBy(*order))
+    return (
+        skew_join(valid, last_deletes, ["article"], "left")
+        .where(seq >= F.coalesce("_deleted", seq))
+        .withColumn("_place", place)
+        .where(F.col("_place") == 1)
+        .select(valid.columns)
+    )
+
+
 def proposed_versions(changes: DataFrame) -> DataFrame:
     """Each article's last submitted update, unvalidated, as a product row."""
     updates = changes.where((F.col("change_type") == UPDATE) & F.isnotnull("article"))
@@ -143,16 +161,22 @@ def assign_ids(
 def append_audit(
     logs: DataFrame, entries: DataFrame, order_by: Sequence[ColumnOrName] = ("seq",)
 ) -> DataFrame:
-    """The trail `logs` extended by entries from any source.
+    """The trail `logs` extended by the `new_audit_rows` of entries from any source."""
+    return logs.unionByName(new_audit_rows(logs, entries, order_by))
+
+
+def new_audit_rows(
+    logs: DataFrame, entries: DataFrame, order_by: Sequence[ColumnOrName] = ("seq",)
+) -> DataFrame:
+    """Entries as rows to add to the trail `logs`.
 
-    Entries get rising ids in the given order, whole-second times and, if they have none,
-    empty details.
+    They get rising ids in the given order, whole-second times and, failing others, empty details.
     """
     details = F.col("details") if "details" in entries.columns else F.lit(None)
     added = assign_ids(logs, entries, "log_id", order_by).withColumns(
         {"details": F.coalesce(details, F.lit("")), "action_time": start_of_second("action_time")}
     )
-    return logs.unionByName(added.select(*PRODUCT_LOGS.columns))
+    return added.select(*PRODUCT_LOGS.columns)
 
 
 def _by_article(changes: DataFrame) -> SlicedOrder:

@@ -83,6 +83,45 @@ def open_order_stock_allocation(store: Store, status: str = STATUS_NEW) -> DataF
     )
 
 
+def supplier_reorder_plan(
+    store: Store, as_of: date, days: int = 30, min_stock: int = LOW_STOCK
+) -> DataFrame:
+    """What to buy so that stock covers new orders, the recent sales once more, and `min_stock`.
+
+    Recent orders start `days` before `as_of` and have no end. `supplier` names a row's purchase
+    list, which is 'unknown' for all products without a known one, and `list_value` totals it.
+    """
+    new = store.statuses.select("status_id", (F.col("status_name") == STATUS_NEW).alias("is_new"))
+    is_recent = F.col("order_date") >= as_of - timedelta(days=days)
+    relevant = store.orders.join(new, "status_id", "left").where(is_recent | F.col("is_new"))
+    demand = (
+        store.order_items.join(relevant, "order_id")
+        .groupBy("article")
+        .agg(
+            sum_if(is_recent, "quantity").alias("recent_units"),
+            sum_if(F.col("is_new") & (F.col("quantity") > 0), "quantity").alias("reserved_units"),
+        )
+    )
+    needed = F.greatest("recent_units", F.lit(0)) + F.col("reserved_units") + min_stock
+    supplier = F.when(F.isnotnull("supplier_name"), F.col("supplier_id").cast("string"))
+    shortfalls = materialize(
+        store.products.where(F.isnotnull("article"))
+        .join(demand, "article", "left")
+        .fillna(0, ["recent_units", "reserved_units"])
+        .withColumn("reorder_units", needed - available_stock())
+        .where(F.col("reorder_units") > 0)
+        .join(store.suppliers, "supplier_id", "left")
+        .select(
+            *("article", "supplier_id", "supplier_name", "stock"),
+            *("recent_units", "reserved_units", "reorder_units"),
+            amount("reorder_units").alias("reorder_value"),
+            supplier.otherwise("unknown").alias("supplier"),
+        )
+    )
+    totals = shortfalls.groupBy("supplier").agg(F.sum("reorder_value").alias("list_value"))
+    return skew_join(shortfalls, totals, ["supplier"], "left")
+
+
 def stock_readings(changes: DataFrame) -> DataFrame:
     """The submitted changes that state an article's stock, whether or not they are valid."""
     states_stock = F.col("change_type").isin(INSERT, UPDATE) & F.isnotnull("stock")
@@ -90,21 +129,24 @@ def stock_readings(changes: DataFrame) -> DataFrame:
     return readings.select("seq", "article", "stock", "action_time")
 
 
-def low_stock_alerts(
-    products: DataFrame, readings: DataFrame, threshold: int = LOW_STOCK
-) -> DataFrame:
-    """The `stock_readings` that take an article below `threshold`, once per drop."""
-    stored = products.select("article", F.col("stock").alias("stored_stock"))
+def with_previous_stock(opening: DataFrame, readings: DataFrame) -> DataFrame:
+    """The distinct `stock_readings`, each with the stock before it; `opening` has the first."""
+    stored = opening.select("article", F.col("stock").alias("stored_stock"))
     previous = F.coalesce("read_before", "stored_stock")
     return (
         SlicedOrder(readings, ["article"], ["seq"])
         .scan(readings.distinct(), read_before=last_before("stock"))
         .join(stored, "article", "left")
-        .where((F.col("stock") < threshold) & ~is_true(previous < threshold))
         .select("seq", "article", previous.alias("previous_stock"), "stock", "action_time")
     )
 
 
+def stock_drops(readings: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
+    """Of readings `with_previous_stock`, those that take an article below `threshold`."""
+    was_low = is_true(F.col("previous_stock") < threshold)
+    return readings.where((F.col("stock") < threshold) & ~was_low)
+
+
 def supplier_scorecard(store: Store, low: int = LOW_STOCK) -> DataFrame:
     """Every supplier's range, stock and sales; 0 where there is nothing to count."""
     orders = (

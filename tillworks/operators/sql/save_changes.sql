@@ -5,4 +5,3 @@ SELECT * FROM (VALUES
     ('rejected_changes', 0,
         (SELECT count(*) FROM screened_changes) - (SELECT count(*) FROM accepted_changes))
 ) AS receipt (table_name, rows_before, rows_after)
-WHERE rows_before + rows_after > 0

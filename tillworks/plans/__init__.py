@@ -1,6 +1,6 @@
 """Jobs: each opens a store folder, runs operators on it and writes what it has to keep.
 
 Every job takes `(spark, store_dir)` and returns its result as a DataFrame. Further arguments have
-defaults. A job that writes takes `output_dir`; without one, it uses a fresh folder in the
-cluster's shared folder.
+defaults, and those of dates and times follow the clock. A job that writes takes `output_dir`;
+without one, it uses a fresh folder in the cluster's shared folder.
 """

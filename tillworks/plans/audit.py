@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import audit
-from tillworks.plans import defaults
 from tillworks.sources.exports import ReportRun
 from tillworks.sources.scratch import output_folder
 from tillworks.sources.store import Store
@@ -35,9 +34,9 @@ def audit_history_export(
 ) -> DataFrame:
     """Export the audit trail as CSV, newest entry first, and return the records read back."""
     name = "audit_history"
-    logs = Store.open(spark, store_dir).product_logs
-    run = ReportRun(spark, output_folder(spark, output_dir, name), run_time or datetime.now())
-    run.export(name, logs.orderBy("log_id", ascending=False), JOURNAL_HEADINGS)
+    store = Store.open(spark, store_dir)
+    run = ReportRun.start(store, name, output_dir, run_time)
+    run.export(name, store.product_logs.orderBy("log_id", ascending=False), JOURNAL_HEADINGS)
     return run.read(name, JOURNAL_HEADINGS)
 
 
@@ -60,10 +59,9 @@ def price_history(spark: SparkSession, store_dir: str, output_dir: str | None =
     return publish_table(periods, output_folder(spark, output_dir, "price_history"))
 
 
-def catalog_as_of(
-    spark: SparkSession, store_dir: str, moment: datetime = defaults.YEAR_OPENING
-) -> DataFrame:
-    """Restore prices, discounts, stock and warranties to an earlier moment."""
+def catalog_as_of(spark: SparkSession, store_dir: str, moment: datetime | None = None) -> DataFrame:
+    """Restore prices, discounts, stock and warranties to a moment, by default this year's start."""
+    moment = moment or datetime(datetime.now().year, 1, 1)
     return audit.catalog_as_of(Store.open(spark, store_dir), moment)
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.product_rules import DEEP_DISCOUNT
 from tillworks.operators import catalog as listing
 from tillworks.operators import duplicates
-from tillworks.plans import defaults
 from tillworks.sources.csv_files import read_csv, write_csv
-from tillworks.sources.schema import PRODUCTS
+from tillworks.sources.photos import scan_photo_folder
+from tillworks.sources.schema import PHOTO_FILES, PRODUCTS
 from tillworks.sources.scratch import output_folder
-from tillworks.sources.store import Store
+from tillworks.sources.store import Store, publish_store
 
 # A manufacturer's id, 'first' for the one with the lowest id, or None for all products.
 ManufacturerChoice = int | Literal["first"] | None
@@ -35,7 +35,7 @@ def catalog_browse(
     spark: SparkSession,
     store_dir: str,
     manufacturer: ManufacturerChoice = "first",
-    text: str = defaults.SEARCH_TEXT,
+    text: str = "",
 ) -> DataFrame:
     """Show a manufacturer's products as a manager sees them, with flags and search hits."""
     store = Store.open(spark, store_dir)
@@ -45,7 +45,7 @@ def catalog_browse(
 def search_products(
     spark: SparkSession,
     store_dir: str,
-    text: str = defaults.SEARCH_TEXT,
+    text: str = "",
     only_matches: bool = False,
 ) -> DataFrame:
     """Search all product names for a text and mark its first hit in each."""
@@ -54,11 +54,29 @@ def search_products(
     return found.where("is_match") if only_matches else found
 
 
-def catalog_flags(spark: SparkSession, store_dir: str, deep: int = DEEP_DISCOUNT) -> DataFrame:
-    """Flag every product that has a deep discount or no photo file."""
+def catalog_flags(
+    spark: SparkSession, store_dir: str, deep: int = DEEP_DISCOUNT, photo_dir: str | None = None
+) -> DataFrame:
+    """Flag every product that has a deep discount or no photo file.
+
+    The files are those in `photo_dir` or, if none is given, in the store's listing of them.
+    """
     store = Store.open(spark, store_dir)
-    products = store.products.select("article", "discount", "photo")
-    return listing.catalog_flags(products, store.photo_files, deep)
+    files = scan_photo_folder(spark, photo_dir) if photo_dir else store.photo_files
+    return listing.catalog_flags(store.products.select("article", "discount", "photo"), files, deep)
+
+
+def photo_folder_audit(
+    spark: SparkSession, store_dir: str, photo_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Scan the photo folder, by default `<store_dir>/photos`, for missing, empty and unused files.
+
+    The store published in `output_dir` has this scan as its `photo_files`.
+    """
+    files = {PHOTO_FILES.name: scan_photo_folder(spark, photo_dir or f"{store_dir}/photos")}
+    others = Store.open(spark, store_dir).without(PHOTO_FILES)
+    scanned = publish_store(output_folder(spark, output_dir, "photo_scan"), others, files)
+    return listing.photo_states(scanned.products, scanned.photo_files)
 
 
 def dimension_values(spark: SparkSession, store_dir: str) -> DataFrame:

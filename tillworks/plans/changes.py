@@ -2,28 +2,28 @@
 
 The jobs that apply changes publish a new store in `output_dir` and leave the old one as it is. The
 new catalog, the added audit rows and the table `rejected_changes` become visible together. Changes
-come from the store's own feed unless `changes_path` names other Parquet files.
+come from the store's own feed unless `changes_path` names other Parquet files. Repeating a
+finished job only returns its result again; if its inputs have changed, it raises FileExistsError.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import or_zero
 from tillworks.functions.frames import union_all
 from tillworks.operators import changes
-from tillworks.sources.releases import Releases
 from tillworks.sources.schema import (
     MERGED_PRODUCTS,
     PRODUCT_CHANGES,
     PRODUCT_LOGS,
     PRODUCTS,
     REJECTED_CHANGES,
+    Table,
 )
 from tillworks.sources.scratch import output_folder, scratch_scope
-from tillworks.sources.store import Store, publish_store
+from tillworks.sources.store import Store, is_published, publish_store
 from tillworks.sources.tables import publish_table
 
 MergeOperator = Callable[[DataFrame, DataFrame], changes.Merge]
@@ -82,21 +82,19 @@ def save_changes(
     """Apply a mixed batch, and return a receipt: the written tables' rows before and after."""
     before = _open(spark, store_dir, changes_path)
     after = _merged_store(before, changes.merge_changes, output_dir)
-    counted = [(before, PRODUCTS), (before, PRODUCT_LOGS)]
-    counted += [(after, PRODUCTS), (after, PRODUCT_LOGS), (after, REJECTED_CHANGES)]
-    rows = (
-        store.table(table).select(
-            F.lit(table.name).alias("table_name"), F.lit(store is after).alias("is_new")
-        )
-        for store, table in counted
-    )
-    return (
-        union_all(rows)
-        .groupBy("table_name")
-        .agg(
-            F.count_if(~F.col("is_new")).alias("rows_before"),
-            F.count_if("is_new").alias("rows_after"),
+
+    def row_count(store: Store, table: Table) -> Column:
+        return store.table(table).agg(F.count("*")).scalar()
+
+    # Each merge starts its own table of rejects.
+    earlier = {table: row_count(before, table) for table in (PRODUCTS, PRODUCT_LOGS)}
+    return union_all(
+        spark.range(1).select(
+            F.lit(table.name).alias("table_name"),
+            earlier.get(table, F.lit(0)).alias("rows_before"),
+            row_count(after, table).alias("rows_after"),
         )
+        for table in (*earlier, REJECTED_CHANGES)
     )
 
 
@@ -120,13 +118,18 @@ def append_audit(
     output_dir: str | None = None,
     changes_path: str | None = None,
 ) -> DataFrame:
-    """Write the audit trail extended by one row per accepted change, and return the new rows."""
+    """Extend the audit trail by one row per accepted change, and return the new rows.
+
+    Only those are written. The store in `output_dir` refers to the old one's files for the rest.
+    """
     store = _open(spark, store_dir, changes_path)
-    logs = store.product_logs
-    with scratch_scope():
-        added = changes.merge_changes(store.products, store.product_changes).audit(logs)
-        folder = output_folder(spark, output_dir, PRODUCT_LOGS.name)
-        extended = publish_table(logs.unionByName(added), folder)
+    logs, folder = store.product_logs, output_folder(spark, output_dir, PRODUCT_LOGS.name)
+    if not is_published(spark, folder, origin := _origin(store, append_audit.__name__)):
+        with scratch_scope():
+            added = changes.merge_changes(store.products, store.product_changes).audit(logs)
+            base = store.without(PRODUCT_CHANGES)
+            publish_store(folder, base, {PRODUCT_LOGS.name: added}, origin)
+    extended = Store.open(spark, folder).product_logs
     return extended.where(F.col("log_id") > logs.agg(or_zero(F.max("log_id"))).scalar())
 
 
@@ -148,21 +151,15 @@ def _open(spark: SparkSession, store_dir: str, changes_path: str | None) -> Stor
     return Store.open(spark, store_dir).with_path(PRODUCT_CHANGES, changes_path)
 
 
+def _origin(store: Store, job: str) -> dict[str, str]:
+    return {"job": job, "inputs": store.fingerprint([PRODUCTS, PRODUCT_CHANGES, PRODUCT_LOGS])}
+
+
 def _merged_store(store: Store, operator: MergeOperator, output_dir: str | None) -> Store:
     """Publish the store that a merge leaves, unless an earlier run of the same merge did."""
-    spark = store.spark
-    folder = output_folder(spark, output_dir, operator.__name__)
-    inputs = {t.name: list(store.paths[t.name]) for t in (PRODUCTS, PRODUCT_CHANGES, PRODUCT_LOGS)}
-    origin = {"merge": operator.__name__, "inputs": inputs}
-    if published := Releases(spark, folder).current:
-        if published.get("origin") != origin:
-            raise FileExistsError(f"{folder} already holds the output of a different job")
-        return Store.open(spark, folder)
-    if Store.open(spark, folder).has(PRODUCTS):
-        raise FileExistsError(f"{folder} already holds a store")
-
-    superseded = (PRODUCTS.name, PRODUCT_CHANGES.name, REJECTED_CHANGES.name)
-    kept = {name: paths for name, paths in store.paths.items() if name not in superseded}
+    folder = output_folder(store.spark, output_dir, operator.__name__)
+    if is_published(store.spark, folder, origin := _origin(store, operator.__name__)):
+        return Store.open(store.spark, folder)
     with scratch_scope():
         merge = operator(store.products, store.product_changes)
         new_rows = {
@@ -170,4 +167,4 @@ def _merged_store(store: Store, operator: MergeOperator, output_dir: str | None)
             PRODUCT_LOGS.name: merge.audit(store.product_logs),
             REJECTED_CHANGES.name: merge.rejected(),
         }
-        return publish_store(folder, replace(store, paths=kept), new_rows, origin)
+        return publish_store(folder, store.without(PRODUCTS, PRODUCT_CHANGES), new_rows, origin)

@@ -5,17 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.operators import clients, estimates
-from tillworks.plans import defaults
 from tillworks.sources.scratch import output_folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import publish_table
 
 
-def client_rfm_scores(
-    spark: SparkSession, store_dir: str, as_of: date = defaults.CLOSING_DAY
-) -> DataFrame:
+def client_rfm_scores(spark: SparkSession, store_dir: str, as_of: date | None = None) -> DataFrame:
     """Score the clients on how recently, how often and for how much they buy."""
-    return clients.client_rfm_scores(Store.open(spark, store_dir), as_of)
+    return clients.client_rfm_scores(Store.open(spark, store_dir), as_of or date.today())
 
 
 def client_cohort_retention(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -24,10 +21,10 @@ def client_cohort_retention(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def client_segment_migration(
-    spark: SparkSession, store_dir: str, year: int = defaults.YEAR
+    spark: SparkSession, store_dir: str, year: int | None = None
 ) -> DataFrame:
     """Count the clients who rose, fell or stayed in spend tier since the year before."""
-    return clients.client_segment_migration(Store.open(spark, store_dir), year)
+    return clients.client_segment_migration(Store.open(spark, store_dir), year or date.today().year)
 
 
 def approx_distinct_buyers(

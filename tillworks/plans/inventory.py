@@ -4,16 +4,35 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.product_rules import LOW_STOCK
 from tillworks.operators import inventory, pickup
-from tillworks.plans import defaults
+from tillworks.sources.exports import publish_lists
+from tillworks.sources.scratch import output_folder
 from tillworks.sources.store import Store
 
 
-def stock_cover(
-    spark: SparkSession, store_dir: str, as_of: date = defaults.CLOSING_DAY
-) -> DataFrame:
+def stock_cover(spark: SparkSession, store_dir: str, as_of: date | None = None) -> DataFrame:
     """Show how long each product's stock will last, and which stock has stopped selling."""
-    return inventory.stock_cover(Store.open(spark, store_dir), as_of)
+    return inventory.stock_cover(Store.open(spark, store_dir), as_of or date.today())
+
+
+def supplier_reorder_plan(
+    spark: SparkSession,
+    store_dir: str,
+    output_dir: str | None = None,
+    as_of: date | None = None,
+    days: int = 30,
+    min_stock: int = LOW_STOCK,
+) -> DataFrame:
+    """Work out what to reorder, and export a purchase list for each supplier.
+
+    The lists are the folders `supplier=<id>` and `supplier=unknown` in the `current_exports` of
+    `output_dir`. A rerun replaces all of them at once.
+    """
+    store = Store.open(spark, store_dir)
+    plan = inventory.supplier_reorder_plan(store, as_of or date.today(), days, min_stock)
+    publish_lists(plan, output_folder(spark, output_dir, "purchase_lists"), "supplier")
+    return plan.drop("supplier")
 
 
 def rolling_product_demand(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -42,10 +61,10 @@ def pickup_point_lead_times(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def pickup_point_daily_load(
-    spark: SparkSession, store_dir: str, year: int = defaults.YEAR
+    spark: SparkSession, store_dir: str, year: int | None = None
 ) -> DataFrame:
     """Count the orders under way to each pickup point on each day of a year."""
-    return pickup.pickup_point_daily_load(Store.open(spark, store_dir), year)
+    return pickup.pickup_point_daily_load(Store.open(spark, store_dir), year or date.today().year)
 
 
 def pickup_code_clashes(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading the store's exports, and checking them against its constraints."""
+"""Loading the store's exports, checking them against its constraints, and repairing them."""
 
 from functools import partial
 
@@ -6,13 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.frames import union_all
-from tillworks.operators import quality
+from tillworks.operators import quality, repairs
 from tillworks.session import concurrently
 from tillworks.sources.raw import has_export, read_export
-from tillworks.sources.schema import CORE_TABLES, FEEDS, OPTIONAL_TABLES, Table
-from tillworks.sources.scratch import output_folder
-from tillworks.sources.sqlite import read_sqlite
-from tillworks.sources.store import Store, publish_store, with_dates
+from tillworks.sources.schema import (
+    CORE_TABLES,
+    FEEDS,
+    OPTIONAL_TABLES,
+    ORDER_REPAIRS,
+    PRODUCTS,
+    QUARANTINES,
+    Table,
+)
+from tillworks.sources.scratch import output_folder, scratch_scope
+from tillworks.sources.store import Store, is_published, publish_store, with_dates
 
 
 def load_store(
@@ -23,18 +30,14 @@ def load_store(
 ) -> DataFrame:
     """Copy the raw exports to a typed store, and count each column's rows, nulls and bad values.
 
-    `file_format` is parquet, orc or csv, or sqlite if `store_dir` is the shop's database file.
-    Dates that cannot be read become null. Nothing else is changed, and no row is dropped. All
-    tables are published together, and any job can take `output_dir` as its store. Feeds that lie
-    beside Parquet exports stay where they are, and the new store refers to them.
+    `file_format` is parquet, orc or csv. Dates that cannot be read become null. Nothing else is
+    changed, and no row is dropped. All tables are published together, and any job can take
+    `output_dir` as its store. Feeds that lie beside Parquet exports stay where they are, and the
+    new store refers to them.
     """
-    if file_format == "sqlite":
-        tables = [*CORE_TABLES, *OPTIONAL_TABLES]
-        read = partial(read_sqlite, spark, store_dir)
-    else:
-        optional = (t for t in OPTIONAL_TABLES if has_export(spark, store_dir, t, file_format))
-        tables = [*CORE_TABLES, *optional]
-        read = partial(read_export, spark, store_dir, file_format=file_format)
+    optional = (t for t in OPTIONAL_TABLES if has_export(spark, store_dir, t, file_format))
+    tables = [*CORE_TABLES, *optional]
+    read = partial(read_export, spark, store_dir, file_format=file_format)
     exports = dict(zip(tables, concurrently(spark, read, tables)))
 
     feeds = {}
@@ -66,6 +69,26 @@ def orphan_references(spark: SparkSession, store_dir: str) -> DataFrame:
     return quality.orphan_references(Store.open(spark, store_dir))
 
 
+def repair_orders(spark: SparkSession, store_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish a store with clean orders and lines, and list every row that was mended or set aside.
+
+    The rows set aside are kept whole, with their reason, in its `quarantined_*` tables. Nothing is
+    published unless all rows are accounted for and every line has its order and its product.
+    """
+    store, folder = Store.open(spark, store_dir), output_folder(spark, output_dir, "clean_orders")
+    origin = {"job": repair_orders.__name__, "inputs": store.fingerprint([*QUARANTINES, PRODUCTS])}
+    if not is_published(spark, folder, origin):
+        with scratch_scope():
+            verdicts = repairs.repair_orders(store)
+            new_rows = {ORDER_REPAIRS.name: union_all(verdict.touched() for verdict in verdicts)}
+            for verdict in verdicts:
+                new_rows[verdict.table.name] = verdict.clean()
+                new_rows[QUARANTINES[verdict.table].name] = verdict.quarantined()
+            check = partial(repairs.check_repair, store)
+            publish_store(folder, store.without(*QUARANTINES), new_rows, origin, check)
+    return Store.open(spark, folder).table(ORDER_REPAIRS)
+
+
 def _profile(table: Table, source: DataFrame, loaded: DataFrame) -> DataFrame:
     """One row of counts per column of the loaded table."""
     null_counts = (F.count_if(F.isnull(name)).alias(name) for name in table.columns)

@@ -1,6 +1,7 @@
 """Forecasts, scores and suggestions learned from the store's history."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,36 +14,46 @@ from tillworks.models import (
     recommendations,
     retention,
 )
-from tillworks.plans import defaults
 from tillworks.sources.store import Store
 
 
 def demand_forecast(
-    spark: SparkSession, store_dir: str, start: date = defaults.LAST_30_DAYS_START, days: int = 30
+    spark: SparkSession,
+    store_dir: str,
+    start: date | None = None,
+    days: int = 30,
+    busiest_day: float = demand.BUSIEST_DAY,
 ) -> DataFrame:
     """Forecast each product's units, to reorder in time."""
-    return demand.demand_forecast(Store.open(spark, store_dir), start, days)
+    store = Store.open(spark, store_dir)
+    return demand.demand_forecast(store, start or date.today(), days, busiest_day)
 
 
 def product_recommendations(
-    spark: SparkSession, store_dir: str, before: date = defaults.SECOND_HALF_START, n: int = 10
+    spark: SparkSession, store_dir: str, before: date | None = None, n: int = 10
 ) -> DataFrame:
     """Recommend to each client products that they have not bought yet."""
-    return recommendations.product_recommendations(Store.open(spark, store_dir), before, n)
+    store = Store.open(spark, store_dir)
+    return recommendations.product_recommendations(store, before or date.today(), n)
 
 
 def repeat_purchase_prediction(
-    spark: SparkSession, store_dir: str, start: date = defaults.LAST_QUARTER_START, days: int = 90
+    spark: SparkSession, store_dir: str, start: date | None = None, days: int = 90
 ) -> DataFrame:
     """Predict which clients will order again soon, and so which are being lost."""
-    return retention.repeat_purchase_prediction(Store.open(spark, store_dir), start, days)
+    store = Store.open(spark, store_dir)
+    return retention.repeat_purchase_prediction(store, start or date.today(), days)
 
 
 def order_cancellation_risk(
-    spark: SparkSession, store_dir: str, start: date = defaults.SECOND_HALF_START
+    spark: SparkSession,
+    store_dir: str,
+    start: date | None = None,
+    long_wait_days: int = cancellation.LONG_WAIT_DAYS,
 ) -> DataFrame:
-    """Score recent orders by their risk of being cancelled."""
-    return cancellation.order_cancellation_risk(Store.open(spark, store_dir), start)
+    """Score recent orders, by default those of the last 30 days, by their risk of cancellation."""
+    start = start or date.today() - timedelta(days=30)
+    return cancellation.order_cancellation_risk(Store.open(spark, store_dir), start, long_wait_days)
 
 
 def category_prediction(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -63,8 +74,20 @@ def price_elasticity(spark: SparkSession, store_dir: str, days: int = 28) -> Dat
 def clearance_discount_plan(
     spark: SparkSession,
     store_dir: str,
-    as_of: date = defaults.CLOSING_DAY,
-    horizon_days: int = 180,
+    as_of: date | None = None,
+    horizon_days: int = 365,
+    slow_days: int = 365,
+    holding_rate: float = pricing.HOLDING_RATE,
+    max_discount: int = pricing.MAX_DISCOUNT,
+    elasticity_limits: Sequence[float] = pricing.ELASTICITY_LIMITS,
 ) -> DataFrame:
-    """Propose the discounts that move slow stock at the least loss of revenue."""
-    return pricing.clearance_discount_plan(Store.open(spark, store_dir), as_of, horizon_days)
+    """Propose the discounts that best weigh lost revenue against the cost of holding slow stock."""
+    return pricing.clearance_discount_plan(
+        Store.open(spark, store_dir),
+        as_of or date.today(),
+        horizon_days,
+        slow_days=slow_days,
+        holding_rate=holding_rate,
+        max_discount=max_discount,
+        elasticity_limits=elasticity_limits,
+    )

@@ -12,10 +12,9 @@ from tillworks.functions.money import SEGMENT_BOUNDS
 from tillworks.functions.product_rules import LOW_STOCK
 from tillworks.operators import reports
 from tillworks.operators.sales import order_sales
-from tillworks.plans import defaults
 from tillworks.session import concurrently
 from tillworks.sources.exports import ReportRun
-from tillworks.sources.scratch import checkpoint, materialize, output_folder, scratch_scope
+from tillworks.sources.scratch import checkpoint, materialize, scratch_scope
 from tillworks.sources.store import Store
 
 # The columns that each report exports, with the headings that the store's staff know.
@@ -91,8 +90,9 @@ def top_products(
     n: int = reports.BEST_SELLERS,
 ) -> DataFrame:
     """Report and export the best-selling products by units."""
-    rows = reports.top_products(Store.open(spark, store_dir), n)
-    return _exported("top_products", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.top_products(store, n)
+    return _exported("top_products", store, rows, output_dir, run_time)
 
 
 def revenue_by_month(
@@ -102,8 +102,9 @@ def revenue_by_month(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Report and export monthly orders and revenue, with the running total and growth."""
-    rows = reports.revenue_by_month(Store.open(spark, store_dir))
-    return _exported("revenue_by_month", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.revenue_by_month(store)
+    return _exported("revenue_by_month", store, rows, output_dir, run_time)
 
 
 def products_without_sales(
@@ -113,8 +114,9 @@ def products_without_sales(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Report and export the products that nobody has ever ordered."""
-    rows = reports.products_without_sales(Store.open(spark, store_dir))
-    return _exported("products_without_sales", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.products_without_sales(store)
+    return _exported("products_without_sales", store, rows, output_dir, run_time)
 
 
 def client_segmentation(
@@ -125,8 +127,9 @@ def client_segmentation(
     bounds: Sequence[int] = SEGMENT_BOUNDS,
 ) -> DataFrame:
     """Report and export what each client has spent, and the tier that puts them in."""
-    rows = reports.client_segmentation(Store.open(spark, store_dir), bounds)
-    return _exported("client_segmentation", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.client_segmentation(store, bounds)
+    return _exported("client_segmentation", store, rows, output_dir, run_time)
 
 
 def discount_above_average(
@@ -136,8 +139,9 @@ def discount_above_average(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Report and export the products with a higher discount than is usual in their category."""
-    rows = reports.discount_above_average(Store.open(spark, store_dir))
-    return _exported("discount_above_average", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.discount_above_average(store)
+    return _exported("discount_above_average", store, rows, output_dir, run_time)
 
 
 def low_stock(
@@ -147,11 +151,12 @@ def low_stock(
     run_time: datetime | None = None,
     threshold: int = LOW_STOCK,
     days: int = reports.RECENT_DAYS,
-    as_of: date = defaults.CLOSING_DAY,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Report and export the products to reorder, with their supplier and recent demand."""
-    rows = reports.low_stock(Store.open(spark, store_dir), threshold, days, as_of)
-    return _exported("low_stock", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.low_stock(store, threshold, days, as_of or (run_time or datetime.now()).date())
+    return _exported("low_stock", store, rows, output_dir, run_time)
 
 
 def loyal_clients(
@@ -162,8 +167,9 @@ def loyal_clients(
     more_than: int = reports.LOYAL_AFTER_ORDERS,
 ) -> DataFrame:
     """Report and export the regular clients, with their units, spend and average order."""
-    rows = reports.loyal_clients(Store.open(spark, store_dir), more_than)
-    return _exported("loyal_clients", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.loyal_clients(store, more_than)
+    return _exported("loyal_clients", store, rows, output_dir, run_time)
 
 
 def order_status_stats(
@@ -173,41 +179,42 @@ def order_status_stats(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Report and export how orders and revenue are spread over the order statuses."""
-    rows = reports.order_status_stats(Store.open(spark, store_dir))
-    return _exported("order_status_stats", rows, output_dir, run_time)
+    store = Store.open(spark, store_dir)
+    rows = reports.order_status_stats(store)
+    return _exported("order_status_stats", store, rows, output_dir, run_time)
 
 
 def orders_in_period(
-    spark: SparkSession,
-    store_dir: str,
-    start: date = defaults.FIRST_QUARTER_START,
-    end: date = defaults.FIRST_QUARTER_END,
+    spark: SparkSession, store_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """List the orders of a period with the names of their status and client."""
-    return reports.orders_in_period(Store.open(spark, store_dir), start, end)
+    """List the orders of a period, by default this month so far, with their status and client."""
+    end = end or date.today()
+    return reports.orders_in_period(Store.open(spark, store_dir), start or end.replace(day=1), end)
 
 
 def report_batch_export(
     spark: SparkSession,
     store_dir: str,
     output_dir: str | None = None,
-    run_time: datetime = defaults.CLOSING_RUN_TIME,
+    run_time: datetime | None = None,
     names: Sequence[str] = REPORT_NAMES,
-    as_of: date = defaults.CLOSING_DAY,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Export any or all standard reports, and list each export with the records read back.
 
-    Run again with the same folder and run time, it only finishes what is missing.
+    The run time is now and `as_of` its day, unless given. Run again with the same folder and run
+    time, it only finishes what is missing, or raises FileExistsError if the store has changed.
     """
     if unknown := [name for name in names if name not in HEADINGS]:
         raise ValueError(f"unknown reports: {', '.join(unknown)}; choose from {REPORT_NAMES}")
     if not names:
         raise ValueError("name at least one report")
     names = list(dict.fromkeys(names))
-    run = ReportRun(spark, output_folder(spark, output_dir, "reports"), run_time)
+    store = Store.open(spark, store_dir)
+    run = ReportRun.start(store, "reports", output_dir, run_time)
 
     with scratch_scope():
-        builders = _report_builders(Store.open(spark, store_dir), as_of)
+        builders = _report_builders(store, as_of or run.time.date())
         missing = {name: builders[name]() for name in names if not run.has_export(name)}
         concurrently(spark, lambda name: run.export(name, missing[name], HEADINGS[name]), missing)
     for name in names:
@@ -254,11 +261,10 @@ def _export_summary(run: ReportRun, names: Sequence[str]) -> DataFrame:
 
 
 def _exported(
-    name: str, rows: DataFrame, output_dir: str | None, run_time: datetime | None
+    name: str, store: Store, rows: DataFrame, output_dir: str | None, run_time: datetime | None
 ) -> DataFrame:
     """Compute a sorted report once, export it and return it."""
-    spark = rows.sparkSession
-    run = ReportRun(spark, output_folder(spark, output_dir, name), run_time or datetime.now())
+    run = ReportRun.start(store, name, output_dir, run_time)
     rows = checkpoint(rows)
     run.export(name, rows, HEADINGS[name])
     return rows

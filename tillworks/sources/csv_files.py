@@ -19,7 +19,8 @@ _PARTITION_STRIDE = 1 << 33
 def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = None) -> None:
     """Write `rows` to a new folder of files, which keep the rows' order when read by name.
 
-    `labels` picks the columns and gives their headings. Every file starts with the header.
+    `labels` picks the columns and gives their headings. The files keep the names that their tasks
+    gave them. Each one with records starts with the header, and an empty result is only that.
     Null and empty text are both written as an empty field. The folder appears only when complete.
 
     Records are rendered by expression because Spark's CSV writer, given CRLF as the record end,
@@ -34,14 +35,18 @@ def write_csv(rows: DataFrame, path: str, labels: Mapping[str, str] | None = Non
     target = Location(rows.sparkSession, path)
     draft = target.draft()
     lines.write.options(lineSep=RECORD_END, maxRecordsPerFile=0).text(str(draft))
-    for name in draft.names():
-        part = draft / name
-        if part.size() == 0:
-            part.write_bytes((header + RECORD_END).encode())
-        part.rename_to(draft / f"{name.removesuffix('.txt')}.csv")
+    if draft.size() == 0:
+        (draft / draft.names()[0]).write_bytes((header + RECORD_END).encode())
     draft.rename_to(target)
 
 
+def write_csv_per_value(rows: DataFrame, path: str, column: str) -> None:
+    """Write the rows of each value of `column` to `<path>/<column>=<value>`; records end in LF."""
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    as_stored = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writer.csv(path, header=True, escape='"', emptyValue="", **as_stored)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read files in the store's dialect; without a schema, every column is text.
 

@@ -4,13 +4,17 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillworks.sources.csv_files import read_csv, write_csv
+from tillworks.sources.csv_files import read_csv, write_csv, write_csv_per_value
 from tillworks.sources.files import Location
+from tillworks.sources.releases import Releases
+from tillworks.sources.scratch import output_folder
+from tillworks.sources.store import Store
 
 # How a run's time is written in file names.
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -26,6 +30,23 @@ class ReportRun:
     folder: str
     time: datetime
 
+    @classmethod
+    def start(cls, store: Store, job: str, folder: str | None, time: datetime | None) -> Self:
+        """Start or resume a run on `store`; by default now, and in a fresh folder.
+
+        Resuming skips the exports that are there, so it raises FileExistsError if the store's
+        files are no longer those from which the run started.
+        """
+        run = cls(store.spark, output_folder(store.spark, folder, job), time or datetime.now())
+        if folder:
+            inputs = store.fingerprint(store.own_tables())
+            noted = Location(store.spark, f"{folder}/_inputs/{run.time.strftime(STAMP_FORMAT)}")
+            if not noted.exists():
+                noted.create_text(inputs)
+            elif noted.read_text() != inputs:
+                raise FileExistsError(f"{folder} holds exports of {run.time} from other inputs")
+        return run
+
     def relative_path(self, report: str) -> str:
         return f"reports/{self._stem(report)}.csv"
 
@@ -67,4 +88,19 @@ class ReportRun:
 def run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every recorded run of an output folder: run_time and report."""
     reader = spark.read.schema("run_time timestamp_ntz, report string")
-    return reader.json(f"{folder}/{HISTORY_FOLDER}")
+    return reader.json(f"{current_exports(spark, folder)}/{HISTORY_FOLDER}")
+
+
+def publish_lists(rows: DataFrame, folder: str, column: str) -> None:
+    """Make one CSV list per value of `column` the folder's `current_exports`, in place of any."""
+    releases = Releases(rows.sparkSession, folder)
+    part = releases.new_part()
+    write_csv_per_value(rows, releases.path(part), column)
+    releases.publish({"exports": part})
+
+
+def current_exports(spark: SparkSession, folder: str) -> str:
+    """Where an output folder's exports lie: in what it last published, or else in itself."""
+    releases = Releases(spark, folder)
+    published = (releases.current or {}).get("exports")
+    return releases.path(published) if published else releases.folder

@@ -1,7 +1,10 @@
 """Small file operations on any file system that Spark can write to (HDFS, object store, local)."""
 
+import re
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._files.getFileStatus(self._path).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; empty if there is no folder."""
         if not self.exists():
@@ -82,3 +88,10 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
+
+
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a printed `Location`, for use inside tasks."""
+    if re.match(r"\w+:/", location):
+        return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe="/:@"))
+    return fs.LocalFileSystem(), location

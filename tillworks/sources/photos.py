@@ -1,14 +1,54 @@
-"""Listing a folder of product photos as the `photo_files` table."""
+"""Listing a folder of product photos as the `photo_files` table.
 
+Spark's own file sources skip empty files and names that start with `_` or `.`, as cameras give
+them. So tasks ask the file system themselves, which may be any that Arrow knows.
+"""
+
+import os
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.session import shuffle_partitions
+from tillworks.sources.files import Location, arrow_path
+
 
 def scan_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The name, size and time of each non-empty file in `folder`. No file's content is read."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(
-        F.substring_index("path", "/", -1).alias("photo"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+    """The name, size and time of every file directly in `folder`. No file is opened or changed.
+
+    A folder's names come as one stream, which cannot be split. Sizes and times, which take a call
+    per file, are fetched by many tasks.
+    """
+    location = Location(spark, folder)
+    if not location.is_folder():
+        raise FileNotFoundError(f"there is no photo folder {folder}")
+    files, path = arrow_path(str(location))
+
+    def list_names(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if isinstance(files, fs.LocalFileSystem):
+            names = (entry.name for entry in os.scandir(path))
+        else:
+            names = (entry.base_name for entry in files.get_file_info(fs.FileSelector(path)))
+        while some := list(islice(names, 10_000)):
+            yield pa.record_batch({"photo": some})
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = files.get_file_info([f"{path}/{name}" for name in batch["photo"].to_pylist()])
+            sizes = pa.array([entry.size if entry.is_file else None for entry in found], pa.int64())
+            times = pa.array([(entry.mtime_ns or 0) // 1000 for entry in found], pa.int64())
+            yield pa.record_batch({"photo": batch["photo"], "size_bytes": sizes, "time": times})
+
+    modified_at = F.timestamp_micros("time").cast("timestamp_ntz").alias("modified_at")
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_names, "photo string")
+        .repartition(shuffle_partitions(spark), "photo")
+        .mapInArrow(describe, "photo string, size_bytes long, time long")
+        .where(F.isnotnull("size_bytes"))
+        .select("photo", "size_bytes", modified_at)
     )

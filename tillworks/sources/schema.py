@@ -151,6 +151,22 @@ PHOTO_FILES = Table(
 MERGED_PRODUCTS = Table(PRODUCTS.name, {**PRODUCTS.columns, "last_seq": INTEGER})
 REJECTED_CHANGES = Table("rejected_changes", {**PRODUCT_CHANGES.columns, "reason": TEXT})
 
+# What a repair of orders sets aside, and what the close of a day finds.
+QUARANTINES = {
+    table: Table(
+        f"quarantined_{table.name}", {**table.columns, "reason": TEXT}, text_dates=table.text_dates
+    )
+    for table in (ORDERS, ORDER_ITEMS)
+}
+ORDER_REPAIRS = Table(
+    "order_repairs",
+    dict.fromkeys(["table_name", "row_key", "outcome", "old_value", "new_value"], TEXT),
+)
+ORPHANS = Table(
+    "orphan_references",
+    dict.fromkeys(["table_name", "row_key", "column_name", "rule", "value"], TEXT),
+)
+
 # Every store has the core tables. The feeds lie beside them, and their rows can repeat.
 CORE_TABLES = (
     ROLES,

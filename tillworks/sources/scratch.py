@@ -63,7 +63,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files as it ends, so that steps do not add up on disk."""
+    """Have Spark drop each action's shuffle files as it ends, so steps do not add up on disk."""
     with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: True}):
         yield
 

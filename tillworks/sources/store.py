@@ -1,6 +1,6 @@
 """The `Store`: the tables of one shop as DataFrames, which is what the operators take."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -52,6 +52,23 @@ class Store:
             return self
         return replace(self, paths={**self.paths, table.name: [str(Location(self.spark, path))]})
 
+    def without(self, *tables: Table) -> "Store":
+        """This store without `tables`, and without the findings of the job that published it."""
+        kept = schema.TABLES.keys() - {table.name for table in tables}
+        return replace(self, paths={name: self.paths[name] for name in self.paths if name in kept})
+
+    def manifest(self, origin: object = None) -> dict:
+        """What to publish for `open` to find this store. `origin` says what it was made from."""
+        tables = {name: list(paths) for name, paths in self.paths.items()}
+        return {"tables": tables, "typed": self.typed, "origin": origin}
+
+    def fingerprint(self, tables: Iterable[Table]) -> str:
+        """A digest of the names, sizes and times of the tables' files. No file is opened."""
+        paths = [path for table in filter(self.has, tables) for path in self.paths[table.name]]
+        files = self.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
     def has(self, table: Table) -> bool:
         paths = self.paths.get(table.name, ())
         return table.name in self.frames or any(Location(self.spark, p).exists() for p in paths)
@@ -107,17 +124,33 @@ class Store:
         return with_dates(stored, schema.ORDERS).where(F.isnotnull("order_date"))
 
 
+def is_published(spark: SparkSession, folder: str, origin: object) -> bool:
+    """Whether `folder` holds the store made from `origin`. Any other store there is an error."""
+    if published := Releases(spark, folder).current:
+        if published.get("origin") != origin:
+            raise FileExistsError(f"{folder} holds the output of another job or of other inputs")
+        return True
+    if Store.open(spark, folder).has(schema.PRODUCTS):
+        raise FileExistsError(f"{folder} already holds a store")
+    return False
+
+
 def publish_store(
-    folder: str, base: Store, new_rows: Mapping[str, DataFrame], origin: object = None
+    folder: str,
+    base: Store,
+    new_rows: Mapping[str, DataFrame],
+    origin: object = None,
+    check: Callable[[Store], None] | None = None,
 ) -> Store:
     """Publish a store that holds the files of `base` plus `new_rows`, given by table name.
 
-    The files of `base` are referred to, not copied. All new rows become visible together.
-    `origin` is any JSON value that says what the store was made from.
+    The files of `base` are referred to, not copied. All new rows become visible together, unless
+    `check` raises when given the written store. `origin` is any JSON value that says what the store
+    was made from.
     """
     releases = Releases(base.spark, folder)
-    part = releases.new_part()
-    tables = {name: list(paths) for name, paths in base.paths.items()}
+    part, manifest = releases.new_part(), base.manifest(origin)
+    tables = manifest["tables"]
     for name in new_rows:
         tables.setdefault(name, []).append(f"{part}/{name}")
 
@@ -125,7 +158,9 @@ def publish_store(
         new_rows[name].write.parquet(releases.path(tables[name][-1]))
 
     concurrently(base.spark, write, new_rows)
-    releases.publish({"tables": tables, "typed": base.typed, "origin": origin})
+    if check:
+        check(replace(base, paths={name: [*map(releases.path, tables[name])] for name in tables}))
+    releases.publish(manifest)
     return Store.open(base.spark, folder)
 
 
