@@ -13,7 +13,7 @@ from tillworks.definitions import sql_definition
 from tillworks.plans import streams
 from tillworks.sources.schema import ORDER_ITEMS
 from tillworks.sources.tables import StoredTable
-from tillworks.streaming import sales
+from tillworks.streaming import changes, sales
 from tillworks.streaming.runner import read_stream
 
 STREAMED_TABLES = {
@@ -91,6 +91,27 @@ def test_a_late_delete_overturns_later_changes(spark, tmp_path):
     assert rows_of(late, "article", "last_seq") == [("B", 6)]
 
 
+@pytest.mark.parametrize(
+    "job, step, rows",
+    [
+        (streams.stream_apply_product_changes, "decisive_changes", 2),
+        (streams.stream_low_stock_alerts, "with_previous_stock", 1),
+    ],
+)
+def test_a_change_in_order_replays_nothing(spark, tmp_path, monkeypatch, job, step, rows):
+    arrivals = Arrivals(spark, tmp_path, job, products=[product("A")])
+    arrivals.catch_up(product_changes=[change(seq, "update", "A") for seq in range(500)])
+    counts, operator = [], getattr(changes, step)
+
+    def counted(*tables):
+        counts.append(tables[-1].count())
+        return operator(*tables)
+
+    monkeypatch.setattr(changes, step, counted)
+    result = arrivals.catch_up(product_changes=[change(500, "update", "A", stock=1)])
+    assert counts == [rows] and rows_of(result, "stock") == [(1,)]
+
+
 def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     arrivals = Arrivals(spark, tmp_path, streams.stream_low_stock_alerts, products=[product("A")])
     early = arrivals.catch_up(product_changes=[change(9, "update", "A", stock=1)])

@@ -1,35 +1,54 @@
 """Parquet tables that jobs keep current: replaced, appended to or upserted, each all-or-nothing."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.functions.columns import is_true
 from tillworks.functions.dates import month_of
 from tillworks.functions.frames import union_all
 from tillworks.scaling.joins import skew_join
+from tillworks.sources.files import Location
 from tillworks.sources.releases import Releases
 from tillworks.sources.scratch import materialize
 
 MONTH = "month"
 UNDATED = "undated"
+BUCKET = "bucket"
 
-# Each write adds a part that readers must open, so a table is rewritten when it has this many.
-MAX_PARTS = 32
+# A part larger than this is cut into hash buckets of about this size, up to the most that a
+# reader should have to name. Beyond that the buckets grow.
+BUCKET_BYTES = 16 << 20
+MAX_BUCKETS = 1 << 16
+
+# The newest parts are merged once this many are of comparable size.
+PARTS_PER_MERGE = 8
 
 _REMOVED = "is_removed"
 
 
+class _Part(NamedTuple):
+    """The files of one write. `buckets` is a power of two."""
+
+    name: str
+    size: int
+    buckets: int
+
+
 class StoredTable:
     """A table in `folder`, published through `Releases`.
 
     An upsert writes only the rows that changed; `read` lays them over the earlier ones. Each write
     can record a `position`, such as a batch number, which is published together with the rows.
     A write at a position already reached is skipped, so a job can safely repeat its last step.
+    Small writes are merged with each other, and with a large one only once they add up to its like.
 
     `key` names the columns that identify a row in upserts. With `by_month_of`, files are
-    partitioned by the month of that column. Readers need give neither: the manifest holds them.
+    partitioned by the month of that column. With `found_by`, large writes are partitioned by a hash
+    of those columns. Readers need give none of these: the manifest holds them.
     """
 
     def __init__(
@@ -38,21 +57,32 @@ class StoredTable:
         folder: str,
         key: Sequence[str] = (),
         by_month_of: str | None = None,
+        found_by: Sequence[str] = (),
     ):
+        if by_month_of and found_by:
+            raise ValueError("a table is partitioned by month or by hash, not by both")
         self._spark = spark
         self._releases = Releases(spark, folder)
         self._blank = {
             "key": list(key),
             "by_month_of": by_month_of,
+            "found_by": list(found_by),
             "position": None,
-            "base": [],
-            "upserts": [],
+            "parts": [],
         }
 
     @property
     def _state(self) -> dict:
         return self._releases.current or self._blank
 
+    @property
+    def _parts(self) -> list[_Part]:
+        return [_Part(*part) for part in self._state["parts"]]
+
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._state["schema"])
+
     @property
     def key(self) -> list[str]:
         return self._state["key"]
@@ -75,33 +105,32 @@ class StoredTable:
 
         `months` (yyyy-MM, or 'undated') limits the files that are read. `matching` keeps the rows
         that agree with one of its rows in all of its columns, which an upsert must never change.
+        If those include the table's `found_by` columns, only their buckets are read.
         """
         if not self.exists():
             raise FileNotFoundError(f"no table has been published in {self._releases.folder}")
-        schema = StructType.fromJson(self._state["schema"])
+        if months is not None and not self._state["by_month_of"]:
+            raise ValueError("the table is not partitioned by month")
+        buckets = self._buckets_of(matching)
 
-        def scan(parts: list[str]) -> DataFrame:
-            rows = self._scan(parts, schema, months)
+        def scan(parts: list[_Part]) -> DataFrame:
+            rows = self._scan(parts, months, buckets)
             if matching is not None:
                 rows = skew_join(rows, matching, matching.columns, "left_semi")
             return rows
 
-        rows = scan(self._state["base"]).select(schema.names)
-        if upserts := self._state["upserts"]:
-            layers = (scan([part]).withColumn("_layer", F.lit(n)) for n, part in enumerate(upserts))
-            changed = union_all(layers)
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
-            kept = changed.withColumn("_age", F.row_number().over(newest_first)).where(
-                (F.col("_age") == 1) & ~F.col(_REMOVED)
-            )
-            rows = skew_join(rows, changed, self.key, "left_anti")
-            rows = rows.unionByName(kept.select(schema.names))
-        return rows
+        parts = self._parts
+        if not self.key or len(parts) < 2:
+            return scan(parts).select(self._schema.names)
+        changed = scan(parts[1:])
+        unchanged = skew_join(scan(parts[:1]), changed, self.key, "left_anti")
+        current = self._newest(changed).where(~is_true(_REMOVED))
+        return unchanged.unionByName(current).select(self._schema.names)
 
     def summed_with(self, increments: DataFrame) -> DataFrame:
         """`increments` plus the stored rows of the same keys, summed per key, ready to upsert."""
         rows = increments
-        if self._state["base"]:
+        if self._parts:
             rows = materialize(increments)
             months = None
             if dated_by := self._state["by_month_of"]:
@@ -119,13 +148,13 @@ class StoredTable:
         """Start the table without rows, unless it exists."""
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._releases.publish(self._state | {"schema": schema.toNullable().jsonValue()})
+            self._publish(None, [], schema=schema.toNullable().jsonValue())
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make `rows` the whole table."""
         if not self.has_reached(position):
             schema = rows.schema.toNullable().jsonValue()
-            self._publish(position, schema=schema, base=[self._write(rows)], upserts=[])
+            self._publish(position, [self._write(rows)], schema=schema)
 
     def append(self, rows: DataFrame, position: int | None = None) -> None:
         """Add `rows` to a table that has no key."""
@@ -134,7 +163,7 @@ class StoredTable:
         if not self.exists():
             self.replace(rows, position)
         elif not self.has_reached(position):
-            self._publish(position, base=[*self._state["base"], self._write(rows)])
+            self._add(rows, position)
 
     def upsert(
         self, rows: DataFrame, position: int | None = None, replacing: DataFrame | None = None
@@ -145,7 +174,7 @@ class StoredTable:
         """
         if not self.key:
             raise ValueError("only a table with a key takes upserts")
-        if not self._state["base"]:
+        if not self._parts:
             self.replace(rows, position)
         elif not self.has_reached(position):
             changed = rows.withColumn(_REMOVED, F.lit(False))
@@ -153,44 +182,88 @@ class StoredTable:
                 changed = materialize(changed)
                 gone = skew_join(replacing, changed, self.key, "left_anti")
                 changed = changed.unionByName(gone.withColumn(_REMOVED, F.lit(True)))
-            self._publish(position, upserts=[*self._state["upserts"], self._write(changed)])
+            self._add(changed, position)
 
     def compact(self) -> None:
         """Rewrite the current rows as one set of files."""
         self.replace(self.read())
 
-    def _publish(self, position: int | None, **changes: object) -> None:
-        reached = self.position if position is None else position
-        self._releases.publish(self._state | changes | {"position": reached})
-        if len(self._state["base"]) + len(self._state["upserts"]) >= MAX_PARTS:
+    def _add(self, rows: DataFrame, position: int | None) -> None:
+        self._publish(position, [*self._parts, self._write(rows)])
+        older, newest = self._parts[:-1], self._parts[-1:]
+        while older and older[-1].size <= 2 * sum(part.size for part in newest):
+            newest.insert(0, older.pop())
+        if len(newest) < PARTS_PER_MERGE:
+            return
+        if older:
+            merged = self._newest(self._scan(newest)) if self.key else self._scan(newest)
+            self._publish(None, [*older, self._write(merged.drop("_layer"))])
+        else:
             self.compact()
 
-    def _write(self, rows: DataFrame) -> str:
-        part = self._releases.new_part()
-        writer = rows.write
+    def _publish(self, position: int | None, parts: list[_Part], **changes: object) -> None:
+        reached = self.position if position is None else position
+        self._releases.publish(self._state | changes | {"position": reached, "parts": parts})
+
+    def _write(self, rows: DataFrame, buckets: int = 1) -> _Part:
+        name = self._releases.new_part()
+        path, folders = self._releases.path(name), {}
         if dated_by := self._state["by_month_of"]:
-            # Rebalancing gives each month few files, yet splits a large month over many tasks.
-            monthly = rows.withColumn(MONTH, _month(dated_by)).hint("rebalance", MONTH)
-            writer = monthly.write.partitionBy(MONTH)
-        writer.parquet(self._releases.path(part))
-        return part
+            folders = {MONTH: _month(dated_by)}
+        elif buckets > 1:
+            folders = {BUCKET: self._bucket(rows.schema, buckets)}
+        # Rebalancing gives each folder few files, yet splits a large one over many tasks.
+        arranged = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
+        arranged.write.parquet(path, partitionBy=list(folders) or None)
+
+        size = Location(self._spark, path).size()
+        if self._state["found_by"] and buckets == 1 and size > BUCKET_BYTES:
+            needed = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+            return self._write(self._spark.read.schema(rows.schema).parquet(path), needed)
+        return _Part(name, size, buckets)
+
+    def _bucket(self, schema: StructType, buckets: int) -> Column:
+        as_stored = (F.col(name).cast(schema[name].dataType) for name in self._state["found_by"])
+        return F.pmod(F.xxhash64(*as_stored), F.lit(buckets))
+
+    def _buckets_of(self, matching: DataFrame | None) -> list[int] | None:
+        """The buckets of the finest part in which `matching` rows can lie; None for all."""
+        finest = max((part.buckets for part in self._parts), default=1)
+        if matching is None or finest == 1 or {*self._state["found_by"]} - {*matching.columns}:
+            return None
+        found = matching.select(self._bucket(self._schema, finest)).distinct()
+        return [bucket for (bucket,) in found.collect()]
 
     def _scan(
-        self, parts: list[str], schema: StructType, months: Sequence[str] | None
+        self,
+        parts: list[_Part],
+        months: Sequence[str] | None = None,
+        buckets: list[int] | None = None,
     ) -> DataFrame:
-        by_month = self._state["by_month_of"] is not None
-        if months is not None and not by_month:
-            raise ValueError("the table is not partitioned by month")
-        if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(0).select(*nulls).limit(0)
-        paths = [self._releases.path(part) for part in parts]
-        stored = StructType(list(schema)).add(_REMOVED, "boolean")
-        if not by_month:
-            return self._spark.read.schema(stored).parquet(*paths)
-        reader = self._spark.read.schema(stored.add(MONTH, "string"))
-        rows = union_all(map(reader.parquet, paths))
-        return rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
+        """The rows and removals in `parts`, each with the place of its part as `_layer`."""
+        stored = StructType(list(self._schema)).add(_REMOVED, "boolean")
+        with_folders = StructType(list(stored)).add(MONTH, "string").add(BUCKET, "long")
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in stored)
+        layers = []
+        for layer, part in enumerate(parts):
+            paths = [self._releases.path(part.name)]
+            if buckets is not None and part.buckets > 1:
+                wanted = {f"{paths[0]}/{BUCKET}={bucket % part.buckets}" for bucket in buckets}
+                paths = [path for path in sorted(wanted) if Location(self._spark, path).exists()]
+            if paths:
+                in_folders = self._state["by_month_of"] or part.buckets > 1
+                schema = with_folders if in_folders else stored
+                rows = self._spark.read.schema(schema).parquet(*paths)
+                rows = rows if months is None else rows.where(F.col(MONTH).isin(list(months)))
+                layers.append(rows.select(*stored.names, F.lit(layer).alias("_layer")))
+        if not layers:
+            return self._spark.range(0).select(*nulls, F.lit(0).alias("_layer")).limit(0)
+        return union_all(layers)
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
+        ranked = layers.withColumn("_age", F.row_number().over(newest_first))
+        return ranked.where(F.col("_age") == 1).drop("_age")
 
 
 def publish_table(rows: DataFrame, folder: str, by_month_of: str | None = None) -> DataFrame:
@@ -200,5 +273,12 @@ def publish_table(rows: DataFrame, folder: str, by_month_of: str | None = None)
     return table.read()
 
 
+def keyed_table(rows: DataFrame, folder: str, key: str) -> StoredTable:
+    """The table in `folder`, started with `rows` if it is new, in which a key is quick to find."""
+    table = StoredTable(rows.sparkSession, folder, key=[key], found_by=[key])
+    table.create(rows)
+    return table
+
+
 def _month(dated_by: str) -> Column:
     return F.coalesce(month_of(dated_by), F.lit(UNDATED))

@@ -3,4 +3,7 @@
 Each takes streaming DataFrames from any source and an output folder, and returns the started
 query. Rows may come however late, so no job uses a watermark, and the tables end up the same
 whatever the arrival order. A restart in the same folder neither loses nor doubles a row.
+
+A batch reads and writes only the state of the keys that it touches. So that this also holds for the
+fixed tables, a job copies what it needs of them when it first starts in a folder.
 """

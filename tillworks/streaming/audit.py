@@ -1,13 +1,12 @@
 """Jobs on the stream of audit entries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.audit_text import is_person
-from tillworks.functions.dates import seconds, start_of_hour
+from tillworks.functions.dates import seconds, start_of_hour, time_slot
 from tillworks.operators.audit import SESSION_GAP_SECONDS, editor_sessions
-from tillworks.scaling.joins import skew_join
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import StoredTable
 from tillworks.streaming.runner import start
@@ -49,44 +48,37 @@ def maintain_editor_sessions(
 ) -> StreamingQuery:
     """Keep the table `sessions` at each person's working sessions.
 
-    A late entry can extend a session or join two. Each batch redoes, per person, only the stretch
-    of time that its entries cover, widened by the stored sessions that they can reach.
+    A late entry can extend a session or join two. Time is cut into slots as long as the gap, so an
+    entry can only reach the sessions in its own slot and the two beside it. A batch redoes just
+    those, however far apart its entries lie.
     """
     spark = logs.sparkSession
-    entries = StoredTable(spark, f"{folder}/entries")
+    entries = StoredTable(spark, f"{folder}/entries", found_by=["slot"])
     sessions = StoredTable(spark, f"{folder}/{SESSIONS}", key=["user_name", "session_start"])
     sessions.create_empty(
         "user_name string, session_start timestamp_ntz, session_end timestamp_ntz, "
         "entry_count bigint, deletions bigint, article_count bigint"
     )
-    gap = seconds(gap_seconds)
-    time, since, until = F.col("action_time"), F.col("since"), F.col("until")
+    place, slot = ["user_name", "slot"], F.col("slot")
 
-    def covering(spans: DataFrame) -> DataFrame:
-        return (
-            spans.toDF("user_name", "since", "until")
-            .groupBy("user_name")
-            .agg(F.min(since).alias("since"), F.max(until).alias("until"))
-        )
+    def each_slot(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(first, last)).alias("slot")
+
+    covered = each_slot(*(time_slot(end, gap_seconds) for end in ("session_start", "session_end")))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         entries.append(batch, batch_id)
-        arrived = covering(batch.select("user_name", "action_time", "action_time"))
-        stale = skew_join(sessions.read(), arrived, ["user_name"]).where(
-            (F.col("session_end") + gap >= since) & (F.col("session_start") - gap <= until)
-        )
-        redone = materialize(
-            covering(arrived.union(stale.select("user_name", "session_start", "session_end")))
-        )
-        # A literal bound reaches the scan, which then skips the files of older entries.
-        (earliest,) = redone.agg(F.min(since).cast("string")).first()
-        recent = entries.read().where(time >= F.lit(earliest).cast("timestamp_ntz"))
-        affected = skew_join(recent, redone, ["user_name"]).where(time.between(since, until))
-        sessions.upsert(
-            editor_sessions(affected, gap_seconds), batch_id, replacing=stale.drop("since", "until")
-        )
+        arrived = batch.select(place).distinct()
+        # A literal bound reaches the scan, which then skips the files of older sessions.
+        reach = F.min("action_time") - seconds(gap_seconds)
+        earliest = F.lit(batch.agg(reach.cast("string")).first()[0]).cast("timestamp_ntz")
+        recent = sessions.read().where(F.col("session_end") >= earliest)
+        reached = arrived.select("user_name", each_slot(slot - 1, slot + 1))
+        touched = recent.select("*", covered).join(reached, place, "left_semi")
+        stale = materialize(touched.drop("slot").distinct())
+        due = entries.read(matching=arrived.union(stale.select("user_name", covered)))
+        sessions.upsert(editor_sessions(due, gap_seconds), batch_id, replacing=stale)
 
     by_people = logs.where(is_person("user_name") & F.isnotnull("action_time"))
-    return start(
-        by_people.select("user_name", "action_time", "action", "article"), folder, refresh, every
-    )
+    slotted = by_people.withColumn("slot", time_slot("action_time", gap_seconds))
+    return start(slotted.select(*place, "action_time", "action", "article"), folder, refresh, every)

@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.product_rules import LOW_STOCK, change_fault, faulty_columns
-from tillworks.operators.changes import merge_changes
-from tillworks.operators.inventory import low_stock_alerts, stock_readings
-from tillworks.sources.tables import StoredTable
+from tillworks.functions.product_rules import (
+    DELETE,
+    INSERT,
+    LOW_STOCK,
+    change_fault,
+    faulty_columns,
+)
+from tillworks.operators.changes import decisive_changes, merge_changes
+from tillworks.operators.inventory import stock_drops, stock_readings, with_previous_stock
+from tillworks.scaling.joins import skew_join
+from tillworks.sources.scratch import materialize
+from tillworks.sources.tables import StoredTable, keyed_table
 from tillworks.streaming.runner import start
 
 VALID = "valid"
@@ -37,21 +45,29 @@ def maintain_catalog(
 ) -> StreamingQuery:
     """Keep the table `catalog` equal to `products` with all changes so far merged in.
 
-    A late change can overturn the verdict on later ones. So valid changes are kept in a journal,
-    and each batch merges anew the journal of just the articles that it touches.
+    A late change can overturn the verdict on later ones. But only an article's `decisive_changes`
+    matter, so those are kept, and a batch merges them anew with its own. A late delete alone needs
+    more: the inserts after it, which were refused and are kept aside.
     """
     spark = changes.sparkSession
-    journal = StoredTable(spark, f"{folder}/journal")
-    catalog = StoredTable(spark, f"{folder}/{CATALOG}", key=["article"])
-    catalog.create(products.withColumn("last_seq", F.lit(None).cast("long")))
+    opening = keyed_table(products, f"{folder}/opening_catalog", "article")
+    untouched = products.withColumn("last_seq", F.lit(None).cast("long"))
+    catalog = keyed_table(untouched, f"{folder}/{CATALOG}", "article")
+    inserts = StoredTable(spark, f"{folder}/inserts", found_by=["article"])
+    inserts.create_empty(changes.schema)
+    key = ["article", "change_type"]
+    decisive = StoredTable(spark, f"{folder}/decisive_changes", key, found_by=["article"])
+    decisive.create_empty(changes.schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        journal.append(batch, batch_id)
-        touched = batch.select("article").distinct()
-        merged = merge_changes(
-            products.join(touched, "article", "left_semi"), journal.read(matching=touched)
-        )
-        catalog.upsert(merged.products(), batch_id, replacing=catalog.read(matching=touched))
+        touched, change_type = batch.select("article").distinct(), F.col("change_type")
+        revived = _from_first_seq(inserts, batch.where(change_type == DELETE))
+        known = batch.unionByName(decisive.read(matching=touched)).unionByName(revived)
+        current = materialize(decisive_changes(known))
+        merged = merge_changes(opening.read(matching=touched), current).products()
+        catalog.upsert(merged, batch_id, replacing=catalog.read(matching=touched))
+        decisive.upsert(current, batch_id)
+        inserts.append(batch.where(change_type == INSERT), batch_id)
 
     return start(changes.where(change_fault().isNull()), folder, merge, every)
 
@@ -65,19 +81,43 @@ def maintain_low_stock_alerts(
 ) -> StreamingQuery:
     """Keep the table `alerts` at one row per drop of an article's stock below `threshold`.
 
-    A late reading can add, correct or withdraw the alerts of its article.
+    A late reading can add, correct or withdraw the alerts of its article. Readings are kept with
+    the stock before them, so a batch redoes an article only from its own lowest seq on.
     """
     spark = changes.sparkSession
-    readings = StoredTable(spark, f"{folder}/readings")
+    stocks = products.select("article", "stock").dropna()
+    latest = keyed_table(stocks, f"{folder}/stocks", "article")
+    readings = StoredTable(spark, f"{folder}/readings", key=["seq"], found_by=["article"])
     alerts = StoredTable(spark, f"{folder}/{ALERTS}", key=["seq"])
-    alerts.create_empty(
-        "seq bigint, article string, previous_stock bigint, stock bigint, action_time timestamp_ntz"
-    )
+    for table in (readings, alerts):
+        table.create_empty(
+            "seq long, article string, previous_stock long, stock long, action_time timestamp_ntz"
+        )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        readings.append(batch, batch_id)
-        touched = batch.select("article").distinct()
-        current = low_stock_alerts(products, readings.read(matching=touched), threshold)
-        alerts.upsert(current, batch_id, replacing=alerts.read(matching=touched))
+        overtaken = materialize(_from_first_seq(readings, batch))
+        # An article opens with the stock before its first overtaken reading, or else its latest.
+        opening = (
+            overtaken.select("article", "seq", F.col("previous_stock").alias("stock"))
+            .unionByName(latest.read(matching=batch.select("article")), allowMissingColumns=True)
+            .groupBy("article")
+            .agg(F.min_by("stock", F.struct(F.isnull("seq"), "seq")).alias("stock"))
+        )
+        due = batch.unionByName(overtaken.drop("previous_stock"))
+        redone = materialize(with_previous_stock(opening, due))
+        # In this order, a repeated batch finds the same opening stocks wherever it was stopped.
+        alerts.upsert(stock_drops(redone, threshold), batch_id, stock_drops(overtaken, threshold))
+        readings.upsert(redone, batch_id)
+        last = redone.groupBy("article").agg(F.max_by("stock", "seq").alias("stock"))
+        latest.upsert(last, batch_id)
 
     return start(stock_readings(changes), folder, refresh, every)
+
+
+def _from_first_seq(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The table's rows of each article in `arrived`, from its lowest seq there on."""
+    firsts = arrived.groupBy("article").agg(F.min("seq").alias("first_seq"))
+    # A literal bound reaches the scan, which then skips the files of earlier batches.
+    (lowest,) = arrived.agg(F.min("seq")).first()
+    recent = table.read(matching=firsts.select("article")).where(F.col("seq") >= F.lit(lowest))
+    return skew_join(recent, firsts, ["article"]).where("seq >= first_seq").drop("first_seq")

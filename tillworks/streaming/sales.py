@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.money import amount, spend_segment
 from tillworks.operators.reports import BEST_SELLERS
-from tillworks.operators.sales import order_sales, priced_lines
+from tillworks.operators.sales import priced_lines
 from tillworks.sources.schema import ORDERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store, with_dates
-from tillworks.sources.tables import StoredTable
+from tillworks.sources.tables import StoredTable, keyed_table
 from tillworks.streaming.runner import start
 
 LEADERBOARD = "leaderboard"
@@ -27,9 +27,11 @@ def maintain_leaderboard(
 ) -> StreamingQuery:
     """Keep the table `leaderboard` at the `n` products with the most units.
 
-    Returns can push a leader down, so the board is drawn from the totals of all articles.
+    A board is drawn from the last one and the articles that the batch changed. Only if returns
+    have lowered its last place can another article move up, and only then are all totals read.
     """
     spark = lines.sparkSession
+    prices = _price_list(products, folder)
     totals = StoredTable(spark, f"{folder}/article_totals", key=["article"])
     board = StoredTable(spark, f"{folder}/{LEADERBOARD}")
     board.create_empty(
@@ -47,19 +49,27 @@ def maintain_leaderboard(
         .agg(F.sum("quantity").alias("units"), F.count("order_id").alias("order_count"))
     )
 
-    def refresh(changed: DataFrame, batch_id: int) -> None:
+    best_first = [F.desc("units"), "article"]
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.orderBy(*best_first)).cast("long")
+        return candidates.orderBy(*best_first).limit(n).select(place.alias("place"), "*")
+
+    def entry_bar(leaders: DataFrame) -> list[tuple]:
+        """The last place of a full board, as a value that rises when the place gets easier."""
+        return [(-row.units, row.article) for row in leaders.where(F.col("place") == n).collect()]
+
+    def refresh(sums: DataFrame, batch_id: int) -> None:
+        priced = sums.join(prices.read(matching=sums.select("article")), "article")
+        revenue = amount("units").alias("revenue")
+        shown = priced.select("article", "product_name", "units", revenue, "order_count")
+        changed = materialize(shown)
         totals.upsert(changed, batch_id)
-        best_first = [F.desc("units"), "article"]
-        leaders = totals.read().join(products, "article").orderBy(*best_first).limit(n)
-        ranked = leaders.select(
-            F.row_number().over(Window.orderBy(*best_first)).cast("long").alias("place"),
-            "article",
-            "product_name",
-            "units",
-            amount("units").alias("revenue"),
-            "order_count",
-        )
-        board.replace(ranked, batch_id)
+        former = board.read()
+        leaders = ranked(former.drop("place").join(changed, "article", "left_anti").union(changed))
+        if (bar := entry_bar(former)) and entry_bar(leaders) > bar:
+            leaders = ranked(totals.read())
+        board.replace(leaders, batch_id)
 
     return start(running, folder, refresh, every)
 
@@ -69,28 +79,27 @@ def maintain_client_segments(
 ) -> StreamingQuery:
     """Keep the table `clients` at each client's orders, spend and tier; `store` is fixed."""
     spark = lines.sparkSession
-    counted = StoredTable(spark, f"{folder}/counted_orders")
-    counted.create_empty("order_id string")
-    clients = StoredTable(spark, f"{folder}/{CLIENTS}", key=["user_id"])
+    prices = _price_list(store.products, folder)
+    by_clients = store.orders.join(store.users, "user_id", "left_semi").dropna(subset="order_id")
+    uncounted = by_clients.select("order_id", "user_id", F.lit(False).alias("counted"))
+    orders = keyed_table(uncounted, f"{folder}/client_orders", "order_id")
+    clients = StoredTable(spark, f"{folder}/{CLIENTS}", key=["user_id"], found_by=["user_id"])
     clients.create_empty(
         "user_id bigint, order_count bigint, revenue decimal(38,2), segment string"
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        orders = materialize(
-            order_sales(store.with_tables(order_items=batch))
-            .join(counted.read().withColumn("counted", F.lit(True)), "order_id", "left")
-            .select("order_id", "user_id", "revenue", F.isnull("counted").alias("is_new"))
-        )
-        gains = (
-            orders.groupBy("user_id")
-            .agg(F.count_if("is_new").alias("order_count"), F.sum("revenue").alias("revenue"))
-            .join(store.users.select("user_id"), "user_id")
+        sold = _priced(batch, prices).groupBy("order_id").agg(F.sum("revenue").alias("revenue"))
+        known = orders.read(matching=batch.select("order_id").distinct())
+        touched = materialize(sold.join(known, "order_id"))
+        gains = touched.groupBy("user_id").agg(
+            F.count_if(~F.col("counted")).alias("order_count"), F.sum("revenue").alias("revenue")
         )
         totals = clients.summed_with(gains).withColumn("segment", spend_segment("revenue"))
         # The clients go first: a repeated batch must find the orders as they were before it.
         clients.upsert(totals, batch_id)
-        counted.append(orders.where("is_new").select("order_id"), batch_id)
+        new = touched.where(~F.col("counted")).drop("revenue")
+        orders.upsert(new.withColumn("counted", F.lit(True)), batch_id)
 
     return start(lines, folder, add, every)
 
@@ -105,7 +114,8 @@ def maintain_daily_revenue(
     sums so far. A day changes by the difference that a batch makes to its orders.
     """
     spark = lines.sparkSession
-    ledger = StoredTable(spark, f"{folder}/order_ledger", key=["order_id"])
+    prices = _price_list(store.products, folder)
+    ledger = StoredTable(spark, f"{folder}/order_ledger", key=["order_id"], found_by=["order_id"])
     ledger.create_empty("order_id string, order_date date, units bigint, revenue decimal(38,2)")
     days = StoredTable(spark, f"{folder}/{DAYS}", key=["order_date"])
     days.create_empty("order_date date, order_count bigint, units bigint, revenue decimal(38,2)")
@@ -119,9 +129,7 @@ def maintain_daily_revenue(
         )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sold = priced_lines(store.with_tables(order_items=batch)).select(
-            "order_id", F.col("quantity").alias("units"), "revenue"
-        )
+        sold = _priced(batch, prices).withColumnRenamed("quantity", "units")
         dated = batch.select("order_id", "order_date").dropna()
         before = materialize(ledger.read(matching=batch.select("order_id").distinct()))
         after = materialize(
@@ -145,3 +153,15 @@ def maintain_daily_revenue(
         .unionByName(lines.select("order_id", "article", "quantity"), allowMissingColumns=True)
     )
     return start(arrivals.where(F.isnotnull("order_id")), folder, add, every)
+
+
+def _price_list(products: DataFrame, folder: str) -> StoredTable:
+    """A stream's own copy of the fixed prices, of which a batch reads only what it needs."""
+    listed = products.select("article", "product_name", "price").dropna(subset="article")
+    return keyed_table(listed, f"{folder}/prices", "article")
+
+
+def _priced(lines: DataFrame, prices: StoredTable) -> DataFrame:
+    products = prices.read(matching=lines.select("article").distinct())
+    sold = Store(lines.sparkSession).with_tables(order_items=lines, products=products)
+    return priced_lines(sold).select("order_id", "quantity", "revenue")
