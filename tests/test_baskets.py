@@ -106,6 +106,27 @@ def test_two_baskets_of_the_whole_catalog_are_never_expanded(store_of):
     assert rows_of(baskets.frequent_bundles(store)) == [(["A1", "A2"], 2, 5)]
 
 
+def test_any_number_of_large_baskets_stays_unexpanded(store_of):
+    # A ring of 25 baskets, each sharing half its 4,000 articles with the next: 200 million pairs.
+    ring = [[f"A{(2000 * n + k) % 50_000}" for k in range(4000)] for n in range(25)]
+    store = store_with_baskets(store_of, [*ring, ("A1", "A2"), *[("A1", "A2000", "A9000")] * 2])
+    together = rows_of(baskets.products_bought_together(store), "article_b", "pair_baskets")
+    assert sorted(together) == [("A2", 3), ("A2000", 3)]
+    neighbours = rows_of(basket_links.neighbour_counts(baskets.basket_items(store)))
+    unusual = {article: count for article, count in neighbours if count != 5999}
+    assert len(neighbours) == 50_000 and unusual == {"A1": 6000, "A2000": 6000, "A9000": 6001}
+
+
+def test_overlapping_large_baskets_meet_each_pair_of_classes_once(store_of):
+    dice, articles = random.Random(6), [f"A{n}" for n in range(2000)]
+    store = store_with_baskets(store_of, [dice.sample(articles, 1000) for _ in range(25)])
+    classes = basket_links.outsized_classes(baskets.basket_items(store)).baskets
+    overlaps = basket_links.class_overlaps(classes).toPandas()
+    assert not overlaps.duplicated(["group", "other"]).any()
+    assert overlaps.shared.sum() == 25 * 1000 * 1001 // 2
+    assert basket_links.meetings_with_masks(classes).count() < len(overlaps) / 2
+
+
 @pytest.mark.parametrize("store", ["messy_dir", "sample_dir"])
 def test_bundles_are_all_the_frequent_sets(spark, request, store):
     assert_bundles_are_exact(Store.open(spark, request.getfixturevalue(store)))

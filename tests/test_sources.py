@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 from tillworks import Store
 from tillworks.definitions import sql_definition
+from tillworks.operators import basket_rank
 from tillworks.operators.incremental import DailySales
 from tillworks.plans import audit, catalog, sales
 from tillworks.session import session_settings
@@ -41,7 +42,7 @@ def test_csv_bytes_equal_those_of_pythons_own_writer(awkward, tmp_path):
     write_csv(awkward.coalesce(1), str(tmp_path / "out.csv"))
     expected = io.StringIO(newline="")
     csv.writer(expected).writerows([awkward.columns, *rows_of(awkward)])
-    (written,) = tmp_path.glob("out.csv/part-*.csv")
+    (written,) = tmp_path.glob("out.csv/part-*")
     assert written.read_bytes() == expected.getvalue().encode()
 
 
@@ -83,14 +84,48 @@ def test_the_exported_journal_holds_every_entry(spark, messy_dir):
     assert_same_rows(rows_of(audit.audit_history_export(spark, messy_dir)), blanks_as_nulls(texts))
 
 
-def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
+def test_the_exported_journal_is_newest_first_over_many_files(spark, messy_dir, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        audit.audit_history_export(spark, messy_dir, tmp_path)
+    files = sorted(tmp_path.glob("reports/*.csv/part-*"))
+    texts = [file.read_bytes().decode() for file in files]
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+    assert len(parts) > 1 and all(part[0] == [*audit.JOURNAL_HEADINGS.values()] for part in parts)
+    logs = Store.open(spark, messy_dir).product_logs
+    as_text = (logs[name].cast("string") for name in audit.JOURNAL_HEADINGS)
+    entries = rows_of(logs, "log_id", *as_text)
+    expected = [[value or "" for value in entry[1:]] for entry in sorted(entries, reverse=True)]
+    assert [record for part in parts for record in part[1:]] == expected
+
+
+def test_a_photo_folder_is_scanned_with_its_empty_and_hidden_files(spark, small_dir, tmp_path):
+    sizes = {"a1.png": 0, "_DSC1.jpg": 3, ".a1.png.crc": 4, "10:30 %20 {я}*.jpg": 5}
+    photos = tmp_path / "photos"
+    (photos / "a2.png").mkdir(parents=True)
+    for name, size in sizes.items():
+        (photos / name).write_bytes(bytes(size))
+    assert_same_rows(
+        rows_of(catalog.photo_folder_audit(spark, small_dir, photos, tmp_path / "out")),
+        [("a1.png", 0, 1, "empty"), ("a2.png", None, 1, "missing")]
+        + [(name, size, 0, "unused") for name, size in sizes.items() if size],
+    )
+    from_folder = catalog.catalog_flags(spark, small_dir, photo_dir=photos)
+    for flags in (from_folder, catalog.catalog_flags(spark, tmp_path / "out")):
+        assert rows_of(flags.where("NOT photo_missing"), "article") == [("A1",)]
+    with pytest.raises(FileNotFoundError, match="elsewhere"):
+        catalog.photo_folder_audit(spark, small_dir, tmp_path / "elsewhere")
+
+
+@pytest.mark.parametrize("bystanders", [0, 5000])
+def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch, bystanders):
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, n long")
 
-    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
+    others = {f"other {n}": n for n in range(bystanders)}
     table = StoredTable(spark, tmp_path, key=["key"])
     steps = [
-        (rows(("a", 1), ("b", 1), (None, 1)), None, {"a": 1, "b": 1, None: 1}),
+        (rows(("a", 1), ("b", 1), (None, 1), *others.items()), None, {"a": 1, "b": 1, None: 1}),
         (rows(("a", 2), (None, 2)), None, {"a": 2, "b": 1, None: 2}),
         (rows(("b", 3)), rows(("a", 2), ("b", 1)), {"b": 3, None: 2}),
         (rows(("c", 4)), None, {"b": 3, "c": 4, None: 2}),
@@ -99,11 +134,12 @@ def test_upserts_removals_and_compaction(spark, tmp_path, monkeypatch):
     for position, (changed, replacing, expected) in enumerate(steps):
         table.upsert(changed, position, replacing)
         table.upsert(rows(("repeat", 0)), position)
-        assert_same_rows(rows_of(StoredTable(spark, tmp_path).read()), list(expected.items()))
+        stored = rows_of(StoredTable(spark, tmp_path).read())
+        assert_same_rows(stored, [*expected.items(), *others.items()])
 
 
 def test_appends_are_compacted_and_keep_their_position(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    monkeypatch.setattr(tables, "PARTS_PER_MERGE", 3)
     table = StoredTable(spark, tmp_path)
     for position in (0, 1, 2, 2):
         table.append(spark.range(position, position + 1), position)
@@ -111,6 +147,17 @@ def test_appends_are_compacted_and_keep_their_position(spark, tmp_path, monkeypa
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
 
 
+def test_forty_small_appends_do_not_rewrite_a_large_part(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    table.append(spark.range(40, 100_000))
+    large = set(table.read().inputFiles())
+    for n in range(40):
+        table.append(spark.range(n, n + 1, numPartitions=1))
+    files = set(table.read().inputFiles())
+    assert large <= files and len({Path(file).parent for file in files}) <= tables.PARTS_PER_MERGE
+    assert sorted(rows_of(table.read())) == [(n,) for n in range(100_000)]
+
+
 def test_a_second_writer_cannot_publish_over_the_first(spark, tmp_path):
     first, second = StoredTable(spark, tmp_path), StoredTable(spark, tmp_path)
     first.replace(spark.range(1))
@@ -164,6 +211,20 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark, t
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
+def test_a_loop_releases_each_table_once_the_next_is_written(messy, monkeypatch):
+    folders = []
+
+    def watched(rows):
+        table = scratch.materialize(rows)
+        folders.append(Path(table.inputFiles()[0].removeprefix("file://")).parent)
+        return table
+
+    monkeypatch.setattr(basket_rank, "materialize", watched)
+    assert basket_rank.copurchase_rank(messy).count() > 0
+    _, _, *steps = [folder.exists() for folder in folders]
+    assert len(steps) > 1 and steps == [False] * (len(steps) - 1) + [True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = mock.Mock()

@@ -1,110 +1,155 @@
 """Counting the baskets that articles share, from rows (basket, article, size).
 
-Ordinary baskets are expanded into pairs in cells of bounded size. The few outsized ones, such as
-a catch-all order number, never are: each article carries one bit for each of them that it is in,
-and the counts are completed exactly from those bit masks.
+Ordinary baskets are expanded into pairs in cells of bounded size. Outsized ones, such as catch-all
+order numbers, never are, however many there are. Articles that lie in the same outsized baskets
+form a class, and the counts are completed exactly from what the classes share.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
 from tillworks.scaling.joins import skew_join
+from tillworks.scaling.ordering import SlicedOrder, count_before
 from tillworks.scaling.pairs import pair_linked_groups, pair_members
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
-# A basket is outsized if it has more articles than this and is among this many of the largest.
+# A basket with more articles than this is outsized. Results do not depend on it.
 OUTSIZED_ABOVE = 512
-OUTSIZED_BASKETS = 20
+
+# A basket's classes are held as bit masks, each for 2 ** MASK_SHIFT consecutive class numbers.
+MASK_SHIFT = 5
+
+
+@dataclass(frozen=True)
+class Classes:
+    """`members` is (group, size, member), and `baskets` is (group, size, basket_count, basket)."""
+
+    members: DataFrame
+    baskets: DataFrame
 
 
 def frequent_pairs(items: DataFrame, at_least: int) -> DataFrame:
     """The pairs of articles (low, high, shared) that share `at_least` baskets."""
-    pairs, masks = _shared_baskets(items)
-    shared = F.col("ordinary") + F.col("outsized")
-    frequent = pairs.where(shared >= at_least).select("low", "high", shared.alias("shared"))
-    if masks is None:
-        return frequent
-    either_way = frequent.unionByName(_pairs_of_outsized(masks, at_least))
+    classes = outsized_classes(items)
+    shared = (F.col("ordinary") + F.col("outsized")).alias("shared")
+    pairs = _ordinary_pairs(items, classes).select("low", "high", shared)
+    is_frequent = F.col("shared") >= at_least
+    if classes is None:
+        return pairs.where(is_frequent)
+    links = class_overlaps(classes.baskets.where(F.col("basket_count") >= at_least))
+    by_outsized_alone = pair_linked_groups(links.where(is_frequent), classes.members)
+    either_way = pairs.where(is_frequent).unionByName(by_outsized_alone)
     return either_way.groupBy("low", "high").agg(F.max("shared").alias("shared"))
 
 
 def neighbour_counts(items: DataFrame) -> DataFrame:
     """For each article, the number of other articles that share a basket with it."""
-    pairs, masks = _shared_baskets(items)
-    counts = pairs.where(F.col("outsized") == 0).select(
-        F.explode(F.array("low", "high")).alias("article"), F.lit(1).alias("neighbours")
+    classes = outsized_classes(items)
+    counts = (
+        _ordinary_pairs(items, classes)
+        .where(F.col("outsized") == 0)
+        .select(F.explode(F.array("low", "high")).alias("article"), F.lit(1).alias("neighbours"))
     )
-    if masks is not None:
-        bearers = masks.groupBy(F.col("mask").alias("other")).count()
-        both_ways = F.array_distinct(F.array(F.array("mask", "other"), F.array("other", "mask")))
+    if classes is not None:
+        both_ways = F.array_distinct(F.array(F.array("group", "other"), F.array("other", "group")))
         reached = (
-            _overlapping_masks(masks)
+            class_overlaps(classes.baskets)
             .select(F.explode(both_ways).alias("pair"))
-            .select(F.col("pair")[0].alias("mask"), F.col("pair")[1].alias("other"))
-            .join(bearers, "other")
-            .groupBy("mask")
-            .agg((F.sum("count") - 1).alias("neighbours"))
+            .select(F.col("pair")[0].alias("group"), F.col("pair")[1].alias("other"))
+            .join(classes.baskets.select("group", "size").distinct().toDF("other", "size"), "other")
+            .groupBy("group")
+            .agg((F.sum("size") - 1).alias("neighbours"))
         )
-        counts = counts.unionByName(skew_join(masks, reached, ["mask"]).drop("mask"))
+        of_members = skew_join(classes.members, reached, ["group"]).select("member", "neighbours")
+        counts = counts.union(of_members)
     return counts.groupBy("article").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def _shared_baskets(items: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The pairs that share an ordinary basket, and the masks (article, mask) of outsized ones.
+def outsized_classes(items: DataFrame) -> Classes | None:
+    """Class the articles by their set of outsized baskets; None if no basket is outsized.
 
-    Pairs are (low, high, ordinary, outsized), with the shared baskets of each kind.
-    There are no masks if no basket is outsized.
+    A set is known by a digest that is folded basket by basket, so it is never gathered. Classes
+    are numbered by their first basket, which keeps those of one basket in few masks.
     """
-    large = items.where(F.col("size") > OUTSIZED_ABOVE).select("basket", "size").distinct()
-    largest = large.orderBy(F.desc("size"), "basket").limit(OUTSIZED_BASKETS)
-    outsized = [row.basket for row in largest.collect()]
-
-    ordinary = items.where(~F.col("basket").isin(outsized)).select(
-        F.col("basket").alias("group"), "size", F.col("article").alias("member")
+    outsized = items.where(F.col("size") > OUTSIZED_ABOVE).select("article", "basket")
+    if outsized.isEmpty():
+        return None
+    identity = {
+        "first_basket": F.min("basket"),
+        "basket_count": F.count("*"),
+        **{f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "basket")) for n in range(2)},
+    }
+    articles = materialize(
+        outsized.groupBy("article").agg(*(part.alias(name) for name, part in identity.items()))
     )
-    pairs = pair_members(ordinary).groupBy("low", "high").agg(F.count("*").alias("ordinary"))
-    if not outsized:
-        return pairs.withColumn("outsized", F.lit(0)), None
-
-    bit = F.coalesce(*(F.when(F.col("basket") == b, 1 << n) for n, b in enumerate(outsized)))
-    masks = materialize(
-        items.where(F.col("basket").isin(outsized))
-        .groupBy("article")
-        .agg(F.bit_or(bit).alias("mask"))
+    distinct = articles.groupBy(*identity).agg(
+        F.min("article").alias("example"), F.count("*").alias("size")
     )
-    counted = (
-        pairs.join(masks.toDF("low", "low_mask"), "low", "left")
-        .join(masks.toDF("high", "high_mask"), "high", "left")
-        .withColumn("outsized", or_zero(_common_bits("low_mask", "high_mask")))
+    in_order = SlicedOrder(articles, [], [*identity])
+    classes = materialize(in_order.scan(distinct, group=count_before()))
+    members = skew_join(articles, classes, [*identity], "left").select("group", "size", "article")
+    baskets = classes.join(outsized.toDF("example", "basket"), "example")
+    return Classes(
+        members.toDF("group", "size", "member"),
+        materialize(baskets.select("group", "size", "basket_count", "basket")),
     )
-    return counted.select("low", "high", "ordinary", "outsized"), masks
-
 
-def _pairs_of_outsized(masks: DataFrame, at_least: int) -> DataFrame:
-    """The pairs (low, high, shared) that reach `at_least` through outsized baskets alone."""
-    able = masks.where(F.bit_count("mask") >= at_least)
-    links = _overlapping_masks(able).withColumn("shared", _common_bits("mask", "other"))
-    enough = links.where(F.col("shared") >= at_least).withColumnRenamed("mask", "group")
-    return pair_linked_groups(enough, _sized(able.select("mask", "article")))
 
+def class_overlaps(baskets: DataFrame) -> DataFrame:
+    """Once for each two classes with a common basket, and each with itself: (group, other, shared).
 
-def _overlapping_masks(masks: DataFrame) -> DataFrame:
-    """Each pair (mask, other) of masks with a common bit once, and each mask with itself."""
-    distinct = masks.select("mask").distinct()
-    bits = F.explode(F.lit([1 << n for n in range(OUTSIZED_BASKETS)]))
-    holders = distinct.select(bits.alias("bit"), "mask").where(_common_bits("bit", "mask") > 0)
-    common = F.col("low").bitwiseAND(F.col("high"))
-    lowest_common_bit = common.bitwiseAND(-common)
-    pairs = pair_members(_sized(holders)).where(F.col("group") == lowest_common_bit)
-    return pairs.select("low", "high").union(distinct.select("mask", "mask")).toDF("mask", "other")
+    A class meets the masks of its baskets, not their classes one by one, and adds up their bits.
+    """
+    counts = (F.sum(F.getbit("mask", F.lit(bit))) for bit in range(1 << MASK_SHIFT))
+    other = F.shiftleft("block", MASK_SHIFT) + F.col("bit")
+    return (
+        meetings_with_masks(baskets)
+        .groupBy("group", "block")
+        .agg(F.array(*counts).alias("counts"))
+        .select("group", "block", F.posexplode("counts").alias("bit", "shared"))
+        .where((F.col("shared") > 0) & (other >= F.col("group")))
+        .select("group", other.alias("other"), "shared")
+    )
 
 
-def _sized(groups_and_members: DataFrame) -> DataFrame:
-    members = groups_and_members.toDF("group", "member")
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    return skew_join(members, sizes, ["group"], "left")
+def meetings_with_masks(baskets: DataFrame) -> DataFrame:
+    """Rows (group, block, mask): each class with the masks of its baskets, from its own on."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("group") % (1 << MASK_SHIFT))
+    masks = baskets.groupBy("basket", F.shiftright("group", MASK_SHIFT).alias("block")).agg(
+        F.bit_or(bit).alias("mask"), F.collect_list("group").alias("groups")
+    )
+    sizes = masks.groupBy("basket").agg(F.count("*").alias("size"))
+    members = skew_join(masks, sizes, ["basket"], "left").select(
+        F.col("basket").alias("group"), "size", F.struct("block", "mask", "groups").alias("member")
+    )
+    pairs = pair_members(members).drop("group").union(members.select("member", "member"))
+    spread = pairs.repartition(shuffle_partitions(baskets.sparkSession), "low", "high")
+    return spread.select(F.explode("low.groups").alias("group"), "high.block", "high.mask")
 
 
-def _common_bits(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other)))
+def _ordinary_pairs(items: DataFrame, classes: Classes | None) -> DataFrame:
+    """Pairs (low, high, ordinary, outsized) of an ordinary basket, with what they share of each."""
+    ordinary = items.where(F.col("size") <= OUTSIZED_ABOVE).select(
+        F.col("basket").alias("group"), "size", F.col("article").alias("member")
+    )
+    pairs = pair_members(ordinary).groupBy("low", "high").agg(F.count("*").alias("ordinary"))
+    if classes is None:
+        return pairs.withColumn("outsized", F.lit(0))
+
+    both = ["low_group", "high_group"]
+    for side, group in zip(("low", "high"), both):
+        class_of = classes.members.select("member", "group").toDF(side, group)
+        pairs = pairs.join(class_of, side, "left")
+    pairs, held = materialize(pairs), classes.baskets.select("group", "basket")
+    shared = (
+        pairs.select(both)
+        .distinct()
+        .join(held.toDF("low_group", "basket"), "low_group")
+        .join(held.toDF("high_group", "basket"), ["high_group", "basket"])
+        .groupBy(both)
+        .agg(F.count("*").alias("outsized"))
+    )
+    return skew_join(pairs, shared, both, "left").fillna({"outsized": 0})

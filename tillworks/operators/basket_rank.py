@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.basket_links import neighbour_counts
 from tillworks.operators.baskets import basket_items
 from tillworks.scaling.joins import skew_join
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, release
 from tillworks.sources.store import Store
 
 DAMPING = 0.85
@@ -19,18 +19,31 @@ def copurchase_rank(store: Store, tolerance: float = 0.001) -> DataFrame:
     `strength` is an article's total link weight and `neighbours` its number of links. Each score
     is within the relative `tolerance` of the exact solution.
     """
-    items = basket_items(store).where(F.col("size") > 1)
+    items = materialize(_distinct_baskets(basket_items(store).where(F.col("size") > 1)))
+    copies = F.col("copies")
     articles = materialize(
         items.groupBy("article").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets")
+            F.sum((F.col("size") - 1) * copies).alias("strength"), F.sum(copies).alias("baskets")
         )
     )
-    scores = _solve_rank(items.select("basket", "article"), articles, tolerance)
+    scores = _solve_rank(items.drop("size"), articles, tolerance)
     return scores.join(neighbour_counts(items), "article").select(
         "article", "neighbours", "strength", "score"
     )
 
 
+def _distinct_baskets(items: DataFrame) -> DataFrame:
+    """Keep one of the baskets with the same articles, by a 128-bit digest, with its `copies`."""
+    digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "article")) for n in range(2)}
+    kept = (
+        items.groupBy("basket")
+        .agg(*(digest.alias(name) for name, digest in digests.items()))
+        .groupBy(*digests)
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+    return skew_join(items, kept, ["basket"]).select("basket", "article", "size", "copies")
+
+
 def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> DataFrame:
     """Solve score = (1 - DAMPING) + DAMPING * inflow(score) by conjugate gradients.
 
@@ -51,7 +64,7 @@ def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> Data
     state = articles.withColumns(
         {"score": start, "residual": (1 - DAMPING) * (1 - start), "direction": F.lit(0.0)}
     )
-    last_norm, least_share = float("inf"), 0.0
+    last_norm, least_share, spent = float("inf"), 0.0, []
     for _ in range(MAX_RANK_STEPS):
         allowance = (1 - DAMPING) * (1 + strength * max(least_share, 0.0)) / 2
         error_bound = F.max(F.abs(residual) / allowance)
@@ -65,6 +78,8 @@ def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> Data
             .withColumn("image", direction - DAMPING * F.col("inflow"))
             .drop("inflow")
         )
+        release(*spent)
+        spent = [state]
         curvature, least_share = state.agg(inner(direction, image), F.min(score / strength)).first()
         step = norm / curvature
         state = state.withColumns(
@@ -88,7 +103,7 @@ def _with_inflow(items: DataFrame, articles: DataFrame, value: Column) -> DataFr
     received = (
         skew_join(items, totals, ["basket"], "left")
         .groupBy("article")
-        .agg(F.sum("total").alias("inflow"))
+        .agg(F.sum(F.col("total") * F.col("copies")).alias("inflow"))
     )
     own_part = F.col("baskets") * share
     return articles.join(received, "article").withColumn("inflow", F.col("inflow") - own_part)

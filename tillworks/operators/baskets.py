@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.frames import union_all
 from tillworks.operators.basket_links import frequent_pairs
 from tillworks.scaling.joins import skew_join
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, release
 from tillworks.sources.store import Store
 
 
@@ -81,11 +81,11 @@ def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) ->
         )
         found.append(extensions)
         viable = extensions.groupBy("articles").agg(F.collect_list("next").alias("viable"))
-        growing = _grown(
-            skew_join(growing, viable.where(F.size("viable") > 1), ["articles"]).withColumn(
-                "rest", F.sort_array(F.array_intersect("rest", "viable"))
-            )
+        narrowed = skew_join(growing, viable.where(F.size("viable") > 1), ["articles"]).withColumn(
+            "rest", F.sort_array(F.array_intersect("rest", "viable"))
         )
+        growing, spent = _grown(narrowed), growing
+        release(spent)
         if growing.isEmpty():
             break
 

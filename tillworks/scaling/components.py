@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.scaling.joins import skew_join
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         steps.append(materialize(_lowest_neighbours(edges, seed)))
-        edges = materialize(_without_loops(_moved(_moved(edges, "a", steps[-1]), "b", steps[-1])))
+        contracted = _without_loops(_moved(_moved(edges, "a", steps[-1]), "b", steps[-1]))
+        edges, spent = materialize(contracted), edges
+        release(spent)
     if not steps:
         return edges.toDF("node", "component")
 
