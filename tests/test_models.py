@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.stores import entry, lines, order, product
 from tests.support import assert_matches_sql, assert_same_rows, duck, rows_of
-from tillworks import Store
+from tillworks import Store, year_review
 from tillworks.definitions import with_shared_terms
 from tillworks.models.cancellation import order_cancellation_risk
 from tillworks.models.categories import category_prediction
+from tillworks.models.clusters import client_clusters
 from tillworks.models.demand import demand_forecast
 from tillworks.models.pricing import clearance_discount_plan, price_elasticity
 from tillworks.models.recommendations import product_recommendations
@@ -22,8 +23,10 @@ from tillworks.plans import predictions
 PURCHASES = "sales JOIN store_users USING (user_id) WHERE quantity > 0"
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def store_dir(request, data_dir):
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
+def store_dir(request, data_dir, odd_dir):
+    if request.param == "odd" and odd_dir is None:
+        pytest.skip("TEST_DATA_DIR has no store named odd")
     return str(data_dir / request.param)
 
 
@@ -50,7 +53,7 @@ def checked_recommendations(spark, store_dir):
     on_offer = set().union(*early.values())
 
     lists = defaultdict(list)
-    for user, *offer in sorted(rows_of(predictions.product_recommendations(spark, store_dir))):
+    for user, *offer in sorted(rows_of(year_review.product_recommendations(spark, store_dir))):
         lists[user].append(offer)
     assert lists.keys() <= early.keys()
     for user, owned in early.items():
@@ -64,7 +67,7 @@ def checked_recommendations(spark, store_dir):
 
 
 def test_the_forecast_beats_last_month_and_zero(spark, store_dir):
-    rows = predictions.demand_forecast(spark, store_dir).toPandas()
+    rows = year_review.demand_forecast(spark, store_dir).toPandas()
     error = (rows.forecast_units - rows.actual_units).abs().sum()
     assert np.isfinite(rows.forecast_units).all() and (rows.forecast_units >= 0).all()
     assert error < (rows.baseline_units - rows.actual_units).abs().sum()
@@ -87,7 +90,7 @@ def test_the_forecast_reports_true_demand_beside_it(spark, messy_dir):
             sum(if(order_date BETWEEN '2025-12-02' AND '2025-12-31', quantity, 0)) AS actual_units,
             sum(if(order_date BETWEEN '2025-11-02' AND '2025-12-01', quantity, 0)) AS baseline_units
         FROM sales WHERE quantity > 0 GROUP BY article HAVING min(order_date) < '2025-12-02'"""
-    forecast = predictions.demand_forecast(spark, messy_dir).drop("forecast_units")
+    forecast = year_review.demand_forecast(spark, messy_dir).drop("forecast_units")
     assert_matches_sql(forecast, messy_dir, with_shared_terms(query))
 
 
@@ -124,8 +127,30 @@ def test_a_list_is_short_only_when_candidates_run_out(spark, request, monkeypatc
     checked_recommendations(spark, request.getfixturevalue(store))
 
 
+def test_every_category_of_a_client_counts_and_scores_have_both_terms(store_of):
+    category_of = {f"{letter}{n}": ord(letter) for letter in "abcde" for n in range(4)}
+    bought = {1: ["a0", "a1", "b0", "b1", "c0", "c1", "d0"], 2: [*category_of], 3: ["d3", "e1"]}
+    store = store_of(
+        store_users=[(user, "Клиент", f"login{user}") for user in bought],
+        products=[product(article, category_id=c) for article, c in category_of.items()],
+        store_orders=[order(f"O{user}", user_id=user) for user in bought],
+        order_items=lines(*((f"O{user}", a, 1) for user, own in bought.items() for a in own)),
+    )
+    buyers = Counter(article for own in bought.values() for article in own)
+
+    def chance(article):
+        shelf = [other for other in category_of if other[0] == article[0]]
+        by_category = len(set(shelf) & set(bought[1])) / sum(buyers[other] for other in shelf)
+        return buyers[article] * (by_category + 4 / buyers.total()) / (len(bought[1]) + 4)
+
+    best = sorted(category_of.keys() - bought[1], key=lambda a: (-round(chance(a), 12), a))[:10]
+    found = product_recommendations(store, date(2025, 7, 1)).where("user_id = 1")
+    assert {"d3", "e1"} <= set(best)
+    assert_same_rows(rows_of(found, "article", "score"), [(a, chance(a)) for a in best])
+
+
 def test_repeat_purchases_are_ranked_well_and_calibrated(spark, store_dir):
-    predicted = predictions.repeat_purchase_prediction(spark, store_dir)
+    predicted = year_review.repeat_purchase_prediction(spark, store_dir)
     assert_predicts(predicted, "probability", "returned", least_area=0.8, most_bias=0.08)
 
 
@@ -134,13 +159,13 @@ def test_every_earlier_client_is_scored_with_their_true_outcome(spark, messy_dir
         SELECT user_id, bool_or(order_date BETWEEN '2025-10-01' AND '2025-12-29') AS returned
         FROM typed_orders JOIN store_users USING (user_id)
         GROUP BY user_id HAVING min(order_date) < '2025-10-01'"""
-    predicted = predictions.repeat_purchase_prediction(spark, messy_dir)
+    predicted = year_review.repeat_purchase_prediction(spark, messy_dir)
     scored = predicted.where("probability BETWEEN 0 AND 1").drop("probability")
     assert_matches_sql(scored, messy_dir, with_shared_terms(query))
 
 
 def test_cancellations_are_ranked_well_and_calibrated(spark, store_dir):
-    predicted = predictions.order_cancellation_risk(spark, store_dir)
+    predicted = year_review.order_cancellation_risk(spark, store_dir)
     assert_predicts(predicted, "risk", "cancelled", least_area=0.65, most_bias=0.04)
 
 
@@ -213,6 +238,22 @@ def test_fewer_clients_than_clusters(spark, small_dir):
     assert sorted(rows_of(clustered, "user_id", "distance")) == [(n, 0.0) for n in range(1, 6)]
 
 
+def test_clusters_take_thousands_of_categories(store_of):
+    store = store_of(
+        categories=[(7 * n, "Разное") for n in range(5000)],
+        store_users=[(n, "Клиент", f"login{n}") for n in range(20)],
+        products=[product(f"A{n}", category_id=7 * n) for n in range(5000)],
+        store_orders=[order(f"O{n}", user_id=n) for n in range(20)],
+        order_items=lines(
+            *((f"O{n}", f"A{a}", 1) for n in range(20) for a in [n, *[4998 + n % 2] * 9])
+        ),
+    )
+    users, clusters, distances = zip(*rows_of(client_clusters(store, k=2).drop("purchase_count")))
+    sides = {(user % 2, cluster) for user, cluster in zip(users, clusters)}
+    assert len(sides) == len(set(clusters)) == 2
+    assert distances == pytest.approx([0.1 * (9 / 10) ** 0.5] * 20)
+
+
 def test_elasticity_is_the_slope_and_needs_two_different_ratios(store_of):
     def repriced(log_id, article, old, new):
         return entry(log_id, article, f"Цена: {old} → {new}\n", datetime(2025, 2, 1, 9))
@@ -234,24 +275,35 @@ def test_elasticity_is_the_slope_and_needs_two_different_ratios(store_of):
     assert_same_rows(rows_of(price_elasticity(store)), [(1, 2, -2.0), (2, 2, None)])
 
 
-def test_the_plan_takes_the_smallest_discount_that_clears(store_of):
-    as_of = date(2025, 12, 31)
-    stocks = {"sells out": 90, "slow": 120, "mountain": 5000}
+def test_the_plan_takes_the_best_step_of_the_whole_grid(store_of):
+    # Stock, units sold in the last year and today's discount.
+    slow = {f"unsold {stock}": (stock, 0, 0) for stock in (1, 6, 40, 400)}
+    slow |= {"slow": (400, 100, 0), "mountain": (50_000, 100, 12), "marked down": (30, 10, 63)}
+    goods = slow | {"sells well": (90, 100, 0), "sold out": (0, 0, 0)}
     store = store_of(
-        products=[product(a, stock=stock, category_id=1) for a, stock in stocks.items()],
-        store_orders=[order("O1", str(as_of - timedelta(days=50)))],
-        order_items=lines(*(("O1", article, 100) for article in stocks)),
+        products=[product(a, stock=stock, discount=off) for a, (stock, _, off) in goods.items()],
+        store_orders=[order("O1", "2025-11-11")],
+        order_items=lines(*(("O1", a, sold) for a, (_, sold, _) in goods.items() if sold)),
     )
-    plan = clearance_discount_plan(store, as_of, horizon_days=100, history_days=100)
-    # At the usual elasticity of -1, 15% off sells 118 units and 20% off sells 125.
-    assert sorted(rows_of(plan, "article", "action", "proposed_discount", "markdown_cost")) == [
-        ("mountain", "hold", 0, 0),
-        ("slow", "clear", 20, 2400),
-    ]
+
+    def best(stock, sold, current):
+        outcomes = []
+        for discount in [current, *(step for step in range(0, 91, 5) if step > current)]:
+            demand = (sold + 1) * 300 / 365 * np.exp((discount - current) / (100 - current))
+            left = max(stock - demand, 0.0)
+            holding = left * 100 * 0.15 * np.log(1 + left / (sold + 1) / 2)
+            outcomes.append((holding - (stock - left) * (100 - discount), discount, float(left)))
+        return min(outcomes)[1:]
+
+    plan = clearance_discount_plan(store, date(2025, 12, 31), horizon_days=300)
+    found = rows_of(plan, "article", "proposed_discount", "stock_left")
+    assert_same_rows(found, [(article, *best(*facts)) for article, facts in slow.items()])
+    few, more, many = (best(stock, 0, 0)[0] for stock in (6, 40, 400))
+    assert 0 < few < more < many
 
 
 def test_the_plan_never_raises_a_price_or_oversells(spark, sample_dir):
-    plan = predictions.clearance_discount_plan(spark, sample_dir).toPandas()
+    plan = year_review.clearance_discount_plan(spark, sample_dir).toPandas()
     assert plan.article.is_unique and "clear" in set(plan.action)
     assert (plan.proposed_discount >= plan.current_discount).all()
     assert plan.expected_units.between(plan.units_as_priced, plan.stock).all()

@@ -1,62 +1,77 @@
 """Grouping clients by what they buy."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.functions.columns import or_zero
 from tillworks.operators.sales import purchases
+from tillworks.scaling.joins import skew_join
+from tillworks.scaling.ordering import SlicedOrder, count_before
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
-# Profiles are dense vectors with one entry per category.
-MAX_CATEGORIES = 4096
-
 
 def client_clusters(store: Store, k: int = 8, seed: int = 1) -> DataFrame:
     """Split the clients into `k` groups by k-means over their share of purchases per category.
 
-    `distance` is from a client's profile to the plain mean of their cluster's profiles.
+    `distance` is from a client's profile to the plain mean of their cluster's profiles. Profiles
+    are sparse, so the work follows the purchases and not the number of categories.
     """
-    profiles = materialize(_profiles(store)).withColumn("features", array_to_vector("profile"))
+    profiles = materialize(_profiles(store))
     if profiles.isEmpty():
         return profiles.select("user_id", "purchase_count").withColumns(
             {"cluster": F.lit(0).cast("long"), "distance": F.lit(0.0)}
         )
-    assigned = KMeans(k=k, seed=seed, predictionCol="cluster").fit(profiles).transform(profiles)
-
-    mean = vector_to_array(Summarizer.mean(F.col("features")))
-    centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) * (own - centre))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, term: total + term))
-    # There are k centres, so broadcasting them is safe.
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        "user_id", "purchase_count", F.col("cluster").cast("long"), distance.alias("distance")
+    vectors = profiles.withColumn("features", _sparse_vector("profile", store.categories.count()))
+    model = KMeans(k=k, seed=seed, predictionCol="cluster").fit(vectors)
+    assigned = materialize(model.transform(vectors).drop("features"))
+    shares = assigned.select("user_id", "purchase_count", "cluster", F.inline("profile"))
+
+    share, mean = F.col("share"), F.col("mean")
+    centres = (
+        shares.groupBy("cluster", "index")
+        .agg(F.sum(share).alias("total"))
+        .join(assigned.groupBy("cluster").count(), "cluster")
+        .select("cluster", "index", (F.col("total") / F.col("count")).alias("mean"))
+    )
+    # A profile without any category would lie at this squared distance; its own ones correct that.
+    from_nothing = centres.groupBy("cluster").agg(F.sum(mean * mean).alias("from_nothing"))
+    squared = F.greatest(F.col("from_nothing") + F.col("correction"), F.lit(0.0))
+    return (
+        skew_join(shares, centres, ["cluster", "index"], "left")
+        .groupBy("user_id", "purchase_count", "cluster")
+        .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
+        .join(F.broadcast(from_nothing), "cluster")
+        .withColumn("distance", F.sqrt(squared))
+        .select("user_id", "purchase_count", F.col("cluster").cast("long"), "distance")
     )
 
 
 def _profiles(store: Store) -> DataFrame:
-    """Each client's number of purchases in known categories, and their shares in id order."""
-    ids = store.categories.select("category_id").orderBy("category_id").limit(MAX_CATEGORIES + 1)
-    categories = [category for (category,) in ids.collect()]
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"client profiles support at most {MAX_CATEGORIES} categories")
-
-    counts = (
+    """Each client's number of purchases in known categories, and their (index, share) in each."""
+    ids = store.categories.select("category_id")
+    indexed = SlicedOrder(ids, [], ["category_id"]).scan(ids, index=count_before())
+    share = (F.col("count") / F.col("purchase_count")).alias("share")
+    return (
         purchases(store)
-        .where(F.col("category_id").isin(categories))
         .groupBy("user_id", "category_id")
         .count()
-        .groupBy("user_id")
-        .agg(
-            F.sum("count").alias("purchase_count"),
-            F.map_from_entries(F.collect_list(F.struct("category_id", "count"))).alias("counts"),
-        )
+        .join(indexed, "category_id")
+        .withColumn("purchase_count", F.sum("count").over(Window.partitionBy("user_id")))
+        .groupBy("user_id", "purchase_count")
+        .agg(F.array_sort(F.collect_list(F.struct("index", share))).alias("profile"))
     )
-    profile = F.transform(
-        F.lit(categories).cast("array<bigint>"),
-        lambda category: or_zero(F.col("counts")[category]) / F.col("purchase_count"),
+
+
+def _sparse_vector(entries: str, size: int) -> Column:
+    """An MLlib vector, by way of its JSON form: no other built-in function makes a sparse one."""
+    stored_form = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col(entries)["index"].alias("indices"),
+        F.col(entries)["share"].alias("values"),
     )
-    return counts.select("user_id", "purchase_count", profile.alias("profile"))
+    text = F.to_json(F.struct(stored_form.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import or_zero
 from tillworks.operators.sales import purchases
 from tillworks.scaling.copies import numbered_copies
 from tillworks.scaling.joins import skew_join
@@ -13,7 +14,6 @@ from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
 
 POPULARITY_HALF_LIFE_DAYS = 90
-FAVOURITE_CATEGORIES = 3
 
 # A client's taste starts from the whole store's, weighted as this many products bought.
 STORE_WEIGHT = 4
@@ -22,12 +22,13 @@ STORE_WEIGHT = 4
 def product_recommendations(store: Store, before: date, n: int = 10) -> DataFrame:
     """For each client with a purchase before `before`, `n` products that only others have bought.
 
-    A client's next purchase is modelled as coming from one of their favourite categories or from
-    the whole store, and within that shelf by recent popularity. The score is that probability.
+    A client's next purchase is modelled as coming from one of their categories, in proportion to
+    the products they own there, or from the whole store, and within that shelf by recent
+    popularity. The score is that probability.
 
     Products are ranked once per shelf. A client who owns k products of a shelf looks at its first
-    n + k places, which always hold n new ones if any do. So the work follows the purchases, not
-    clients times products.
+    n + k places, and no product further down could be among their best n. So the lists are exact,
+    and the work follows the purchases, not clients times products.
     """
     early = store.dated_orders(last=before - timedelta(days=1))
     age = F.datediff(F.lit(before), F.max("order_date"))
@@ -42,15 +43,23 @@ def product_recommendations(store: Store, before: date, n: int = 10) -> DataFram
     shelves = F.array_distinct(F.array("category_id", F.lit(None)))
     shelved = owned.withColumn("shelf", F.explode(shelves))
 
+    rankings, tastes = materialize(_rankings(shelved)), _tastes(shelved)
+    places = numbered_copies(tastes.drop("taste"), F.col("owned") + n, "rank")
+    offers = (
+        skew_join(places, _with_both_shares(rankings), ["shelf", "rank"], "left")
+        .dropna(subset="article")
+        .select("user_id", "article", "category", "category_share", "store_share")
+        .distinct()
+        .join(owned, ["user_id", "article"], "left_anti")
+    )
+    of_store = tastes.where(F.isnull("shelf")).selectExpr("user_id", "taste AS store_taste")
+    of_category = tastes.select("user_id", F.col("shelf").alias("category"), "taste")
+    by_category = or_zero(F.col("taste") * F.col("category_share"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "article")
-    offers = skew_join(_places_to_see(shelved, n), _rankings(shelved), ["shelf", "rank"], "left")
-    # A row without a score, for an owned article or a place past a shelf's end, rules it out.
     return (
-        offers.select("user_id", "article", (F.col("taste") * F.col("share")).alias("score"))
-        .unionByName(owned.select("user_id", "article"), allowMissingColumns=True)
-        .groupBy("user_id", "article")
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("ruled_out"))
-        .where(~F.col("ruled_out"))
+        offers.join(of_category, ["user_id", "category"], "left")
+        .join(of_store, "user_id", "left")
+        .withColumn("score", by_category + F.col("store_taste") * F.col("store_share"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
         .select("user_id", F.col("place").cast("long"), "article", "score")
@@ -70,17 +79,23 @@ def _rankings(shelved: DataFrame) -> DataFrame:
     return ranked.select("shelf", "rank", "article", share.alias("share"))
 
 
-def _places_to_see(shelved: DataFrame, n: int) -> DataFrame:
-    """The (shelf, rank) places that each client looks at, with their taste for the shelf."""
+def _with_both_shares(rankings: DataFrame) -> DataFrame:
+    """Give each place its article's category, and its shares there and in the whole store."""
     is_store = F.isnull("shelf")
+    articles = rankings.groupBy("article").agg(
+        F.max("shelf").alias("category"),
+        F.max(F.when(~is_store, F.col("share"))).alias("category_share"),
+        F.max(F.when(is_store, F.col("share"))).alias("store_share"),
+    )
+    return rankings.drop("share").join(articles, "article")
+
+
+def _tastes(shelved: DataFrame) -> DataFrame:
+    """How many products each client owns of each shelf, and the chance that they turn to it."""
     owned = F.col("owned")
-    by_taste = Window.partitionBy("user_id").orderBy(owned.desc(), "shelf")
-    weight = F.when(is_store, STORE_WEIGHT).otherwise(owned)
-    favourites = (
+    weight = F.when(F.isnull("shelf"), STORE_WEIGHT).otherwise(owned)
+    return (
         shelved.groupBy("user_id", "shelf")
         .agg(F.count("*").alias("owned"))
-        .withColumn("choice", F.row_number().over(by_taste))
-        .where(F.col("choice") <= 1 + FAVOURITE_CATEGORIES)
-        .withColumn("taste", weight / (F.first(owned).over(by_taste) + STORE_WEIGHT))
+        .withColumn("taste", weight / F.sum(weight).over(Window.partitionBy("user_id")))
     )
-    return numbered_copies(favourites.drop("choice"), owned + n, "rank")
