@@ -52,7 +52,7 @@ def test_copies_and_consistent_variants_are_caught(spark, benchmark, monkeypatch
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
     texts = [*CAUGHT, *CLEAN]
     flags = flag_contamination(with_clashing_columns(documents(spark, texts)), benchmark).collect()
-    found = {texts[row.doc_id]: (row.item_id, row.changed_slots) for row in flags if row.contaminated}
+    found = {texts[f.doc_id]: (f.item_id, f.changed_slots) for f in flags if f.contaminated}
     assert len(flags) == len(texts) and found == CAUGHT
 
 
@@ -73,8 +73,10 @@ def test_the_sample_corpus_equals_a_plain_search(spark, sample_dir, sample_texts
     def letters(text):
         return re.sub(r"\W+", " ", text.upper())
 
-    items = [letters(t) for t in pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()]
-    expected = {key: any(map(letters(text).__contains__, items)) for key, text in sample_texts.items()}
+    table = pq.read_table(f"{sample_dir}/benchmark.parquet")
+    items = list(map(letters, table["text"].to_pylist()))
+    plain = {key: letters(text) for key, text in sample_texts.items()}
+    expected = {key: any(item in text for item in items) for key, text in plain.items()}
     flags = queries.benchmark_contamination(spark, sample_dir)
     assert any(expected.values()) and dict(rows_of(flags, "doc_id", "contaminated")) == expected
     assert not re.search("Python|Arrow|Pandas", final_plan(flags, capsys))

@@ -25,7 +25,7 @@ def root_of(text):
 
 def test_roots_equal_a_plain_computation_without_python_in_the_plan(spark, capsys):
     long = "\n".join(map(str, range(100_000)))
-    rows = [*enumerate([*ODD_TEXTS, "\n", "a\nb", "b\na", "a\nb\n", long]), (None, "x"), (None, "x")]
+    rows = [*enumerate([*ODD_TEXTS, "\n", "a\nb", "b\na", "a\nb\n", long]), *[(None, "x")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     roots = fingerprint_documents(docs).select("doc_id", "tree.root")
     found = rows_of(roots)

@@ -28,8 +28,8 @@ def all_links(texts, width=5, threshold=Fraction(3, 4)):
         for shingle in own:
             holders[shingle].append(key)
     overlaps = Counter(pair for keys in holders.values() for pair in combinations(keys, 2))
-    rated = ((a, b, n, Fraction(n, len(sets[a]) + len(sets[b]) - n)) for (a, b), n in overlaps.items())
-    return [(a, b, n, float(similarity)) for a, b, n, similarity in rated if similarity >= threshold]
+    unions = ((a, b, n, len(sets[a]) + len(sets[b]) - n) for (a, b), n in overlaps.items())
+    return [(a, b, n, n / union) for a, b, n, union in unions if Fraction(n, union) >= threshold]
 
 
 def all_classes(texts):
@@ -51,7 +51,8 @@ def varied(text, seed, edits):
 def crowded_corpus():
     """A family of near copies, a chain, exact copies, and texts that are mostly one passage."""
     base, long, passage = prose(1, 90), prose(2, 400).split(), prose(3, 60)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", prose(4, 30_000), varied(prose(4, 30_000), 1, 500)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é"]
+    texts += [prose(4, 30_000), varied(prose(4, 30_000), 1, 500)]
     texts += [varied(base, n, n % 5) for n in range(200)]
     texts += [" ".join(long[n : n + 100]) for n in range(0, 300, 12)]
     texts += [f"{passage} {prose(n, n % 25)}" for n in range(100, 180)]
@@ -67,18 +68,21 @@ def test_hashed_sets_overlap_as_the_true_sets_do(texts, width):
     hashed = [hashes[a:b].tolist() for a, b in zip(offsets, offsets[1:])]
     true = [shingles(text, width) for text in texts]
     assert list(map(len, hashed)) == list(map(len, true))
-    assert [len({*a} & {*b}) for a in hashed for b in hashed] == [len(a & b) for a in true for b in true]
+    overlaps = [len({*a} & {*b}) for a in hashed for b in hashed]
+    assert overlaps == [len(a & b) for a in true for b in true]
 
 
 def test_the_tree_keeps_exactly_the_pairs_whose_own_bound_suffices():
     draw = np.random.default_rng(1)
-    counts = draw.integers(0, 40, (12, 6))[draw.integers(0, 12, 700)] + draw.integers(0, 5, (700, 6))
+    centres = draw.integers(0, 40, (12, 6))
+    counts = centres[draw.integers(0, 12, 700)] + draw.integers(0, 5, (700, 6))
     ours, theirs = counts[:600], counts[600:]
     trees = [CountTree.build(points, points.sum(axis=1)) for points in (ours, theirs)]
     bound = np.minimum(ours[:, None], theirs).sum(axis=2)
     possible = 4 * bound >= 3 * (ours.sum(axis=1)[:, None] + theirs.sum(axis=1) - bound)
     assert 0 < possible.mean() < 0.2
-    assert sorted(zip(*trees[0].candidates(trees[1], Fraction(3, 4)))) == list(zip(*possible.nonzero()))
+    found = trees[0].candidates(trees[1], Fraction(3, 4))
+    assert sorted(zip(*found)) == list(zip(*possible.nonzero()))
 
 
 def test_classes_equal_brute_force_over_many_tiles_and_without_broadcasts(spark, monkeypatch):

@@ -35,7 +35,8 @@ def test_forward_backward_equals_summing_over_all_label_sequences():
     for first, end in zip(offsets, offsets[1:]):
         places = np.arange(first, end)
         paths = [np.array(path, int) for path in product(range(3), repeat=end - first)]
-        weights = np.exp([emissions[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths])
+        scores = [emissions[places, p].sum() + transitions[p[:-1], p[1:]].sum() for p in paths]
+        weights = np.exp(scores)
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[places, path] += chance
             np.add.at(moves, (path[:-1], path[1:]), chance)
@@ -70,11 +71,13 @@ def test_odd_rows_get_defined_results(spark, tagger):
 
 def test_without_examples_every_text_is_undetermined(spark):
     blank = fit_language_tagger(documents(spark, [], ["lang"]))
-    assert rows_of(identify_language(documents(spark, ["text"]), blank), "language.lang") == [("und",)]
+    found = identify_language(documents(spark, ["text"]), blank)
+    assert rows_of(found, "language.lang") == [("und",)]
     assert rows_of(identify_language(documents(spark, []), blank)) == []
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
-    held_out = queries.language_predictions(spark, sample_dir).where("held_out").join(docs, "doc_id")
+    predicted = queries.language_predictions(spark, sample_dir)
+    held_out = predicted.where("held_out").join(docs, "doc_id")
     assert np.mean([found == true for found, true in rows_of(held_out, "lang_pred", "lang")]) > 0.98

@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, rows_of
 
 ITEM = prose("item", 30)
 CLEAN = [(n, prose(n, 80)) for n in range(100)]
-CLEAN += [(300, None), (301, ""), (302, prose(302, 20_000)), (None, "no id"), (303, "a"), (303, "a")]
+CLEAN += [(300, None), (301, ""), (302, prose(302, 20_000)), (None, "no id"), *[(303, "a")] * 2]
 TOXIC = [(n, f"{prose(n, 60)} zorgling quux zorgling") for n in range(100, 130)]
 COPIES = [(200, prose(7, 80)), (201, f"{prose(8, 80)} and more")]
 LEAKS = [(210, f"{prose(210, 40)} {ITEM}")]

@@ -51,7 +51,8 @@ class PlainModel:
     def chance(self, gram):
         if not gram:
             return 1 / (len(self.known) + 2)
-        lower, after, discount = self.chance(gram[1:]), self.after[gram[:-1]], self.discounts[len(gram)]
+        lower, after = self.chance(gram[1:]), self.after[gram[:-1]]
+        discount = self.discounts[len(gram)]
         if not after:
             return lower
         seen = after.get(gram[-1], 0)
@@ -87,9 +88,11 @@ def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, max_words
     plain = PlainModel(trusted, order, model.vocabulary.words.to_pylist())
     assert 100 < len(plain.known) <= max_words
     context = plain.grams(trusted[5])[9][:-1]
-    assert sum(plain.chance((*context, w)) for w in [*plain.known, "<unk>", "</s>"]) == pytest.approx(1)
+    chances = [plain.chance((*context, token)) for token in [*plain.known, "<unk>", "</s>"]]
+    assert sum(chances) == pytest.approx(1)
 
-    texts = [None, " ", "Ünseen 漢字 words", trusted[9], f"{chained(99, 50)} " * 1000, chained(98, 300)]
+    texts = [None, " ", "Ünseen 漢字 words", trusted[9]]
+    texts += [f"{chained(99, 50)} " * 1000, chained(98, 300)]
     rows = [(n, text, "en") for n, text in enumerate(texts)] + [(None, chained(97, 9), None)] * 6
     docs = with_clashing_columns(documents(spark, rows, ["lang"])).repartition(12)
     assert_same_rows(
@@ -101,7 +104,8 @@ def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, max_words
 def test_each_language_has_its_own_threshold_and_ties_stay(spark, tmp_path):
     model = train_language_model(documents(spark, [chained(n, 200) for n in range(30)]), tmp_path)
     rows = [(n, chained(100 + n, 60), "en") for n in range(8)] + [(8, "### junk $$$", "en")]
-    rows += [(9, "zz | yy | xx", "en"), (10, None, "en"), *((n, "zz yy", None) for n in range(11, 21))]
+    rows += [(9, "zz | yy | xx", "en"), (10, None, "en")]
+    rows += [(n, "zz yy", None) for n in range(11, 21)]
     verdicts = classify_quality(documents(spark, rows, ["lang"]), model, keep_quantile=0.8)
     assert {key for key, keep in rows_of(verdicts, "doc_id", "keep") if not keep} == {8, 9, 10}
 

@@ -16,8 +16,9 @@ from tillworks.llm import queries, secret_scan
 from tillworks.llm.automata import infer_automaton
 from tillworks.llm.secret_scan import SecretFormats
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    "assign": (ASSIGNMENT, 2, 12),
     "access": ("AKIA[A-Z0-9]+", 0, 18),
     "hex": ("[0-9a-f]+", 0, 16),
 }
@@ -54,11 +55,12 @@ def test_merging_recovers_a_small_grammar_and_its_probabilities():
 
 
 def test_formats_generalise_to_unseen_keys_and_not_to_lookalikes():
-    formats = SecretFormats({"demo": infer_automaton(map(made_up, range(300)))}, infer_automaton([]))
+    automaton = infer_automaton(map(made_up, range(300)))
+    formats = SecretFormats({"demo": automaton}, infer_automaton([]))
     assert len(formats.formats["demo"].steps) < 15
     assert sum(bool(formats.spans(made_up(n))) for n in range(1000, 1200)) >= 198
     harmless = [made_up(n, prefix) for n in range(100) for prefix in ("", "memo_")]
-    harmless += ["demo_configuration_loader_factory", "internationalisation", "docs/guide/index.html"]
+    harmless += "demo_configuration_loader_factory internationalisation docs/a/index.html".split()
     assert not formats.spans(" ".join(harmless))
 
 
@@ -66,7 +68,7 @@ def test_bare_keys_are_found_from_assigned_ones_and_redacted(spark):
     bare, digits = made_up("bare"), made_up(1, "", "0123456789abcdef")
     rows = [(n, f"{prose(n, 9)} api_key = '{made_up(n)}'") for n in range(100, 200)]
     rows += [*enumerate(ODD_TEXTS), (None, f"😀 {bare}."), (None, f"😀 {bare}.")]
-    rows += [(50, f"{prose(1, 50_000)} token={digits} end"), (51, "uncharacteristically long words")]
+    rows += [(50, f"{prose(1, 50_000)} token={digits} end"), (51, "uncharacteristically long")]
     docs = with_clashing_columns(documents(spark, rows))
     formats = secret_scan.learn_formats(secret_scan.label_credentials(docs))
 
@@ -78,7 +80,8 @@ def test_bare_keys_are_found_from_assigned_ones_and_redacted(spark):
 
     redacted = secret_scan.redact_secrets(docs, formats)
     texts = dict(rows_of(redacted, "doc_id", "text"))
-    assert redacted.columns == docs.columns and [texts[n] for n in range(len(ODD_TEXTS))] == ODD_TEXTS
+    assert redacted.columns == docs.columns
+    assert [texts[n] for n in range(len(ODD_TEXTS))] == ODD_TEXTS
     assert texts[None] == "😀 [REDACTED]." and texts[50].endswith(" token=[REDACTED] end")
 
 

@@ -56,7 +56,8 @@ def test_odd_rows_come_back_by_scan_by_key_and_from_the_raw_files(spark, word_to
     rows = [*texts.items(), (None, "no key"), (500, "first"), (500, "second")]
     folder = tmp_path / "token files 100%"
     docs = with_clashing_columns(documents(spark, rows))
-    files = write_token_files(docs, folder, word_tokenizer, 1, tokens_per_shard=900, keys_per_bucket=9)
+    limits = {"tokens_per_shard": 900, "keys_per_bucket": 9}
+    files = write_token_files(docs, folder, word_tokenizer, 1, **limits)
 
     expected = expected_rows(word_tokenizer, texts)
     assert sorted(rows_of(files.read(spark))) == expected
@@ -80,5 +81,6 @@ def test_an_empty_table_gives_a_valid_folder(spark, word_tokenizer, tmp_path):
 
 
 def test_the_sample_corpus_round_trips(spark, sample_dir, sample_texts, word_tokenizer):
-    expected = [(*row, zlib.crc32(ids)) for *row, ids in expected_rows(word_tokenizer, sample_texts)]
+    rows = expected_rows(word_tokenizer, sample_texts)
+    expected = [(*row, zlib.crc32(ids)) for *row, ids in rows]
     assert sorted(rows_of(queries.token_file_round_trip(spark, sample_dir))) == expected

@@ -24,7 +24,8 @@ def example(seed, toxic):
 
 def labels_of(spark, rows):
     schema = pa.schema([("doc_id", pa.int64()), ("toxic", pa.int32())])
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema))
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,7 @@ def test_unseen_texts_are_judged_with_their_true_nearest_examples(spark, model,
         assert verdict.score > 0.8 if row.doc_id % 2 else verdict.score < 0.1
         found = [neighbour.cosine for neighbour in verdict.neighbours]
         assert found == pytest.approx(sorted(own[own > 0], reverse=True)[:9])
-        assert found == pytest.approx([own[neighbour.doc_id - 1] for neighbour in verdict.neighbours])
+        assert found == pytest.approx([own[near.doc_id - 1] for near in verdict.neighbours])
 
 
 def test_copies_of_a_toxic_example_do_not_taint_its_other_words(model):

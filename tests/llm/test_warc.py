@@ -84,7 +84,8 @@ def test_a_cut_archive_is_named_or_read_up_to_the_damage(spark, tmp_path):
 
 
 def test_headers_of_other_writers_may_be_folded_and_in_any_case():
-    record = parse_record(b"WARC/1.0\r\nNote: a\r\n\tb\r\ncontent-length:2\r\n\r\nhi\r\n\r\n", False)
+    stored = b"WARC/1.0\r\nNote: a\r\n\tb\r\ncontent-length:2\r\n\r\nhi\r\n\r\n"
+    record = parse_record(stored, compressed=False)
     assert record == ({"note": "a b", "content-length": "2"}, b"hi")
 
 

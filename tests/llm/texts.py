@@ -38,7 +38,7 @@ def word(number, letters):
 def documents(spark, rows, extra=()):
     """A table of (doc_id, text, *extra) rows in three partitions; plain texts are numbered."""
     rows = [row if isinstance(row, tuple) else (n, row) for n, row in enumerate(rows)]
-    schema = pa.schema([("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", *extra))])
+    schema = pa.schema({"doc_id": pa.int64(), **dict.fromkeys(["text", *extra], pa.string())})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).coalesce(3)
 

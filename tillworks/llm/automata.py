@@ -27,7 +27,7 @@ _END = ""
 
 @dataclass(frozen=True)
 class Automaton:
-    """State 0 starts. `steps[state][character]` is the next state and the step's log-probability."""
+    """State 0 starts. `steps[state][character]` is the next state and the log-probability."""
 
     steps: list[dict[str, tuple[int, float]]]
     endings: list[float]

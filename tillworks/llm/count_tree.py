@@ -48,7 +48,8 @@ class CountTree:
         ours = theirs = np.zeros(1, np.int64)
         our_level, their_level = len(self.corners) - 1, len(other.corners) - 1
         while True:
-            bound = _summed_minima(self.corners[our_level], ours, other.corners[their_level], theirs)
+            our_corners, their_corners = self.corners[our_level], other.corners[their_level]
+            bound = _summed_minima(our_corners, ours, their_corners, theirs)
             sizes = self.smallest[our_level][ours], other.smallest[their_level][theirs]
             possible = is_similar(bound, *sizes, threshold)
             ours, theirs = ours[possible], theirs[possible]

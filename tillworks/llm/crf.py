@@ -24,7 +24,7 @@ WEIGHT_DECAY = 0.05
 
 @dataclass(frozen=True)
 class Features:
-    """Hashed features of distinct words: `ids[:, offsets[n]:offsets[n + 1]]` are those of word n."""
+    """Hashed features of distinct words. Word n has `ids[:, offsets[n]:offsets[n + 1]]`."""
 
     ids: np.ndarray
     offsets: np.ndarray
@@ -94,7 +94,8 @@ def forward_backward(
 
 def fit_chain(batches: Sequence[tuple[Sequences, np.ndarray]], labels: int) -> ChainModel:
     """Maximise the penalised likelihood of (sequences, true labels) batches with AdaGrad."""
-    model = ChainModel(np.zeros((1 << FEATURE_BITS, labels), np.float32), np.zeros((labels, labels)))
+    weights = np.zeros((1 << FEATURE_BITS, labels), np.float32)
+    model = ChainModel(weights, np.zeros((labels, labels)))
     squares = [np.full_like(model.weights, 1e-2), np.full_like(model.transitions, 1e-2)]
     for step in range(max(EPOCHS * len(batches), MIN_STEPS) if batches else 0):
         gradients = _gradients(model, *batches[step % len(batches)])

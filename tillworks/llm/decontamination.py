@@ -159,6 +159,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     names = F.filter(slots, lambda slot: slot["code"] == NAME)
     split_values = distinct(slots, "expected", "found") - distinct(slots, "expected")
     merged_names = distinct(names, "expected", "found") - distinct(names, "found")
+    conflicts = split_values + merged_names
     changed = F.filter(slots, lambda slot: slot["expected"] != slot["found"])
     token = F.col("token")
     return (
@@ -172,7 +173,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "coverage": F.col("matched_tokens") / F.col("item_tokens"),
-                "consistency": 1 - (split_values + merged_names) / F.greatest(F.size(slots), F.lit(1)),
+                "consistency": 1 - conflicts / F.greatest(F.size(slots), F.lit(1)),
                 "changed_slots": F.size(changed),
             }
         )

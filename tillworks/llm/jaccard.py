@@ -201,7 +201,7 @@ class _Tile:
 
 @dataclass(frozen=True)
 class _Links:
-    """Point `ours[n]` of tile `one` links with `theirs[n]` of `other`, by `overlaps[n]` shingles."""
+    """Point `ours[n]` of tile `one` and `theirs[n]` of `other` share `overlaps[n]` shingles."""
 
     one: _Tile
     other: _Tile

@@ -93,7 +93,7 @@ class ShardFiles:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`discounts[n - 1]` belongs to n-grams, and `root` holds TOTAL to MORE of the empty context."""
+    """`discounts[n - 1]` belongs to n-grams. `root` holds TOTAL to MORE of the empty context."""
 
     order: int
     vocabulary: Vocabulary
@@ -198,7 +198,7 @@ def _sum_shards(partial: DataFrame, files: ShardFiles, length: int, bits: int) -
                 yield _blocks(counts.summed(_lower_counts(table, length, bits)), files.shards)
 
     # Shards without n-grams get a file too, so that a missing file always means damage.
-    every_shard = partial.sparkSession.range(files.shards).select(F.col("id").cast("int"), F.lit(None))
+    every_shard = partial.sparkSession.range(files.shards).selectExpr("int(id)", "NULL")
     rows = partial.select("shard", "block").union(every_shard)
     return map_batches(in_shard_order(rows), of_task, _PARTIAL_COUNTS)
 

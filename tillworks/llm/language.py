@@ -145,7 +145,8 @@ def _passages(rows: pa.RecordBatch) -> Columns:
 
 def _lexicon(passages: DataFrame, max_words: int) -> Lexicon:
     uses = F.sum("count").over(Window.partitionBy("word"))
-    users = F.collect_set(F.when(F.col("count") >= MIN_LEXICON_SHARE * F.col("uses"), F.col("lang")))
+    is_user = F.col("count") >= MIN_LEXICON_SHARE * F.col("uses")
+    users = F.collect_set(F.when(is_user, F.col("lang")))
     table = (
         passages.select("lang", F.explode("words").alias("word"))
         .groupBy("word", "lang")

@@ -135,7 +135,7 @@ class _Plan:
         self._opened = 0
 
     def match(self, lengths: list[int]) -> None:
-        """Open sequences for the pieces of these ascending `lengths`, two in each where they fit."""
+        """Open sequences for the pieces of these ascending `lengths`, two in each if they fit."""
         while lengths:
             longest = lengths[-1]
             available = self._left[longest]

@@ -40,7 +40,7 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
 _LONG_TOKEN = re.compile("[A-Za-z0-9+/_.-]{16,}={0,2}")
 _WORDS = re.compile("(?:[A-Z]?[a-z]{2,}+[_./-]*+)++|(?:[A-Z]++[_./-]*+)++")
-_ALPHABETS = [set(chars) for chars in (string.digits, string.ascii_lowercase, string.ascii_uppercase)]
+_ALPHABETS = [set(string.digits), set(string.ascii_lowercase), set(string.ascii_uppercase)]
 _KIND_ORDER = {kind: place for place, kind in enumerate([*PATTERN_KINDS, LEARNED])}
 
 
@@ -173,9 +173,10 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, mark: str = REDACTIO
 
 def _pattern_spans(text: str, long_tokens: list[re.Match]) -> list[Span]:
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
+    long_enough = (hit for hit in assignments if len(hit[2]) >= MIN_ASSIGNED_LENGTH)
     hex_runs = (run for token in long_tokens for run in _HEX.finditer(text, *token.span()))
     return [
-        *(Span("assign", *hit.span(2)) for hit in assignments if len(hit[2]) >= MIN_ASSIGNED_LENGTH),
+        *(Span("assign", *hit.span(2)) for hit in long_enough),
         *(Span("access", *hit.span()) for hit in _ACCESS_KEY.finditer(text)),
         *(Span("hex", *hit.span()) for hit in hex_runs),
     ]
@@ -186,7 +187,7 @@ def _in_order(span: Span) -> tuple[int, int]:
 
 
 def _as_random(value: str) -> float:
-    """The log-likelihood of uniform draws from the alphabets that `value` uses, ending by chance."""
+    """The log-likelihood of uniform draws from the alphabets that `value` uses, and of its end."""
     used = set(value)
     alphabet = used.union(*(chars for chars in _ALPHABETS if used & chars))
     return -len(value) * math.log(max(len(alphabet), 1)) - math.log(len(value) + 1) - 1

@@ -71,7 +71,7 @@ def linkable_sets(docs: DataFrame, sets: DataFrame, width: int, threshold: Fract
 
 
 def shared_tokens(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """Rows (doc_id, token, holders, weight) for the shingles that one of `sets` shares with another.
+    """Rows (doc_id, token, holders, weight) for the shingles that any two of `sets` share.
 
     Shingles held by exactly the same sets are one token, with their number as its weight. So a
     copied passage of any length is a single token, and two sets overlap by their common weight.

@@ -1,16 +1,13 @@
 """Binary files that tasks write and read themselves, on any file system that Arrow knows."""
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from tillworks.sources.files import Location
+from tillworks.sources.files import Location, arrow_path
 
 
 def new_folder(spark: SparkSession, folder: str) -> Location:
@@ -23,7 +20,7 @@ def new_folder(spark: SparkSession, folder: str) -> Location:
 
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    files, path = _resolve(location)
+    files, path = arrow_path(location)
     return files.open_input_file(path)
 
 
@@ -33,18 +30,10 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
 
     A lost task leaves at most a hidden draft, and a repeated one writes the same file again.
     """
-    files, path = _resolve(location)
+    files, path = arrow_path(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid4().hex}"
     files.create_dir(folder)
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     files.move(draft, path)
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Split a path as Hadoop prints it, which unlike a URI is not percent-encoded."""
-    if re.match(r"\w+:/", location):
-        location = quote(re.sub("^s3[an]:", "s3:", location), safe="/:@")
-        return fs.FileSystem.from_uri(location)
-    return fs.LocalFileSystem(), location

@@ -41,6 +41,7 @@ SHARD_COUNTER_BITS = 32
 SPARK_HASH_SEED = 42
 
 CONTENTS = "doc_id long, shard long, offset long, n_tokens long"
+SHARD_STARTS = "shard long, start long"
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class TokenFiles:
         wanted = keys.select(F.col("doc_id").cast("long")).dropna().distinct()
         by_bucket = wanted.withColumn("bucket", _bucket(self.buckets)).repartition("bucket")
         places = map_batches(by_bucket.sortWithinPartitions("bucket"), self._locate, CONTENTS)
-        starts = spark.read.schema("shard long, start long").parquet(f"{self.folder}/shards.parquet")
+        starts = spark.read.schema(SHARD_STARTS).parquet(f"{self.folder}/shards.parquet")
         stretch = F.floor(F.col("offset") * ID_TYPE.itemsize / SLICE_BYTES)
         in_file_order = (
             skew_join(places, starts, ["shard"], "left")
@@ -107,7 +108,8 @@ class TokenFiles:
             for shard_first, shard_end in runs_of(batch["shard"].to_numpy()):
                 rows = batch[shard_first:shard_end]
                 for first, end in slices_of(rows["n_tokens"].to_numpy() * ID_TYPE.itemsize):
-                    keys, shards, offsets, lengths, starts = map(np.asarray, rows[first:end].columns)
+                    columns = map(np.asarray, rows[first:end].columns)
+                    keys, shards, offsets, lengths, starts = columns
                     ids = self.ids_at(shards[0], offsets, lengths)
                     yield keys, starts + offsets, lengths, binary_column(ids, offsets_of(lengths))
 

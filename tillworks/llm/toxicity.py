@@ -2,7 +2,7 @@
 
 Texts are TF-IDF vectors over the words and word stems that lean clearly towards toxic examples.
 Over all words, nearness would follow topic and language, since abuse is a few words of a long text.
-The rest of a text only adds to its vector's length, so one stray term in many words is near nothing.
+The rest of a text only lengthens its vector, so one stray term in many words is near to nothing.
 
 Neighbours are exact by cosine (`block_max`). Each votes for its label with a weight that falls with
 its distance, and a logistic curve, fitted on leave-one-out votes, turns the sum into a probability.
@@ -61,7 +61,8 @@ class TermWeights:
         places = words.places_in(self.terms)[words.codes]
         owners, terms, counts = _count_pairs(owners_of(words.offsets), places)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        norms = np.sqrt(np.diff(words.offsets) + np.bincount(owners, weights**2 - counts, len(texts)))
+        of_terms = np.bincount(owners, weights**2 - counts, len(texts))
+        norms = np.sqrt(np.diff(words.offsets) + of_terms)
         return terms, weights / norms[owners], offsets_of(np.bincount(owners, minlength=len(texts)))
 
 
@@ -155,7 +156,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return text_function(docs.sparkSession, lambda texts: shared.value.judge(texts), VERDICT)("text")
+    judge = text_function(docs.sparkSession, lambda texts: shared.value.judge(texts), VERDICT)
+    return judge("text")
 
 
 def _words_and_stems(texts: pa.Array) -> Words:

@@ -95,7 +95,7 @@ def reachable_entries(candidates: DataFrame) -> DataFrame:
         jumped = chain.join(landed, at, "left").join(onward, ["path", "hop"], "left")
         reached = F.col("reached") | F.isnotnull("landed")
         chain = materialize(
-            jumped.select(*entries.columns, F.col("next_hop").alias("hop"), reached.alias("reached"))
+            jumped.withColumns({"hop": F.col("next_hop"), "reached": reached}).select(chain.columns)
         )
         release(table)
         table = chain

@@ -22,6 +22,8 @@ from tillworks.sources.scratch import materialize
 PAGE_ID_HEADER = "Page-ID"
 BYTES_PER_ARCHIVE = 1 << 30
 
+ARCHIVES = "path string, records long, bytes long"
+
 
 def write_warc(
     pages: DataFrame,
@@ -47,7 +49,8 @@ def write_warc(
     writer = _ArchiveWriter(str(location), date, compressed, bytes_per_archive)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256).alias("key")
+    rows = pages.select("page_id", "url", payload.alias("payload"), key)
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("key")
@@ -57,7 +60,7 @@ def write_warc(
         .toDF("key", "original_id", "original_url")
     )
     marked = skew_join(rows, materialize(originals), ["key"], "left").drop("key")
-    archives = materialize(map_batches(marked, writer.write, "path string, records long, bytes long"))
+    archives = materialize(map_batches(marked, writer.write, ARCHIVES))
     (location / "_SUCCESS").create_text("")
     return archives
 
