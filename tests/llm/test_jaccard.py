@@ -94,6 +94,23 @@ def test_classes_equal_brute_force_over_many_tiles_and_without_broadcasts(spark,
     assert_same_rows(rows_of(found.drop("representative_id")), all_classes(texts))
 
 
+def test_the_tiles_of_a_tight_group_do_not_meet_each_other(spark, monkeypatch):
+    counts, spanning_forests = [], jaccard.spanning_forests
+
+    def counted(meetings, least):
+        counts.append(meetings.count())
+        return spanning_forests(meetings, least)
+
+    monkeypatch.setattr(jaccard, "spanning_forests", counted)
+    monkeypatch.setattr(jaccard, "POINTS_PER_TILE", 128)
+    words = prose(1, 120).split()
+    texts = [" ".join([*words[: n % 120], f"new{n}", *words[n % 120 + 1 :]]) for n in range(6400)]
+    classes = jaccard.jaccard_classes(documents(spark, texts))
+    assert set(rows_of(classes, "component_id", "n_links")) == {(0, 6399)}
+    # Its 50 tiles make 1,275 pairs.
+    assert counts[0] < 300
+
+
 def test_pairs_equal_brute_force_at_another_width_and_threshold(spark):
     by_set = {frozenset(shingles(text, 3)): text for text in crowded_corpus().values()}
     texts = dict(enumerate(by_set.values()))

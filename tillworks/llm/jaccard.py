@@ -6,26 +6,23 @@ joins the top level: two tiles meet if they share one of their rarest tokens, as
 and the summed minima of their corners allow a link. A task then descends the two subtrees, and
 verifies the pairs that survive. Every pair of sets belongs to exactly one meeting of tiles.
 
-A task returns link counts and a spanning forest, never its pairs, so a large group of near copies
-is spread over tasks and yields few rows. Shingles are compared by 64-bit hashes.
+A task returns link counts and a spanning forest, never its pairs (`tile_join`). In a group of near
+copies that fills several tiles, the members close to its core provably all link, so their tiles
+need not meet. Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import owners_of, take_rows
 from tillworks.llm.corpus import join_by_id
-from tillworks.llm.count_tree import CountTree, is_similar
+from tillworks.llm.count_tree import is_similar
 from tillworks.llm.expressions import total
 from tillworks.llm.shared_shingles import describe_sets, linkable_sets, shared_tokens
 from tillworks.llm.shingles import WIDTH
-from tillworks.llm.tasks import Columns, map_batches
+from tillworks.llm.tile_join import linked_pairs, spanning_forests
 from tillworks.scaling.components import connected_components
 from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import SlicedOrder, sum_before
@@ -38,8 +35,6 @@ THRESHOLD = 0.75
 GROUPS = 32
 POINTS_PER_TILE = 1 << 10
 TOKENS_PER_TILE = 1 << 18
-TOKENS_AT_ONCE = 1 << 11
-ROWS_AT_ONCE = 1 << 16
 
 SET_KEY = ["size", "digest", "check"]
 
@@ -54,19 +49,21 @@ def jaccard_classes(docs: DataFrame, width: int = WIDTH, threshold: float = THRE
     A null or blank text has no shingles and no links. Rows without a doc_id are left out. Rows
     with the same one are one document, with the text of lowest hash. Other columns are ignored.
     """
-    join = _Join(docs, width, threshold)
+    least = _as_fraction(threshold)
     with freeing_shuffles(docs.sparkSession):
-        found = materialize(map_batches(join.meetings, join.forests, "a long, b long, links long"))
+        members, sets, points = _index(docs, width, least)
+        tiles = materialize(_tiles(_with_cliques(points, least)))
+        found = materialize(spanning_forests(_meetings(tiles, least), least).union(_cliques(tiles)))
         components = materialize(connected_components(found.select("a", "b")))
     lowest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     classes = skew_join(components, lowest, ["component"]).select("node", "component_id")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    sets = (
-        join.sets.withColumnRenamed("doc_id", "node")
+    classed = (
+        sets.withColumnRenamed("doc_id", "node")
         .join(classes, "node", "left")
         .join(links, "node", "left")
     )
-    return skew_join(join.members, sets, SET_KEY, "left").select(
+    return skew_join(members, classed, SET_KEY, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "node", "doc_id").alias("component_id"),
@@ -81,9 +78,10 @@ def jaccard_pairs(docs: DataFrame, width: int = WIDTH, threshold: float = THRESH
     Terms and odd rows are as in `jaccard_classes`. Unlike that, this grows with the square of a
     group of near copies.
     """
-    join = _Join(docs, width, threshold)
-    fields = "low long, high long, overlap long, similarity double"
-    return map_batches(join.meetings, join.pairs, fields)
+    least = _as_fraction(threshold)
+    with freeing_shuffles(docs.sparkSession):
+        points = _index(docs, width, least).points.withColumn("in_clique", F.lit(False))
+        return linked_pairs(_meetings(materialize(_tiles(points)), least), least)
 
 
 def drop_near_duplicates(
@@ -95,26 +93,30 @@ def drop_near_duplicates(
     return join_by_id(docs, surplus, "left_anti")
 
 
-class _Join:
-    """Builds the index. `meetings` has the points of two tiles, or of one that meets itself."""
-
-    def __init__(self, docs: DataFrame, width: int, threshold: float):
-        if width < 1 or not 0 < threshold <= 1:
-            raise ValueError("width must be positive, and threshold above 0 and at most 1")
-        least = Fraction(threshold).limit_denominator(1_000_000)
-        with freeing_shuffles(docs.sparkSession):
-            self.members = materialize(describe_sets(docs, width))
-            self.sets = (
-                self.members.where(F.col("size") > 0)
-                .groupBy(SET_KEY)
-                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-            )
-            linkable = materialize(linkable_sets(docs, self.sets, width, least))
-            tokens = shared_tokens(docs, linkable, width).join(linkable, "doc_id")
-            tiles = materialize(_tiles(materialize(_points(tokens, least))))
-        self.meetings = _meetings(tiles, least)
-        self.forests = lambda batches: _per_meeting(batches, least, _forest)
-        self.pairs = lambda batches: _per_meeting(batches, least, _pairs)
+class _Index(NamedTuple):
+    """Each document with its set, the distinct sets, and the `_points` of those that may link."""
+
+    members: DataFrame
+    sets: DataFrame
+    points: DataFrame
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must lie above 0 and at most at 1")
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _index(docs: DataFrame, width: int, least: Fraction) -> _Index:
+    members = materialize(describe_sets(docs, width))
+    sets = (
+        members.where(F.col("size") > 0)
+        .groupBy(SET_KEY)
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    )
+    linkable = materialize(linkable_sets(docs, sets, width, least))
+    tokens = shared_tokens(docs, linkable, width).join(linkable, "doc_id")
+    return _Index(members, sets, materialize(_points(tokens, least)))
 
 
 def _points(tokens: DataFrame, least: Fraction) -> DataFrame:
@@ -147,132 +149,87 @@ def _points(tokens: DataFrame, least: Fraction) -> DataFrame:
     )
 
 
+def _load() -> Column:
+    """The room that a point takes in a tile."""
+    return F.greatest(F.size("tokens"), F.lit(TOKENS_PER_TILE // POINTS_PER_TILE))
+
+
+def _with_cliques(points: DataFrame, least: Fraction) -> DataFrame:
+    """In homes of several tiles, mark as `in_clique` the sets that surely all link.
+
+    A home's core is the tokens that most of its sets have. Two sets overlap at least by their
+    parts of the core, less the core. That bound is linear, so if it links each of two sets with a
+    set like itself, it links them with each other.
+    """
+    homes = points.groupBy("home").agg(F.count("*").alias("sets"), F.sum(_load()).alias("load"))
+    crowded = homes.where(F.col("load") > TOKENS_PER_TILE)
+    if crowded.isEmpty():
+        return points.withColumn("in_clique", F.lit(False))
+
+    point = ["home", "doc_id", "size"]
+    held = skew_join(points, crowded, ["home"]).select(*point, "sets", F.inline("tokens"))
+    uses = held.groupBy("home", "sets", "token", "weight").count()
+    core = materialize(uses.where(2 * F.col("count") > F.col("sets")))
+    parts = skew_join(held, core, ["home", "token"], "left_semi").groupBy(point)
+    cores = core.groupBy("home").agg(F.sum("weight").alias("core"))
+    overlap, size = 2 * F.col("part") - F.col("core"), F.col("size")
+    verdicts = skew_join(parts.agg(F.sum("weight").alias("part")), cores, ["home"], "left").select(
+        "doc_id", is_similar(overlap, size, size, least).alias("in_clique")
+    )
+    return points.join(materialize(verdicts), "doc_id", "left").fillna({"in_clique": False})
+
+
 def _tiles(points: DataFrame) -> DataFrame:
-    """Cut each home, in order of set size, into tiles with their points and their bounding box."""
-    load = F.greatest(F.size("tokens"), F.lit(TOKENS_PER_TILE // POINTS_PER_TILE))
-    loaded = SlicedOrder(points, ["home"], ["size", "doc_id"]).scan(points, before=sum_before(load))
-    return loaded.groupBy("home", F.floor(F.col("before") / TOKENS_PER_TILE).alias("part")).agg(
+    """Cut each home, in order of set size, into tiles with their points and their bounding box.
+
+    The tiles of a clique are one `unit`, and any other tile is a unit of its own.
+    """
+    family = ["home", "in_clique"]
+    by_size = SlicedOrder(points, family, ["size", "doc_id"])
+    loaded = by_size.scan(points, before=sum_before(_load()))
+    part = F.floor(F.col("before") / TOKENS_PER_TILE).alias("part")
+    tiles = loaded.groupBy(*family, part).agg(
         F.min("doc_id").alias("tile"),
+        F.sum("copies").alias("documents"),
         F.min("size").alias("smallest"),
         F.array(*(F.max(F.col("counts")[n]) for n in range(GROUPS))).alias("corner"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("prefix"),
         F.collect_list(F.struct("doc_id", "size", "copies", "counts", "tokens")).alias("points"),
     )
+    own_part = F.when(F.col("in_clique"), -1).otherwise(F.col("part"))
+    return tiles.withColumn("unit", F.struct("home", own_part.alias("part")))
+
+
+def _cliques(tiles: DataFrame) -> DataFrame:
+    """What `spanning_forests` would find between the tiles of each clique."""
+    inner = tiles.where("in_clique")
+    cliques = inner.groupBy("home").agg(F.min("tile"), F.sum("documents")).toDF("home", "b", "all")
+    elsewhere = F.col("all") - F.col("documents")
+    return skew_join(inner, cliques, ["home"]).select(F.explode("points.doc_id"), "b", elsewhere)
 
 
 def _meetings(tiles: DataFrame, least: Fraction) -> DataFrame:
-    def with_tiles(pairs: DataFrame, *columns: str) -> DataFrame:
+    """The points of each tile alone, and of any two of different units that may hold a link."""
+
+    def with_tiles(pairs: DataFrame, key: str, *columns: str) -> DataFrame:
         for side in ("low", "high"):
             names = (f"{side}_{name}" for name in columns)
-            pairs = skew_join(pairs, tiles.select("tile", *columns).toDF(side, *names), [side])
+            pairs = skew_join(pairs, tiles.select(key, *columns).toDF(side, *names), [side])
         return pairs
 
-    holders = tiles.select(F.explode("prefix").alias("group"), F.col("tile").alias("member"))
+    holders = tiles.select(F.explode("prefix"), "unit").toDF("group", "member").distinct()
     sizes = holders.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     near = pair_members(skew_join(holders, sizes, ["group"])).select("low", "high").distinct()
     bound = total(F.zip_with("low_corner", "high_corner", lambda a, b: F.least(a, b)))
-    possible = is_similar(bound, F.col("low_smallest"), F.col("high_smallest"), least)
-    pairs = with_tiles(near, "corner", "smallest").where(possible).select("low", "high")
-
+    pairs = (
+        with_tiles(near, "unit", "tile", "corner", "smallest")
+        .where(is_similar(bound, F.col("low_smallest"), F.col("high_smallest"), least))
+        .select(F.col("low_tile").alias("low"), F.col("high_tile").alias("high"))
+    )
     alone = tiles.where(F.size("points") > 1).select("tile", "points").toDF("low", "low_points")
     return (
-        with_tiles(materialize(pairs), "points")
+        with_tiles(materialize(pairs), "tile", "points")
         .unionByName(alone, allowMissingColumns=True)
         .repartition(shuffle_partitions(tiles.sparkSession), "low", "high")
         .select("low_points", "high_points")
     )
-
-
-class _Tile:
-    """The points of one tile, in a task."""
-
-    def __init__(self, points: pa.StructArray):
-        ids, sizes, copies, counts, tokens = points.flatten()
-        self.ids, self.sizes, self.copies = ids.to_numpy(), sizes.to_numpy(), copies.to_numpy()
-        self.tree = CountTree.build(counts.flatten().to_numpy().reshape(-1, GROUPS), self.sizes)
-        self._tokens = np.column_stack([field.to_numpy() for field in tokens.flatten().flatten()])
-        self._offsets = tokens.offsets.to_numpy() - tokens.offsets[0].as_py()
-
-    def entries(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The place in `points`, the token and the weight of every token of those points."""
-        tokens, offsets = take_rows(self._tokens, self._offsets, points)
-        return owners_of(offsets), *tokens.T
-
-
-@dataclass(frozen=True)
-class _Links:
-    """Point `ours[n]` of tile `one` and `theirs[n]` of `other` share `overlaps[n]` shingles."""
-
-    one: _Tile
-    other: _Tile
-    ours: np.ndarray
-    theirs: np.ndarray
-    overlaps: np.ndarray
-
-
-def _per_meeting(batches: Iterable[pa.RecordBatch], least: Fraction, report) -> Iterator[Columns]:
-    """Find the links of every meeting, and yield the columns that `report` makes of them."""
-    parts, held = [], 0
-    for batch in batches:
-        for low, high in zip(batch["low_points"], batch["high_points"]):
-            one = _Tile(low.values)
-            parts.append(report(_links(one, _Tile(high.values) if high.is_valid else one, least)))
-            held += len(parts[-1][0]) + 1
-            if held >= ROWS_AT_ONCE:
-                yield [np.concatenate(column) for column in zip(*parts)]
-                parts, held = [], 0
-    yield [np.concatenate(column) for column in zip(*parts)]
-
-
-def _links(one: _Tile, other: _Tile, least: Fraction) -> _Links:
-    ours, theirs = one.tree.candidates(other.tree, least)
-    if one is other:
-        ours, theirs = ours[ours < theirs], theirs[ours < theirs]
-    overlaps = _exact_overlaps(one, ours, other, theirs)
-    linked = is_similar(overlaps, one.sizes[ours], other.sizes[theirs], least)
-    return _Links(one, other, ours[linked], theirs[linked], overlaps[linked])
-
-
-def _exact_overlaps(one: _Tile, ours: np.ndarray, other: _Tile, theirs: np.ndarray) -> np.ndarray:
-    """Verify candidate pairs, as a matrix product over the tokens that both sides have."""
-    rows, columns = np.flatnonzero(np.bincount(ours)), np.flatnonzero(np.bincount(theirs))
-    row, our_tokens, weights = one.entries(rows)
-    column, their_tokens, _ = other.entries(columns)
-    distinct, codes = np.unique(np.r_[our_tokens, their_tokens], return_inverse=True)
-    sides = np.split(codes, [len(our_tokens)])
-    common = np.logical_and(*(np.bincount(side, minlength=len(distinct)) for side in sides))
-    places = np.where(common, np.cumsum(common) - 1, -1)
-    (our_part, our_place), (their_part, their_place) = (
-        np.divmod(places[side], TOKENS_AT_ONCE) for side in sides
-    )
-
-    overlaps = np.zeros((len(rows), len(columns)))
-    span = min(common.sum(), TOKENS_AT_ONCE)
-    for part in range(our_part.max(initial=-1) + 1):
-        weighted, present = np.zeros((len(rows), span)), np.zeros((span, len(columns)))
-        here, there = our_part == part, their_part == part
-        weighted[row[here], our_place[here]] = weights[here]
-        present[their_place[there], column[there]] = 1
-        overlaps += weighted @ present
-    return overlaps[np.searchsorted(rows, ours), np.searchsorted(columns, theirs)].astype(np.int64)
-
-
-def _pairs(links: _Links) -> Columns:
-    ids = links.one.ids[links.ours], links.other.ids[links.theirs]
-    union = links.one.sizes[links.ours] + links.other.sizes[links.theirs] - links.overlaps
-    return np.minimum(*ids), np.maximum(*ids), links.overlaps, links.overlaps / union
-
-
-def _forest(links: _Links) -> Columns:
-    """For each linked set: its id, a root that it is connected to, and its linked documents."""
-    ids = np.r_[links.one.ids, links.other.ids]
-    copies = np.r_[links.one.copies, links.other.copies]
-    theirs = links.theirs + (0 if links.one is links.other else len(links.one.ids))
-    ends, partners = np.r_[links.ours, theirs], np.r_[theirs, links.ours]
-    roots = np.arange(len(ids))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, roots[ends], roots[partners])
-        for _ in range(len(ids).bit_length()):
-            roots = roots[roots]
-    counts = np.bincount(ends, copies[partners], len(ids)).astype(np.int64)
-    return ids[counts > 0], ids[roots[counts > 0]], counts[counts > 0]
