@@ -39,14 +39,14 @@ def text_function(
     schema = to_arrow_schema(result_type)
 
     def of_batch(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         parts = [
             pa.record_batch(list(compute(texts[first:end])), schema=schema).to_struct_array()
             for first, end in slices_of(pc.binary_length(texts).to_numpy())
         ]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
-    return F.arrow_udf(of_batch, result_type)
+    function = F.arrow_udf(of_batch, result_type)
+    return lambda text: function(F.coalesce(text, F.lit("")))
 
 
 def map_texts(
@@ -59,7 +59,7 @@ def map_texts(
             for first, end in slices_of(pc.binary_length(batch["text"]).to_numpy()):
                 yield compute(batch[first:end])
 
-    return map_batches(rows.fillna({"text": ""}), of_partition, fields)
+    return map_batches(rows.withColumn("text", F.coalesce("text", F.lit(""))), of_partition, fields)
 
 
 def map_batches(

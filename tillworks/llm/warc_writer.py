@@ -59,8 +59,10 @@ def write_warc(
         .select("key", "original.*")
         .toDF("key", "original_id", "original_url")
     )
-    marked = skew_join(rows, materialize(originals), ["key"], "left").drop("key")
-    archives = materialize(map_batches(marked, writer.write, ARCHIVES))
+    marked = skew_join(rows, materialize(originals), ["key"], "left")
+    # Sorted rows make a repeated task cut its files at the same records.
+    in_order = marked.sortWithinPartitions("page_id", "url", "key").drop("key")
+    archives = materialize(map_batches(in_order, writer.write, ARCHIVES))
     (location / "_SUCCESS").create_text("")
     return archives
 
