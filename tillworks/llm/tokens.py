@@ -1,6 +1,7 @@
 """Token ids from a `tokenizers` file. Ids travel as little-endian unsigned 32-bit integers."""
 
 import os
+import string
 from functools import lru_cache
 from pathlib import Path
 
@@ -15,9 +16,11 @@ from tillworks.llm.tasks import slices_of
 
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 32 << 20
+MAX_CACHE_BYTES = 64 << 20
 BYTES_PER_CALL = 32 << 10
 
+PUNCTUATION = '!"#$%&()*,.:;?'
+
 # A text with the white space and punctuation on which tokenizers differ in where they split.
 PROBE = "It's one of the 2,048  tests.\nNext:\n\n\tcafé \n (x)  　 y!\r\nend. "
 
@@ -45,18 +48,21 @@ class SharedTokenizer:
 class CachingEncoder:
     """Gives the ids that the tokenizer would, but hands it each distinct word only once.
 
-    That is right if no token spans the end of a word and the white space after it. A tokenizer
-    that fails a probe of this is given whole texts.
+    That is right if no token spans the end of a word and the white space or punctuation after it.
+    A tokenizer that fails a probe of this is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._forget()
+        self._words, self._reused = pa.array([], pa.binary()), np.zeros(0, bool)
+        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
         self._by_word = True
-        expected = tokenizer.encode(PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([PROBE]))[0].tolist() == expected
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([*added, *(f"etc{mark}" for mark in PUNCTUATION), PROBE])
+        expected = tokenizer.encode(probe, add_special_tokens=False).ids
+        self._by_word = self.encode(pa.array([probe]))[0].tolist() == expected
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, as a ragged array."""
@@ -74,7 +80,7 @@ class CachingEncoder:
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct `words` in the cache, after adding those that it lacks."""
         if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MAX_CACHE_BYTES:
-            self._forget()
+            self._forget_rare_words()
         # Hashing the new words and probing with the cached ones keeps the hash table small.
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -89,12 +95,15 @@ class CachingEncoder:
             ids.append(np.array(encoding.ids, ID_TYPE))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
         self._words = pa.concat_arrays([self._words, new])
+        self._reused = np.append(self._reused | (wanted_as >= 0), np.zeros(len(new), bool))
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
         return places
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
+    def _forget_rare_words(self) -> None:
+        """Keep the words that were met again since the last time, and at most half of all."""
+        kept = np.flatnonzero(self._reused)[: len(self._words) // 2]
+        self._words, self._reused = self._words.take(kept), np.zeros(len(kept), bool)
+        self._ids, self._offsets = take_rows(self._ids, self._offsets, kept)
 
 
 @lru_cache(maxsize=1)
@@ -103,9 +112,14 @@ def _encoder(definition: str) -> CachingEncoder:
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The places of spaces and line feeds that surely follow something other than white space."""
-    gaps = np.flatnonzero((data == 0x20) | (data == 0x0A))
-    last, second_last, third_last = (data.take(gaps - back, mode="clip") for back in (1, 2, 3))
+    """Where a space or line feed follows what is surely no white space, or punctuation a letter."""
+    places = np.flatnonzero(data <= ord(max(PUNCTUATION)))
+    own, last, second_last, third_last = (data.take(places - n, mode="clip") for n in range(4))
     # White space beyond ASCII is two bytes that start with C2, or three that start with E1 to E3.
     doubtful = (second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3))
-    return gaps[(last > 0x20) & ~doubtful]
+    at_gap = _is_one_of(own, " \n") & (last > 0x20) & ~doubtful
+    return places[at_gap | (_is_one_of(own, PUNCTUATION) & _is_one_of(last, string.ascii_letters))]
+
+
+def _is_one_of(data: np.ndarray, characters: str) -> np.ndarray:
+    return np.isin(np.arange(256), list(characters.encode())).take(data)
