@@ -75,7 +75,8 @@ def test_bare_keys_are_found_from_assigned_ones_and_redacted(spark):
     scanned = secret_scan.scan_secrets(docs, formats).collect()
     assert len(scanned) == len(rows)
     for row in scanned:
-        learned = [("learned", 2, 2 + len(bare))] if row.doc_id is None else []
+        keys = re.finditer(rf"demo_\w+|{digits}", row.text or "")
+        learned = [("learned", *key.span()) for key in keys]
         assert [span[:3] for span in row.secrets] == pattern_spans(row.text) + learned
 
     redacted = secret_scan.redact_secrets(docs, formats)
@@ -93,9 +94,11 @@ def test_an_empty_table_teaches_no_format(spark):
 
 def test_the_sample_corpus_keeps_every_pattern_span(spark, sample_dir, sample_texts):
     rows = queries.secret_spans(spark, sample_dir).collect()
-    assert len(rows) == len(sample_texts) and any(row.n_assign for row in rows)
+    assert len(rows) == len(sample_texts) and any(row.n_learned for row in rows)
     for row in rows:
         spans = pattern_spans(sample_texts[row.doc_id])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in PATTERNS)
-        assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        # The formats confirm some of these matches, and flag nothing in the other documents.
+        assert re.sub(r",learned:\d+:\d+", "", row.spans) == listed

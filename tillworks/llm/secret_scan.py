@@ -69,19 +69,14 @@ class SecretFormats:
         return kind, likelihood - max(self.ordinary.log_likelihood(value), _as_random(value))
 
     def spans(self, text: str) -> list[Span]:
-        """All pattern matches, and the likely candidates that none of them contains."""
+        """All pattern matches, and all candidates whose odds are good enough."""
         tokens = list(_LONG_TOKEN.finditer(text))
         learned = (
             Span(LEARNED, token.start(), token.start() + len(value))
             for token in tokens
             if (self.score(value := token[0].rstrip("."))[1] or -math.inf) >= self.min_log_odds
         )
-        found, covered_to = [], 0
-        for span in sorted([*_pattern_spans(text, tokens), *learned], key=_in_order):
-            if span.kind != LEARNED or span.end > covered_to:
-                found.append(span)
-            covered_to = max(covered_to, span.end)
-        return found
+        return sorted([*_pattern_spans(text, tokens), *learned], key=_in_order)
 
 
 def label_credentials(docs: DataFrame) -> DataFrame:
@@ -130,8 +125,9 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     """Add `secrets`: the spans (kind, start, end, format, log_odds) of each text, by start.
 
     The patterns are `assign`, the value of 12 or more characters given to a name such as password
-    or token; `access`, a cloud access key id; and `hex`, 16 or more hexadecimal digits. Their spans
-    may overlap each other. Further finds have the kind `learned`.
+    or token; `access`, a cloud access key id; and `hex`, 16 or more hexadecimal digits. A token
+    that fits an inferred format is `learned`. Spans of different kinds may overlap, so a pattern's
+    match is also `learned` where a format confirms it.
 
     Each row is scanned on its own, whatever its id. A null or empty text has no spans. A column
     named `secrets` is replaced, and others are kept.
@@ -153,7 +149,8 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
 def redact_secrets(docs: DataFrame, formats: SecretFormats, mark: str = REDACTION) -> DataFrame:
     """Replace what `scan_secrets` finds by `mark`, once for spans that overlap.
 
-    All rows and columns stay, and a null text stays null.
+    All rows and columns stay, and a null text stays null. Where a text changes and there is a
+    column `n_chars`, that gets its new length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
@@ -168,7 +165,10 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, mark: str = REDACTIO
     redact = text_function(
         docs.sparkSession, lambda texts: [list(map(redacted, texts.to_pylist()))], "changed string"
     )
-    return docs.withColumn("text", F.coalesce(redact("text")["changed"], "text"))
+    changed = redact("text")["changed"]
+    new_values = {"text": changed, "n_chars": F.length(changed)}
+    present = new_values.keys() & set(docs.columns)
+    return docs.withColumns({name: F.coalesce(new_values[name], name) for name in present})
 
 
 def _pattern_spans(text: str, long_tokens: list[re.Match]) -> list[Span]:
