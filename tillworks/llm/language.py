@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.arrays import list_column, mix, offsets_of, owners_of
 from tillworks.llm.corpus import join_by_id
 from tillworks.llm.crf import ChainModel, Features, Sequences, fit_chain
-from tillworks.llm.tasks import Columns, map_texts, text_function
+from tillworks.llm.tasks import SLICE_BYTES, Columns, map_texts, text_function
 from tillworks.llm.words import Words
 from tillworks.sources.scratch import materialize, scratch_scope
 
@@ -123,7 +123,9 @@ def identify_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     `language` is replaced, and others are kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    tag = text_function(docs.sparkSession, lambda texts: shared.value.tag(texts), VERDICT)
+    # Memory goes by words times languages, so many languages get smaller slices.
+    at_once = SLICE_BYTES // (len(tagger.languages) // 8 + 1)
+    tag = text_function(docs.sparkSession, lambda texts: shared.value.tag(texts), VERDICT, at_once)
     return docs.withColumn("language", tag("text"))
 
 

@@ -28,7 +28,10 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[pa.Array], Columns], fields: str
+    spark: SparkSession,
+    compute: Callable[[pa.Array], Columns],
+    fields: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column | str], Column]:
     """Make a column function out of `compute`, which turns texts into one array per field.
 
@@ -41,7 +44,7 @@ def text_function(
     def of_batch(texts: pa.Array) -> pa.Array:
         parts = [
             pa.record_batch(list(compute(texts[first:end])), schema=schema).to_struct_array()
-            for first, end in slices_of(pc.binary_length(texts).to_numpy())
+            for first, end in slices_of(pc.binary_length(texts).to_numpy(), slice_bytes)
         ]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
