@@ -35,11 +35,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, in formats learned from these documents, and recount `n_chars`."""
-    redacted = redact_secrets(docs, learn_formats(label_credentials(docs)))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    """Redact credentials, by patterns and by the formats learned from these documents."""
+    return redact_secrets(docs, learn_formats(label_credentials(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
