@@ -12,7 +12,12 @@ from tests.llm.texts import documents, with_clashing_columns, word
 from tests.support import assert_same_rows, rows_of
 from tillworks.llm import ngram_shards, queries
 from tillworks.llm.corpus import read_table
-from tillworks.llm.kneser_ney import FALLBACK_DISCOUNTS, estimate_discounts, train_language_model
+from tillworks.llm.kneser_ney import (
+    FALLBACK_DISCOUNTS,
+    LanguageModel,
+    estimate_discounts,
+    train_language_model,
+)
 from tillworks.llm.quality import classify_quality, perplexities
 
 
@@ -28,11 +33,11 @@ def chained(seed, length):
 class PlainModel:
     """Interpolated modified Kneser-Ney as the textbook states it, in dictionaries."""
 
-    def __init__(self, texts, order, known):
+    def __init__(self, texts, order, known, left_out=()):
         self.order, self.known = order, set(known)
         self.unknown = len({token for text in texts for token in self.split(text)} - self.known) + 1
         self.after, self.discounts = defaultdict(dict), {}
-        counts = Counter(gram for text in texts for gram in self.grams(text))
+        counts = Counter(gram for text in texts for gram in self.grams(text)) - Counter(left_out)
         for length in range(order, 0, -1):
             having = Counter(counts.values())
             self.discounts[length] = (0, *estimate_discounts(*(having[n] for n in (1, 2, 3, 4))))
@@ -96,11 +101,25 @@ def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, max_words
     rows = [(n, text, "en") for n, text in enumerate(texts)] + [(None, chained(97, 9), None)] * 6
     docs = with_clashing_columns(documents(spark, rows, ["lang"])).repartition(12)
     assert_same_rows(
-        rows_of(perplexities(docs, model, passes)),
+        rows_of(perplexities(docs, model, passes=passes)),
         [(key, lang, len(plain.split(text)), plain.perplexity(text)) for key, text, lang in rows],
     )
 
 
+def test_a_training_text_is_scored_with_each_token_left_out_in_turn(spark, tmp_path):
+    trusted = [chained(n, 40) for n in range(50)]
+    train_language_model(documents(spark, trusted), tmp_path)
+    model = LanguageModel.open(tmp_path)
+    whole, logs = PlainModel(trusted, 3, model.vocabulary.words.to_pylist()), []
+    for gram in whole.grams(trusted[0]):
+        others = PlainModel(trusted, 3, whole.known, left_out=[gram])
+        others.discounts = whole.discounts
+        logs.append(math.log(others.chance(gram)))
+    docs = documents(spark, [(0, trusted[0], "en")], ["lang"])
+    found = rows_of(perplexities(docs, model, trained_on=True), "perplexity")
+    assert_same_rows(found, [(math.exp(-sum(logs) / len(logs)),)])
+
+
 def test_each_language_has_its_own_threshold_and_ties_stay(spark, tmp_path):
     model = train_language_model(documents(spark, [chained(n, 200) for n in range(30)]), tmp_path)
     rows = [(n, chained(100 + n, 60), "en") for n in range(8)] + [(8, "### junk $$$", "en")]
@@ -121,7 +140,8 @@ def test_tables_may_be_empty(spark, tmp_path):
 def test_junk_in_the_sample_corpus_is_more_perplexing_than_other_unseen_text(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     rated = queries.perplexity_quality(spark, sample_dir).join(labels, "doc_id", "left").collect()
-    junk, unseen = (np.array([r.perplexity for r in rated if r.quality == q]) for q in (0, None))
-    assert (junk[:, None] > unseen).mean() > 0.8
+    junk, good, unseen = ([r.perplexity for r in rated if r.quality == q] for q in (0, 1, None))
+    assert np.greater.outer(junk, unseen).mean() > 0.8
+    assert np.median(good) == pytest.approx(np.median(unseen), rel=0.2)
     assert np.mean([row.keep for row in rated if row.quality == 1]) > 0.97
     assert np.mean([row.keep for row in rated if row.quality == 0]) < 0.4

@@ -6,6 +6,7 @@ below: continuation counts for the suffixes, and totals for the contexts. Tasks
 shuffle and shards go by the whole n-gram, so no word or passage, however common, makes one larger.
 """
 
+import json
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -101,6 +102,15 @@ class LanguageModel:
     discounts: np.ndarray
     root: np.ndarray
 
+    @classmethod
+    def open(cls, folder: str) -> "LanguageModel":
+        """The model that `train_language_model` stored in `folder`."""
+        with open_file(f"{folder}/model.json") as file:
+            saved = json.loads(file.read())
+        vocabulary = Vocabulary(pa.array(saved["words"], pa.string()), saved["unknown_words"])
+        files, discounts = ShardFiles(str(folder), saved["shards"]), np.array(saved["discounts"])
+        return cls(len(discounts), vocabulary, files, discounts, np.array(saved["root"]))
+
 
 def tokens_of(texts: pa.Array) -> Words:
     """Words in lower case, and runs of punctuation."""
@@ -110,17 +120,17 @@ def tokens_of(texts: pa.Array) -> Words:
 def train_language_model(
     trusted: DataFrame, folder: str, order: int = ORDER, max_words: int = MAX_WORDS
 ) -> LanguageModel:
-    """Train on every `text` of `trusted`, and store the counts in a new or empty shared `folder`.
+    """Train on every `text` of `trusted`, and store the model in a new or empty shared `folder`.
 
     The vocabulary is the commonest words: at most `max_words`, and few enough that `order` ids fit
     in 63 bits. Words of equal frequency are in or out together. Null and blank texts add only an
     end of text, and repeated rows count each time. Without rows, all tokens are equally likely.
     """
     spark = trusted.sparkSession
-    texts = trusted.select("text")
+    texts, location = trusted.select("text"), new_folder(spark, folder)
     with freeing_shuffles(spark):
         vocabulary, tokens = _vocabulary(texts, min(max_words, 2 ** (63 // order) - FIRST_WORD))
-        files = ShardFiles(str(new_folder(spark, folder)), _shard_count(trusted, tokens))
+        files = ShardFiles(str(location), _shard_count(trusted, tokens))
         shared = spark.sparkContext.broadcast(vocabulary)
 
         def longest_ngrams(rows: pa.RecordBatch) -> Columns:
@@ -139,9 +149,15 @@ def train_language_model(
         release(partial)
 
     once, twice, *more, summed = tallies[0]
-    discounts = np.array([estimate_discounts(*tally[:4]) for tally in tallies])
-    root = np.array([summed, once, twice, sum(more)])
-    return LanguageModel(order, vocabulary, files, discounts, root)
+    saved = {
+        "shards": files.shards,
+        "discounts": [estimate_discounts(*tally[:4]) for tally in tallies],
+        "root": [summed, once, twice, sum(more)],
+        "unknown_words": vocabulary.unknown_words,
+        "words": vocabulary.words.to_pylist(),
+    }
+    (location / "model.json").create_text(json.dumps(saved))
+    return LanguageModel.open(str(location))
 
 
 def estimate_discounts(*having: int) -> tuple[float, ...]:

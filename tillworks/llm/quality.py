@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import is_true
@@ -36,34 +36,45 @@ DOCUMENTS_PER_PASS = 25_000
 # A message's `length` is that of the n-grams in it, or one of these for what a slice carries along.
 _LABELS, _IDS = -1, 0
 _MESSAGES = "slice binary, shard int, length int, block binary"
-_LABEL_SCHEMA = pa.schema([("doc_id", pa.int64()), ("lang", pa.string())])
+_LABEL_SCHEMA = pa.schema({"doc_id": pa.int64(), "lang": pa.string(), "trained_on": pa.bool_()})
 
 
 def classify_quality(
-    docs: DataFrame, model: LanguageModel, keep_quantile: float = KEEP_QUANTILE
+    docs: DataFrame,
+    model: LanguageModel,
+    trained_on: Column | bool = False,
+    keep_quantile: float = KEEP_QUANTILE,
 ) -> DataFrame:
     """`perplexities`, with each language's `threshold` and whether to `keep` the document.
 
     The threshold is the exact `keep_quantile` of the language's perplexities, and documents that
     tie with it are kept. A null lang is a language of its own. Texts without tokens are not kept.
     """
-    scored = materialize(perplexities(docs, model))
+    scored = materialize(perplexities(docs, model, trained_on))
     share = {"threshold": Fraction(keep_quantile).limit_denominator(1_000_000)}
     thresholds = materialize(exact_quantiles(scored, ["lang"], "perplexity", share))
     keep = is_true(F.col("perplexity") <= F.col("threshold"))
     return skew_join(scored, thresholds, ["lang"], "left").withColumn("keep", keep)
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, passes: int | None = None) -> DataFrame:
+def perplexities(
+    docs: DataFrame,
+    model: LanguageModel,
+    trained_on: Column | bool = False,
+    passes: int | None = None,
+) -> DataFrame:
     """One row (doc_id, lang, n_tokens, perplexity) for each row (doc_id, text, lang).
 
     The perplexity is over all tokens and the end of the text. It is null for a null or blank text.
     Rows are scored on their own, whatever their ids, and other columns are ignored. Documents are
     scored in `passes` parts, which divides the shuffle space needed and changes no result.
+
+    `trained_on` marks the rows that the model has counted. Each of their tokens is predicted with
+    its own occurrence left out, or the model would know them by heart and skew every quantile.
     """
     spark = docs.sparkSession
     scorer = _Scorer(spark.sparkContext.broadcast(model))
-    rows = docs.select("doc_id", "lang", "text")
+    rows = docs.select("doc_id", "lang", "text", is_true(F.lit(trained_on)).alias("trained_on"))
     passes = passes or min(rows.count() // DOCUMENTS_PER_PASS + 1, MAX_PASSES)
 
     def score_part(part: int) -> DataFrame:
@@ -128,28 +139,43 @@ class _Scorer:
             ids = counts.unpack(blocks[_IDS])[0]
             ends = np.flatnonzero(ids[ids != START] == END)
             predictions = np.diff(ends, prepend=-1)
-            logs = np.add.reduceat(np.log(self._chances(ids, blocks)), ends - predictions + 1)
-            perplexity = pa.array(np.exp(-logs / predictions), mask=predictions == 1)
             labels = pa.ipc.read_record_batch(pa.py_buffer(blocks[_LABELS]), _LABEL_SCHEMA)
-            yield from [(*labels.columns, predictions - 1, perplexity)] * copies
-
-    def _chances(self, ids: np.ndarray, blocks: dict) -> np.ndarray:
-        """The probability of each token, interpolated from the uniform distribution upwards."""
+            counted = np.repeat(labels["trained_on"].to_numpy(zero_copy_only=False), predictions)
+            logs = np.log(self._chances(ids, blocks, counted))
+            means = np.add.reduceat(logs, ends - predictions + 1) / predictions
+            perplexity = pa.array(np.exp(-means), mask=predictions == 1)
+            yield from [(labels["doc_id"], labels["lang"], predictions - 1, perplexity)] * copies
+
+    def _chances(self, ids: np.ndarray, blocks: dict, left_out: np.ndarray) -> np.ndarray:
+        """The probability of each token. Each order passes what its discounts set aside down."""
         model = self._model.value
         predicted = np.flatnonzero(ids != START)
-        chances = np.full(len(predicted), 1 / (len(model.vocabulary.words) + 2))
-        as_context, context_of = model.root[:, None], np.zeros_like(predicted)
-        for length, discounts in enumerate(model.discounts, 1):
+
+        def answers(length: int) -> tuple[np.ndarray, np.ndarray]:
+            """The counts of the n-grams of `length`, and the column there of each position."""
+            if not length:
+                return np.append(0, model.root)[:, None], np.zeros_like(ids)
             keys, key_at = np.unique(model.vocabulary.keys(ids, length), return_inverse=True)
             parts = list(counts.by_shard(keys, model.files.shards))
             found = np.hstack([counts.unpack(blocks[length, shard]) for shard, _ in parts])
             column_of = np.empty(len(keys), np.int64)
             column_of[np.concatenate([own for _, own in parts])] = np.arange(len(keys))
-
-            seen = found[0, column_of[key_at[predicted]]]
-            discounted = seen - np.append(0, discounts)[np.minimum(seen, 3)]
-            total, set_aside = as_context[0, context_of], (discounts @ as_context[1:])[context_of]
-            mixed = (discounted + set_aside * chances) / np.maximum(total, 1)
-            chances = np.where(total > 0, mixed, chances)
-            as_context, context_of = found[1:], column_of[key_at[predicted - 1]]
+            return found, column_of[key_at]
+
+        chances, passed_down = np.zeros(len(predicted)), np.ones(len(predicted))
+        found, column = answers(model.order)
+        for length in range(model.order, 0, -1):
+            stored = found[0].take(column[predicted])
+            found, column = answers(length - 1)
+            context, discounts = column[predicted - 1], np.append(0, model.discounts[length - 1])
+            left_out = left_out & (stored > 0)
+            seen, total = stored - left_out, found[1].take(context) - left_out
+            discount, as_stored = (discounts.take(count, mode="clip") for count in (seen, stored))
+            set_aside = (discounts[1:] @ found[2:]).take(context) - as_stored + discount
+            share = passed_down / np.maximum(total, 1)
+            chances += share * (seen - discount)
+            passed_down = np.where(total > 0, share * set_aside, passed_down)
+            # The order below counts distinct n-grams, so it changes only if this one is gone.
+            left_out &= seen == 0
+        chances += passed_down / (len(model.vocabulary.words) + 2)
         return chances / np.where(ids[predicted] == UNKNOWN, model.vocabulary.unknown_words, 1)

@@ -132,11 +132,13 @@ def perplexity_quality(
     spark: SparkSession, corpus_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rate all documents under a trigram model of all those that are labelled as good."""
-    docs = read_documents(spark, corpus_dir)
-    good = read_table(spark, corpus_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = join_by_id(docs, good.dropna(), "left_semi")
-    model = train_language_model(trusted, output_folder(spark, output_dir, "language-model"))
-    return classify_quality(docs, model)
+    labels = read_table(spark, corpus_dir, "labels").dropna(subset="doc_id")
+    good = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted"))
+    texts = read_documents(spark, corpus_dir).select("doc_id", "lang", "text")
+    docs = join_by_id(texts, good.distinct(), "left")
+    folder = output_folder(spark, output_dir, "language-model")
+    model = train_language_model(docs.where("trusted"), folder)
+    return classify_quality(docs, model, trained_on=F.col("trusted"))
 
 
 def language_predictions(spark: SparkSession, corpus_dir: str) -> DataFrame:
