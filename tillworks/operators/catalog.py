@@ -176,17 +176,18 @@ def manufacturer_name_search(store: Store) -> DataFrame:
         F.col("manufacturer_id").alias("mentioned_id"),
         search_key("manufacturer_name").alias("wanted"),
     ).where(F.col("wanted") != "")
-    shortest = wanted.agg(F.min(F.length("wanted"))).first()[0]
-    width = min(shortest or ANCHOR_LENGTH, ANCHOR_LENGTH)
+    wanted = wanted.withColumn("anchor", F.left("wanted", F.lit(ANCHOR_LENGTH)))
+    widths = [width for (width,) in wanted.select(F.length("anchor")).distinct().collect()]
 
-    substrings = F.regexp_extract_all("name", F.lit(f"(?s)(?=(.{{{width}}}))."))
+    patterns = (F.lit(f"(?s)(?=(.{{{width}}})).") for width in widths or [ANCHOR_LENGTH])
+    substrings = F.concat(*(F.regexp_extract_all("name", pattern) for pattern in patterns))
     anchors = (
         store.products.where(F.isnotnull("article"))
         .select("article", "manufacturer_id", F.lower("product_name").alias("name"))
         .withColumn("anchor", F.explode(F.array_distinct(substrings)))
     )
     return (
-        anchors.join(wanted.withColumn("anchor", F.left("wanted", F.lit(width))), "anchor")
+        anchors.join(wanted, "anchor")
         .where(F.col("name").contains(F.col("wanted")))
         .select(
             "article",
