@@ -9,7 +9,7 @@ from tillworks.functions.dates import seconds, start_of_hour, time_slot
 from tillworks.operators.audit import SESSION_GAP_SECONDS, editor_sessions
 from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import StoredTable
-from tillworks.streaming.runner import start
+from tillworks.streaming.runner import first_sightings, start
 
 HOURS = "hours"
 SESSIONS = "sessions"
@@ -23,11 +23,10 @@ def maintain_audit_activity(
     timed = logs.where(F.isnotnull("action_time")).withColumn(
         "hour_start", start_of_hour("action_time")
     )
-    # A stream cannot count distinct values, but it can count their first sightings.
-    first_sightings = timed.where(F.isnotnull("article")).select(*key, "article").dropDuplicates()
+    new_articles = first_sightings(timed.where(F.isnotnull("article")), [*key, "article"], "log_id")
     running = (
         timed.select(*key, is_person("user_name").alias("is_named"))
-        .unionByName(first_sightings, allowMissingColumns=True)
+        .unionByName(new_articles, allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.count("is_named").alias("entry_count"),

@@ -1,9 +1,10 @@
 """Reading a table's files as a stream, and handing a stream to a job batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillworks.functions.frames import union_all
@@ -12,9 +13,11 @@ from tillworks.sources.schema import Table
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.store import Store
 
-# Bounds a batch, and with it the rows of one hot key that a state partition gets at a time.
 MAX_BYTES_PER_BATCH = 8 << 30
 
+# The repeats of one key are thinned out in this many tasks before they meet in one.
+SALTS = 64
+
 # State is never evicted, so it is kept on disk, and each batch uploads only what it changed.
 # A session's own values take precedence.
 STATE_SETTINGS = {
@@ -44,6 +47,12 @@ def read_stream(store: Store, table: Table, files_per_batch: int | None = None)
     return union_all(streams)
 
 
+def first_sightings(stream: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """Each `key` once. A stream cannot count distinct values, but it can count these."""
+    salted = stream.select(*key, F.pmod(F.xxhash64(row_id), F.lit(SALTS)).alias("salt"))
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
+
+
 def start(
     stream: DataFrame,
     folder: str,

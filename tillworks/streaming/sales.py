@@ -11,7 +11,7 @@ from tillworks.sources.schema import ORDERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store, with_dates
 from tillworks.sources.tables import StoredTable, keyed_table
-from tillworks.streaming.runner import start
+from tillworks.streaming.runner import first_sightings, start
 
 LEADERBOARD = "leaderboard"
 CLIENTS = "clients"
@@ -39,12 +39,11 @@ def maintain_leaderboard(
         "revenue decimal(38,2), order_count bigint"
     )
 
-    # A stream cannot count distinct values, but it can count their first sightings.
-    first_sightings = lines.select("article", "order_id").dropna().dropDuplicates()
+    new_orders = first_sightings(lines, ["article", "order_id"], "order_item_id").dropna()
     running = (
         lines.select("article", "quantity")
         .dropna()
-        .unionByName(first_sightings, allowMissingColumns=True)
+        .unionByName(new_orders, allowMissingColumns=True)
         .groupBy("article")
         .agg(F.sum("quantity").alias("units"), F.count("order_id").alias("order_count"))
     )
