@@ -2,8 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the labels and the
 benchmark. All stages but the last return rows of `docs`, with their columns.
+
+    spark-submit corpus_pipeline.py <corpus folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from tillworks.llm.queries import PACKING_TOKENIZER
 from tillworks.llm.secret_scan import label_credentials, learn_formats, redact_secrets
 from tillworks.llm.tokens import tokenizer_file
 from tillworks.llm.toxicity import drop_toxic, fit_toxicity
+from tillworks.session import build_session
 from tillworks.sources.scratch import output_folder, scratch_scope
 
 
@@ -69,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("corpus_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.corpus_dir, options.output_dir)
