@@ -1,6 +1,6 @@
 """Reading a corpus, and picking documents from it without shuffling their texts needlessly."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.scaling.joins import skew_join
@@ -35,6 +35,23 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return skew_join(docs, F.broadcast(facts) if few else facts, ["doc_id"], how)
 
 
+def sample_per_group(rows: DataFrame, group: str, count: int) -> DataFrame:
+    """Of each group, the `count` distinct rows with the lowest hash, which is added as `draw`.
+
+    Rows too high to be among them are left out first, so no large group is gathered in one task.
+    """
+    drawn = materialize(rows.distinct().withColumn("draw", F.xxhash64(*rows.columns)))
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
+    return (
+        skew_join(drawn, drawn.groupBy(group).count(), [group], "left")
+        .where(expected_place <= count + 10 * count**0.5 + 50)
+        .withColumn("place", place)
+        .where(F.col("place") <= count)
+        .select(drawn.columns)
+    )
+
+
 def fold(folds: int) -> Column:
     """The cross-validation fold of a document: the CRC-32 of its id as text, modulo `folds`."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -9,11 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import list_column, mix, offsets_of, owners_of
-from tillworks.llm.corpus import join_by_id
+from tillworks.llm.corpus import join_by_id, sample_per_group
 from tillworks.llm.crf import ChainModel, Features, Sequences, fit_chain
 from tillworks.llm.tasks import SLICE_BYTES, Columns, map_texts, text_function
 from tillworks.llm.words import Words
@@ -98,14 +98,12 @@ def fit_language_tagger(
     any word there is not learned. With no language at all, every text is UNDETERMINED.
     """
     labelled = docs.select("doc_id", "text", "lang").dropna()
-    ids = docs.select("doc_id", "lang").dropna().distinct()
-    picked = _first_per_language(ids, F.xxhash64("doc_id"), documents_per_language)
     with scratch_scope():
+        picked = sample_per_group(labelled.drop("text"), "lang", documents_per_language)
         sample = join_by_id(labelled, picked.select("doc_id").distinct(), "left_semi")
         passages = materialize(map_texts(sample, _passages, "lang string, words array<string>"))
         lexicon = _lexicon(passages, max_lexicon_words)
-        drawn = passages.distinct().withColumn("draw", F.xxhash64("lang", "words"))
-        chosen = _first_per_language(drawn, F.col("draw"), passages_per_language).toArrow()
+        chosen = sample_per_group(passages, "lang", passages_per_language).toArrow()
 
     languages = sorted(chosen["lang"].unique().to_pylist())
     batches = chosen.sort_by("draw").combine_chunks().to_batches(PASSAGES_PER_BATCH)
@@ -129,11 +127,6 @@ def identify_language(docs: DataFrame, tagger: LanguageTagger) -> DataFrame:
     return docs.withColumn("language", tag("text"))
 
 
-def _first_per_language(rows: DataFrame, order: Column, count: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(order))
-    return rows.withColumn("place", place).where(F.col("place") <= count).drop("place")
-
-
 def _passages(rows: pa.RecordBatch) -> Columns:
     """Cut whole texts into passages, at pseudo-random words that depend on the text alone."""
     words = Words.of_letters(rows["text"])

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.automata import Automaton, infer_automaton
+from tillworks.llm.corpus import sample_per_group
 from tillworks.llm.tasks import Columns, map_texts, text_function
 
 # The kinds of span, in the order in which spans with the same start are listed.
@@ -107,16 +108,10 @@ def learn_formats(
     `max_example_length` characters. Null and empty values are skipped. Without any example there
     is no format, and only the patterns find secrets.
     """
-    by_hash = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    sample = (
-        credentials.select("kind", "value")
-        .where(F.isnotnull("kind") & F.length("value").between(1, max_example_length))
-        .distinct()
-        .withColumn("place", F.row_number().over(by_hash))
-        .where(F.col("place") <= examples_per_kind)
-        .groupBy("kind")
-        .agg(F.collect_list("value"))
-    )
+    usable = F.isnotnull("kind") & F.length("value").between(1, max_example_length)
+    examples = credentials.select("kind", "value").where(usable)
+    by_kind = sample_per_group(examples, "kind", examples_per_kind).groupBy("kind")
+    sample = by_kind.agg(F.collect_list("value"))
     formats = {kind: infer_automaton(values) for kind, values in sample.collect()}
     return SecretFormats(formats, formats.pop(ORDINARY, infer_automaton([])), min_log_odds)
 
