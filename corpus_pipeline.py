@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, with the operators of `tillworks.llm`.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the corpus folder with the labels and the
-benchmark. All stages but the last return rows of `docs`, with their columns.
+benchmark. All stages but the last return rows of `docs` with all their columns, whatever those are
+named. Texts of any length count in full, and an empty table gives an empty one.
 
     spark-submit corpus_pipeline.py <corpus folder> <output folder>
 """
@@ -24,28 +25,47 @@ from tillworks.sources.scratch import output_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the corpus folder's labelled examples vote toxic."""
+    """Drop the documents that the corpus folder's labelled examples vote toxic.
+
+    Each row is judged by its text alone, and a score of exactly a half is toxic. Null and empty
+    texts fare as texts without any telling word do. Without toxic examples, all rows stay.
+    """
     examples, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return drop_toxic(docs, fit_toxicity(examples, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the lowest id."""
+    """Of each group of copies and near copies, keep the document with the lowest id.
+
+    Null and blank texts are copies of nothing, and rows without an id stay. Rows with the same id
+    are one document, and stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark.
+
+    Null and empty texts, on either side, match nothing. Rows with the same id, null included, stay
+    or go together. With an empty benchmark, all rows stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Redact credentials, by patterns and by the formats learned from these documents."""
+    """Redact credentials, by patterns and by the formats learned from these documents.
+
+    Every row stays. One without a secret, such as a null text, is not changed in any column.
+    """
     return redact_secrets(docs, learn_formats(label_credentials(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece, with its ids, a place in a sequence."""
+    """Tokenize the documents, and give each piece, with its ids, a place in a sequence.
+
+    Every row is packed, also if it is repeated or has no id. A null or empty text is one end id.
+    Pieces of equal length are placed in the order of their ids. Other columns are left behind.
+    """
     pieces = pack_pieces(cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
     place = ["sequence_id", "offset"]
     checksum = F.crc32("ids").alias("ids_crc32")
