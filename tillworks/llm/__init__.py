@@ -2,4 +2,7 @@
 
 Operators take DataFrames of documents with the columns `doc_id` (bigint) and `text`. `queries`
 applies each of them to a folder of tables. Nothing else in the library depends on this package.
+
+Every operator takes texts of any length in full, and gives no rows for an empty table. Its own
+docstring says what becomes of nulls, ties, repeated rows and other columns.
 """

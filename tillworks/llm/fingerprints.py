@@ -20,7 +20,11 @@ SECTION_ENDS_BELOW = "2"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """One row (doc_id, tree) per row of `docs`, whatever its id; see `merkle_tree`."""
+    """One row (doc_id, tree) per row of `docs`, with the `merkle_tree` of its whole text.
+
+    Rows with null or repeated ids are kept, and equal texts get equal trees. Other columns are
+    ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", merkle_tree("text").alias("tree"))
 
 
