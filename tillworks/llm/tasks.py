@@ -21,6 +21,7 @@ from tillworks.sources.scratch import shared_folder
 
 # The working memory of a task is some tens of times this, or of its longest text.
 SLICE_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[object]
 
@@ -37,10 +38,14 @@ def text_function(
 
     The result is a struct with the DDL `fields`. Null texts reach `compute` as empty ones.
     """
-    ship_package(spark)
+    _prepare(spark)
     result_type = StructType.fromDDL(fields)
     schema = to_arrow_schema(result_type)
 
+    def of_partition(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(of_batch, batches)
+        pa.default_memory_pool().release_unused()
+
     def of_batch(texts: pa.Array) -> pa.Array:
         parts = [
             pa.record_batch(list(compute(texts[first:end])), schema=schema).to_struct_array()
@@ -48,7 +53,7 @@ def text_function(
         ]
         return pa.chunked_array(parts, pa.struct(schema)).combine_chunks()
 
-    function = F.arrow_udf(of_batch, result_type)
+    function = F.arrow_udf(of_partition, result_type)
     return lambda text: function(F.coalesce(text, F.lit("")))
 
 
@@ -69,13 +74,14 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of the DDL `fields`."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def of_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             if len(columns) and len(columns[0]):
                 yield pa.record_batch(list(columns), schema=schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(of_partition, fields)
 
@@ -100,7 +106,17 @@ def runs_of(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return pairwise([0, *changes, len(values)] if len(values) else [])
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send Python about one slice at a time.
+
+    An executor holds several copies of each batch outside its heap, where nothing can spill.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this library when it runs from a checkout that they do not have."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
