@@ -1,7 +1,7 @@
 """Training an interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
 All n-grams of all training texts are counted, and none is pruned. One shuffle per order sums the
-counts of each shard and stores them. From those, its tasks derive partial counts for the order
+counts of each shard and stores them. The stored shards then yield the partial counts of the order
 below: continuation counts for the suffixes, and totals for the contexts. Tasks sum before they
 shuffle and shards go by the whole n-gram, so no word or passage, however common, makes one larger.
 """
@@ -14,7 +14,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm import ngram_shards as counts
@@ -38,9 +38,10 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # A run of anything but letters and digits is a token of its own.
 _PUNCTUATION = r"[^\pL\pM\pN]+"
 
-# `tally` holds how many n-grams of a shard have a count of 1, 2, 3, 4 or more, and their sum.
-_PARTIAL_COUNTS = "shard int, block binary, tally array<long>"
-_TALLIES = 6
+_PARTIAL_COUNTS = "shard int, block binary"
+
+# How many n-grams have each count, and the sum of their counts.
+_TALLY = "once long, twice long, thrice long, four_times long, more long, total long"
 
 
 @dataclass(frozen=True)
@@ -140,13 +141,8 @@ def train_language_model(
 
         partial, tallies = map_texts(texts, longest_ngrams, _PARTIAL_COUNTS), []
         for length in range(order, 0, -1):
-            lower = materialize(_sum_shards(partial, files, length, vocabulary.bits))
-            sums = lower.agg(*(F.zeroifnull(F.sum(F.col("tally")[n])) for n in range(_TALLIES)))
-            tallies.insert(0, list(sums.first()))
-            if length < order:
-                release(partial)
-            partial = lower
-        release(partial)
+            tallies.insert(0, _store_sums(partial, files, length))
+            partial = _counts_below(spark, files, length, vocabulary.bits)
 
     once, twice, *more, summed = tallies[0]
     saved = {
@@ -200,23 +196,37 @@ def _vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int]:
     return Vocabulary(ranked, int(having[left_out].sum()) + 1), int(uses @ having)
 
 
-def _sum_shards(partial: DataFrame, files: ShardFiles, length: int, bits: int) -> DataFrame:
-    """Store the n-grams of `length`; return their tallies and the partial counts below them."""
+def _store_sums(partial: DataFrame, files: ShardFiles, length: int) -> list[int]:
+    """Add up and store the n-grams of `length`, and return their tally."""
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, rows in groupby(each_row(batches), itemgetter(0)):
             tables = (counts.unpack_sorted(block) for _, block in rows if block)
             table = counts.summed(_or_empty(tables))
             files.write(length, shard, table)
-            having = np.bincount(np.minimum(table[COUNT], _TALLIES - 1), minlength=_TALLIES)[1:]
-            yield [shard], [None], [[*having, table[COUNT].sum()]]
-            if length > 1:
-                yield _blocks(counts.summed(_lower_counts(table, length, bits)), files.shards)
+            having = np.bincount(np.minimum(table[COUNT], 5), minlength=6)[1:]
+            yield np.append(having, table[COUNT].sum())[:, None]
 
     # Shards without n-grams get a file too, so that a missing file always means damage.
-    every_shard = partial.sparkSession.range(files.shards).selectExpr("int(id)", "NULL")
-    rows = partial.select("shard", "block").union(every_shard)
-    return map_batches(in_shard_order(rows), of_task, _PARTIAL_COUNTS)
+    rows = partial.unionByName(_every_shard(partial.sparkSession, files), allowMissingColumns=True)
+    tallies = materialize(map_batches(in_shard_order(rows), of_task, _TALLY))
+    return list(tallies.groupBy().sum().first())
+
+
+def _counts_below(spark: SparkSession, files: ShardFiles, length: int, bits: int) -> DataFrame:
+    """The partial counts that the stored n-grams of `length` give to those one word shorter."""
+
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for (shard,) in each_row(batches):
+            lower = _lower_counts(files.read(length, shard), length, bits)
+            yield _blocks(counts.summed(lower), files.shards)
+
+    return map_batches(_every_shard(spark, files), of_task, _PARTIAL_COUNTS)
+
+
+def _every_shard(spark: SparkSession, files: ShardFiles) -> DataFrame:
+    numbers = spark.range(files.shards, numPartitions=shuffle_partitions(spark))
+    return numbers.select(F.col("id").cast("int").alias("shard"))
 
 
 def _or_empty(tables: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -233,4 +243,4 @@ def _lower_counts(table: np.ndarray, length: int, bits: int) -> Iterator[np.ndar
 
 def _blocks(table: np.ndarray, shards: int) -> Columns:
     parts = counts.by_shard(table[KEY], shards)
-    return list(zip(*((shard, counts.pack_sorted(table[:, own]), None) for shard, own in parts)))
+    return list(zip(*((shard, counts.pack_sorted(table[:, own])) for shard, own in parts)))

@@ -25,7 +25,7 @@ def pack(table: np.ndarray) -> bytes:
     """Compress rows of non-negative integers, by bytes of equal significance."""
     widths = [(int(row.max(initial=1)).bit_length() + 7) // 8 for row in table]
     digits = np.ascontiguousarray(table, "<i8").view(np.uint8).reshape(*table.shape, 8)
-    planes = (row[:, :width].T.tobytes() for row, width in zip(digits, widths))
+    planes = (np.ascontiguousarray(row[:, :width].T) for row, width in zip(digits, widths))
     return bytes([len(widths), *widths]) + zstandard.compress(b"".join(planes), 1)
 
 
@@ -78,9 +78,17 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return table[1:].take(places, axis=1) * (table[KEY, places] == keys)
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """`argsort`. If there is room, the places ride in the keys, as a plain sort is much faster."""
+    place_bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(keys)
+    return np.sort((keys << place_bits) | np.arange(len(keys))) & ((1 << place_bits) - 1)
+
+
 def _merged(tables: list[np.ndarray]) -> np.ndarray:
     keys = np.concatenate([table[KEY] for table in tables])
-    order = np.argsort(keys)
+    order = sorting_order(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     merged = np.empty((len(tables[0]), len(firsts)), np.int64)
     merged[KEY] = keys[order[firsts]]

@@ -30,8 +30,8 @@ from tillworks.sources.scratch import freeing_shuffles, materialize
 KEEP_QUANTILE = 0.9
 
 # The join shuffles several times the stored size of the texts, so a large corpus takes turns.
-MAX_PASSES = 8
-DOCUMENTS_PER_PASS = 25_000
+MAX_PASSES = 5
+DOCUMENTS_PER_PASS = 40_000
 
 # A message's `length` is that of the n-grams in it, or one of these for what a slice carries along.
 _LABELS, _IDS = -1, 0
@@ -155,7 +155,7 @@ class _Scorer:
             """The counts of the n-grams of `length`, and the column there of each position."""
             if not length:
                 return np.append(0, model.root)[:, None], np.zeros_like(ids)
-            keys, key_at = np.unique(model.vocabulary.keys(ids, length), return_inverse=True)
+            keys, key_at = _distinct(model.vocabulary.keys(ids, length))
             parts = list(counts.by_shard(keys, model.files.shards))
             found = np.hstack([counts.unpack(blocks[length, shard]) for shard, _ in parts])
             column_of = np.empty(len(keys), np.int64)
@@ -179,3 +179,12 @@ class _Scorer:
             left_out &= seen == 0
         chances += passed_down / (len(model.vocabulary.words) + 2)
         return chances / np.where(ids[predicted] == UNKNOWN, model.vocabulary.unknown_words, 1)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each key among them."""
+    order = counts.sorting_order(keys)
+    in_order, places = keys[order], np.empty_like(order)
+    is_new = np.diff(in_order, prepend=-1) > 0
+    places[order] = np.cumsum(is_new) - 1
+    return in_order[is_new], places
