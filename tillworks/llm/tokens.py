@@ -16,7 +16,8 @@ from tillworks.llm.tasks import slices_of
 
 ID_TYPE = np.dtype("<u4")
 
-MAX_CACHE_BYTES = 64 << 20
+MAX_CACHE_BYTES = 16 << 20
+TEXT_BYTES_AT_ONCE = 3 << 19
 BYTES_PER_CALL = 32 << 10
 
 PUNCTUATION = '!"#$%&()*,.:;?'
@@ -41,8 +42,12 @@ class SharedTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text without added special tokens, then `end_id`, as a ragged array."""
-        ids, offsets = _encoder(self._definition.value).encode(texts)
-        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        encoder, parts, lengths = _encoder(self._definition.value), [], []
+        for first, end in slices_of(pc.binary_length(texts).to_numpy(), TEXT_BYTES_AT_ONCE):
+            ids, offsets = encoder.encode(texts[first:end])
+            parts.append(np.insert(ids, offsets[1:], end_id))
+            lengths.append(np.diff(offsets) + 1)
+        return np.concatenate(parts), offsets_of(np.concatenate(lengths))
 
 
 class CachingEncoder:
