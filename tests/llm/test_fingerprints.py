@@ -16,16 +16,18 @@ def root_of(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        leaf = digest("paragraph", paragraph)[:32]
-        sections[-1] += leaf
-        if not paragraph or leaf[0] in "01":
+        clauses = re.split("(?<=[.,;:!?] )|(?<=[。，、；：！？])", paragraph)
+        node = digest("paragraph", "".join(digest("clause", clause)[:32] for clause in clauses))
+        sections[-1] += node[:32]
+        if not paragraph or node[0] in "01":
             sections.append("")
-    return digest("root", "".join(digest("section", leaves)[:32] for leaves in sections if leaves))
+    return digest("root", "".join(digest("section", nodes)[:32] for nodes in sections if nodes))
 
 
 def test_roots_equal_a_plain_computation_without_python_in_the_plan(spark, capsys):
-    long = "\n".join(map(str, range(100_000)))
-    rows = [*enumerate([*ODD_TEXTS, "\n", "a\nb", "b\na", "a\nb\n", long]), *[(None, "x")] * 2]
+    long = [separator.join(map(str, range(100_000))) for separator in ("\n", ", ")]
+    alike = ["\n", "a\nb", "b\na", "a\nb\n", "a. b", "a. \nb", "a. ", "a.", "$0, \\1。😀，x"]
+    rows = [*enumerate([*ODD_TEXTS, *alike, *long]), *[(None, "x")] * 2]
     docs = with_clashing_columns(documents(spark, rows))
     roots = fingerprint_documents(docs).select("doc_id", "tree.root")
     found = rows_of(roots)
@@ -41,6 +43,13 @@ def test_likeness_is_the_share_of_text_in_common_paragraphs(spark):
     assert found == pytest.approx({0: 1, 1: 1, 2: 0, 3: 2 * 4 / (6 + 10)})
 
 
+def test_a_small_edit_leaves_most_of_a_long_paragraph_alike(spark):
+    text, edited = (". ".join([*PARAGRAPHS[:99], word, *PARAGRAPHS[99:]]) for word in ("a", "b"))
+    pair = documents(spark, [(0, text, edited)], ["other"])
+    [(found,)] = rows_of(pair, likeness(merkle_tree("text"), merkle_tree("other")))
+    assert found == pytest.approx(1 - len("a. ") / (len(text) + 1))
+
+
 def test_an_insertion_leaves_all_other_sections_as_they_were(spark):
     texts = ["\n".join(PARAGRAPHS), "\n".join(["new", *PARAGRAPHS])]
     (old,), (new,) = rows_of(fingerprint_documents(documents(spark, texts)), "tree.sections.hash")
@@ -66,6 +75,19 @@ def test_differing_branches_lead_to_the_edited_paragraphs(spark):
     )
 
 
+def test_edits_narrow_down_to_clauses(spark):
+    texts = {
+        "removed": "Same line.\n\né😀 stays, this goes; that stays. Old end\nLast, line",
+        "added": "Same line.\n\né😀 stays, that stays. 新，New end\nLast, line",
+    }
+    before, after = (fingerprint_documents(documents(spark, [text])) for text in texts.values())
+    edits = rows_of(locate_edits(before, after, by_clause=True), "change", "start", "end")
+    assert_same_rows(
+        [(change, texts[change][start:end]) for change, start, end in edits],
+        [("removed", "this goes; "), ("removed", "Old end"), ("added", "新，"), ("added", "New end")],
+    )
+
+
 def test_an_empty_table_has_no_trees_and_no_edits(spark):
     trees = fingerprint_documents(documents(spark, []))
     assert rows_of(trees) == rows_of(locate_edits(trees, trees)) == []

@@ -1,8 +1,9 @@
 """Merkle fingerprints of documents, in built-in column functions alone.
 
-The leaves are a text's paragraphs, which line feeds separate. A section is a run of paragraphs and
-hashes their hashes, and the root hashes those of the sections. So equal roots mean equal texts, and
-only the sections that differ need be opened to find an edit.
+Line feeds separate a text's paragraphs, and a section is a run of paragraphs. The leaves are the
+clauses of each paragraph, so that a small edit leaves most of a long paragraph recognisable. Every
+node hashes the hashes of its children. So equal roots mean equal texts, and only the branches that
+differ need be opened to find an edit.
 
 A section ends after a blank paragraph, or after one whose hash starts with 0 or 1. These ends
 depend on content and not on position, so an inserted paragraph leaves later sections as they were.
@@ -18,6 +19,9 @@ from tillworks.llm.expressions import let, total
 NODE_HEX_DIGITS = 32
 SECTION_ENDS_BELOW = "2"
 
+# A clause ends with punctuation and a space, or with a full-width mark, which needs no space.
+CLAUSE_END = r"[.,;:!?] |[。，、；：！？]"
+
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """One row (doc_id, tree) per row of `docs`, with the `merkle_tree` of its whole text.
@@ -29,28 +33,25 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
 
 def merkle_tree(text: ColumnOrName) -> Column:
-    """The struct (root, sections: [(hash, paragraphs: [(hash, length)])]) of a whole text.
+    """The struct (root, sections) of a whole text.
 
-    A paragraph's length counts its code points and one for its line end. A null text has the tree
-    of the empty one, which is a single empty paragraph. The work is linear in the text.
+    Sections hold `paragraphs`, and those hold `clauses`. Each of these nodes has a `hash` and a
+    `length` in code points, where every paragraph counts a line end. A null text has the tree of
+    the empty one, which is a single empty paragraph. The work is linear in the text.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        digest = _node_hash("paragraph", paragraph)
-        return F.struct(digest.alias("hash"), (F.length(paragraph) + 1).alias("length"))
-
     def with_root(sections: Column) -> Column:
         root = F.sha2(F.concat(F.lit("root:"), F.array_join(sections["hash"], "")), 256)
         return F.struct(root.alias("root"), sections.alias("sections"))
 
     paragraphs = F.split(F.coalesce(as_column(text), F.lit("")), "\n")
-    return let(let(F.transform(paragraphs, leaf), _sections), with_root)
+    return let(let(F.transform(paragraphs, _paragraph), _sections), with_root)
 
 
 def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
-    """How alike two trees are, from 0 to 1: the share of their text in paragraphs that both have.
+    """How alike two trees are, from 0 to 1: the share of their text in clauses that both have.
 
-    A paragraph that a text repeats counts once, and order does not count.
+    A clause that a text repeats counts once, and order does not count.
     """
 
     def leaves(tree: Column) -> Column:
@@ -58,7 +59,8 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
         def spelled(leaf: Column) -> Column:
             return F.concat(leaf["hash"], leaf["length"].cast("string"))
 
-        return F.array_distinct(F.transform(F.flatten(tree["sections"]["paragraphs"]), spelled))
+        clauses = F.flatten(F.flatten(tree["sections"]["paragraphs"])["clauses"])
+        return F.array_distinct(F.transform(clauses, spelled))
 
     def weight(spelled: Column) -> Column:
         length_at = F.lit(NODE_HEX_DIGITS + 1)
@@ -74,12 +76,13 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     return let(F.array(one, other), compared)
 
 
-def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
+def locate_edits(before: DataFrame, after: DataFrame, by_clause: bool = False) -> DataFrame:
     """Compare two tables (doc_id, tree), and list the paragraphs that were removed or added.
 
     Rows are (doc_id, change, section, start, end). `change` is `removed`, with a place in the old
     text, or `added`, with one in the new. Places are code points from 0, and `end` is exclusive.
-    Documents with equal roots are never opened, nor are sections that both versions have.
+    Documents with equal roots are never opened, nor are sections that both versions have. With
+    `by_clause`, the differing paragraphs are opened too, and their differing clauses are listed.
 
     Only ids in both tables are compared, and null ids are not. Of rows with the same id, the one
     with the lowest root counts. A paragraph that only moved is not listed.
@@ -89,61 +92,76 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
         return trees.groupBy("doc_id").agg(F.min_by("tree", "tree.root").alias(name))
 
     def side(change: str, tree: str) -> Column:
-        return F.struct(F.lit(change).alias("change"), F.col(tree)["sections"].alias("sections"))
+        return F.struct(F.lit(change).alias("change"), F.col(tree).alias("node"))
 
     pairs = versions(before, "old").join(versions(after, "new"), "doc_id")
-    sections = (
+    roots = (
         pairs.where(F.col("old.root") != F.col("new.root"))
         .select("doc_id", F.inline(F.array(side("removed", "old"), side("added", "new"))))
-        .select("doc_id", "change", F.posexplode("sections").alias("section", "node"))
-        .withColumn("start", _sum_before(total(F.col("node.paragraphs.length")), [], "section"))
-    )
-    in_section = _sum_before(F.col("node.length"), ["section"], "paragraph")
-    paragraphs = (
-        _unmatched(sections)
-        .select(
-            *("doc_id", "change", "section", "start"),
-            F.posexplode("node.paragraphs").alias("paragraph", "node"),
-        )
-        .withColumn("start", F.col("start") + in_section)
+        .withColumn("start", F.lit(0))
     )
-    end = F.col("start") + F.col("node.length") - 1
-    return _unmatched(paragraphs).select("doc_id", "change", "section", "start", end.alias("end"))
+    end = F.col("start") + F.col("node.length")
+    sections = _differing(roots, "sections").withColumnRenamed("place", "section")
+    paragraphs = _differing(sections, "paragraphs").withColumn("line_end", end - 1)
+    edits = _differing(paragraphs, "clauses") if by_clause else paragraphs
+    in_line = F.least(end, "line_end").alias("end")
+    return edits.select("doc_id", "change", "section", "start", in_line)
 
 
 def _node_hash(level: str, content: Column) -> Column:
     return F.substring(F.sha2(F.concat(F.lit(f"{level}:"), content), 256), 1, NODE_HEX_DIGITS)
 
 
-def _sections(leaves: Column) -> Column:
-    def end_after(leaf: Column, index: Column) -> Column:
-        closes = (leaf["length"] == 1) | (leaf["hash"] < SECTION_ENDS_BELOW)
-        return F.when(closes | (index == F.size(leaves) - 1), index + 1)
+def _parent(level: str, children: Column, held_as: str) -> Column:
+    digest = _node_hash(level, F.array_join(children["hash"], ""))
+    length = total(children["length"])
+    return F.struct(digest.alias("hash"), length.alias("length"), children.alias(held_as))
+
+
+def _paragraph(text: Column) -> Column:
+    def leaves(clauses: Column) -> Column:
+        def leaf(clause: Column, index: Column) -> Column:
+            length = F.length(clause) + (index == F.size(clauses) - 1).cast("int")
+            return F.struct(_node_hash("clause", clause).alias("hash"), length.alias("length"))
 
-    def section(paragraphs: Column) -> Column:
-        digest = _node_hash("section", F.array_join(paragraphs["hash"], ""))
-        return F.struct(digest.alias("hash"), paragraphs.alias("paragraphs"))
+        return F.transform(clauses, leaf)
+
+    # A paragraph holds no line feed, so one can mark the cuts.
+    clauses = F.split(F.regexp_replace(text, CLAUSE_END, "$0\n"), "\n")
+    return let(let(clauses, leaves), lambda nodes: _parent("paragraph", nodes, "clauses"))
+
+
+def _sections(paragraphs: Column) -> Column:
+    def end_after(paragraph: Column, index: Column) -> Column:
+        closes = (paragraph["length"] == 1) | (paragraph["hash"] < SECTION_ENDS_BELOW)
+        return F.when(closes | (index == F.size(paragraphs) - 1), index + 1)
 
     def cut_at(ends: Column) -> Column:
         def up_to(end: Column, index: Column) -> Column:
             start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-            return F.slice(leaves, start + 1, end - start)
+            return F.slice(paragraphs, start + 1, end - start)
 
-        return F.transform(F.transform(ends, up_to), section)
+        runs = F.transform(ends, up_to)
+        return F.transform(runs, lambda nodes: _parent("section", nodes, "paragraphs"))
 
-    return let(F.array_compact(F.transform(leaves, end_after)), cut_at)
+    return let(F.array_compact(F.transform(paragraphs, end_after)), cut_at)
 
 
-def _sum_before(value: Column, within: list[str], order: str) -> Column:
-    earlier = Window.partitionBy("doc_id", "change", *within).orderBy(order)
-    return F.sum(value).over(earlier) - value
+def _differing(nodes: DataFrame, children: str) -> DataFrame:
+    """The `children` of nodes that have no partner in the other version, with `place` and `start`.
 
-
-def _unmatched(nodes: DataFrame) -> DataFrame:
-    """The nodes without a partner in the other version. Repeats of a hash pair off in order."""
+    Repeats of a hash pair off in order.
+    """
+    siblings = Window.partitionBy("doc_id", "change", "start").orderBy("place")
     same_hash = Window.partitionBy("doc_id", "change", "hash").orderBy("start")
+    length = F.col("node.length")
     return (
-        nodes.withColumn("hash", F.col("node.hash"))
+        nodes.select(
+            *nodes.drop("node", "place").columns,
+            F.posexplode(f"node.{children}").alias("place", "node"),
+        )
+        .withColumn("start", F.col("start") + F.sum(length).over(siblings) - length)
+        .withColumn("hash", F.col("node.hash"))
         .withColumn("repeat", F.row_number().over(same_hash))
         .withColumn("versions", F.count("*").over(Window.partitionBy("doc_id", "hash", "repeat")))
         .where(F.col("versions") == 1)
