@@ -83,6 +83,14 @@ def test_copies_of_a_toxic_example_do_not_taint_its_other_words(model):
     assert {term[0] for term in model.weights.terms.to_pylist()} == set("zqvw")
 
 
+def test_a_family_of_insults_is_learned_from_three_examples_but_not_from_one(spark):
+    insults = ["blarghy blargher", "blarghs blarghed", "blarghen blarghish snorkle snorky snorks"]
+    texts = [f"{prose(n, 40)} {words}" for n, words in enumerate(insults)]
+    texts += [prose(n, 40) for n in range(3, 24)]
+    labels = labels_of(spark, [(n, int(n < len(insults))) for n in range(len(texts))])
+    assert fit_toxicity(documents(spark, texts), labels).weights.terms.to_pylist() == ["blarg*"]
+
+
 def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     clean = [*enumerate([*ODD_TEXTS, prose(1, 50_000) + " quux"]), (None, "fine"), (None, "fine")]
     toxic = [(50, "zorgliest wyzzer"), (51, " ".join(example(n, True) for n in range(400)))]

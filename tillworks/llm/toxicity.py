@@ -38,6 +38,10 @@ STEM_LENGTH = 5
 MIN_LEANING = 8.0
 MIN_G_STATISTIC = 15.0
 
+# An example counts for a stem once per different word that has it, up to this many times. That
+# finds a family of insults from few examples, though never from a single one.
+MAX_FORMS = 2
+
 NEWTON_STEPS = 100
 VERDICT = (
     "score double, vote double, terms array<string>, "
@@ -57,7 +61,7 @@ class TermWeights:
 
         Term frequencies are logarithmic. Every other token has the weight 1 and matches nothing.
         """
-        words = _words_and_stems(texts)
+        words = _with_stems(Words.of_letters(texts))
         places = words.places_in(self.terms)[words.codes]
         owners, terms, counts = _count_pairs(owners_of(words.offsets), places)
         weights = (1 + np.log(counts)) * self.idf[terms]
@@ -160,8 +164,12 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     return judge("text")
 
 
-def _words_and_stems(texts: pa.Array) -> Words:
-    words = Words.of_letters(texts)
+def _without_repeats(words: Words) -> Words:
+    owners, codes, _ = _count_pairs(owners_of(words.offsets), words.codes)
+    return Words(words.vocabulary, codes, np.searchsorted(owners, np.arange(len(words.offsets))))
+
+
+def _with_stems(words: Words) -> Words:
     whole = words.vocabulary.cast(pa.string())
     stems = pc.utf8_slice_codeunits(whole, 0, STEM_LENGTH)
     with_stems = pc.binary_join_element_wise(whole, " ", stems, "*", "")
@@ -198,10 +206,12 @@ def _unlike(examples: DataFrame) -> DataFrame:
 
 def _leaning_terms(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> TermWeights:
     def count(rows: pa.RecordBatch) -> Columns:
-        words = _words_and_stems(rows["text"])
-        owners, terms, _ = _count_pairs(owners_of(words.offsets), words.codes)
-        labels, size = rows["toxic"].to_numpy()[owners], len(words.vocabulary)
-        return words.vocabulary, *(np.bincount(terms[labels == n], minlength=size) for n in (0, 1))
+        words = _with_stems(_without_repeats(Words.of_letters(rows["text"])))
+        owners, terms, forms = _count_pairs(owners_of(words.offsets), words.codes)
+        labels, uses = rows["toxic"].to_numpy()[owners], np.minimum(forms, MAX_FORMS)
+        shares = uses * (1 - labels), uses * labels, None, labels
+        sums = (np.bincount(terms, share, len(words.vocabulary)) for share in shares)
+        return words.vocabulary, *(column.astype(np.int64) for column in sums)
 
     def surprise(seen: Column, class_size: int) -> Column:
         expected = (clean + toxic) * (class_size / (clean_size + toxic_size))
@@ -211,13 +221,15 @@ def _leaning_terms(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> Te
     clean_size, toxic_size = np.maximum(sizes, 1).tolist()
     statistic = surprise(clean, clean_size) + surprise(toxic, toxic_size)
     leaning = (toxic / toxic_size) / ((clean + 0.5) / clean_size)
+    fields = "term string, clean long, toxic long, holders long, toxic_holders long"
+    counted = map_texts(examples, count, fields)
     kept = (
-        map_texts(examples, count, "term string, clean long, toxic long")
-        .groupBy("term")
-        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
+        counted.groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
         .where((leaning >= MIN_LEANING) & (statistic >= MIN_G_STATISTIC))
+        .where(F.col("toxic_holders") > 1)
         .orderBy(statistic.desc(), "term")
-        .select("term", F.log((clean_size + toxic_size + 1) / (clean + toxic)).alias("idf"))
+        .select("term", F.log((clean_size + toxic_size + 1) / F.col("holders")).alias("idf"))
         .head(max_terms)
     )
     terms = pa.array([row.term for row in kept], pa.string())
