@@ -16,12 +16,11 @@ def root_of(text):
 
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        clauses = re.split("(?<=[.,;:!?] )|(?<=[。，、；：！？])", paragraph)
-        node = digest("paragraph", "".join(digest("clause", clause)[:32] for clause in clauses))
-        sections[-1] += node[:32]
-        if not paragraph or node[0] in "01":
+        leaf = digest("paragraph", paragraph)[:32]
+        sections[-1] += leaf
+        if not paragraph or leaf[0] in "01":
             sections.append("")
-    return digest("root", "".join(digest("section", nodes)[:32] for nodes in sections if nodes))
+    return digest("root", "".join(digest("section", leaves)[:32] for leaves in sections if leaves))
 
 
 def test_roots_equal_a_plain_computation_without_python_in_the_plan(spark, capsys):
@@ -84,7 +83,10 @@ def test_edits_narrow_down_to_clauses(spark):
     edits = rows_of(locate_edits(before, after, by_clause=True), "change", "start", "end")
     assert_same_rows(
         [(change, texts[change][start:end]) for change, start, end in edits],
-        [("removed", "this goes; "), ("removed", "Old end"), ("added", "新，"), ("added", "New end")],
+        [
+            *(("removed", text) for text in ("this goes; ", "Old end")),
+            *(("added", text) for text in ("新，", "New end")),
+        ],
     )
 
 

@@ -1,9 +1,9 @@
 """Merkle fingerprints of documents, in built-in column functions alone.
 
-Line feeds separate a text's paragraphs, and a section is a run of paragraphs. The leaves are the
-clauses of each paragraph, so that a small edit leaves most of a long paragraph recognisable. Every
-node hashes the hashes of its children. So equal roots mean equal texts, and only the branches that
-differ need be opened to find an edit.
+The leaves are a text's paragraphs, which line feeds separate. A section is a run of paragraphs and
+hashes their hashes, and the root hashes those of the sections. So equal roots mean equal texts, and
+only the sections that differ need be opened to find an edit. A paragraph also lists quick 64-bit
+hashes of its clauses, so that a small edit leaves most of it recognisable.
 
 A section ends after a blank paragraph, or after one whose hash starts with 0 or 1. These ends
 depend on content and not on position, so an inserted paragraph leaves later sections as they were.
@@ -19,8 +19,11 @@ from tillworks.llm.expressions import let, total
 NODE_HEX_DIGITS = 32
 SECTION_ENDS_BELOW = "2"
 
-# A clause ends with punctuation and a space, or with a full-width mark, which needs no space.
-CLAUSE_END = r"[.,;:!?] |[。，、；：！？]"
+# A clause runs up to and through its closing punctuation, the spaces after that, or its line end.
+CLAUSE = "[^.,;:!?。，\n]*[.,;:!?。，\n ]+"
+
+# In `likeness`, a clause is one integer: its length in these low bits, and its hash above them.
+LENGTH_BITS = 31
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -55,16 +58,15 @@ def likeness(one: ColumnOrName, other: ColumnOrName) -> Column:
     """
 
     def leaves(tree: Column) -> Column:
-        # As strings, which Spark's set functions hash; they would compare structs pair by pair.
-        def spelled(leaf: Column) -> Column:
-            return F.concat(leaf["hash"], leaf["length"].cast("string"))
+        # As integers, which Spark's set functions hash; they would compare structs pair by pair.
+        def packed(clause: Column) -> Column:
+            return F.shiftleft(clause["hash"], LENGTH_BITS) + clause["length"]
 
         clauses = F.flatten(F.flatten(tree["sections"]["paragraphs"])["clauses"])
-        return F.array_distinct(F.transform(clauses, spelled))
+        return F.array_distinct(F.transform(clauses, packed))
 
-    def weight(spelled: Column) -> Column:
-        length_at = F.lit(NODE_HEX_DIGITS + 1)
-        return total(F.transform(spelled, lambda leaf: F.substr(leaf, length_at).cast("long")))
+    def weight(packed: Column) -> Column:
+        return total(F.transform(packed, lambda clause: clause.bitwiseAND(2**LENGTH_BITS - 1)))
 
     def dice(both: Column) -> Column:
         return 2 * weight(F.array_intersect(both[0], both[1])) / weight(F.flatten(both))
@@ -112,23 +114,19 @@ def _node_hash(level: str, content: Column) -> Column:
     return F.substring(F.sha2(F.concat(F.lit(f"{level}:"), content), 256), 1, NODE_HEX_DIGITS)
 
 
-def _parent(level: str, children: Column, held_as: str) -> Column:
-    digest = _node_hash(level, F.array_join(children["hash"], ""))
-    length = total(children["length"])
-    return F.struct(digest.alias("hash"), length.alias("length"), children.alias(held_as))
+def _node(digest: Column, length: Column, *children: Column) -> Column:
+    return F.struct(digest.alias("hash"), length.alias("length"), *children)
 
 
 def _paragraph(text: Column) -> Column:
-    def leaves(clauses: Column) -> Column:
-        def leaf(clause: Column, index: Column) -> Column:
-            length = F.length(clause) + (index == F.size(clauses) - 1).cast("int")
-            return F.struct(_node_hash("clause", clause).alias("hash"), length.alias("length"))
+    clauses = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(CLAUSE), 0)
+    nodes = F.transform(clauses, lambda clause: _node(F.xxhash64(clause), F.length(clause)))
+    return _node(_node_hash("paragraph", text), F.length(text) + 1, nodes.alias("clauses"))
 
-        return F.transform(clauses, leaf)
 
-    # A paragraph holds no line feed, so one can mark the cuts.
-    clauses = F.split(F.regexp_replace(text, CLAUSE_END, "$0\n"), "\n")
-    return let(let(clauses, leaves), lambda nodes: _parent("paragraph", nodes, "clauses"))
+def _section(paragraphs: Column) -> Column:
+    digest = _node_hash("section", F.array_join(paragraphs["hash"], ""))
+    return _node(digest, total(paragraphs["length"]), paragraphs.alias("paragraphs"))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -141,8 +139,7 @@ def _sections(paragraphs: Column) -> Column:
             start = F.coalesce(F.get(ends, index - 1), F.lit(0))
             return F.slice(paragraphs, start + 1, end - start)
 
-        runs = F.transform(ends, up_to)
-        return F.transform(runs, lambda nodes: _parent("section", nodes, "paragraphs"))
+        return F.transform(F.transform(ends, up_to), _section)
 
     return let(F.array_compact(F.transform(paragraphs, end_after)), cut_at)
 
