@@ -33,9 +33,8 @@ def chained(seed, length):
 class PlainModel:
     """Interpolated modified Kneser-Ney as the textbook states it, in dictionaries."""
 
-    def __init__(self, texts, order, known, left_out=()):
-        self.order, self.known = order, set(known)
-        self.unknown = len({token for text in texts for token in self.split(text)} - self.known) + 1
+    def __init__(self, texts, order, left_out=()):
+        self.order, self.known = order, {token for text in texts for token in self.split(text)}
         self.after, self.discounts = defaultdict(dict), {}
         counts = Counter(gram for text in texts for gram in self.grams(text)) - Counter(left_out)
         for length in range(order, 0, -1):
@@ -66,7 +65,7 @@ class PlainModel:
 
     def perplexity(self, text):
         grams = Counter(self.grams(text))
-        chances = {g: self.chance(g) / (self.unknown if g[-1] == "<unk>" else 1) for g in grams}
+        chances = {gram: self.chance(gram) for gram in grams}
         mean = sum(math.log(chances[gram]) * uses for gram, uses in grams.items()) / grams.total()
         return math.exp(-mean) if self.split(text) else None
 
@@ -86,12 +85,12 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(9, 0, 0, 0) == estimate_discounts(9, 1, 50, 1) == FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize("order, max_words, passes", [(1, 1000, 1), (3, 200, 2), (4, 1000, 1)])
-def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, max_words, passes):
+@pytest.mark.parametrize("order, passes", [(1, 1), (3, 2), (4, 1)])
+def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, passes):
     trusted = [None, "", *(chained(n % 70, 150) for n in range(80))]
-    model = train_language_model(documents(spark, trusted), tmp_path, order, max_words)
-    plain = PlainModel(trusted, order, model.vocabulary.words.to_pylist())
-    assert 100 < len(plain.known) <= max_words
+    model = train_language_model(documents(spark, trusted), tmp_path, order)
+    plain = PlainModel(trusted, order)
+    assert 100 < len(plain.known) == model.vocabulary_size
     context = plain.grams(trusted[5])[9][:-1]
     chances = [plain.chance((*context, token)) for token in [*plain.known, "<unk>", "</s>"]]
     assert sum(chances) == pytest.approx(1)
@@ -106,13 +105,24 @@ def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, max_words
     )
 
 
+def test_rare_words_of_a_large_vocabulary_are_told_from_unseen_ones(spark, tmp_path):
+    words = [word(n, "abcdefghij") for n in range(120_050)]
+    *trusted, unseen = (" ".join(words[n : n + 50]) for n in range(0, len(words), 50))
+    model = train_language_model(documents(spark, trusted), tmp_path)
+    docs = documents(spark, [(0, trusted[-1], "en"), (1, unseen, "en")], ["lang"])
+    found = dict(rows_of(perplexities(docs, model), "doc_id", "perplexity"))
+    assert found[0] < found[1] / 100
+    plain = PlainModel(trusted, 3)
+    assert found == pytest.approx({0: plain.perplexity(trusted[-1]), 1: plain.perplexity(unseen)})
+
+
 def test_a_training_text_is_scored_with_each_token_left_out_in_turn(spark, tmp_path):
     trusted = [chained(n, 40) for n in range(50)]
     train_language_model(documents(spark, trusted), tmp_path)
     model = LanguageModel.open(tmp_path)
-    whole, logs = PlainModel(trusted, 3, model.vocabulary.words.to_pylist()), []
+    whole, logs = PlainModel(trusted, 3), []
     for gram in whole.grams(trusted[0]):
-        others = PlainModel(trusted, 3, whole.known, left_out=[gram])
+        others = PlainModel(trusted, 3, left_out=[gram])
         others.discounts = whole.discounts
         logs.append(math.log(others.chance(gram)))
     docs = documents(spark, [(0, trusted[0], "en")], ["lang"])
@@ -129,6 +139,13 @@ def test_each_language_has_its_own_threshold_and_ties_stay(spark, tmp_path):
     assert {key for key, keep in rows_of(verdicts, "doc_id", "keep") if not keep} == {8, 9, 10}
 
 
+def test_some_shards_may_be_empty(spark, tmp_path):
+    model, text = train_language_model(documents(spark, ["a b"]), tmp_path), chained(1, 50)
+    docs = documents(spark, [(0, text, "en")], ["lang"])
+    found = rows_of(perplexities(docs, model), "perplexity")
+    assert_same_rows(found, [(PlainModel(["a b"], 3).perplexity(text),)])
+
+
 def test_tables_may_be_empty(spark, tmp_path):
     nothing = documents(spark, [], ["lang"])
     model = train_language_model(nothing, tmp_path)

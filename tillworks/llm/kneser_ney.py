@@ -1,9 +1,10 @@
 """Training an interpolated modified Kneser-Ney language model (Chen and Goodman, 1998).
 
-All n-grams of all training texts are counted, and none is pruned. One shuffle per order sums the
-counts of each shard and stores them. The stored shards then yield the partial counts of the order
-below: continuation counts for the suffixes, and totals for the contexts. Tasks sum before they
-shuffle and shards go by the whole n-gram, so no word or passage, however common, makes one larger.
+All n-grams of all words of all training texts are counted, and none is pruned. Words are known by
+their hashes, so no list of them is ever gathered. One shuffle per order sums the counts of each
+shard and stores them. The sums also yield the partial counts of the order below: continuation
+counts for the suffixes, and totals for the contexts. Tasks sum before they shuffle and shards go by
+the whole n-gram, so no word or passage, however common, makes one larger.
 """
 
 import json
@@ -14,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +29,10 @@ from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import freeing_shuffles, materialize, release
 
 ORDER = 3
-MAX_WORDS = 100_000
 TOKENS_PER_SHARD = 1 << 19
+BYTES_PER_TOKEN = 6
 
-UNKNOWN, START, END, FIRST_WORD = 1, 2, 3, 4
+START, END, FIRST_WORD = range(3)
 
 # For counts of 1, 2 and more, where the training text is too small to estimate discounts.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -40,38 +42,39 @@ _PUNCTUATION = r"[^\pL\pM\pN]+"
 
 _PARTIAL_COUNTS = "shard int, block binary"
 
-# How many n-grams have each count, and the sum of their counts.
-_TALLY = "once long, twice long, thrice long, four_times long, more long, total long"
+# In place of a shard: the block says how many n-grams have a count of 1 to 4 or more, and the sum.
+_TALLY = -1
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The known words, commonest first. UNKNOWN stands for any of `unknown_words` others."""
+class Tokens:
+    """Texts in a row, as `ids` that hold for these texts only, and the hash of each id's word."""
 
-    words: pa.Array
-    unknown_words: int
+    ids: np.ndarray
+    hashes: np.ndarray
 
-    @property
-    def bits(self) -> int:
-        return (len(self.words) + FIRST_WORD - 1).bit_length()
-
-    def encode(self, texts: pa.Array, order: int) -> np.ndarray:
-        """The ids of all texts in a row, each after `order - 1` of START and followed by END."""
+    @classmethod
+    def encode(cls, texts: pa.Array, order: int) -> "Tokens":
+        """Each text stands after `order - 1` of START and is followed by END."""
         words = tokens_of(texts)
-        places, lengths = words.places_in(self.words), np.diff(words.offsets)
+        lengths = np.diff(words.offsets)
         starts = offsets_of(lengths + order)
         ids = np.full(starts[-1], START)
-        known = np.where(places < 0, UNKNOWN, places + FIRST_WORD)
-        ids[ranges(starts[:-1] + order - 1, lengths)] = known[words.codes]
+        ids[ranges(starts[:-1] + order - 1, lengths)] = words.codes + FIRST_WORD
         ids[starts[1:] - 1] = END
-        return ids
+        # The two marks are spelled with a space, which no word holds.
+        spellings = [b" start", b" end", *words.vocabulary.cast(pa.binary()).to_pylist()]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return cls(ids, (hashes >> 1).view(np.int64))
 
-    def keys(self, ids: np.ndarray, length: int) -> np.ndarray:
+    def keys(self, length: int) -> np.ndarray:
         """For each position, the key of the n-gram of `length` that ends there."""
-        keys = ids.copy()
-        for back in range(1, length):
-            keys[back:] |= ids[:-back] << (self.bits * back)
-        return keys
+        return counts.keys_of(self.ngrams(length))
+
+    def ngrams(self, length: int) -> np.ndarray:
+        """For each position, a column with the hashes of the `length` words that end there."""
+        padded = self.hashes[np.append(np.full(length - 1, START), self.ids)]
+        return np.lib.stride_tricks.sliding_window_view(padded, len(self.ids))
 
 
 @dataclass(frozen=True)
@@ -98,7 +101,7 @@ class LanguageModel:
     """`discounts[n - 1]` belongs to n-grams. `root` holds TOTAL to MORE of the empty context."""
 
     order: int
-    vocabulary: Vocabulary
+    vocabulary_size: int
     files: ShardFiles
     discounts: np.ndarray
     root: np.ndarray
@@ -108,9 +111,9 @@ class LanguageModel:
         """The model that `train_language_model` stored in `folder`."""
         with open_file(f"{folder}/model.json") as file:
             saved = json.loads(file.read())
-        vocabulary = Vocabulary(pa.array(saved["words"], pa.string()), saved["unknown_words"])
         files, discounts = ShardFiles(str(folder), saved["shards"]), np.array(saved["discounts"])
-        return cls(len(discounts), vocabulary, files, discounts, np.array(saved["root"]))
+        root = np.array(saved["root"])
+        return cls(len(discounts), saved["vocabulary_size"], files, discounts, root)
 
 
 def tokens_of(texts: pa.Array) -> Words:
@@ -118,39 +121,39 @@ def tokens_of(texts: pa.Array) -> Words:
     return Words.split(texts).lowered_and_replaced(_PUNCTUATION, r" \0 ")
 
 
-def train_language_model(
-    trusted: DataFrame, folder: str, order: int = ORDER, max_words: int = MAX_WORDS
-) -> LanguageModel:
+def train_language_model(trusted: DataFrame, folder: str, order: int = ORDER) -> LanguageModel:
     """Train on every `text` of `trusted`, and store the model in a new or empty shared `folder`.
 
-    The vocabulary is the commonest words: at most `max_words`, and few enough that `order` ids fit
-    in 63 bits. Words of equal frequency are in or out together. Null and blank texts add only an
-    end of text, and repeated rows count each time. Without rows, all tokens are equally likely.
+    The vocabulary is every word of these texts. Null and blank texts add only an end of text, and
+    repeated rows count each time. Without rows, all tokens are equally likely.
     """
     spark = trusted.sparkSession
     texts, location = trusted.select("text"), new_folder(spark, folder)
     with freeing_shuffles(spark):
-        vocabulary, tokens = _vocabulary(texts, min(max_words, 2 ** (63 // order) - FIRST_WORD))
-        files = ShardFiles(str(location), _shard_count(trusted, tokens))
-        shared = spark.sparkContext.broadcast(vocabulary)
+        files = ShardFiles(str(location), _shard_count(texts))
 
         def longest_ngrams(rows: pa.RecordBatch) -> Columns:
-            ids = shared.value.encode(rows["text"], order)
-            keys = shared.value.keys(ids, order)[ids != START]
-            return _blocks(np.array(np.unique(keys, return_counts=True)), files.shards)
+            tokens = Tokens.encode(rows["text"], order)
+            words = tokens.ngrams(order)[:, tokens.ids != START]
+            table = np.vstack([counts.keys_of(words), np.ones_like(words[0]), words])
+            return list(zip(*_blocks(counts.summed([table], order), order, files.shards)))
 
-        partial, tallies = map_texts(texts, longest_ngrams, _PARTIAL_COUNTS), []
+        partial, tallies, stored = map_texts(texts, longest_ngrams, _PARTIAL_COUNTS), [], None
         for length in range(order, 0, -1):
-            tallies.insert(0, _store_sums(partial, files, length))
-            partial = _counts_below(spark, files, length, vocabulary.bits)
+            above, stored = stored, materialize(_store_sums(partial, files, length))
+            if above is not None:
+                release(above)
+            of_shards = stored.where(F.col("shard") == _TALLY).collect()
+            tallies.insert(0, sum(counts.unpack(row.block)[0] for row in of_shards).tolist())
+            partial = stored.where(F.col("shard") != _TALLY)
+        release(stored)
 
     once, twice, *more, summed = tallies[0]
     saved = {
         "shards": files.shards,
         "discounts": [estimate_discounts(*tally[:4]) for tally in tallies],
         "root": [summed, once, twice, sum(more)],
-        "unknown_words": vocabulary.unknown_words,
-        "words": vocabulary.words.to_pylist(),
+        "vocabulary_size": max(once + twice + sum(more) - 1, 0),
     }
     (location / "model.json").create_text(json.dumps(saved))
     return LanguageModel.open(str(location))
@@ -171,57 +174,31 @@ def in_shard_order(rows: DataFrame) -> DataFrame:
     return dealt.sortWithinPartitions("shard")
 
 
-def _shard_count(trusted: DataFrame, tokens: int) -> int:
+def _shard_count(texts: DataFrame) -> int:
     """Enough for every task to have some, and for each to fit in memory."""
-    tasks = shuffle_partitions(trusted.sparkSession)
+    tasks = shuffle_partitions(texts.sparkSession)
+    tokens = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_TOKEN
     return tasks * (tokens // (tasks * TOKENS_PER_SHARD) + 1)
 
 
-def _vocabulary(texts: DataFrame, max_words: int) -> tuple[Vocabulary, int]:
-    """The vocabulary and the number of tokens."""
-
-    def count(rows: pa.RecordBatch) -> Columns:
-        words = tokens_of(rows["text"])
-        return words.vocabulary, np.bincount(words.codes)
-
-    counted = map_texts(texts, count, "word string, uses long")
-    words = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    # There are fewer distinct frequencies than the square root of twice the number of tokens.
-    histogram = sorted(words.groupBy("uses").count().collect(), reverse=True)
-    uses, having = np.array(histogram, np.int64).reshape(-1, 2).T
-    left_out = np.cumsum(having) > max_words
-    known = words.where(F.col("uses") > int(uses[left_out].max(initial=0))).toArrow()
-    release(words)
-    ranked = known.sort_by([("uses", "descending"), ("word", "ascending")])["word"].combine_chunks()
-    return Vocabulary(ranked, int(having[left_out].sum()) + 1), int(uses @ having)
-
-
-def _store_sums(partial: DataFrame, files: ShardFiles, length: int) -> list[int]:
-    """Add up and store the n-grams of `length`, and return their tally."""
+def _store_sums(partial: DataFrame, files: ShardFiles, length: int) -> DataFrame:
+    """Add up and store the n-grams of `length`. Gives their tally and the partial counts below."""
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, rows in groupby(each_row(batches), itemgetter(0)):
-            tables = (counts.unpack_sorted(block) for _, block in rows if block)
-            table = counts.summed(_or_empty(tables))
-            files.write(length, shard, table)
+            tables = (counts.unpack_spelled(block, length) for _, block in rows if block)
+            table = counts.summed(_or_empty(tables, length), length)
+            files.write(length, shard, table[:-length])
             having = np.bincount(np.minimum(table[COUNT], 5), minlength=6)[1:]
-            yield np.append(having, table[COUNT].sum())[:, None]
+            blocks = [(_TALLY, counts.pack(np.append(having, table[COUNT].sum())[None]))]
+            if length > 1:
+                lower = counts.summed(_lower_counts(table, length), length - 1)
+                blocks += _blocks(lower, length - 1, files.shards)
+            yield list(zip(*blocks))
 
     # Shards without n-grams get a file too, so that a missing file always means damage.
     rows = partial.unionByName(_every_shard(partial.sparkSession, files), allowMissingColumns=True)
-    tallies = materialize(map_batches(in_shard_order(rows), of_task, _TALLY))
-    return list(tallies.groupBy().sum().first())
-
-
-def _counts_below(spark: SparkSession, files: ShardFiles, length: int, bits: int) -> DataFrame:
-    """The partial counts that the stored n-grams of `length` give to those one word shorter."""
-
-    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for (shard,) in each_row(batches):
-            lower = _lower_counts(files.read(length, shard), length, bits)
-            yield _blocks(counts.summed(lower), files.shards)
-
-    return map_batches(_every_shard(spark, files), of_task, _PARTIAL_COUNTS)
+    return map_batches(in_shard_order(rows), of_task, _PARTIAL_COUNTS)
 
 
 def _every_shard(spark: SparkSession, files: ShardFiles) -> DataFrame:
@@ -229,18 +206,19 @@ def _every_shard(spark: SparkSession, files: ShardFiles) -> DataFrame:
     return numbers.select(F.col("id").cast("int").alias("shard"))
 
 
-def _or_empty(tables: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    yield next(tables, np.zeros((TABLE_ROWS, 0), np.int64))
+def _or_empty(tables: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
+    yield next(tables, np.zeros((TABLE_ROWS + length, 0), np.int64))
     yield from tables
 
 
-def _lower_counts(table: np.ndarray, length: int, bits: int) -> Iterator[np.ndarray]:
-    keys, seen = table[:2, table[COUNT] > 0]
+def _lower_counts(table: np.ndarray, length: int) -> Iterator[np.ndarray]:
+    counted = table.compress(table[COUNT] > 0, axis=1)
+    seen, suffix, context = counted[COUNT], counted[1 - length :], counted[-length:-1]
     none, one = np.zeros_like(seen), np.ones_like(seen)
-    yield np.array([keys & ((1 << bits * (length - 1)) - 1), one, none, none, none, none])
-    yield np.array([keys >> bits, none, seen, seen == 1, seen == 2, seen > 2])
+    yield np.array([counts.keys_of(suffix), one, none, none, none, none, *suffix])
+    yield np.array([counts.keys_of(context), none, seen, seen == 1, seen == 2, seen > 2, *context])
 
 
-def _blocks(table: np.ndarray, shards: int) -> Columns:
+def _blocks(table: np.ndarray, length: int, shards: int) -> list[tuple[int, bytes]]:
     parts = counts.by_shard(table[KEY], shards)
-    return list(zip(*((shard, counts.pack_sorted(table[:, own])) for shard, own in parts)))
+    return [(shard, counts.pack_spelled(table.take(own, axis=1), length)) for shard, own in parts]

@@ -1,13 +1,14 @@
 """N-gram counts, split into shards by the hash of the n-gram.
 
-An n-gram is a 64-bit key that holds the ids of its words, the last one lowest. No id is 0, so
-n-grams of different lengths never share a key. Tasks exchange tables of sorted keys as compressed
-blocks, one per shard, which take about a fifth of the room of one Spark row per n-gram.
+An n-gram's key is a 63-bit hash of the hashes of its words. Tasks exchange tables of sorted keys as
+compressed blocks, one per shard, which take far less room than one Spark row per n-gram. A key does
+not tell its context or suffix, so in training a table is spelled: its last rows hold the words.
 """
 
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 from tillworks.llm.arrays import mix
@@ -21,6 +22,14 @@ TABLE_ROWS = 6
 MERGE_AT = 1 << 19
 
 
+def keys_of(words: np.ndarray) -> np.ndarray:
+    """The key of each column of word hashes. A single word is its own key."""
+    keys = words[0]
+    for following in words[1:]:
+        keys = (mix(keys) >> 1).view(np.int64) ^ following
+    return keys
+
+
 def pack(table: np.ndarray) -> bytes:
     """Compress rows of non-negative integers, by bytes of equal significance."""
     widths = [(int(row.max(initial=1)).bit_length() + 7) // 8 for row in table]
@@ -50,6 +59,21 @@ def unpack_sorted(block: bytes) -> np.ndarray:
     return table
 
 
+def pack_spelled(table: np.ndarray, words: int) -> bytes:
+    """`pack` for a table that ends in rows of `words`. It stores each hash once, and no keys."""
+    encoded = pa.array(table[-words:].ravel()).dictionary_encode()
+    hashes, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(words, -1)
+    listed = np.append(len(hashes), hashes).astype("<i8").tobytes()
+    return listed + pack(np.vstack([table[1:-words], codes]))
+
+
+def unpack_spelled(block: bytes, words: int) -> np.ndarray:
+    hashes = np.frombuffer(block, "<i8", int.from_bytes(block[:8], "little"), 8)
+    rows = unpack(block[8 + hashes.nbytes :])
+    spelled = hashes[rows[-words:]]
+    return np.vstack([keys_of(spelled), rows[:-words], spelled])
+
+
 def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that has any of `keys`, in order, with their places."""
     homes = (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
@@ -57,17 +81,20 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     return ((int(homes[order[first]]), order[first:end]) for first, end in runs_of(homes[order]))
 
 
-def summed(tables: Iterable[np.ndarray]) -> np.ndarray:
-    """Add up one or more tables by key. Memory follows the result, however often a key comes."""
+def summed(tables: Iterable[np.ndarray], words: int = 0) -> np.ndarray:
+    """Add up one or more tables by key. Memory follows the result, however often a key comes.
+
+    The last rows, as many as `words`, spell the key and are kept as they are.
+    """
     waiting, size, limit = [], 0, MERGE_AT
     for table in tables:
         waiting.append(table)
         size += table.shape[1]
         if size > limit:
-            waiting = [_merged(waiting)]
+            waiting = [_merged(waiting, words)]
             size = waiting[0].shape[1]
             limit = size + max(size // 2, MERGE_AT)
-    return _merged(waiting)
+    return _merged(waiting, words)
 
 
 def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -86,12 +113,14 @@ def sorting_order(keys: np.ndarray) -> np.ndarray:
     return np.sort((keys << place_bits) | np.arange(len(keys))) & ((1 << place_bits) - 1)
 
 
-def _merged(tables: list[np.ndarray]) -> np.ndarray:
+def _merged(tables: list[np.ndarray], words: int) -> np.ndarray:
     keys = np.concatenate([table[KEY] for table in tables])
     order = sorting_order(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     merged = np.empty((len(tables[0]), len(firsts)), np.int64)
     merged[KEY] = keys[order[firsts]]
-    for row in range(1, len(merged)):
+    for row in range(1, len(merged) - words):
         merged[row] = np.add.reduceat(np.concatenate([t[row] for t in tables])[order], firsts)
+    for row in range(-words, 0):
+        merged[row] = np.concatenate([t[row] for t in tables])[order[firsts]]
     return merged

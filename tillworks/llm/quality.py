@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import is_true
 from tillworks.functions.frames import union_all
 from tillworks.llm import ngram_shards as counts
-from tillworks.llm.kneser_ney import END, START, UNKNOWN, LanguageModel, in_shard_order
+from tillworks.llm.kneser_ney import END, START, LanguageModel, Tokens, in_shard_order
 from tillworks.llm.tasks import SLICE_BYTES, Columns, each_row, map_batches, map_texts
 from tillworks.scaling.joins import skew_join
 from tillworks.scaling.ordering import exact_quantiles
@@ -34,7 +34,7 @@ MAX_PASSES = 5
 DOCUMENTS_PER_PASS = 40_000
 
 # A message's `length` is that of the n-grams in it, or one of these for what a slice carries along.
-_LABELS, _IDS = -1, 0
+_LABELS, _HASHES, _IDS = -2, -1, 0
 _MESSAGES = "slice binary, shard int, length int, block binary"
 _LABEL_SCHEMA = pa.schema({"doc_id": pa.int64(), "lang": pa.string(), "trained_on": pa.bool_()})
 
@@ -101,13 +101,17 @@ class _Scorer:
 
     def ask(self, rows: pa.RecordBatch) -> Columns:
         model = self._model.value
-        ids = model.vocabulary.encode(rows["text"], model.order)
+        tokens = Tokens.encode(rows["text"], model.order)
         labels = rows.select(_LABEL_SCHEMA.names).cast(_LABEL_SCHEMA)
-        carried = {_LABELS: labels.serialize().to_pybytes(), _IDS: counts.pack(ids[None])}
-        name = xxhash.xxh3_128(repr(labels.to_pydict()).encode() + carried[_IDS])
+        carried = {
+            _LABELS: labels.serialize().to_pybytes(),
+            _HASHES: counts.pack(tokens.hashes[None]),
+            _IDS: counts.pack(tokens.ids[None]),
+        }
+        name = xxhash.xxh3_128(repr(labels.to_pydict()).encode() + carried[_HASHES] + carried[_IDS])
         messages = [(name.intdigest() % model.files.shards, *entry) for entry in carried.items()]
         for length in range(1, model.order + 1):
-            keys = np.sort(model.vocabulary.keys(ids, length))
+            keys = np.sort(tokens.keys(length) if length > 1 else tokens.hashes)
             keys = keys[np.diff(keys, prepend=-1) > 0]
             for shard, own in counts.by_shard(keys, model.files.shards):
                 messages.append((shard, length, counts.pack_sorted(keys[None, own])))
@@ -136,31 +140,33 @@ class _Scorer:
             for _, shard, length, block in messages:
                 blocks[(length, shard) if length > 0 else length] = block
                 copies += length == _LABELS
-            ids = counts.unpack(blocks[_IDS])[0]
+            ids, hashes = (counts.unpack(blocks[part])[0] for part in (_IDS, _HASHES))
             ends = np.flatnonzero(ids[ids != START] == END)
             predictions = np.diff(ends, prepend=-1)
             labels = pa.ipc.read_record_batch(pa.py_buffer(blocks[_LABELS]), _LABEL_SCHEMA)
             counted = np.repeat(labels["trained_on"].to_numpy(zero_copy_only=False), predictions)
-            logs = np.log(self._chances(ids, blocks, counted))
+            logs = np.log(self._chances(Tokens(ids, hashes), blocks, counted))
             means = np.add.reduceat(logs, ends - predictions + 1) / predictions
             perplexity = pa.array(np.exp(-means), mask=predictions == 1)
             yield from [(labels["doc_id"], labels["lang"], predictions - 1, perplexity)] * copies
 
-    def _chances(self, ids: np.ndarray, blocks: dict, left_out: np.ndarray) -> np.ndarray:
+    def _chances(self, tokens: Tokens, blocks: dict, left_out: np.ndarray) -> np.ndarray:
         """The probability of each token. Each order passes what its discounts set aside down."""
-        model = self._model.value
+        model, ids = self._model.value, tokens.ids
         predicted = np.flatnonzero(ids != START)
 
         def answers(length: int) -> tuple[np.ndarray, np.ndarray]:
             """The counts of the n-grams of `length`, and the column there of each position."""
             if not length:
                 return np.append(0, model.root)[:, None], np.zeros_like(ids)
-            keys, key_at = _distinct(model.vocabulary.keys(ids, length))
+            keys, key_at = _distinct(tokens.keys(length) if length > 1 else tokens.hashes)
             parts = list(counts.by_shard(keys, model.files.shards))
-            found = np.hstack([counts.unpack(blocks[length, shard]) for shard, _ in parts])
+            # The longest n-grams are no contexts, though an empty shard of them has those rows.
+            rows = 1 if length == model.order else None
+            found = np.hstack([counts.unpack(blocks[length, shard])[:rows] for shard, _ in parts])
             column_of = np.empty(len(keys), np.int64)
             column_of[np.concatenate([own for _, own in parts])] = np.arange(len(keys))
-            return found, column_of[key_at]
+            return found, column_of[key_at if length > 1 else key_at[ids]]
 
         chances, passed_down = np.zeros(len(predicted)), np.ones(len(predicted))
         found, column = answers(model.order)
@@ -177,8 +183,8 @@ class _Scorer:
             passed_down = np.where(total > 0, share * set_aside, passed_down)
             # The order below counts distinct n-grams, so it changes only if this one is gone.
             left_out &= seen == 0
-        chances += passed_down / (len(model.vocabulary.words) + 2)
-        return chances / np.where(ids[predicted] == UNKNOWN, model.vocabulary.unknown_words, 1)
+        # The rest goes evenly to the known words, the end of a text, and any word never seen.
+        return chances + passed_down / (model.vocabulary_size + 2)
 
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
