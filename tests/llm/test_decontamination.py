@@ -56,6 +56,31 @@ def test_copies_and_consistent_variants_are_caught(spark, benchmark, monkeypatch
     assert len(flags) == len(texts) and found == CAUGHT
 
 
+def test_values_of_another_length_and_added_or_missing_words_hide_no_item(spark):
+    short, phrase = prose(6, 15).split(), prose(7, 8)
+    long_values = "If Mary Ann walks twenty-five miles, how far does Jean Luc walk?"
+    items = [ORIGINAL, " ".join(short), long_values, f"{phrase} {phrase} {prose(8, 14)}"]
+    ann, luc = "Mary Ann", "Jean Luc"
+    renamed = QUESTION.format(ann, "one hundred", "kg", "twenty-five", "kg", luc, ann, luc)
+    # Each text with its item, matched tokens, changed slots and first token.
+    caught = {
+        ORIGINAL.replace("Bob", ann): (0, 23, 2, 0),
+        f"Big Quiz Night asks: {renamed}": (0, 23, 6, 4),
+        f"Question: {renamed}": (0, 23, 6, 0),
+        ORIGINAL.replace("How", "so how"): (0, 23, 0, 0),
+        " ".join([*short[:7], "really", *short[7:]]): (1, 15, 0, 0),
+        " ".join([*short[:7], *short[8:]]): (1, 14, 0, 0),
+        "If Bob walks 5 km, how far does Eve walk?": (2, 10, 4, 0),
+    }
+    inconsistent = QUESTION.format("Carol", 7, "kg", 2, "kg", ann, "Erin", luc)
+    far_apart = " ".join([*short[:7], prose(9, 500), *short[7:]])
+    texts = [*caught, inconsistent, far_apart, phrase]
+    benchmark = documents(spark, items).toDF("item_id", "text")
+    found = decontamination.find_benchmark_items(documents(spark, texts), benchmark)
+    rows = rows_of(found, "doc_id", "item_id", "matched_tokens", "changed_slots", "first_token")
+    assert {texts[row[0]]: row[1:] for row in rows} == caught
+
+
 def test_dropping_keeps_clean_rows_whole_and_handles_null_and_repeated_ids(spark, benchmark):
     rows = [(None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (2, "fine"), (2, "fine"), (3, None)]
     docs = with_clashing_columns(documents(spark, rows))

@@ -1,17 +1,17 @@
 """Finding benchmark items in documents, even with other numbers, names or units.
 
 Both sides become templates, whose windows are hashed and joined. The windows that match at one
-shift between item and document form an alignment. It counts if it is long enough and fills the
-item's slots consistently: what the item repeats, the document repeats, and different names stay
-different. Only built-in column functions are used.
+shift between item and document form an alignment, and so do those at neighbouring shifts together,
+which bridges added and missing words. An alignment counts if it is long enough and fills the item's
+slots consistently: what the item repeats, the document repeats, and different names stay different.
+Only built-in column functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.frames import union_all
 from tillworks.llm.corpus import join_by_id
-from tillworks.llm.templates import NAME, is_slot, template
+from tillworks.llm.templates import NAME, is_slot, readings, template
 from tillworks.scaling.joins import skew_join
 from tillworks.sources.scratch import materialize
 
@@ -27,6 +27,9 @@ MIN_PLAIN_WORDS = 3
 MAX_BROADCAST_BYTES = 128 << 20
 BYTES_PER_WINDOW = 256
 
+# One reading of a document with one form of an item.
+_PAIR = ("doc_id", "version", "merged", "item_id", "form", "item_tokens")
+
 
 def find_benchmark_items(
     docs: DataFrame,
@@ -42,17 +45,18 @@ def find_benchmark_items(
     least `min_consistency` of its slots agree with the others. The longest one gives
     (doc_id, item_id, matched_tokens, coverage, consistency, changed_slots, first_token).
 
-    Letter case, punctuation and spacing do not hide an item. Items shorter than `window` are
-    sought with windows of SHORT_WINDOW tokens, which takes a second pass. Still shorter ones say
-    too little and match nothing, as do null and empty texts. Rows that share an id, null
-    included, are each searched and reported as one. Other columns are ignored.
+    Letter case, punctuation and spacing do not hide an item, nor do values with another number of
+    words, which then count as one token. Parts of an item add up where added or missing words move
+    one from the next by at most half the item's length. Items so short that losing a part smaller
+    than `window` could hide them are also sought with windows of SHORT_WINDOW tokens. Items shorter
+    than that say too little and match nothing, as do null and empty texts. Rows that share an id,
+    null included, are each searched and reported as one. Other columns are ignored.
     """
-    forms = materialize(_item_forms(benchmark))
-    width = F.when(F.col("item_tokens") >= window, window).otherwise(min(SHORT_WINDOW, window))
-    widths = [size for (size,) in forms.select(width).distinct().collect()] or [window]
-    hits = union_all(_matching_windows(docs, forms.where(width == size), size) for size in widths)
+    forms, short = materialize(_item_forms(benchmark)), min(SHORT_WINDOW, window)
+    needed = (F.col("width") == window) | (F.col("item_tokens") < min_tokens + window - 1)
+    hits = _matching_windows(docs, _windows(forms, sorted({short, window})).where(needed))
 
-    alignments = _alignments(hits)
+    alignments = _rated(_with_chains(_stretches(hits)))
     long_enough = (F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_item_share)
     facts = F.struct("matched_tokens", "coverage", "consistency", "changed_slots", "first_token")
     merit = F.struct("matched_tokens", -F.col("changed_slots"), -F.col("first_token"), facts)
@@ -92,89 +96,149 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **limits: float) ->
 
 
 def _item_forms(benchmark: DataFrame) -> DataFrame:
-    """The distinct templates of each item: as written, and as copies in another case would read."""
+    """The distinct readings of each item: as written, and as copies in another case would read."""
     spellings = F.array("text", F.lower("text"), F.upper("text"), F.initcap("text"))
+    # In title case most words pass for names, and merging those would leave nothing of the item.
+    telling = F.isnull("origins") | (F.col("spelling") < F.size(spellings) - 1)
     return (
-        benchmark.select("item_id", F.explode(spellings).alias("text"))
-        .select("item_id", F.inline(F.array(template(F.col("text")))))
+        benchmark.select("item_id", F.posexplode(spellings).alias("spelling", "text"))
+        .select("*", F.inline(readings(template(F.col("text")))))
+        .where(telling)
+        .select("item_id", "words", "codes")
         .distinct()
         .withColumns({"form": F.xxhash64("words", "codes"), "item_tokens": F.size("words")})
         .where(F.col("item_tokens") >= SHORT_WINDOW)
     )
 
 
-def _windows(templates: DataFrame, width: int) -> DataFrame:
-    """One row per window of each template, with its `start` and its hash `key`."""
-    starts = F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width))
-    codes, words = (
-        [F.get(name, F.col("start") + step) for step in range(width)] for name in ("codes", "words")
+def _windows(templates: DataFrame, widths: list[int]) -> DataFrame:
+    """One row per window of each template, with its `start`, its `width` and its hash `key`."""
+    last = F.size("words") - F.col("width")
+    codes = [F.get("window_codes", step) for step in range(max(widths))]
+    telling = sum(F.when(~is_slot(code), 1).otherwise(0) for code in codes) >= MIN_PLAIN_WORDS
+    # Hashing slices, not single tokens, keeps the generated method small enough to be compiled.
+    key = F.when(telling, F.xxhash64("window_codes")).otherwise(F.xxhash64(_in_window("words")))
+    return (
+        templates.withColumn("width", F.explode(F.lit(widths)))
+        .withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .withColumn("window_codes", _in_window("codes"))
+        # A key that cannot be null is not computed a second time to filter the join's input.
+        .withColumn("key", F.coalesce(key, F.lit(0)))
+        .drop("window_codes")
     )
-    plain_words = sum((~is_slot(code)).cast("int") for code in codes)
-    key = F.when(plain_words >= MIN_PLAIN_WORDS, F.xxhash64(*codes)).otherwise(F.xxhash64(*words))
-    return templates.withColumn("start", F.explode(starts)).withColumn("key", key)
 
 
-def _matching_windows(docs: DataFrame, forms: DataFrame, width: int) -> DataFrame:
-    """Join the windows of documents and items, and pair their tokens."""
+def _in_window(name: str) -> Column:
+    return F.slice(name, F.col("start") + 1, F.col("width"))
 
-    def in_window(name: str) -> Column:
-        return F.slice(name, F.col("start") + 1, width)
 
+def _matching_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Join the windows of documents and items, and pair their tokens."""
     wanted = materialize(
-        _windows(forms, width).select(
+        item_windows.select(
             *("key", "item_id", "form", "item_tokens"),
-            F.sequence("start", F.col("start") + (width - 1)).alias("place"),
-            in_window("codes").alias("code"),
-            in_window("words").alias("expected"),
+            F.sequence("start", F.col("start") + F.col("width") - 1).alias("place"),
+            _in_window("codes").alias("code"),
+            _in_window("words").alias("expected"),
         )
     )
     row_bytes = F.octet_length(F.concat_ws("", "item_id", "expected")) + BYTES_PER_WINDOW
-    small = (wanted.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    size, widths = wanted.agg(F.sum(row_bytes), F.collect_set(F.size("place"))).first()
 
     templates = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).select(
-        "doc_id", "version", F.inline(F.array(template(F.col("text"))))
+        "doc_id", "version", F.inline(readings(template(F.col("text"))))
     )
-    windows = _windows(templates, width)
+    windows = _windows(templates, sorted(widths) or [WINDOW])
+    seen = {
+        "found": _in_window("words"),
+        "merged": F.isnotnull("origins"),
+        "first_token": F.coalesce(F.get("origins", "start"), "start"),
+    }
     # A broadcast join streams, so the words of a window are copied out only if it matches.
-    if small:
-        hits = windows.join(F.broadcast(wanted), "key").withColumn("found", in_window("words"))
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        hits = windows.join(F.broadcast(wanted), "key").withColumns(seen)
     else:
-        narrow = windows.withColumn("found", in_window("words")).drop("words", "codes")
-        hits = narrow.join(wanted, "key")
+        hits = windows.withColumns(seen).drop("words", "codes", "origins").join(wanted, "key")
     return hits.select(
-        *("doc_id", "version", "item_id", "form", "item_tokens"),
+        *_PAIR,
+        "first_token",
         (F.col("start") - F.col("place")[0]).alias("shift"),
         F.arrays_zip("place", "code", "expected", "found").alias("tokens"),
     )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
-    """Merge the windows of each alignment, which are no more than the item has, and rate it."""
+def _stretches(hits: DataFrame) -> DataFrame:
+    """Merge the windows at each shift. `places` are in the item, `positions` in the document."""
+    token = F.col("token")
+    return (
+        hits.withColumn("token", F.explode("tokens"))
+        .groupBy(*_PAIR, "shift")
+        .agg(
+            F.min("first_token").alias("first_token"),
+            F.collect_set(token["place"]).alias("places"),
+            F.collect_set(F.when(is_slot(token["code"]), token)).alias("slots"),
+        )
+        .withColumn("positions", F.transform("places", lambda place: place + F.col("shift")))
+    )
+
+
+def _with_chains(stretches: DataFrame) -> DataFrame:
+    """The alignments: each stretch alone, and each chain of stretches at neighbouring shifts.
+
+    Copies in a row lie an item's length apart, so more than half of that begins a new chain. A
+    stretch also stands alone so that a conflicting neighbour cannot hide it.
+    """
+
+    def united(name: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(name)))
+
+    by_shift = Window.partitionBy(*_PAIR).orderBy("shift")
+    apart = F.col("shift") - F.lag("shift").over(by_shift) > F.col("item_tokens") / 2
+    return (
+        stretches.withColumn("apart", apart)
+        .withColumn("chain", F.count_if("apart").over(by_shift))
+        .withColumn("only_shift", F.explode(F.array("shift", F.lit(None))))
+        .groupBy(*_PAIR, "chain", "only_shift")
+        .agg(
+            # A phrase that only one side repeats counts once.
+            F.least(F.size(united("places")), F.size(united("positions"))).alias("matched_tokens"),
+            F.min("first_token").alias("first_token"),
+            united("slots").alias("slots"),
+        )
+    )
+
+
+def _rated(alignments: DataFrame) -> DataFrame:
+    """Add the `coverage`, `consistency` and `changed_slots` of each alignment."""
 
     def distinct(slots: Column, *fields: str) -> Column:
         values = F.transform(slots, lambda slot: F.xxhash64(*(slot[name] for name in fields)))
         return F.size(F.array_distinct(values))
 
+    def trimmed(slot: Column) -> Column:
+        """A run at an end of the item may take in words from outside, as in "Question: Bob"."""
+
+        def is_its_value(other: Column) -> Column:
+            found, value, space = slot["found"], other["found"], F.lit(" ")
+            is_first, is_last = slot["place"] == 0, slot["place"] == F.col("item_tokens") - 1
+            return (other["expected"] == slot["expected"]) & (
+                is_first & found.endswith(F.concat(space, value))
+                | is_last & found.startswith(F.concat(value, space))
+            )
+
+        value = F.array_max(F.filter(slots, is_its_value)["found"])
+        return slot.withField("found", F.coalesce(value, slot["found"]))
+
     slots = F.col("slots")
     names = F.filter(slots, lambda slot: slot["code"] == NAME)
     split_values = distinct(slots, "expected", "found") - distinct(slots, "expected")
     merged_names = distinct(names, "expected", "found") - distinct(names, "found")
     conflicts = split_values + merged_names
     changed = F.filter(slots, lambda slot: slot["expected"] != slot["found"])
-    token = F.col("token")
-    return (
-        hits.withColumn("token", F.explode("tokens"))
-        .groupBy("doc_id", "version", "item_id", "form", "item_tokens", "shift")
-        .agg(
-            F.size(F.collect_set(token["place"])).alias("matched_tokens"),
-            F.min(token["place"] + F.col("shift")).alias("first_token"),
-            F.collect_set(F.when(is_slot(token["code"]), token)).alias("slots"),
-        )
-        .withColumns(
-            {
-                "coverage": F.col("matched_tokens") / F.col("item_tokens"),
-                "consistency": 1 - conflicts / F.greatest(F.size(slots), F.lit(1)),
-                "changed_slots": F.size(changed),
-            }
-        )
+    return alignments.withColumn("slots", F.transform(slots, trimmed)).withColumns(
+        {
+            "coverage": F.col("matched_tokens") / F.col("item_tokens"),
+            "consistency": 1 - conflicts / F.greatest(F.size(slots), F.lit(1)),
+            "changed_slots": F.size(changed),
+        }
     )

@@ -56,6 +56,40 @@ def template(text: Column) -> Column:
     return let(tokens, of_tokens)
 
 
+def readings(tokens: Column) -> Column:
+    """A template as it is and, if that differs, with each run of slots of one type as one slot.
+
+    The second reading lets "Mary Ann" stand for "Bob". The first keeps lists of numbers and text
+    in title case apart. Each is (words, codes, origins). `origins` has the place in the template at
+    which each token begins, and is null in the first reading.
+    """
+
+    def of_template(plain: Column) -> Column:
+        words, codes = plain["words"], plain["codes"]
+
+        def origin(code: Column, place: Column) -> Column:
+            return F.when(~is_slot(code) | ~code.eqNullSafe(F.get(codes, place - 1)), place)
+
+        def with_origins(origins: Column) -> Column:
+            def value(first: Column, number: Column) -> Column:
+                length = F.coalesce(F.get(origins, number + 1), F.size(words)) - first
+                run = F.array_join(F.slice(words, first + 1, length), " ")
+                return F.when(length == 1, F.get(words, first)).otherwise(run)
+
+            single = reading(words, codes, F.lit(None).cast("array<int>"))
+            first_codes = F.transform(origins, lambda first: F.get(codes, first))
+            merged = reading(F.transform(origins, value), first_codes, origins)
+            has_runs = F.size(origins) < F.size(words)
+            return F.when(has_runs, F.array(single, merged)).otherwise(F.array(single))
+
+        return let(F.filter(F.transform(codes, origin), F.isnotnull), with_origins)
+
+    def reading(words: Column, codes: Column, origins: Column) -> Column:
+        return F.struct(words.alias("words"), codes.alias("codes"), origins.alias("origins"))
+
+    return let(tokens, of_template)
+
+
 def is_slot(code: Column) -> Column:
     return code.between(NUMBER, UNIT)
 
