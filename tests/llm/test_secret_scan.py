@@ -64,6 +64,17 @@ def test_formats_generalise_to_unseen_keys_and_not_to_lookalikes():
     assert not formats.spans(" ".join(harmless))
 
 
+@pytest.mark.parametrize("tail", ["", "==", "/v2.k9"])
+@pytest.mark.parametrize("length", [7, 10, 30])
+def test_short_keys_and_keys_inside_paths_are_found(length, tail):
+    key, *examples = (made_up(n, length=length) + tail for n in range(300))
+    formats = SecretFormats({"demo": infer_automaton(examples)}, infer_automaton([]))
+    for around in ("use {} now", "https://host.test/hooks/{}", "a/{}/send", "old.{}.json"):
+        text = around.format(key)
+        assert [text[start:end] for _, start, end in formats.spans(text)] == [key]
+        assert not formats.spans(around.format(made_up(0, "memo_", length=length)))
+
+
 def test_bare_keys_are_found_from_assigned_ones_and_redacted(spark):
     bare, digits = made_up("bare"), made_up(1, "", "0123456789abcdef")
     rows = [(n, f"{prose(n, 9)} api_key = '{made_up(n)}'") for n in range(100, 200)]

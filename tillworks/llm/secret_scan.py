@@ -2,12 +2,14 @@
 
 Each kind of labelled credential gets a probabilistic automaton. Every long token of a text is then
 a candidate, scored by how much likelier its best format makes it than the harmless explanations
-do: an ordinary word, or random characters. So a key is found even where nothing announces it.
+do: an ordinary word, or random characters. So a key is found even where nothing announces it. The
+parts of a token between slashes and dots are candidates too, which finds keys in paths and URLs.
 """
 
 import math
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -39,7 +41,8 @@ _ASSIGNMENT = re.compile(
 )
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
-_LONG_TOKEN = re.compile("[A-Za-z0-9+/_.-]{16,}={0,2}")
+_LONG_TOKEN = re.compile(f"[A-Za-z0-9+/_.-]{{{MIN_ASSIGNED_LENGTH - 2},}}={{0,2}}")
+_SEPARATOR = re.compile("[/.]")
 _WORDS = re.compile("(?:[A-Z]?[a-z]{2,}+[_./-]*+)++|(?:[A-Z]++[_./-]*+)++")
 _ALPHABETS = [set(string.digits), set(string.ascii_lowercase), set(string.ascii_uppercase)]
 _KIND_ORDER = {kind: place for place, kind in enumerate([*PATTERN_KINDS, LEARNED])}
@@ -60,6 +63,7 @@ class SecretFormats:
     formats: dict[str, Automaton]
     ordinary: Automaton
     min_log_odds: float = MIN_LOG_ODDS
+    max_example_length: int = MAX_EXAMPLE_LENGTH
 
     def score(self, value: str) -> tuple[str | None, float | None]:
         """The likeliest format of `value` and its log-odds; None twice if no format produces it."""
@@ -71,20 +75,34 @@ class SecretFormats:
 
     def spans(self, text: str) -> list[Span]:
         """All pattern matches, and all candidates whose odds are good enough."""
-        tokens = list(_LONG_TOKEN.finditer(text))
+        tokens = _long_tokens(text)
         learned = (
-            Span(LEARNED, token.start(), token.start() + len(value))
+            Span(LEARNED, token.start() + start, token.start() + end)
             for token in tokens
-            if (self.score(value := token[0].rstrip("."))[1] or -math.inf) >= self.min_log_odds
+            for start, end in self._keys_in(token[0].rstrip("."))
         )
         return sorted([*_pattern_spans(text, tokens), *learned], key=_in_order)
 
+    def _is_key(self, value: str) -> bool:
+        return (self.score(value)[1] or -math.inf) >= self.min_log_odds
+
+    def _keys_in(self, token: str) -> list[tuple[int, int]]:
+        """The whole token if it is a key, or else its parts that are, united where they overlap."""
+        if self._is_key(token):
+            return [(0, len(token))]
+        keys = []
+        for start, end in _parts(token, self.max_example_length):
+            reached = keys[-1][1] if keys else 0
+            if end > reached and self._is_key(token[start:end]):
+                keys.append((keys.pop()[0] if start < reached else start, end))
+        return keys
+
 
 def label_credentials(docs: DataFrame) -> DataFrame:
     """Examples (kind, value) from a corpus: what the patterns match, and long words as ORDINARY."""
 
     def examples(text: str) -> Iterator[tuple[str, str]]:
-        tokens = list(_LONG_TOKEN.finditer(text))
+        tokens = _long_tokens(text)
         spans = _pattern_spans(text, tokens)
         yield from ((kind, text[start:end].rstrip(".")) for kind, start, end in spans)
         if not spans:
@@ -113,7 +131,8 @@ def learn_formats(
     by_kind = sample_per_group(examples, "kind", examples_per_kind).groupBy("kind")
     sample = by_kind.agg(F.collect_list("value"))
     formats = {kind: infer_automaton(values) for kind, values in sample.collect()}
-    return SecretFormats(formats, formats.pop(ORDINARY, infer_automaton([])), min_log_odds)
+    ordinary = formats.pop(ORDINARY, infer_automaton([]))
+    return SecretFormats(formats, ordinary, min_log_odds, max_example_length)
 
 
 def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
@@ -166,6 +185,24 @@ def redact_secrets(docs: DataFrame, formats: SecretFormats, mark: str = REDACTIO
     return docs.withColumns({name: F.coalesce(new_values[name], name) for name in present})
 
 
+def _long_tokens(text: str) -> list[re.Match]:
+    """The tokens that, with their padding, are as long as an assigned value has to be."""
+    return [token for token in _LONG_TOKEN.finditer(text) if len(token[0]) >= MIN_ASSIGNED_LENGTH]
+
+
+def _parts(token: str, longest_example: int) -> Iterator[tuple[int, int]]:
+    """The long ranges of a token that lie between separators, by start and the longest first.
+
+    A key may hold separators itself, so a range goes past them as far as an example can be long.
+    """
+    ends = [*(separator.start() for separator in _SEPARATOR.finditer(token)), len(token)]
+    for number, start in enumerate([0, *(end + 1 for end in ends[:-1])]):
+        within = ends[number : bisect_right(ends, start + longest_example, number + 1)]
+        for end in reversed(within):
+            if MIN_ASSIGNED_LENGTH <= end - start < len(token):
+                yield start, end
+
+
 def _pattern_spans(text: str, long_tokens: list[re.Match]) -> list[Span]:
     assignments = _ASSIGNMENT.finditer(text) if "=" in text or ":" in text else ()
     long_enough = (hit for hit in assignments if len(hit[2]) >= MIN_ASSIGNED_LENGTH)
