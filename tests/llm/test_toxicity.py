@@ -28,6 +28,10 @@ def labels_of(spark, rows):
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 
 
+def telling_terms(model):
+    return model.weights.terms.filter(model.weights.telling).to_pylist()
+
+
 @pytest.fixture(scope="module")
 def examples():
     return {n: example(n, n % 5 == 0) for n in range(1, 400)}
@@ -59,7 +63,7 @@ def test_search_is_exact_with_ties_and_opens_few_blocks(monkeypatch):
         best, scores = index.search(query.nonzero()[0], query[query > 0], 9)
         expected = np.argsort(-(matrix @ query), kind="stable")[:9]
         assert best.tolist() == expected.tolist() and scores == pytest.approx(matrix[best] @ query)
-    assert len(opened) < 0.25 * 100 * index.maxima.shape[1]
+    assert len(opened) < 0.25 * 100 * index.block_count
 
 
 def test_unseen_texts_are_judged_with_their_true_nearest_examples(spark, model, examples):
@@ -80,7 +84,7 @@ def test_unseen_texts_are_judged_with_their_true_nearest_examples(spark, model,
 
 
 def test_copies_of_a_toxic_example_do_not_taint_its_other_words(model):
-    assert {term[0] for term in model.weights.terms.to_pylist()} == set("zqvw")
+    assert {term[0] for term in telling_terms(model)} == set("zqvw")
 
 
 def test_a_family_of_insults_is_learned_from_three_examples_but_not_from_one(spark):
@@ -88,7 +92,7 @@ def test_a_family_of_insults_is_learned_from_three_examples_but_not_from_one(spa
     texts = [f"{prose(n, 40)} {words}" for n, words in enumerate(insults)]
     texts += [prose(n, 40) for n in range(3, 24)]
     labels = labels_of(spark, [(n, int(n < len(insults))) for n in range(len(texts))])
-    assert fit_toxicity(documents(spark, texts), labels).weights.terms.to_pylist() == ["blarg*"]
+    assert telling_terms(fit_toxicity(documents(spark, texts), labels)) == ["blarg*"]
 
 
 def test_odd_rows_stay_and_toxic_ones_go(spark, model):
@@ -107,6 +111,19 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert rows_of(score_toxicity(documents(spark, []), blank)) == []
 
 
+def test_languages_with_few_toxic_examples_are_caught_too(spark, sample_dir):
+    docs, labels = (read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    scored = queries.toxicity_scores(spark, sample_dir).join(docs, "doc_id").join(labels, "doc_id")
+    rows = rows_of(scored.groupBy("lang", "toxic").avg("predicted"))
+    flagged = {(lang, toxic): share for lang, toxic, share in rows}
+    for lang in ("de", "en", "es", "fr"):
+        assert flagged[lang, 1] >= 0.75 and flagged[lang, 0] < 0.05, flagged
+
+
+def test_every_distinct_example_is_indexed(model, examples):
+    assert sorted(model.example_ids) == [*examples, 500]
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, data_dir):
     folder = data_dir / "sf0.1"
     scored = queries.toxicity_scores(spark, folder).where("held_out")

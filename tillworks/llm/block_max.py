@@ -20,8 +20,14 @@ DIGITS = 12
 
 @dataclass(frozen=True)
 class BlockMaxIndex:
-    """Postings (example, weight) by term and block, with the maximum weight of each such run."""
+    """Postings (example, weight) by term and block, with the maximum weight of each such run.
 
+    Only runs that have postings are stored. Those of term `n` begin at `first_runs[n]`.
+    """
+
+    block_count: int
+    first_runs: np.ndarray
+    blocks: np.ndarray
     maxima: np.ndarray
     offsets: np.ndarray
     examples: np.ndarray
@@ -35,24 +41,29 @@ class BlockMaxIndex:
         examples = owners_of(offsets)
         block_count = -(-(len(offsets) - 1) // BLOCK_SIZE)
         runs = terms.astype(np.int64) * block_count + examples // BLOCK_SIZE
-        maxima = np.zeros(term_count * block_count)
-        np.maximum.at(maxima, runs, weights)
         order = np.argsort(runs, kind="stable")
+        firsts = np.flatnonzero(np.diff(runs[order], prepend=-1))
         return cls(
-            maxima.reshape(term_count, block_count),
-            offsets_of(np.bincount(runs, minlength=len(maxima))),
-            examples[order],
+            block_count,
+            offsets_of(np.bincount(terms[order[firsts]], minlength=term_count)),
+            (examples[order[firsts]] // BLOCK_SIZE).astype(np.int32),
+            np.maximum.reduceat(weights[order], firsts),
+            np.append(firsts, len(order)),
+            examples[order].astype(np.int32),
             weights[order],
         )
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple:
         """The `k` examples with the highest positive scores, and those; ties go to the lowest."""
-        bounds = weights @ self.maxima[terms]
+        firsts = self.first_runs[terms]
+        lengths = self.first_runs[terms + 1] - firsts
+        runs, weights = ranges(firsts, lengths), weights.repeat(lengths)
+        bounds = np.bincount(self.blocks[runs], weights * self.maxima[runs])
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         best, scores = np.zeros(0, np.int64), np.zeros(0)
         needed, step = 10.0**-DIGITS, FIRST_BLOCKS
         while len(waiting):
-            examples, sums = self.score_blocks(terms, weights, waiting[:step])
+            examples, sums = self.score_blocks(runs, weights, waiting[:step])
             good = sums >= needed
             best, scores = np.append(best, examples[good]), np.append(scores, sums[good])
             top = np.lexsort([best, -scores])[:k]
@@ -62,13 +73,17 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] + 10.0**-DIGITS >= needed]
         return best, scores
 
-    def score_blocks(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
-        """All example numbers of `blocks`, and their exact scores."""
-        runs = (terms[:, None] * self.maxima.shape[1] + blocks).ravel()
-        lengths = self.offsets[runs + 1] - self.offsets[runs]
-        postings = ranges(self.offsets[runs], lengths)
-        term, block = np.divmod(np.arange(len(runs)), len(blocks))
-        slots = np.repeat((block - blocks[block]) * BLOCK_SIZE, lengths) + self.examples[postings]
-        products = np.repeat(weights[term], lengths) * self.weights[postings]
-        sums = np.bincount(slots, products, len(blocks) * BLOCK_SIZE).round(DIGITS)
-        return (blocks[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)).ravel(), sums
+    def score_blocks(self, runs: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple:
+        """The examples in `blocks` that a query's weighted `runs` reach, and their exact scores."""
+        places = np.full(self.block_count, -1)
+        places[blocks] = np.arange(len(blocks))
+        places = places.take(self.blocks[runs])
+        (opened,) = (places >= 0).nonzero()
+        firsts = self.offsets[runs[opened]]
+        lengths = self.offsets[runs[opened] + 1] - firsts
+        postings = ranges(firsts, lengths)
+        slots = (places[opened] * BLOCK_SIZE).repeat(lengths) + self.examples[postings] % BLOCK_SIZE
+        sums = np.bincount(slots, weights[opened].repeat(lengths) * self.weights[postings])
+        (reached,) = (sums > 0).nonzero()
+        place, within = np.divmod(reached, BLOCK_SIZE)
+        return blocks[place] * BLOCK_SIZE + within, sums[reached].round(DIGITS)

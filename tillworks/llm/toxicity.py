@@ -1,13 +1,15 @@
 """Toxicity by the votes of the nearest labelled examples, with those examples as evidence.
 
-Texts are TF-IDF vectors over the words and word stems that lean clearly towards toxic examples.
-Over all words, nearness would follow topic and language, since abuse is a few words of a long text.
-The rest of a text only lengthens its vector, so one stray term in many words is near to nothing.
+Texts are TF-IDF vectors over all words and word stems of the examples, each weighted by the chance
+that it marks abuse. Without those weights, nearness would follow topic and language, since abuse is
+a few words of a long text. The rest of a text lengthens its vector, so one stray term in many words
+is near to nothing.
 
 Neighbours are exact by cosine (`block_max`). Each votes for its label with a weight that falls with
 its distance, and a logistic curve, fitted on leave-one-out votes, turns the sum into a probability.
 """
 
+import math
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -27,20 +29,15 @@ from tillworks.llm.words import Words
 from tillworks.sources.scratch import materialize, scratch_scope
 
 EXAMPLES_PER_CLASS = 10_000
-MAX_TERMS = 8_192
 NEIGHBOURS = 9
 THRESHOLD = 0.5
 
 STEM_LENGTH = 5
 
-# A term is kept if it is this many times as frequent in toxic examples as in clean ones, and the
-# likelihood-ratio statistic says that chance would do that about once in ten thousand terms.
-MIN_LEANING = 8.0
-MIN_G_STATISTIC = 15.0
-
-# An example counts for a stem once per different word that has it, up to this many times. That
-# finds a family of insults from few examples, though never from a single one.
-MAX_FORMS = 2
+# A term that marks abuse is taken to be this many times as frequent in toxic examples as in clean
+# ones, and any other term equally frequent. Before the examples are seen, about one in 1,800 does.
+LEANING = 8.0
+PRIOR_LOG_ODDS = -7.5
 
 NEWTON_STEPS = 100
 VERDICT = (
@@ -51,23 +48,41 @@ VERDICT = (
 
 @dataclass(frozen=True)
 class TermWeights:
-    """The kept terms and their inverse document frequencies. A stem ends in an asterisk."""
+    """Terms, their inverse document frequencies, and the chances that they mark abuse.
+
+    A stem ends in an asterisk.
+    """
 
     terms: pa.Array
     idf: np.ndarray
+    chances: np.ndarray
+
+    @property
+    def telling(self) -> np.ndarray:
+        """Whether each term more likely marks abuse than not. Such terms are shown as evidence."""
+        return self.chances > 0.5
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The kept terms of each text and their weights in its unit vector, as a ragged array.
+    def counts(self, words: Words) -> tuple[np.ndarray, ...]:
+        """The distinct pairs of a text and one of the terms, and how often each occurs."""
+        return _count_pairs(owners_of(words.offsets), words.places_in(self.terms)[words.codes])
 
-        Term frequencies are logarithmic. Every other token has the weight 1 and matches nothing.
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The terms of each text and their weights in its unit vector, as a ragged array."""
+        return self.vectors_of(Words.of_letters(texts))
+
+    def vectors_of(self, words: Words, chances: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+        """`vectors` of split texts, optionally with other `chances` for each text and term.
+
+        Term frequencies are logarithmic. As far as a token does not mark abuse, it has the weight 1
+        and matches nothing.
         """
-        words = _with_stems(Words.of_letters(texts))
-        places = words.places_in(self.terms)[words.codes]
-        owners, terms, counts = _count_pairs(owners_of(words.offsets), places)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        of_terms = np.bincount(owners, weights**2 - counts, len(texts))
-        norms = np.sqrt(np.diff(words.offsets) + of_terms)
-        return terms, weights / norms[owners], offsets_of(np.bincount(owners, minlength=len(texts)))
+        words = _with_stems(words)
+        (owners, terms, counts), lengths = self.counts(words), np.diff(words.offsets)
+        chances = self.chances[terms] if chances is None else chances
+        weights = (1 + np.log(counts)) * self.idf[terms] * np.sqrt(chances)
+        norms = np.sqrt(lengths + np.bincount(owners, weights**2 - chances * counts, len(lengths)))
+        offsets = offsets_of(np.bincount(owners, minlength=len(lengths)))
+        return terms, weights / norms[owners], offsets
 
 
 @dataclass(frozen=True)
@@ -83,12 +98,15 @@ class ToxicityModel:
     slope: float = 0.0
 
     def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """From -1, if all neighbours are clean and at no distance, to 1 if all are toxic."""
-        return float(cosines @ (2 * self.labels[examples] - 1)) / self.neighbours
+        """From -1, if all neighbours are clean and at no distance, to 1 if all are toxic.
 
-    def nearest(self, texts: pa.Array, k: int) -> list[tuple[np.ndarray, ...]]:
-        """For each text: its `k` nearest examples, their cosines, and its own terms."""
-        terms, weights, offsets = self.weights.vectors(texts)
+        Cosines are squared, so that a language's few near examples outweigh many far ones.
+        """
+        return float(cosines**2 @ (2 * self.labels[examples] - 1)) / self.neighbours
+
+    def nearest(self, vectors: tuple[np.ndarray, ...], k: int) -> list[tuple[np.ndarray, ...]]:
+        """For each vector: its `k` nearest examples, their cosines, and its own terms."""
+        terms, weights, offsets = vectors
         nothing = terms[:0], weights[:0]
         return [
             (*(self.index.search(terms[a:b], weights[a:b], k) if a < b else nothing), terms[a:b])
@@ -97,9 +115,10 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> Columns:
         """The columns of VERDICT."""
-        examples, cosines, terms = zip(*self.nearest(texts, self.neighbours))
+        examples, cosines, terms = zip(*self.nearest(self.weights.vectors(texts), self.neighbours))
         votes = np.array(list(map(self.vote, examples, cosines)))
-        found = np.concatenate(examples)
+        found, telling = np.concatenate(examples), self.weights.telling
+        terms = [own[telling[own]] for own in terms]
         neighbours = pa.StructArray.from_arrays(
             [self.example_ids[found], self.labels[found], np.concatenate(cosines)],
             ["doc_id", "toxic", "cosine"],
@@ -117,14 +136,13 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     examples_per_class: int = EXAMPLES_PER_CLASS,
-    max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
     """Index at most `examples_per_class` clean and as many toxic documents, picked by hash.
 
     `labels` has (doc_id, toxic). Rows without an id or a label of 0 or 1 are skipped, and an id
     with both labels is toxic. Copies and most near copies count once, or their chance words would
-    seem toxic. Without any toxic example, every text gets the same score, below a half.
+    seem toxic. Without any toxic example, every text gets a score below a half.
     """
     known = (
         labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
@@ -138,17 +156,19 @@ def fit_toxicity(
     with scratch_scope():
         examples = materialize(_unlike(join_by_id(docs.select("doc_id", "text"), picked, "inner")))
         sizes = _class_sizes(examples)
-        model = _indexed(examples, _leaning_terms(examples, sizes, max_terms), neighbours)
-        return _calibrated(model, examples, _class_sizes(known) / np.maximum(sizes, 1))
+        weights, uses = _weighted_terms(examples, sizes)
+        model = _indexed(examples, weights, neighbours)
+        votes = _votes_of_others(model, examples, uses, sizes)
+        return _calibrated(model, votes, _class_sizes(known) / np.maximum(sizes, 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct `toxicity`: the `score` from 0 to 1, the `vote`, and the evidence for them.
 
-    The evidence is the text's own `terms` and its `neighbours`, nearest first. Ties go to the same
-    examples on every run. A text without any kept term, such as a null or empty one, has no
-    neighbours and the score that such examples earned. Only the text counts, and each row is scored
-    on its own. A column named `toxicity` is replaced, and others are kept.
+    The evidence is the text's telling `terms` and its `neighbours`, nearest first. Ties go to the
+    same examples on every run. A text that shares no term with them, such as a null or empty one,
+    has no neighbours and the vote 0. Only the text counts, and each row is scored on its own. A
+    column named `toxicity` is replaced, and others are kept.
     """
     return docs.withColumn("toxicity", _verdict(docs, model))
 
@@ -204,36 +224,55 @@ def _unlike(examples: DataFrame) -> DataFrame:
     )
 
 
-def _leaning_terms(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> TermWeights:
+def _uses(forms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """What examples add to a term's clean uses, toxic uses and toxic holders.
+
+    An example uses a stem once more for each doubling of its different words with that stem, which
+    finds a family of insults from few examples.
+    """
+    uses = 1 + np.rint(np.log2(forms)).astype(np.int64)
+    return np.array([uses * (1 - labels), uses * labels, labels])
+
+
+def _log_odds(
+    clean: Column | np.ndarray, toxic: Column | np.ndarray, sizes: np.ndarray
+) -> Column | np.ndarray:
+    """The log-odds that a term with so many uses marks abuse."""
+    clean_size, toxic_size = np.maximum(sizes, 1).tolist()
+    per_use = math.log((clean_size + toxic_size) / (clean_size + LEANING * toxic_size))
+    return PRIOR_LOG_ODDS + toxic * math.log(LEANING) + (clean + toxic) * per_use
+
+
+def _chances(uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The chances that terms mark abuse. A lone toxic holder is one use, whatever its words."""
+    clean, toxic, toxic_holders = uses
+    return _logistic(_log_odds(clean, np.where(toxic_holders > 1, toxic, toxic_holders), sizes))
+
+
+def _weighted_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[TermWeights, np.ndarray]:
+    """The weights of the examples' terms, and their summed `_uses`."""
+
     def count(rows: pa.RecordBatch) -> Columns:
         words = _with_stems(_without_repeats(Words.of_letters(rows["text"])))
         owners, terms, forms = _count_pairs(owners_of(words.offsets), words.codes)
-        labels, uses = rows["toxic"].to_numpy()[owners], np.minimum(forms, MAX_FORMS)
-        shares = uses * (1 - labels), uses * labels, None, labels
+        shares = *_uses(forms, rows["toxic"].to_numpy()[owners]), None
         sums = (np.bincount(terms, share, len(words.vocabulary)) for share in shares)
         return words.vocabulary, *(column.astype(np.int64) for column in sums)
 
-    def surprise(seen: Column, class_size: int) -> Column:
-        expected = (clean + toxic) * (class_size / (clean_size + toxic_size))
-        return F.zeroifnull(2 * seen * F.log(seen / expected))
-
-    clean, toxic = F.col("clean"), F.col("toxic")
-    clean_size, toxic_size = np.maximum(sizes, 1).tolist()
-    statistic = surprise(clean, clean_size) + surprise(toxic, toxic_size)
-    leaning = (toxic / toxic_size) / ((clean + 0.5) / clean_size)
-    fields = "term string, clean long, toxic long, holders long, toxic_holders long"
+    fields = "term string, clean long, toxic long, toxic_holders long, holders long"
     counted = map_texts(examples, count, fields)
-    kept = (
+    # The chance of a common word is exactly 0 in floating point, so listing it would add nothing.
+    has_weight = F.tanh(_log_odds(F.col("clean"), F.col("toxic"), sizes) / 2) > -1
+    table = (
         counted.groupBy("term")
-        .agg(*(F.sum(name).alias(name) for name in counted.columns[1:]))
-        .where((leaning >= MIN_LEANING) & (statistic >= MIN_G_STATISTIC))
-        .where(F.col("toxic_holders") > 1)
-        .orderBy(statistic.desc(), "term")
-        .select("term", F.log((clean_size + toxic_size + 1) / F.col("holders")).alias("idf"))
-        .head(max_terms)
+        .agg(*(F.sum(name).cast("int").alias(name) for name in counted.columns[1:]))
+        .where(has_weight)
+        .toArrow()
+        .sort_by("term")
     )
-    terms = pa.array([row.term for row in kept], pa.string())
-    return TermWeights(terms, np.array([row.idf for row in kept], float))
+    *uses, holders = (table[name].to_numpy() for name in counted.columns[1:])
+    uses, idf = np.array(uses), np.log((sizes.sum() + 1) / holders)
+    return TermWeights(table["term"].combine_chunks(), idf, _chances(uses, sizes)), uses
 
 
 def _indexed(examples: DataFrame, weights: TermWeights, neighbours: int) -> ToxicityModel:
@@ -246,7 +285,6 @@ def _indexed(examples: DataFrame, weights: TermWeights, neighbours: int) -> Toxi
     main = F.array_max(F.arrays_zip("weights", "terms"))
     table = (
         map_texts(examples, vectors, fields)
-        .where(F.size("terms") > 0)
         .withColumns({"main_term": main["terms"], "main_weight": main["weights"]})
         .toArrow()
         .sort_by([(name, "ascending") for name in ("main_term", "main_weight", "doc_id")])
@@ -261,19 +299,32 @@ def _indexed(examples: DataFrame, weights: TermWeights, neighbours: int) -> Toxi
     return ToxicityModel(weights, index, ids, labels, neighbours)
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame, stand_for: np.ndarray) -> ToxicityModel:
-    """Platt scaling. An example of class `n` counts as `stand_for[n]` labelled documents."""
-    shared = examples.sparkSession.sparkContext.broadcast(model)
-
-    def votes_of_others(rows: pa.RecordBatch) -> Columns:
-        model, votes = shared.value, []
-        nearest = model.nearest(rows["text"], model.neighbours + 1)
+def _votes_of_others(
+    model: ToxicityModel, examples: DataFrame, uses: np.ndarray, sizes: np.ndarray
+) -> list[tuple[float, int]]:
+    """Each example's vote and label. It is left out of the neighbours and of its terms' chances."""
+    shared = examples.sparkSession.sparkContext.broadcast((model, uses))
+
+    def of_slice(rows: pa.RecordBatch) -> Columns:
+        (model, uses), words, votes = shared.value, Words.of_letters(rows["text"]), []
+        owners, terms, forms = model.weights.counts(_with_stems(_without_repeats(words)))
+        chances = _chances(uses[:, terms] - _uses(forms, rows["toxic"].to_numpy()[owners]), sizes)
+        _, weights, offsets = model.weights.vectors_of(words, chances)
+        # The index holds the chances from all examples, so the query makes up for those too.
+        weights *= np.sqrt(chances / np.maximum(model.weights.chances[terms], np.finfo(float).tiny))
+        nearest = model.nearest((terms, weights, offsets), model.neighbours + 1)
         for own_id, (found, cosines, _) in zip(rows["doc_id"].to_pylist(), nearest):
             others = np.flatnonzero(model.example_ids[found] != own_id)[: model.neighbours]
             votes.append(model.vote(found[others], cosines[others]))
         return votes, rows["toxic"]
 
-    rows = sorted(map_texts(examples, votes_of_others, "vote double, toxic int").collect())
+    return sorted(map_texts(examples, of_slice, "vote double, toxic int").collect())
+
+
+def _calibrated(
+    model: ToxicityModel, rows: list[tuple[float, int]], stand_for: np.ndarray
+) -> ToxicityModel:
+    """Platt scaling of (vote, label). An example of class `n` stands for `stand_for[n]` others."""
     # Two imagined examples, one clean and one toxic, keep the curve defined and rising.
     votes, labels = np.array([*rows, (0.0, 0), (1.0, 1)]).T
     importance = np.append(stand_for[labels[:-2].astype(int)], [1, 1])
