@@ -103,6 +103,14 @@ def test_odd_rows_stay_and_toxic_ones_go(spark, model):
     assert kept.columns == docs.columns and rows_of(kept, "doc_id", "text") == clean
 
 
+def test_length_does_not_hide_abuse(spark, model):
+    abuse, filler = " ".join(example(n, True) for n in range(3000, 3003)), prose(2, 100_000)
+    throughout = " ".join(example(n, True) for n in range(2000))
+    assert len(throughout.split()) > 200_000
+    toxic = [throughout, f"{abuse} {filler}", f"{filler} {abuse} {filler}", f"{filler} {abuse}"]
+    assert rows_of(drop_toxic(documents(spark, [filler, *toxic]), model), "doc_id") == [(0,)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     docs = documents(spark, ["zorgling", None])

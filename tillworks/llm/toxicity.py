@@ -3,7 +3,8 @@
 Texts are TF-IDF vectors over all words and word stems of the examples, each weighted by the chance
 that it marks abuse. Without those weights, nearness would follow topic and language, since abuse is
 a few words of a long text. The rest of a text lengthens its vector, so one stray term in many words
-is near to nothing.
+is near to nothing. A long text is also judged by overlapping passages, as its length would
+otherwise hide any amount of abuse.
 
 Neighbours are exact by cosine (`block_max`). Each votes for its label with a weight that falls with
 its distance, and a logistic curve, fitted on leave-one-out votes, turns the sum into a probability.
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.frames import union_all
-from tillworks.llm.arrays import list_column, offsets_of, owners_of
+from tillworks.llm.arrays import list_column, offsets_of, owners_of, ranges
 from tillworks.llm.block_max import BlockMaxIndex
 from tillworks.llm.corpus import join_by_id
 from tillworks.llm.shingles import shingle_sets
@@ -33,6 +34,7 @@ NEIGHBOURS = 9
 THRESHOLD = 0.5
 
 STEM_LENGTH = 5
+PASSAGE_WORDS = 512
 
 # A term that marks abuse is taken to be this many times as frequent in toxic examples as in clean
 # ones, and any other term equally frequent. Before the examples are seen, about one in 1,800 does.
@@ -114,9 +116,12 @@ class ToxicityModel:
         ]
 
     def judge(self, texts: pa.Array) -> Columns:
-        """The columns of VERDICT."""
-        examples, cosines, terms = zip(*self.nearest(self.weights.vectors(texts), self.neighbours))
-        votes = np.array(list(map(self.vote, examples, cosines)))
+        """The columns of VERDICT, from the whole text or passage that has the highest vote."""
+        passages, offsets = _with_passages(Words.of_letters(texts))
+        nearest = self.nearest(self.weights.vectors_of(passages), self.neighbours)
+        votes = np.array([self.vote(examples, cosines) for examples, cosines, _ in nearest])
+        worst = [first + votes[first:end].argmax() for first, end in pairwise(offsets.tolist())]
+        votes, (examples, cosines, terms) = votes[worst], zip(*(nearest[n] for n in worst))
         found, telling = np.concatenate(examples), self.weights.telling
         terms = [own[telling[own]] for own in terms]
         neighbours = pa.StructArray.from_arrays(
@@ -165,6 +170,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct `toxicity`: the `score` from 0 to 1, the `vote`, and the evidence for them.
 
+    A text of more than PASSAGE_WORDS words gets the verdict of its worst passage, unless that of
+    the whole is worse. The passages overlap by half and cover all of it.
+
     The evidence is the text's telling `terms` and its `neighbours`, nearest first. Ties go to the
     same examples on every run. A text that shares no term with them, such as a null or empty one,
     has no neighbours and the vote 0. Only the text counts, and each row is scored on its own. A
@@ -184,6 +192,19 @@ def _verdict(docs: DataFrame, model: ToxicityModel) -> Column:
     return judge("text")
 
 
+def _with_passages(words: Words) -> tuple[Words, np.ndarray]:
+    """Each text whole and then, if it is long, its passages; and where each text's rows begin."""
+    lengths, step = np.diff(words.offsets), PASSAGE_WORDS // 2
+    offsets = offsets_of(1 + np.where(lengths > PASSAGE_WORDS, (lengths - 1) // step, 0))
+    texts = owners_of(offsets)
+    number = np.arange(len(texts)) - offsets[texts] - 1
+    # The last passage ends with the text, so that it is as long as the others.
+    starts = np.where(number < 0, 0, np.minimum(number * step, lengths[texts] - PASSAGE_WORDS))
+    sizes = np.where(number < 0, lengths[texts], PASSAGE_WORDS)
+    codes = words.codes[ranges(words.offsets[texts] + starts, sizes)]
+    return Words(words.vocabulary, codes, offsets_of(sizes)), offsets
+
+
 def _without_repeats(words: Words) -> Words:
     owners, codes, _ = _count_pairs(owners_of(words.offsets), words.codes)
     return Words(words.vocabulary, codes, np.searchsorted(owners, np.arange(len(words.offsets))))
