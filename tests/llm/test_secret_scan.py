@@ -31,7 +31,7 @@ def made_up(seed, prefix="demo_", alphabet=string.ascii_letters + string.digits,
 
 def pattern_spans(text):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -45,6 +45,13 @@ def test_pattern_spans_are_those_of_the_plain_expressions(text):
     assert SecretFormats({}, infer_automaton([])).spans(text) == pattern_spans(text)
 
 
+def test_an_assignment_spans_its_name_and_its_secret_is_the_value():
+    text = "😀 Token = '0123456789abcdef' passwd=short"
+    spans = SecretFormats({}, infer_automaton([])).spans(text)
+    assert spans == [("assign", 2, 27), ("hex", 11, 27)]
+    assert {span.secret(text) for span in spans} == {"0123456789abcdef"}
+
+
 def test_merging_recovers_a_small_grammar_and_its_probabilities():
     draw = random.Random(1)
     automaton = infer_automaton("-+" * int(draw.expovariate(math.log(2))) for _ in range(3000))

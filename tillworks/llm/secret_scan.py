@@ -55,6 +55,15 @@ class Span(NamedTuple):
     start: int
     end: int
 
+    def secret_range(self, text: str) -> tuple[int, int]:
+        """Where the credential itself lies: the value of an assignment, or else the whole span."""
+        if self.kind == "assign":
+            return _ASSIGNMENT.match(text, self.start).span(2)
+        return self.start, self.end
+
+    def secret(self, text: str) -> str:
+        return text[slice(*self.secret_range(text))]
+
 
 @dataclass(frozen=True)
 class SecretFormats:
@@ -104,7 +113,7 @@ def label_credentials(docs: DataFrame) -> DataFrame:
     def examples(text: str) -> Iterator[tuple[str, str]]:
         tokens = _long_tokens(text)
         spans = _pattern_spans(text, tokens)
-        yield from ((kind, text[start:end].rstrip(".")) for kind, start, end in spans)
+        yield from ((span.kind, span.secret(text).rstrip(".")) for span in spans)
         if not spans:
             yield from ((ORDINARY, t[0].rstrip(".")) for t in tokens if _WORDS.fullmatch(t[0]))
 
@@ -138,10 +147,11 @@ def learn_formats(
 def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
     """Add `secrets`: the spans (kind, start, end, format, log_odds) of each text, by start.
 
-    The patterns are `assign`, the value of 12 or more characters given to a name such as password
-    or token; `access`, a cloud access key id; and `hex`, 16 or more hexadecimal digits. A token
-    that fits an inferred format is `learned`. Spans of different kinds may overlap, so a pattern's
-    match is also `learned` where a format confirms it.
+    The patterns are `assign`, a name such as password or token with the value of 12 or more
+    characters given to it; `access`, a cloud access key id; and `hex`, 16 or more hexadecimal
+    digits. A token that fits an inferred format is `learned`. Spans of different kinds may overlap,
+    so a pattern's match is also `learned` where a format confirms it. The format and odds of an
+    assignment are those of its value.
 
     Each row is scanned on its own, whatever its id. A null or empty text has no spans. A column
     named `secrets` is replaced, and others are kept.
@@ -150,7 +160,7 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
 
     def scored_spans(text: str) -> list[tuple]:
         model = shared.value
-        return [(*span, *model.score(text[span.start : span.end])) for span in model.spans(text)]
+        return [(*span, *model.score(span.secret(text))) for span in model.spans(text)]
 
     scan = text_function(
         docs.sparkSession,
@@ -163,14 +173,14 @@ def scan_secrets(docs: DataFrame, formats: SecretFormats) -> DataFrame:
 def redact_secrets(docs: DataFrame, formats: SecretFormats, mark: str = REDACTION) -> DataFrame:
     """Replace what `scan_secrets` finds by `mark`, once for spans that overlap.
 
-    All rows and columns stay, and a null text stays null. Where a text changes and there is a
-    column `n_chars`, that gets its new length.
+    An assignment keeps its name. All rows and columns stay, and a null text stays null. Where a
+    text changes and there is a column `n_chars`, that gets its new length.
     """
     shared = docs.sparkSession.sparkContext.broadcast(formats)
 
     def redacted(text: str) -> str | None:
         kept, position = [], 0
-        for _, start, end in shared.value.spans(text):
+        for start, end in sorted(span.secret_range(text) for span in shared.value.spans(text)):
             if start >= position:
                 kept.append(text[position:start])
             position = max(position, end)
@@ -208,7 +218,7 @@ def _pattern_spans(text: str, long_tokens: list[re.Match]) -> list[Span]:
     long_enough = (hit for hit in assignments if len(hit[2]) >= MIN_ASSIGNED_LENGTH)
     hex_runs = (run for token in long_tokens for run in _HEX.finditer(text, *token.span()))
     return [
-        *(Span("assign", *hit.span(2)) for hit in long_enough),
+        *(Span("assign", *hit.span()) for hit in long_enough),
         *(Span("access", *hit.span()) for hit in _ACCESS_KEY.finditer(text)),
         *(Span("hex", *hit.span()) for hit in hex_runs),
     ]
