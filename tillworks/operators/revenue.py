@@ -9,7 +9,7 @@ from tillworks.functions.money import AMOUNT, amount, rounded_ratio
 from tillworks.functions.product_rules import DEEP_DISCOUNT, applied_discount
 from tillworks.operators.audit import price_changes
 from tillworks.operators.changes import merge_changes
-from tillworks.operators.sales import daily_article_lines, product_sales, sale_lines
+from tillworks.operators.sales import daily_article_lines, product_lines, product_sales, sale_lines
 from tillworks.scaling.ordering import SlicedOrder, count_before, sum_after, sum_before
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -80,7 +80,7 @@ def revenue_reconciliation(store: Store) -> DataFrame:
         return rows.withColumn(flag, F.lit(True))
 
     per_order = (
-        store.order_items.join(marked(store.products, "product"), "article", "left")
+        product_lines(store.with_tables(products=marked(store.products, "product")), "left")
         .groupBy("order_id", "product")
         .agg(
             F.count("*").alias("line_count"),

@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import amount
+from tillworks.scaling.joins import spread_join
 from tillworks.sources.store import Store
 
 
+def product_lines(store: Store, how: str = "inner") -> DataFrame:
+    """The lines with their product's columns. A best seller's lines are spread over tasks."""
+    return spread_join(store.order_items, store.products, "article", how, by="order_id")
+
+
 def priced_lines(store: Store) -> DataFrame:
     """The lines of known products, with the product's columns and the line's revenue."""
     lines = store.order_items.join(store.products, "article")

@@ -1,13 +1,23 @@
 """Joins that do not send a hot key to one task."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Summaries are a few numbers per row, so this many rows stay within some megabytes.
 MAX_BROADCAST_ROWS = 100_000
 
+# A task that sorts or groups this many narrow rows holds about a hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
+# A hot key is cut into pieces, of which a task takes several so that their sizes even out. Such
+# keys are spotted from a draw of rows, which decides where rows go and never what comes out.
+PIECES_PER_TASK = 8
+DRAWS_PER_PIECE = 100
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -30,3 +40,53 @@ def skew_join(
 def broadcast_if_few(summary: DataFrame, at_most: int) -> DataFrame:
     """Mark a narrow summary of `at_most` rows for broadcast, unless that bound is too high."""
     return F.broadcast(summary) if at_most <= MAX_BROADCAST_ROWS else summary
+
+
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, by: str
+) -> DataFrame:
+    """An inner, left or semi join on `key` in which no task gets much more than ROWS_PER_TASK rows.
+
+    Adaptive execution splits a hot key only once it has hundreds of compressed megabytes, which
+    are gigabytes in a task that sorts and then groups them. Here its rows are dealt out by their
+    column `by`, and each piece gets a copy of its match. Both sides are counted at once, so they
+    should be cheap to read.
+    """
+    count = rows.count()
+    if count <= ROWS_PER_TASK:
+        return rows.join(lookup, key, how)
+    lookup_count = lookup.count()
+    if lookup_count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), key, how)
+
+    pieces, keys = _piece_count(key, hot_keys(rows, key)), [key, "_piece"]
+    tasks = tasks_for(rows.sparkSession, count + lookup_count)
+    dealt = rows.withColumn("_piece", F.pmod(F.xxhash64(by), pieces).cast("int"))
+    copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    matches = copied.repartition(tasks, *keys).hint("shuffle_hash")
+    return dealt.repartition(tasks, *keys).join(matches, keys, how).drop("_piece")
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use every core, and for none to get more than ROWS_PER_TASK rows."""
+    return max(math.ceil(row_count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict[object, float]:
+    """The values of `key` that fill more than one piece, with about how many they fill."""
+    share = min(DRAWS_PER_PIECE * PIECES_PER_TASK / ROWS_PER_TASK, 1.0)
+    pieces = F.count("*") * (PIECES_PER_TASK / ROWS_PER_TASK / share)
+    drawn = rows.select(key).sample(share, seed=0).groupBy(key).agg(pieces.alias("pieces"))
+    return dict(drawn.where(F.col("pieces") > 1).collect())
+
+
+def _piece_count(key: str, hot: dict[object, float]) -> Column:
+    """The pieces of a row's key, rounded up to a power of two so that few sets are searched."""
+    values_with = defaultdict(list)
+    for value, pieces in hot.items():
+        values_with[1 << math.ceil(math.log2(pieces))].append(value)
+    count = F.lit(1)
+    for pieces, values in sorted(values_with.items()):
+        listed = F.col(key).isin([value for value in values if value is not None])
+        count = F.when(listed | (F.isnull(key) & F.lit(None in values)), pieces).otherwise(count)
+    return count
