@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tests.stores import lines, product
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, final_plan, rows_of
 from tillworks import Store
 from tillworks.definitions import sql_definition
-from tillworks.operators import basket_links, basket_rank, baskets
+from tillworks.operators import basket_links, basket_rank, basket_sums, baskets
+from tillworks.scaling import joins
 
 
 def basket_sets(store):
@@ -76,6 +77,25 @@ def test_rank_converges_on_stars_chains_and_lone_pairs(store_of):
     assert_rank_is_exact(store_with_baskets(store_of, [*star, *chain, ("x", "y"), ("alone",)]))
 
 
+def test_rank_is_exact_with_hot_articles_huge_orders_and_repeated_baskets(store_of, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(basket_sums, "MAX_PACKED_BASKET", 30)
+    dice, articles = random.Random(4), [f"A{n}" for n in range(60)]
+    small = [("hub", *dice.sample(articles, 2)) for _ in range(80)]
+    contents = [*small, *[articles[:40]] * 2, *[articles[35:55]] * 3]
+    assert_rank_is_exact(store_with_baskets(store_of, contents))
+
+
+def test_summing_over_baskets_does_not_shuffle_their_items_again(spark, capsys):
+    rows = [(1, 0, 2, 1), (1, 1, 2, 1), (2, 1, 2, 3), (2, 2, 2, 3)]
+    items = spark.createDataFrame(rows, "basket long, article long, size long, copies long")
+    shares = spark.createDataFrame([(0, 1.0), (1, 10.0), (2, 100.0)], "article long, share double")
+    with basket_sums.basket_sums(items, bands=2) as inflows:
+        assert sorted(rows_of(inflows(shares))) == [(0, 11.0), (1, 341.0), (2, 330.0)]
+        assert "basket#" not in final_plan(inflows(shares), capsys)
+
+
 def test_outsized_baskets_count_in_full(spark, messy_dir, monkeypatch):
     monkeypatch.setattr(basket_links, "OUTSIZED_ABOVE", 2)
     store = Store.open(spark, messy_dir)

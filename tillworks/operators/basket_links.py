@@ -1,6 +1,6 @@
 """Counting the baskets that articles share, from rows (basket, article, size).
 
-Ordinary baskets are expanded into pairs in cells of bounded size. Outsized ones, such as catch-all
+Ordinary baskets are expanded into pairs in tasks of bounded size. Outsized ones, such as catch-all
 order numbers, never are, however many there are. Articles that lie in the same outsized baskets
 form a class, and the counts are completed exactly from what the classes share.
 """
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.scaling.joins import skew_join
+from tillworks.scaling.joins import skew_join, tasks_for
 from tillworks.scaling.ordering import SlicedOrder, count_before
 from tillworks.scaling.pairs import pair_linked_groups, pair_members
 from tillworks.session import shuffle_partitions
@@ -132,10 +132,20 @@ def meetings_with_masks(baskets: DataFrame) -> DataFrame:
 
 def _ordinary_pairs(items: DataFrame, classes: Classes | None) -> DataFrame:
     """Pairs (low, high, ordinary, outsized) of an ordinary basket, with what they share of each."""
-    ordinary = items.where(F.col("size") <= OUTSIZED_ABOVE).select(
-        F.col("basket").alias("group"), "size", F.col("article").alias("member")
+    size = F.col("size")
+    ordinary = items.where(size.between(2, OUTSIZED_ABOVE))
+    # Tasks are sized by the pairs that they make, which Spark cannot tell from what they read.
+    pair_count = (ordinary.agg(F.sum(size - 1)).first()[0] or 0) // 2
+    later = F.slice("articles", F.col("index") + 2, F.size("articles"))
+    pairs = (
+        ordinary.repartition(tasks_for(items.sparkSession, pair_count), "basket")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("article")).alias("articles"))
+        .select("articles", F.posexplode("articles").alias("index", "low"))
+        .select("low", F.explode(later).alias("high"))
+        .groupBy("low", "high")
+        .agg(F.count("*").alias("ordinary"))
     )
-    pairs = pair_members(ordinary).groupBy("low", "high").agg(F.count("*").alias("ordinary"))
     if classes is None:
         return pairs.withColumn("outsized", F.lit(0))
 

@@ -1,17 +1,25 @@
 """How central each product is in the network of goods bought together."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.basket_links import neighbour_counts
+from tillworks.operators.basket_sums import basket_sums, numbered_articles
 from tillworks.operators.baskets import basket_items
-from tillworks.scaling.joins import skew_join
+from tillworks.scaling.joins import skew_join, tasks_for
 from tillworks.sources.scratch import materialize, release
 from tillworks.sources.store import Store
 
 DAMPING = 0.85
 MAX_RANK_STEPS = 200
 
+# Up to this size, a basket costs less to count again than to match with its copies.
+SMALL_BASKET = 16
+
+Inflows = Callable[[DataFrame], DataFrame]
+
 
 def copurchase_rank(store: Store, tolerance: float = 0.001) -> DataFrame:
     """PageRank of the products in the network weighted by shared baskets; scores average 1.
@@ -19,32 +27,37 @@ def copurchase_rank(store: Store, tolerance: float = 0.001) -> DataFrame:
     `strength` is an article's total link weight and `neighbours` its number of links. Each score
     is within the relative `tolerance` of the exact solution.
     """
-    items = materialize(_distinct_baskets(basket_items(store).where(F.col("size") > 1)))
+    bands = tasks_for(store.spark, store.products.count())
+    numbers = numbered_articles(store.products, bands)
+    items = _distinct_baskets(basket_items(store, numbers).where(F.col("size") > 1))
     copies = F.col("copies")
     articles = materialize(
         items.groupBy("article").agg(
             F.sum((F.col("size") - 1) * copies).alias("strength"), F.sum(copies).alias("baskets")
         )
     )
-    scores = _solve_rank(items.drop("size"), articles, tolerance)
-    return scores.join(neighbour_counts(items), "article").select(
-        "article", "neighbours", "strength", "score"
-    )
+    with basket_sums(items, bands) as inflows:
+        scores = _solve_rank(inflows, articles, tolerance)
+    ranked = scores.join(neighbour_counts(items), "article").withColumnRenamed("article", "number")
+    return ranked.join(numbers, "number").select("article", "neighbours", "strength", "score")
 
 
 def _distinct_baskets(items: DataFrame) -> DataFrame:
-    """Keep one of the baskets with the same articles, by a 128-bit digest, with its `copies`."""
+    """Of larger baskets with equal articles, by a 128-bit digest, keep one with its `copies`."""
+    is_small = F.col("size") <= SMALL_BASKET
+    small, larger = items.where(is_small), items.where(~is_small)
     digests = {f"digest_{n}": F.bit_xor(F.xxhash64(F.lit(n), "article")) for n in range(2)}
     kept = (
-        items.groupBy("basket")
+        larger.groupBy("basket")
         .agg(*(digest.alias(name) for name, digest in digests.items()))
         .groupBy(*digests)
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
     )
-    return skew_join(items, kept, ["basket"]).select("basket", "article", "size", "copies")
+    distinct = skew_join(larger, kept, ["basket"]).select("basket", "article", "size", "copies")
+    return materialize(distinct).unionByName(small.withColumn("copies", F.lit(1)))
 
 
-def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> DataFrame:
+def _solve_rank(inflows: Inflows, articles: DataFrame, tolerance: float) -> DataFrame:
     """Solve score = (1 - DAMPING) + DAMPING * inflow(score) by conjugate gradients.
 
     Links weigh the same both ways, so the system is symmetric under the inner product that divides
@@ -74,7 +87,7 @@ def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> Data
 
         state = state.withColumn("direction", residual + direction * (norm / last_norm))
         state = materialize(
-            _with_inflow(items, state, direction)
+            _with_inflow(inflows, state, direction)
             .withColumn("image", direction - DAMPING * F.col("inflow"))
             .drop("inflow")
         )
@@ -89,21 +102,14 @@ def _solve_rank(items: DataFrame, articles: DataFrame, tolerance: float) -> Data
     raise ArithmeticError(f"the rank did not converge in {MAX_RANK_STEPS} steps")
 
 
-def _with_inflow(items: DataFrame, articles: DataFrame, value: Column) -> DataFrame:
+def _with_inflow(inflows: Inflows, articles: DataFrame, value: Column) -> DataFrame:
     """Add what each article receives when all share `value` out along their links.
 
     An article receives the total of each of its baskets less its own part, so no link is formed.
     """
     share = value / F.col("strength")
-    totals = (
-        items.join(articles.select("article", share.alias("share")), "article")
-        .groupBy("basket")
-        .agg(F.sum("share").alias("total"))
-    )
-    received = (
-        skew_join(items, totals, ["basket"], "left")
-        .groupBy("article")
-        .agg(F.sum(F.col("total") * F.col("copies")).alias("inflow"))
-    )
+    received = inflows(articles.select("article", share.alias("share")))
     own_part = F.col("baskets") * share
-    return articles.join(received, "article").withColumn("inflow", F.col("inflow") - own_part)
+    # The planner cannot tell how many rows the sums make, and might broadcast them.
+    joined = articles.join(received.hint("merge"), "article")
+    return joined.withColumn("inflow", F.col("inflow") - own_part)

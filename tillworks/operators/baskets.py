@@ -4,28 +4,42 @@ A basket is the set of catalog articles that one order number holds in a positiv
 Baskets of every size count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.frames import union_all
 from tillworks.operators.basket_links import frequent_pairs
-from tillworks.scaling.joins import skew_join
+from tillworks.scaling.joins import hot_keys, skew_join, spread_join, tasks_for
 from tillworks.sources.scratch import materialize, release
 from tillworks.sources.store import Store
 
 
-def basket_items(store: Store) -> DataFrame:
-    """One row per basket and article, with the basket's size. Line ids serve as compact keys."""
-    items = (
-        store.order_items.where((F.col("quantity") > 0) & F.isnotnull("order_id"))
-        .transform(skew_join, store.products.select("article").dropna(), ["article"], "left_semi")
-        .groupBy("order_id", "article")
-        .agg(F.min("order_item_id").alias("item"))
-    )
-    baskets = items.groupBy("order_id").agg(
-        F.min("item").alias("basket"), F.count("*").alias("size")
+def basket_items(store: Store, numbers: DataFrame | None = None) -> DataFrame:
+    """One row per basket and article, with the basket's size. Line ids serve as compact keys.
+
+    Given the catalog's `numbers` (article, number), each article is replaced by its number.
+    """
+    lines = store.order_items.where((F.col("quantity") > 0) & F.isnotnull("order_id"))
+    if numbers is None:
+        known = spread_join(lines, store.products, "article", "left_semi", by="order_id")
+    else:
+        known = spread_join(lines, numbers, "article", by="order_id")
+        known = known.withColumn("article", F.col("number"))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("order_id", "article").agg(F.min("order_item_id").alias("item"))
+
+    # An ordinary order is settled in one task after one shuffle. A huge one stays spread out.
+    is_huge = F.col("order_id").isin(list(hot_keys(lines, "order_id")))
+    tasks = tasks_for(store.spark, store.order_items.count())
+    totals = {"basket": F.min("item"), "size": F.count("*")}
+    ordinary = distinct(known.where(~is_huge).repartition(tasks, "order_id")).withColumns(
+        {name: total.over(Window.partitionBy("order_id")) for name, total in totals.items()}
     )
-    return materialize(skew_join(items, baskets, ["order_id"], "left").drop("order_id"))
+    huge = distinct(known.where(is_huge))
+    of_huge = huge.groupBy("order_id").agg(*(total.alias(name) for name, total in totals.items()))
+    items = ordinary.unionByName(huge.join(F.broadcast(of_huge), "order_id"))
+    return materialize(items.select("article", "basket", "size"))
 
 
 def products_bought_together(store: Store, min_baskets: int = 3) -> DataFrame:
