@@ -11,6 +11,7 @@ from tillworks.scaling import joins
 
 JOBS = [
     sales.revenue_reconciliation,
+    streams.stream_client_segments,
 ]
 
 

@@ -23,8 +23,7 @@ def product_lines(store: Store, how: str = "inner") -> DataFrame:
 
 def priced_lines(store: Store) -> DataFrame:
     """The lines of known products, with the product's columns and the line's revenue."""
-    lines = store.order_items.join(store.products, "article")
-    return lines.withColumn("revenue", amount("quantity"))
+    return product_lines(store).withColumn("revenue", amount("quantity"))
 
 
 def sale_lines(store: Store, orders: DataFrame | None = None) -> DataFrame:
