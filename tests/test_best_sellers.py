@@ -12,6 +12,7 @@ from tillworks.scaling import joins
 JOBS = [
     sales.revenue_reconciliation,
     streams.stream_client_segments,
+    streams.stream_daily_revenue,
 ]
 
 
