@@ -13,6 +13,7 @@ JOBS = [
     sales.revenue_reconciliation,
     streams.stream_client_segments,
     streams.stream_daily_revenue,
+    sales.frequent_bundles,
 ]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.frames import union_all
 from tillworks.operators.basket_links import frequent_pairs
-from tillworks.scaling.joins import hot_keys, skew_join, spread_join, tasks_for
+from tillworks.scaling.joins import broadcast_if_few, hot_keys, skew_join, spread_join, tasks_for
 from tillworks.sources.scratch import materialize, release
 from tillworks.sources.store import Store
 
@@ -77,6 +77,7 @@ def frequent_bundles(store: Store, min_baskets: int = 5, one_in: int = 1000) ->
     items = basket_items(store)
     needed = max(min_baskets, -(-_basket_count(items).first()[0] // one_in))
     frequent = _article_counts(items).where(F.col("baskets") >= needed)
+    frequent = broadcast_if_few(frequent, items.count() // max(needed, 1))
     baskets = (
         skew_join(items.where(F.col("size") > 1), frequent, ["article"], "left_semi")
         .groupBy("basket")
