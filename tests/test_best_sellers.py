@@ -14,6 +14,7 @@ JOBS = [
     streams.stream_client_segments,
     streams.stream_daily_revenue,
     sales.frequent_bundles,
+    sales.order_totals,
 ]
 
 

@@ -22,7 +22,7 @@ def order_totals(store: Store) -> DataFrame:
     """One row per order with an id: its lines, and the count, units and revenue of its sales."""
     is_sale = F.isnotnull("price")
     totals = (
-        store.order_items.join(store.products, "article", "left")
+        product_lines(store, "left")
         .groupBy("order_id")
         .agg(
             F.count("*").alias("line_count"),
