@@ -15,6 +15,7 @@ JOBS = [
     streams.stream_daily_revenue,
     sales.frequent_bundles,
     sales.order_totals,
+    sales.products_bought_together,
 ]
 
 

@@ -46,7 +46,8 @@ def products_bought_together(store: Store, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_baskets` baskets, with confidence and lift."""
     items = basket_items(store)
     popular = materialize(_article_counts(items).where(F.col("baskets") >= min_baskets))
-    pairs = frequent_pairs(items.join(popular, "article", "left_semi"), min_baskets)
+    of_popular = spread_join(items, popular, "article", "left_semi", by="basket")
+    pairs = frequent_pairs(materialize(of_popular), min_baskets)
     shared = F.col("shared")
     return (
         pairs.join(popular.toDF("low", "baskets_a"), "low")
