@@ -127,6 +127,13 @@ def test_a_list_is_short_only_when_candidates_run_out(spark, request, monkeypatc
     checked_recommendations(spark, request.getfixturevalue(store))
 
 
+def test_lists_are_the_same_from_the_front_of_a_shelf_and_beyond(spark, sample_dir, monkeypatch):
+    store, before = Store.open(spark, sample_dir), date(2025, 7, 1)
+    from_front = rows_of(product_recommendations(store, before))
+    monkeypatch.setattr("tillworks.models.recommendations.FRONT_PLACES", 4)
+    assert sorted(rows_of(product_recommendations(store, before))) == sorted(from_front)
+
+
 def test_every_category_of_a_client_counts_and_scores_have_both_terms(store_of):
     category_of = {f"{letter}{n}": ord(letter) for letter in "abcde" for n in range(4)}
     bought = {1: ["a0", "a1", "b0", "b1", "c0", "c1", "d0"], 2: [*category_of], 3: ["d3", "e1"]}

@@ -5,10 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import or_zero
+from tillworks.functions.columns import is_true, or_zero
 from tillworks.operators.sales import purchases
 from tillworks.scaling.copies import numbered_copies
-from tillworks.scaling.joins import skew_join
+from tillworks.scaling.joins import broadcast_if_few, skew_join, tasks_for
 from tillworks.scaling.ordering import SlicedOrder, count_before, sum_after, sum_before
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -18,6 +18,9 @@ POPULARITY_HALF_LIFE_DAYS = 90
 # A client's taste starts from the whole store's, weighted as this many products bought.
 STORE_WEIGHT = 4
 
+# The front of a shelf: the places of which one bit mask tells whether a client owns them.
+FRONT_PLACES = 64
+
 
 def product_recommendations(store: Store, before: date, n: int = 10) -> DataFrame:
     """For each client with a purchase before `before`, `n` products that only others have bought.
@@ -28,7 +31,8 @@ def product_recommendations(store: Store, before: date, n: int = 10) -> DataFram
 
     Products are ranked once per shelf. A client who owns k products of a shelf looks at its first
     n + k places, and no product further down could be among their best n. So the lists are exact,
-    and the work follows the purchases, not clients times products.
+    and the work follows the purchases, not clients times products. Most clients find all they need
+    at the front of their shelves, so their offers are made and ranked without a shuffle.
     """
     early = store.dated_orders(last=before - timedelta(days=1))
     age = F.datediff(F.lit(before), F.max("order_date"))
@@ -43,22 +47,39 @@ def product_recommendations(store: Store, before: date, n: int = 10) -> DataFram
     shelves = F.array_distinct(F.array("category_id", F.lit(None)))
     shelved = owned.withColumn("shelf", F.explode(shelves))
 
-    rankings, tastes = materialize(_rankings(shelved)), _tastes(shelved)
-    places = numbered_copies(tastes.drop("taste"), F.col("owned") + n, "rank")
-    offers = (
-        skew_join(places, _with_both_shares(rankings), ["shelf", "rank"], "left")
+    rankings = materialize(_with_both_shares(materialize(_rankings(shelved))))
+    front = rankings.where(F.col("rank") < FRONT_PLACES)
+    front = broadcast_if_few(front, front.count())
+    tastes = materialize(_tastes(shelved, front))
+    front_suffices = F.col("most_taken") + n <= FRONT_PLACES
+
+    free_places = (
+        tastes.where(front_suffices)
+        .repartition(tasks_for(store.spark, tastes.count() * n), "user_id")
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("taken_count") + max(n - 1, 0))))
+        .where(F.getbit("taken", F.col("rank") % FRONT_PLACES) == 0)
+    )
+    near = skew_join(free_places, front, ["shelf", "rank"])
+    places = numbered_copies(tastes.where(~front_suffices), F.col("owned") + n, "rank")
+    far = (
+        skew_join(places, rankings.hint("merge"), ["shelf", "rank"], "left")
         .dropna(subset="article")
-        .select("user_id", "article", "category", "category_share", "store_share")
-        .distinct()
         .join(owned, ["user_id", "article"], "left_anti")
     )
-    of_store = tastes.where(F.isnull("shelf")).selectExpr("user_id", "taste AS store_taste")
-    of_category = tastes.select("user_id", F.col("shelf").alias("category"), "taste")
-    by_category = or_zero(F.col("taste") * F.col("category_share"))
+    return _best(near, n).unionByName(_best(far, n))
+
+
+def _best(offers: DataFrame, n: int) -> DataFrame:
+    """Score each client's offers, and keep the best `n`.
+
+    A product of one of their categories counts on that shelf, and any other on the store's.
+    """
+    is_own = is_true(F.array_contains("categories", F.col("category")))
+    on_own_shelf = F.col("shelf") == F.col("category")
+    by_category = or_zero(F.when(on_own_shelf, F.col("taste") * F.col("category_share")))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "article")
     return (
-        offers.join(of_category, ["user_id", "category"], "left")
-        .join(of_store, "user_id", "left")
+        offers.where(F.when(F.isnull("shelf"), ~is_own).otherwise(on_own_shelf))
         .withColumn("score", by_category + F.col("store_taste") * F.col("store_share"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n)
@@ -90,12 +111,27 @@ def _with_both_shares(rankings: DataFrame) -> DataFrame:
     return rankings.drop("share").join(articles, "article")
 
 
-def _tastes(shelved: DataFrame) -> DataFrame:
-    """How many products each client owns of each shelf, and the chance that they turn to it."""
-    owned = F.col("owned")
-    weight = F.when(F.isnull("shelf"), STORE_WEIGHT).otherwise(owned)
+def _tastes(shelved: DataFrame, front: DataFrame) -> DataFrame:
+    """How many products each client owns of each shelf, and the chance that they turn to it.
+
+    `taken` marks the places of the shelf's `front` that they own. The row of the store's shelf
+    also lists their `categories`.
+    """
+    is_store, client = F.isnull("shelf"), Window.partitionBy("user_id")
+    weight = F.when(is_store, STORE_WEIGHT).otherwise(F.col("owned"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("rank").cast("int"))
+    places = front.select("shelf", "article", "rank")
     return (
-        shelved.groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("owned"))
-        .withColumn("taste", weight / F.sum(weight).over(Window.partitionBy("user_id")))
+        skew_join(shelved, places, ["shelf", "article"], "left")
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("owned"), or_zero(F.bit_or(bit)).alias("taken"))
+        .withColumn("taken_count", F.bit_count("taken"))
+        .withColumns(
+            {
+                "taste": weight / F.sum(weight).over(client),
+                "store_taste": STORE_WEIGHT / F.sum(weight).over(client),
+                "most_taken": F.max("taken_count").over(client),
+                "categories": F.when(is_store, F.collect_list("shelf").over(client)),
+            }
+        )
     )
