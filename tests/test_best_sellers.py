@@ -16,6 +16,7 @@ JOBS = [
     sales.frequent_bundles,
     sales.order_totals,
     sales.products_bought_together,
+    year_review.report_batch_export,
 ]
 
 
