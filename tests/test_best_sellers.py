@@ -17,6 +17,7 @@ JOBS = [
     sales.order_totals,
     sales.products_bought_together,
     year_review.report_batch_export,
+    year_review.store_day_close,
 ]
 
 
