@@ -112,6 +112,14 @@ def test_a_large_family_of_names_forms_few_candidates(store_of, pattern):
     assert rows_of(duplicates.similar_product_names(store)) == [("A0", "A1", 1)]
 
 
+def test_names_that_share_only_their_beginning_are_hardly_ever_candidates(spark):
+    dice = random.Random(14)
+    endings = ("".join(dice.choices(string.ascii_lowercase, k=16)) for _ in range(600))
+    rows = [(n, n % 30, f"кабель usb {ending}") for n, ending in enumerate(endings)]
+    texts = spark.createDataFrame(rows, "id long, scope long, text string")
+    assert close_texts.candidate_pairs(texts).count() < len(rows) / 10
+
+
 def test_many_copies_of_two_close_names_give_every_pair(store_of):
     assert_similar_names_are_exact(one_shelf(store_of, ["Пакет", "ПАКЕТЫ "] * 200))
 

@@ -4,6 +4,9 @@ Two edits leave one third of the shorter text intact, close to its old place. So
 by each of their thirds. What a group agrees on cannot tell its members apart, so a crowded group
 drops it, with any common beginning and end, and goes on with the rest of each text. A family with
 a long common part is thus paired by the characters in which it differs.
+
+Other groups are paired without their texts. A sketch of each text's characters rules out nearly all
+of their pairs as they are formed, so that only likely ones are ever shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,9 @@ SEGMENTS = MAX_EDITS + 1
 # A group is paired once that costs no more than this per member. Results do not depend on it.
 PAIRS_PER_MEMBER = 16
 
+# This many group keys, with their sizes, take some tens of megabytes.
+MAX_BROADCAST_GROUPS = 1_000_000
+
 
 def close_texts(texts: DataFrame) -> DataFrame:
     """Turn rows (id, scope, text) into one row (low, high, distance) per close pair of a scope."""
@@ -36,29 +42,63 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     """Pairs of ids (low, high) that include every close pair, some a few times."""
     # A text is the shorter of a pair, or the other one, which has up to two `extra` characters.
     roles = [(True, 0), *((False, extra) for extra in range(MAX_EDITS + 1))]
-    members = texts.select("id", "scope", "text", _each(roles, "is_shorter", "extra"))
+    sketched = texts.select("id", "scope", "text", _sketch().alias("sketch"))
+    members = sketched.select("*", _each(roles, "is_shorter", "extra"))
     members = members.where(_length() >= 0).withColumn("group", F.xxhash64("scope", _length()))
 
-    shorter, longer = F.col("shorter"), F.col("longer")
-    costly = shorter * longer > PAIRS_PER_MEMBER * (shorter + longer)
-    crowded = costly & (F.col("length") >= SEGMENTS)
-    settled = []
+    can_split = F.col("length") >= SEGMENTS
+    pairs = []
     while True:
-        members = materialize(_with_company(_by_segment(members)))
-        settled.append(members.where(~crowded))
-        if members.where(crowded).isEmpty():
-            break
-        members = _without_common_ends(members.where(crowded))
+        members = _by_segment(members)
+        groups = materialize(_crowded_groups(members))
+        count, to_split = groups.agg(F.count("*"), F.count_if(can_split)).first()
+        # The planner cannot tell how many rows the segments make, and might broadcast them.
+        strategy = "broadcast" if count <= MAX_BROADCAST_GROUPS else "merge"
+        pairs.append(_alike_pairs(members.join(groups.hint(strategy), "group", "left_anti")))
+        if count:
+            crowded = materialize(members.join(groups.hint(strategy), "group"))
+        if count > to_split:
+            pairs.append(_all_pairs(crowded.where(~can_split)))
+        if not to_split:
+            return union_all(pairs).where(F.col("low") != F.col("high"))
+        members = materialize(_without_common_ends(crowded.where(can_split), strategy))
+
+
+def _sketch() -> Column:
+    """64 bits, of which each character flips one. An edit thus changes at most two."""
+
+    def flipped(bits: Column, character: Column) -> Column:
+        place = F.pmod(F.ascii(character), F.lit(64))
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    characters = F.array_remove(F.split("text", ""), "")
+    return F.aggregate(characters, F.lit(0).cast("long"), flipped)
+
+
+def _alike_pairs(members: DataFrame) -> DataFrame:
+    """The pairs between the two sides of each group whose sketches allow them to be close."""
+    is_shorter, columns = F.col("is_shorter"), ["group", "id", "sketch"]
+    shorter = members.where(is_shorter).select(columns)
+    longer = members.where(~is_shorter).select(columns).toDF("group", "other", "other_sketch")
+    differences = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
+    return (
+        shorter.hint("merge")
+        .join(longer, "group")
+        .where(differences <= 2 * MAX_EDITS)
+        .select(F.least("id", "other").alias("low"), F.greatest("id", "other").alias("high"))
+    )
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """Every pair between the two sides of each group, however large."""
 
     def side(is_shorter: Column) -> Column:
         return F.struct("group", is_shorter.alias("is_shorter"))
 
-    members = union_all(settled)
-    size = F.when(F.col("is_shorter"), shorter).otherwise(longer)
+    size = F.when(F.col("is_shorter"), F.col("shorter")).otherwise(F.col("longer"))
     sides = members.select(side(F.col("is_shorter")), size, "id").toDF("group", "size", "member")
     links = members.select("group").distinct().select(side(F.lit(True)), side(F.lit(False)))
-    pairs = pair_linked_groups(links.toDF("group", "other"), sides.distinct())
-    return pairs.where(F.col("low") != F.col("high"))
+    return pair_linked_groups(links.toDF("group", "other"), sides.distinct())
 
 
 def _length() -> Column:
@@ -86,27 +126,25 @@ def _by_segment(members: DataFrame) -> DataFrame:
         .where(F.when(F.col("is_shorter"), shift == 0).otherwise(fits_end))
         .where((start >= 0) & (end <= F.length(text)))
         .select(
-            *("id", "is_shorter", "extra"),
+            *("id", "sketch", "is_shorter", "extra"),
             F.xxhash64("group", segment, F.substr(text, start + 1, end - start)).alias("group"),
             F.concat(F.left(text, start), F.substr(text, end + 1)).alias("text"),
         )
     )
 
 
-def _with_company(members: DataFrame) -> DataFrame:
-    """The members of the groups that can form a pair, with the sizes of their group's two sides."""
+def _crowded_groups(members: DataFrame) -> DataFrame:
+    """The groups that cost too much to pair, with the sizes of their two sides."""
+    shorter, longer = F.col("shorter"), F.col("longer")
     groups = members.groupBy("group").agg(
         F.count_if("is_shorter").alias("shorter"),
         F.count_if(~F.col("is_shorter")).alias("longer"),
         F.max(_length()).alias("length"),
-        (F.min(F.xxhash64("id")) < F.max(F.xxhash64("id"))).alias("several"),
     )
-    useful = groups.where(F.col("several") & (F.least("shorter", "longer") > 0)).drop("several")
-    # The planner cannot tell how many rows the segments make, and might broadcast them.
-    return skew_join(members.hint("merge"), useful, ["group"])
+    return groups.where(shorter * longer > PAIRS_PER_MEMBER * (shorter + longer))
 
 
-def _without_common_ends(members: DataFrame) -> DataFrame:
+def _without_common_ends(members: DataFrame, strategy: str) -> DataFrame:
     def common_start(text: Column) -> Column:
         first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
         same = F.zip_with(first, last, lambda one, other: one.eqNullSafe(other))
@@ -117,5 +155,5 @@ def _without_common_ends(members: DataFrame) -> DataFrame:
     tail = F.least(common_start(F.reverse(text)), shortest - head)
     ends = members.groupBy("group").agg(head.alias("head"), tail.alias("tail"))
     middle = F.substr(text, F.col("head") + 1, F.length(text) - F.col("head") - F.col("tail"))
-    trimmed = skew_join(members, ends, ["group"], "left").withColumn("text", middle)
-    return trimmed.select("id", "is_shorter", "extra", "group", "text").distinct()
+    trimmed = skew_join(members, ends.hint(strategy), ["group"], "left").withColumn("text", middle)
+    return trimmed.select("id", "sketch", "is_shorter", "extra", "group", "text").distinct()
