@@ -18,6 +18,7 @@ JOBS = [
     sales.products_bought_together,
     year_review.report_batch_export,
     year_review.store_day_close,
+    sales.approx_order_value_quantiles,
 ]
 
 
