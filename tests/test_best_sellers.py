@@ -19,6 +19,7 @@ JOBS = [
     year_review.report_batch_export,
     year_review.store_day_close,
     sales.approx_order_value_quantiles,
+    year_review.client_segment_migration,
 ]
 
 
