@@ -23,6 +23,7 @@ JOBS = [
     reports.loyal_clients,
     reports.order_status_stats,
     reports.revenue_by_month,
+    clients.client_cohort_retention,
 ]
 
 
