@@ -24,6 +24,7 @@ JOBS = [
     reports.order_status_stats,
     reports.revenue_by_month,
     clients.client_cohort_retention,
+    year_review.client_rfm_scores,
 ]
 
 
