@@ -25,6 +25,7 @@ JOBS = [
     reports.revenue_by_month,
     clients.client_cohort_retention,
     year_review.client_rfm_scores,
+    reports.client_segmentation,
 ]
 
 
