@@ -26,6 +26,7 @@ JOBS = [
     clients.client_cohort_retention,
     year_review.client_rfm_scores,
     reports.client_segmentation,
+    sales.sales_line_facts,
 ]
 
 

@@ -49,8 +49,8 @@ def sales_line_facts(store: Store) -> DataFrame:
         store.manufacturers, "manufacturer_id", "left"
     )
     return (
-        store.order_items.join(orders, "order_id", "left")
-        .join(products, "article", "left")
+        product_lines(store.with_tables(products=products), "left")
+        .join(orders, "order_id", "left")
         .select(
             "order_item_id",
             "order_id",

@@ -20,7 +20,8 @@ def sales_line_facts(
 ) -> DataFrame:
     """Write every order line with all its details as a table partitioned by order month."""
     facts = revenue.sales_line_facts(Store.open(spark, store_dir))
-    return publish_table(facts, output_folder(spark, output_dir, "sales_line_facts"), "order_date")
+    folder = output_folder(spark, output_dir, "sales_line_facts")
+    return publish_table(facts, folder, "order_date", wide=True)
 
 
 def daily_sales_incremental_merge(

@@ -49,6 +49,9 @@ class StoredTable:
     `key` names the columns that identify a row in upserts. With `by_month_of`, files are
     partitioned by the month of that column. With `found_by`, large writes are partitioned by a hash
     of those columns. Readers need give none of these: the manifest holds them.
+
+    `wide` rows cost more to shuffle than to store. They are compressed harder and written by the
+    tasks that made them, so a month has a file from each task that had rows for it.
     """
 
     def __init__(
@@ -58,10 +61,12 @@ class StoredTable:
         key: Sequence[str] = (),
         by_month_of: str | None = None,
         found_by: Sequence[str] = (),
+        wide: bool = False,
     ):
         if by_month_of and found_by:
             raise ValueError("a table is partitioned by month or by hash, not by both")
         self._spark = spark
+        self._wide = wide
         self._releases = Releases(spark, folder)
         self._blank = {
             "key": list(key),
@@ -212,9 +217,12 @@ class StoredTable:
             folders = {MONTH: _month(dated_by)}
         elif buckets > 1:
             folders = {BUCKET: self._bucket(rows.schema, buckets)}
-        # Rebalancing gives each folder few files, yet splits a large one over many tasks.
-        arranged = rows.withColumns(folders).hint("rebalance", *folders) if folders else rows
-        arranged.write.parquet(path, partitionBy=list(folders) or None)
+        arranged = rows.withColumns(folders) if folders else rows
+        if folders and not self._wide:
+            # Rebalancing gives each folder few files, yet splits a large one over many tasks.
+            arranged = arranged.hint("rebalance", *folders)
+        codec = "zstd" if self._wide else None
+        arranged.write.parquet(path, partitionBy=list(folders) or None, compression=codec)
 
         size = Location(self._spark, path).size()
         if self._state["found_by"] and buckets == 1 and size > BUCKET_BYTES:
@@ -266,9 +274,11 @@ class StoredTable:
         return ranked.where(F.col("_age") == 1).drop("_age")
 
 
-def publish_table(rows: DataFrame, folder: str, by_month_of: str | None = None) -> DataFrame:
+def publish_table(
+    rows: DataFrame, folder: str, by_month_of: str | None = None, wide: bool = False
+) -> DataFrame:
     """Make `rows` the whole table in `folder`, and return the stored rows."""
-    table = StoredTable(rows.sparkSession, folder, by_month_of=by_month_of)
+    table = StoredTable(rows.sparkSession, folder, by_month_of=by_month_of, wide=wide)
     table.replace(rows)
     return table.read()
 
