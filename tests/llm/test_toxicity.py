@@ -1,6 +1,8 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import pickle
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from tillworks.llm.arrays import offsets_of, owners_of
 from tillworks.llm.block_max import BlockMaxIndex
 from tillworks.llm.corpus import read_table
 from tillworks.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillworks.sources.scratch import scratch_scope, shared_folder
 
 INSULTS = ["zorgling", "zorglish", "Quux!", "VRUTZ", "wyzzer"]
 
@@ -128,6 +131,19 @@ def test_languages_with_few_toxic_examples_are_caught_too(spark, sample_dir):
         assert flagged[lang, 1] >= 0.75 and flagged[lang, 0] < 0.05, flagged
 
 
+def test_the_model_is_on_disk_once_compressed_and_only_within_its_scope(spark, model):
+    def stored():
+        return set(Path(shared_folder(spark)).glob("scratch-*/value"))
+
+    earlier = stored()
+    with scratch_scope():
+        kept = drop_toxic(documents(spark, [example(7001, True), example(7002, False)]), model)
+        assert kept.count() == 1
+        (file,) = stored() - earlier
+        assert file.stat().st_size < 0.8 * len(pickle.dumps(model))
+    assert stored() == earlier
+
+
 def test_every_distinct_example_is_indexed(model, examples):
     assert sorted(model.example_ids) == [*examples, 500]
 

@@ -1,13 +1,16 @@
 """Binary files that tasks write and read themselves, on any file system that Arrow knows."""
 
+import pickle
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from tillworks.sources.files import Location, arrow_path
+from tillworks.sources.scratch import scratch_folder
 
 
 def new_folder(spark: SparkSession, folder: str) -> Location:
@@ -37,3 +40,20 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
     files.move(draft, path)
+
+
+class SharedValue:
+    """A large value that each task loads from one compressed file in a scratch folder.
+
+    A broadcast would leave uncompressed copies on the disk of every process in the cluster.
+    """
+
+    def __init__(self, spark: SparkSession, value: object):
+        self._location = f"{scratch_folder(spark)}/value"
+        with create_file(self._location) as file, pa.CompressedOutputStream(file, "zstd") as packed:
+            pickle.dump(value, packed, pickle.HIGHEST_PROTOCOL)
+
+    @cached_property
+    def value(self) -> object:
+        with open_file(self._location) as file, pa.CompressedInputStream(file, "zstd") as packed:
+            return pickle.load(packed)

@@ -40,6 +40,13 @@ def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     return str(given) if given else f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder, which goes with the enclosing `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, and read it back in their session or `spark`.
 
@@ -47,8 +54,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     It lasts until its `release`, or the end of the enclosing `scratch_scope` or the application.
     """
     spark = spark or rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    _made_in_scope.get([]).append(folder)
+    folder = scratch_folder(spark)
     rows.write.parquet(f"{folder}/rows")
     table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folders_of_tables[table] = folder
