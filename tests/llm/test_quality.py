@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import documents, with_clashing_columns, word
 from tests.support import assert_same_rows, rows_of
-from tillworks.llm import ngram_shards, queries
+from tillworks.llm import kneser_ney, ngram_shards, queries
 from tillworks.llm.corpus import read_table
 from tillworks.llm.kneser_ney import (
     FALLBACK_DISCOUNTS,
@@ -80,6 +80,11 @@ def test_blocks_round_trip_and_tables_add_up_by_key(entries):
     assert dict(ngram_shards.summed([table, unpacked]).T.tolist()) == doubled
 
 
+def test_keys_that_differ_only_in_their_lowest_bits_are_sorted():
+    keys = np.array([2**62 + 3, 5, 2**62 + 1, 4, 2**62 + 3, 2**62])
+    assert keys[ngram_shards.sorting_order(keys)].tolist() == sorted(keys)
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts(100, 50, 20, 10) == pytest.approx((0.5, 1.4, 2.0))
     assert estimate_discounts(9, 0, 0, 0) == estimate_discounts(9, 1, 50, 1) == FALLBACK_DISCOUNTS
@@ -105,6 +110,18 @@ def test_perplexities_equal_the_textbook_model(spark, tmp_path, order, passes):
     )
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_counting_in_turns_gives_the_textbook_model(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_TURN", 1)
+    monkeypatch.setattr(kneser_ney, "MAX_TURNS", 3)
+    trusted, text = [None, "a", *(chained(n % 30, 150) for n in range(40))], chained(99, 300)
+    model = train_language_model(documents(spark, trusted).repartition(20), tmp_path, order)
+    plain = PlainModel(trusted, order)
+    assert model.vocabulary_size == len(plain.known)
+    found = perplexities(documents(spark, [(0, text, "en")], ["lang"]), model)
+    assert_same_rows(rows_of(found, "perplexity"), [(plain.perplexity(text),)])
+
+
 def test_rare_words_of_a_large_vocabulary_are_told_from_unseen_ones(spark, tmp_path):
     words = [word(n, "abcdefghij") for n in range(120_050)]
     *trusted, unseen = (" ".join(words[n : n + 50]) for n in range(0, len(words), 50))

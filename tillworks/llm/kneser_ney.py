@@ -5,6 +5,10 @@ their hashes, so no list of them is ever gathered. One shuffle per order sums th
 shard and stores them. The sums also yield the partial counts of the order below: continuation
 counts for the suffixes, and totals for the contexts. Tasks sum before they shuffle and shards go by
 the whole n-gram, so no word or passage, however common, makes one larger.
+
+Those shuffles are several times as large as the text, so a large corpus is counted in turns. An
+n-gram's turn goes by its last word but one, which all its suffixes but the shortest share. So the
+turns never count the same continuation twice, and their tables add up to the model's.
 """
 
 import json
@@ -26,12 +30,16 @@ from tillworks.llm.storage import create_file, new_folder, open_file
 from tillworks.llm.tasks import Columns, each_row, map_batches, map_texts
 from tillworks.llm.words import Words
 from tillworks.session import shuffle_partitions
-from tillworks.sources.scratch import freeing_shuffles, materialize, release
+from tillworks.sources.scratch import freeing_shuffles, scratch_folder, scratch_scope
 
 ORDER = 3
 TOKENS_PER_SHARD = 1 << 19
 BYTES_PER_TOKEN = 6
 
+# Counts do not depend on these.
+TOKENS_PER_TURN = 1 << 22
+MAX_TURNS = 12
+
 START, END, FIRST_WORD = range(3)
 
 # For counts of 1, 2 and more, where the training text is too small to estimate discounts.
@@ -42,9 +50,6 @@ _PUNCTUATION = r"[^\pL\pM\pN]+"
 
 _PARTIAL_COUNTS = "shard int, block binary"
 
-# In place of a shard: the block says how many n-grams have a count of 1 to 4 or more, and the sum.
-_TALLY = -1
-
 
 @dataclass(frozen=True)
 class Tokens:
@@ -62,8 +67,9 @@ class Tokens:
         ids = np.full(starts[-1], START)
         ids[ranges(starts[:-1] + order - 1, lengths)] = words.codes + FIRST_WORD
         ids[starts[1:] - 1] = END
+        vocabulary = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         # The two marks are spelled with a space, which no word holds.
-        spellings = [b" start", b" end", *words.vocabulary.cast(pa.binary()).to_pylist()]
+        spellings = [b" start", b" end", *vocabulary.tolist()]
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
         return cls(ids, (hashes >> 1).view(np.int64))
 
@@ -93,7 +99,7 @@ class ShardFiles:
             file.write(counts.pack_sorted(table))
 
     def _path(self, length: int, shard: int) -> str:
-        return f"{self.folder}/{length}-grams/{shard:08d}.counts"
+        return f"{self.folder}/{length}-grams/range-{shard:08d}.counts"
 
 
 @dataclass(frozen=True)
@@ -129,24 +135,22 @@ def train_language_model(trusted: DataFrame, folder: str, order: int = ORDER) ->
     """
     spark = trusted.sparkSession
     texts, location = trusted.select("text"), new_folder(spark, folder)
-    with freeing_shuffles(spark):
-        files = ShardFiles(str(location), _shard_count(texts))
-
-        def longest_ngrams(rows: pa.RecordBatch) -> Columns:
-            tokens = Tokens.encode(rows["text"], order)
-            words = tokens.ngrams(order)[:, tokens.ids != START]
-            table = np.vstack([counts.keys_of(words), np.ones_like(words[0]), words])
-            return list(zip(*_blocks(counts.summed([table], order), order, files.shards)))
-
-        partial, tallies, stored = map_texts(texts, longest_ngrams, _PARTIAL_COUNTS), [], None
-        for length in range(order, 0, -1):
-            above, stored = stored, materialize(_store_sums(partial, files, length))
-            if above is not None:
-                release(above)
-            of_shards = stored.where(F.col("shard") == _TALLY).collect()
-            tallies.insert(0, sum(counts.unpack(row.block)[0] for row in of_shards).tolist())
-            partial = stored.where(F.col("shard") != _TALLY)
-        release(stored)
+    with freeing_shuffles(spark), scratch_scope():
+        turns, shards = _turns_and_shards(texts)
+        waiting, of_length = scratch_folder(spark), [scratch_folder(spark) for _ in range(order)]
+        parts = [[ShardFiles(f"{at}/{turn}", shards) for turn in range(turns)] for at in of_length]
+        ngrams = _ngrams_by_turn(texts, order, turns)
+        ngrams.write.parquet(str(waiting), mode="append", partitionBy="turn")
+        for turn in range(turns):
+            left = spark.read.schema(ngrams.schema).parquet(str(waiting))
+            own_files = [of_turns[turn] for of_turns in parts]
+            _count(left.where(F.col("turn") == turn), own_files, shards // turns)
+            waiting.remove_partition("turn", turn)
+
+        files, tallies = ShardFiles(str(location), shards), []
+        for length, (of_turns, spent) in enumerate(zip(parts, of_length), 1):
+            tallies.append(_add_up(spark, of_turns, files, length))
+            spent.remove()
 
     once, twice, *more, summed = tallies[0]
     saved = {
@@ -168,42 +172,87 @@ def estimate_discounts(*having: int) -> tuple[float, ...]:
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def in_shard_order(rows: DataFrame) -> DataFrame:
+def in_shard_order(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal the shards evenly to tasks, each of which gets its rows shard by shard."""
-    dealt = rows.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
+    dealt = rows.repartitionById(tasks or shuffle_partitions(rows.sparkSession), "shard")
     return dealt.sortWithinPartitions("shard")
 
 
-def _shard_count(texts: DataFrame) -> int:
-    """Enough for every task to have some, and for each to fit in memory."""
+def _turns_and_shards(texts: DataFrame) -> tuple[int, int]:
+    """The shards are a multiple of the turns: some for every task, and each fits in memory."""
     tasks = shuffle_partitions(texts.sparkSession)
     tokens = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_TOKEN
-    return tasks * (tokens // (tasks * TOKENS_PER_SHARD) + 1)
+    turns = min(tokens // TOKENS_PER_TURN + 1, MAX_TURNS)
+    return turns, turns * -(-max(tasks, tokens // TOKENS_PER_SHARD + 1) // turns)
+
+
+def _ngrams_by_turn(texts: DataFrame, order: int, turns: int) -> DataFrame:
+    def longest_ngrams(rows: pa.RecordBatch) -> Columns:
+        tokens = Tokens.encode(rows["text"], order)
+        words = tokens.ngrams(order)[:, tokens.ids != START]
+        table = np.vstack([counts.keys_of(words), np.ones_like(words[0]), words])
+        table = counts.summed([table], order)
+        turn_of = table[-min(order, 2)] % turns
+        own = (table.compress(turn_of == turn, axis=1) for turn in range(turns))
+        return [*range(turns)], [counts.pack_spelled(part, order) for part in own]
+
+    return map_texts(texts, longest_ngrams, "turn int, block binary")
+
+
+def _count(ngrams: DataFrame, files: list[ShardFiles], shards: int) -> None:
+    """Store a turn's counts of each length in its `files`. It is shuffled in fewer `shards`."""
+    order = len(files)
+
+    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for (block,) in each_row(batches):
+            yield list(zip(*_blocks(counts.unpack_spelled(block, order), order, shards)))
 
+    partial = map_batches(ngrams.select("block"), dealt, _PARTIAL_COUNTS)
+    for length in range(order, 0, -1):
+        partial = _store_sums(partial, files[length - 1], length, shards)
+    # Single words leave no counts for an order below, so this gathers no rows.
+    partial.collect()
 
-def _store_sums(partial: DataFrame, files: ShardFiles, length: int) -> DataFrame:
-    """Add up and store the n-grams of `length`. Gives their tally and the partial counts below."""
+
+def _store_sums(partial: DataFrame, files: ShardFiles, length: int, shards: int) -> DataFrame:
+    """Add up and store the n-grams of `length`. Gives the partial counts of the order below."""
+    spark, width = partial.sparkSession, files.shards // shards
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, rows in groupby(each_row(batches), itemgetter(0)):
             tables = (counts.unpack_spelled(block, length) for _, block in rows if block)
             table = counts.summed(_or_empty(tables, length), length)
-            files.write(length, shard, table[:-length])
-            having = np.bincount(np.minimum(table[COUNT], 5), minlength=6)[1:]
-            blocks = [(_TALLY, counts.pack(np.append(having, table[COUNT].sum())[None]))]
+            stretches = counts.shard_ranges(table[KEY], files.shards)
+            for stored in range(shard * width, (shard + 1) * width):
+                files.write(length, stored, table[:-length, stretches[stored]])
             if length > 1:
                 lower = counts.summed(_lower_counts(table, length), length - 1)
-                blocks += _blocks(lower, length - 1, files.shards)
-            yield list(zip(*blocks))
+                yield list(zip(*_blocks(lower, length - 1, shards)))
 
     # Shards without n-grams get a file too, so that a missing file always means damage.
-    rows = partial.unionByName(_every_shard(partial.sparkSession, files), allowMissingColumns=True)
-    return map_batches(in_shard_order(rows), of_task, _PARTIAL_COUNTS)
+    rows = partial.unionByName(_every_shard(spark, shards, 1), allowMissingColumns=True)
+    tasks = min(shards, shuffle_partitions(spark))
+    return map_batches(in_shard_order(rows, tasks), of_task, _PARTIAL_COUNTS)
+
+
+def _add_up(spark: SparkSession, parts: list[ShardFiles], files: ShardFiles, length: int) -> list:
+    """Store the sums of `parts`. Gives how many have a count of 1 to 4 or more, and their total."""
+
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for (shard,) in each_row(batches):
+            tables = (part.read(length, shard) for part in parts)
+            table = counts.summed(_or_empty((table for table in tables if table.size), 0))
+            files.write(length, shard, table)
+            having = np.bincount(np.minimum(table[COUNT], 5), minlength=6)[1:]
+            yield np.arange(6), np.append(having, table[COUNT].sum())
+
+    tasks = min(files.shards, 2 * spark.sparkContext.defaultParallelism)
+    tallies = map_batches(_every_shard(spark, files.shards, tasks), of_task, "place long, n long")
+    return [total for _, total in sorted(tallies.groupBy("place").sum("n").collect())]
 
 
-def _every_shard(spark: SparkSession, files: ShardFiles) -> DataFrame:
-    numbers = spark.range(files.shards, numPartitions=shuffle_partitions(spark))
-    return numbers.select(F.col("id").cast("int").alias("shard"))
+def _every_shard(spark: SparkSession, shards: int, tasks: int) -> DataFrame:
+    return spark.range(shards, numPartitions=tasks).select(F.col("id").cast("int").alias("shard"))
 
 
 def _or_empty(tables: Iterator[np.ndarray], length: int) -> Iterator[np.ndarray]:
@@ -221,4 +270,4 @@ def _lower_counts(table: np.ndarray, length: int) -> Iterator[np.ndarray]:
 
 def _blocks(table: np.ndarray, length: int, shards: int) -> list[tuple[int, bytes]]:
     parts = counts.by_shard(table[KEY], shards)
-    return [(shard, counts.pack_spelled(table.take(own, axis=1), length)) for shard, own in parts]
+    return [(shard, counts.pack_spelled(table[:, own], length)) for shard, own in parts]

@@ -1,4 +1,4 @@
-"""N-gram counts, split into shards by the hash of the n-gram.
+"""N-gram counts, split into shards by ranges of the hash of the n-gram.
 
 An n-gram's key is a 63-bit hash of the hashes of its words. Tasks exchange tables of sorted keys as
 compressed blocks, one per shard, which take far less room than one Spark row per n-gram. A key does
@@ -6,13 +6,13 @@ not tell its context or suffix, so in training a table is spelled: its last rows
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 from tillworks.llm.arrays import mix
-from tillworks.llm.tasks import runs_of
 
 # The rows of a count table. COUNT is of the n-gram itself. The others describe it as a context:
 # the summed counts of its continuations, and how many of them have a count of 1, 2, or more.
@@ -49,12 +49,15 @@ def unpack(block: bytes) -> np.ndarray:
 
 
 def pack_sorted(table: np.ndarray) -> bytes:
-    """`pack` for a table whose keys ascend, which stores their gaps."""
-    return pack(np.vstack([np.diff(table[KEY], prepend=0), table[1:]]))
+    """`pack` for a table whose keys ascend, which stores the first one and their gaps."""
+    first = int(table[KEY, :1].sum())
+    gaps = np.diff(table[KEY], prepend=first)
+    return first.to_bytes(8, "little") + pack(np.vstack([gaps, table[1:]]))
 
 
 def unpack_sorted(block: bytes) -> np.ndarray:
-    table = unpack(block)
+    table = unpack(block[8:])
+    table[KEY, :1] = int.from_bytes(block[:8], "little")
     np.cumsum(table[KEY], out=table[KEY])
     return table
 
@@ -74,11 +77,15 @@ def unpack_spelled(block: bytes, words: int) -> np.ndarray:
     return np.vstack([keys_of(spelled), rows[:-words], spelled])
 
 
-def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that has any of `keys`, in order, with their places."""
-    homes = (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    return ((int(homes[order[first]]), order[first:end]) for first, end in runs_of(homes[order]))
+def shard_ranges(keys: np.ndarray, shards: int) -> list[slice]:
+    """For every shard, its stretch of the ascending `keys`. Keys so close together pack well."""
+    firsts = np.searchsorted(keys, [(shard << 63) // shards for shard in range(shards)])
+    return [slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(keys)])]
+
+
+def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """Each shard that has any of the ascending `keys`, in order, with their places."""
+    return ((n, own) for n, own in enumerate(shard_ranges(keys, shards)) if own.stop > own.start)
 
 
 def summed(tables: Iterable[np.ndarray], words: int = 0) -> np.ndarray:
@@ -106,11 +113,21 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def sorting_order(keys: np.ndarray) -> np.ndarray:
-    """`argsort`. If there is room, the places ride in the keys, as a plain sort is much faster."""
+    """`argsort`. The places ride in the keys, as a plain sort is much faster.
+
+    If they crowd out the lowest bits, a sort that is quick on nearly sorted keys does the rest.
+    """
     place_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
-        return np.argsort(keys)
-    return np.sort((keys << place_bits) | np.arange(len(keys))) & ((1 << place_bits) - 1)
+    dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 63, 0)
+    order = keys >> dropped
+    order <<= place_bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << place_bits) - 1
+    in_order = keys[order]
+    if (in_order[1:] >= in_order[:-1]).all():
+        return order
+    return order[np.argsort(in_order, kind="stable")]
 
 
 def _merged(tables: list[np.ndarray], words: int) -> np.ndarray:
@@ -118,9 +135,10 @@ def _merged(tables: list[np.ndarray], words: int) -> np.ndarray:
     order = sorting_order(keys)
     firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
     merged = np.empty((len(tables[0]), len(firsts)), np.int64)
-    merged[KEY] = keys[order[firsts]]
+    examples = order[firsts]
+    merged[KEY] = keys[examples]
     for row in range(1, len(merged) - words):
         merged[row] = np.add.reduceat(np.concatenate([t[row] for t in tables])[order], firsts)
     for row in range(-words, 0):
-        merged[row] = np.concatenate([t[row] for t in tables])[order[firsts]]
+        merged[row] = np.concatenate([t[row] for t in tables])[examples]
     return merged

@@ -30,8 +30,8 @@ from tillworks.sources.scratch import freeing_shuffles, materialize
 KEEP_QUANTILE = 0.9
 
 # The join shuffles several times the stored size of the texts, so a large corpus takes turns.
-MAX_PASSES = 5
-DOCUMENTS_PER_PASS = 40_000
+MAX_PASSES = 8
+DOCUMENTS_PER_PASS = 30_000
 
 # A message's `length` is that of the n-grams in it, or one of these for what a slice carries along.
 _LABELS, _HASHES, _IDS = -2, -1, 0
@@ -164,9 +164,7 @@ class _Scorer:
             # The longest n-grams are no contexts, though an empty shard of them has those rows.
             rows = 1 if length == model.order else None
             found = np.hstack([counts.unpack(blocks[length, shard])[:rows] for shard, _ in parts])
-            column_of = np.empty(len(keys), np.int64)
-            column_of[np.concatenate([own for _, own in parts])] = np.arange(len(keys))
-            return found, column_of[key_at if length > 1 else key_at[ids]]
+            return found, key_at if length > 1 else key_at[ids]
 
         chances, passed_down = np.zeros(len(predicted)), np.ones(len(predicted))
         found, column = answers(model.order)

@@ -89,6 +89,12 @@ class TemporaryFolder(Location):
         self._files.delete(self._path, True)
         self._files.cancelDeleteOnExit(self._path)
 
+    def remove_partition(self, column: str, number: int) -> None:
+        """Remove one partition, if it has any rows, of the table that was written here."""
+        for status in self._files.listStatus(self._path):
+            if status.getPath().getName() == f"{column}={number}":
+                self._files.delete(status.getPath(), True)
+
 
 def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path of a printed `Location`, for use inside tasks."""
