@@ -1,8 +1,8 @@
-"""Joins that do not send a hot key to one task."""
+"""Joins and sums that send neither a hot key nor ever more rows to one task."""
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def broadcast_if_few(summary: DataFrame, at_most: int) -> DataFrame:
 def spread_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, by: str
 ) -> DataFrame:
-    """An inner, left or semi join on `key` in which no task gets much more than ROWS_PER_TASK rows.
+    """An inner, left, semi or anti join in which no task gets much more than ROWS_PER_TASK rows.
 
     Adaptive execution splits a hot key only once it has hundreds of compressed megabytes, which
     are gigabytes in a task that sorts and then groups them. Here its rows are dealt out by their
@@ -67,6 +67,45 @@ def spread_join(
     return dealt.repartition(tasks, *keys).join(matches, keys, how).drop("_piece")
 
 
+class SpreadGroups:
+    """The groups of a non-null `key`, of which no task gets much more than ROWS_PER_TASK rows.
+
+    A plain aggregation sizes its tasks by compressed bytes, so with small groups each one holds
+    millions of them. Here the rows are dealt out first, and only hot keys are summed beforehand.
+    `like` is counted and sampled at once. It affects only the balance of the work, so it may be
+    any cheap table with about the same keys as the rows to be grouped.
+    """
+
+    def __init__(self, like: DataFrame, key: str):
+        count = like.count()
+        self._key = key
+        self._tasks = tasks_for(like.sparkSession, count) if count > ROWS_PER_TASK else None
+        self._hot = list(hot_keys(like.where(F.isnotnull(key)), key)) if self._tasks else []
+
+    def totals(self, rows: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:
+        """Each key once, with the total of each named column.
+
+        A total must also hold over partial totals, as sum and max do.
+        """
+        key = F.col(self._key)
+        columns = [total(name).alias(name) for name, total in totals.items()]
+
+        def grouped(part: DataFrame) -> DataFrame:
+            return part.groupBy(key).agg(*columns) if columns else part.distinct()
+
+        rows = rows.where(F.isnotnull(key)).select(key, *totals)
+        if self._hot:
+            is_hot = key.isin(self._hot)
+            rows = rows.where(~is_hot).unionByName(grouped(rows.where(is_hot)))
+        return grouped(rows.repartition(self._tasks, key) if self._tasks else rows)
+
+    def join(self, totals: DataFrame, rows: DataFrame) -> DataFrame:
+        """Join `rows` to `totals` in the tasks that made those, with no sort or broadcast."""
+        if self._tasks:
+            totals, rows = totals.hint("shuffle_hash"), rows.repartition(self._tasks, self._key)
+        return totals.join(rows, self._key)
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use every core, and for none to get more than ROWS_PER_TASK rows."""
     return max(math.ceil(row_count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)

@@ -218,7 +218,10 @@ class StoredTable:
         elif buckets > 1:
             folders = {BUCKET: self._bucket(rows.schema, buckets)}
         arranged = rows.withColumns(folders) if folders else rows
-        if folders and not self._wide:
+        if BUCKET in folders and self._state["found_by"] == self.key:
+            # No key is hot here, so the buckets are of like size and a task takes just one.
+            arranged = arranged.repartitionById(buckets, F.col(BUCKET).cast("int"))
+        elif folders and not self._wide:
             # Rebalancing gives each folder few files, yet splits a large one over many tasks.
             arranged = arranged.hint("rebalance", *folders)
         codec = "zstd" if self._wide else None

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.money import amount, spend_segment
 from tillworks.operators.reports import BEST_SELLERS
 from tillworks.operators.sales import priced_lines
+from tillworks.scaling.joins import SpreadGroups
 from tillworks.sources.schema import ORDERS
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store, with_dates
@@ -130,17 +131,11 @@ def maintain_daily_revenue(
     def add(batch: DataFrame, batch_id: int) -> None:
         sold = _priced(batch, prices).withColumnRenamed("quantity", "units")
         dated = batch.select("order_id", "order_date").dropna()
-        before = materialize(ledger.read(matching=batch.select("order_id").distinct()))
-        after = materialize(
-            before.unionByName(sold, allowMissingColumns=True)
-            .unionByName(dated, allowMissingColumns=True)
-            .groupBy("order_id")
-            .agg(
-                F.max("order_date").alias("order_date"),
-                F.sum("units").alias("units"),
-                F.sum("revenue").alias("revenue"),
-            )
-        )
+        arrived = dated.unionByName(sold, allowMissingColumns=True)
+        by_order = SpreadGroups(batch, "order_id")
+        before = materialize(ledger.read(matching=by_order.totals(batch)))
+        entries = before.unionByName(arrived)
+        after = materialize(by_order.totals(entries, order_date=F.max, units=F.sum, revenue=F.sum))
         difference = day_totals(after, 1).unionByName(day_totals(before, -1))
         # The days go first: a repeated batch must find the ledger as it was before it.
         days.upsert(days.summed_with(difference), batch_id)
