@@ -1,19 +1,30 @@
 """The orders that one task holds do not grow with the store, and no result depends on that."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.stores import lines, order, product
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, final_plan, rows_of
 from tests.test_streaming import Arrivals
-from tillworks.definitions import sql_definition
+from tillworks import year_review
+from tillworks.definitions import defined_jobs, sql_definition
+from tillworks.operators.reports import low_stock
+from tillworks.operators.sales import order_sales
 from tillworks.plans import streams
 from tillworks.scaling import joins
+from tillworks.session import session_settings
 from tillworks.sources import tables
 from tillworks.sources.scratch import materialize
 
 ROWS_PER_TASK = 200
 
+JOBS = [
+    year_review.report_batch_export,
+]
+
 
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
@@ -63,3 +74,32 @@ def test_each_bucket_of_a_keyed_table_has_its_own_writing_task(spark, tmp_path,
     writers = [file.name.split("-")[1] for file in tmp_path.glob("*/bucket=*/*.parquet")]
     assert len(set(writers)) == len(writers) > 1
     assert_same_rows(rows_of(table.read()), rows_of(rows))
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_jobs_deal_out_their_orders_and_keep_their_rows(spark, messy_dir, monkeypatch, job):
+    sizes = []
+
+    def noted(*arguments):
+        sizes.extend(task_sizes(sold := order_sales(*arguments)))
+        return sold
+
+    for user in ("operators.clients", "operators.estimates", "operators.reports", "plans.reports"):
+        monkeypatch.setattr(f"tillworks.{user}.order_sales", noted)
+    result = job(spark, messy_dir)
+    monkeypatch.undo()
+    assert max(sizes) < min(ROWS_PER_TASK, sum(sizes) / 2)
+    if job.__name__ in defined_jobs():
+        assert_matches_sql(result, messy_dir, sql_definition(job.__name__))
+    else:
+        assert_same_rows(rows_of(result), rows_of(job(spark, messy_dir)))
+
+
+def test_recent_demand_is_found_without_sorting_the_lines(spark, messy, monkeypatch, capsys):
+    as_of = date(2025, 6, 1)
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(result := low_stock(messy, as_of=as_of), capsys)
+    monkeypatch.undo()
+    assert not re.search(r"Sort \[order_id", plan)
+    assert any(units for (units,) in rows_of(result, "recent_units"))
+    assert_same_rows(rows_of(result), rows_of(low_stock(messy, as_of=as_of)))

@@ -21,7 +21,7 @@ from tillworks.functions.money import (
 )
 from tillworks.functions.product_rules import LOW_STOCK
 from tillworks.operators.sales import order_sales
-from tillworks.scaling.joins import broadcast_if_few, skew_join
+from tillworks.scaling.joins import broadcast_if_few, skew_join, spread_join
 from tillworks.sources.store import Store
 
 BEST_SELLERS = 10
@@ -144,8 +144,9 @@ def low_stock(
     dated ahead count as demand too.
     """
     since = (as_of or datetime.now(UTC).date()) - timedelta(days=days)
+    recent_orders = store.dated_orders(first=since)
     recent = (
-        store.order_items.join(store.dated_orders(first=since), "order_id", "left_semi")
+        spread_join(store.order_items, recent_orders, "order_id", "left_semi", by="order_item_id")
         .groupBy("article")
         .agg(F.sum("quantity").alias("recent_units"))
     )

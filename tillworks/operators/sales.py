@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import amount
-from tillworks.scaling.joins import spread_join
+from tillworks.scaling.joins import SpreadGroups, spread_join
 from tillworks.sources.store import Store
 
 
@@ -33,12 +33,10 @@ def sale_lines(store: Store, orders: DataFrame | None = None) -> DataFrame:
 
 def order_sales(store: Store, orders: DataFrame | None = None) -> DataFrame:
     """The orders that have a sale, with their units and revenue. `orders` narrows the orders."""
-    totals = (
-        priced_lines(store)
-        .groupBy("order_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
-    )
-    return totals.join(store.orders if orders is None else orders, "order_id")
+    by_order = SpreadGroups(store.order_items, "order_id")
+    sold = priced_lines(store).withColumnRenamed("quantity", "units")
+    totals = by_order.totals(sold, units=F.sum, revenue=F.sum)
+    return by_order.join(totals, store.orders if orders is None else orders)
 
 
 def product_sales(store: Store, how: str = "inner") -> DataFrame:
