@@ -11,6 +11,7 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, assert_same_rows, fin
 from tests.test_streaming import Arrivals
 from tillworks import year_review
 from tillworks.definitions import defined_jobs, sql_definition
+from tillworks.operators.quality import orphan_references
 from tillworks.operators.reports import low_stock
 from tillworks.operators.sales import order_sales
 from tillworks.plans import streams
@@ -23,6 +24,7 @@ ROWS_PER_TASK = 200
 
 JOBS = [
     year_review.report_batch_export,
+    year_review.store_day_close,
 ]
 
 
@@ -103,3 +105,10 @@ def test_recent_demand_is_found_without_sorting_the_lines(spark, messy, monkeypa
     assert not re.search(r"Sort \[order_id", plan)
     assert any(units for (units,) in rows_of(result, "recent_units"))
     assert_same_rows(rows_of(result), rows_of(low_stock(messy, as_of=as_of)))
+
+
+def test_references_are_checked_without_sorting_the_lines(spark, messy, messy_dir, capsys):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = final_plan(orphans := orphan_references(messy), capsys)
+    assert not re.search(r"Sort \[(order_id|article)", plan)
+    assert_matches_sql(orphans, messy_dir, sql_definition("orphan_references"))

@@ -11,7 +11,7 @@ from tillworks.functions.frames import union_all
 from tillworks.functions.money import AMOUNT
 from tillworks.functions.product_rules import INSERT, VALUE_LIMITS
 from tillworks.scaling.copies import numbered_copies
-from tillworks.scaling.joins import skew_join
+from tillworks.scaling.joins import skew_join, spread_join
 from tillworks.sources.schema import PRODUCT_CHANGES, PRODUCTS, Table
 from tillworks.sources.store import Store
 
@@ -42,12 +42,14 @@ def bulk_load_violations(store: Store) -> DataFrame:
 
 def orphan_references(store: Store) -> DataFrame:
     """Every non-null foreign key that matches no row of its parent table."""
+
+    def orphans(child: Table, parent: Table) -> DataFrame:
+        referring = store.table(child).where(F.isnotnull(parent.key))
+        return spread_join(referring, store.table(parent), parent.key, "left_anti", by=child.key)
+
     tables = store.own_tables()
     return union_all(
-        store.table(child)
-        .where(F.isnotnull(parent.key))
-        .join(store.table(parent), parent.key, "left_anti")
-        .select(
+        orphans(child, parent).select(
             *_place(child),
             F.lit(parent.key).alias("column_name"),
             F.lit("foreign_key").alias("rule"),
