@@ -14,7 +14,7 @@ from tillworks.definitions import defined_jobs, sql_definition
 from tillworks.operators.quality import orphan_references
 from tillworks.operators.reports import low_stock
 from tillworks.operators.sales import order_sales
-from tillworks.plans import sales, streams
+from tillworks.plans import reports, sales, streams
 from tillworks.scaling import joins
 from tillworks.session import session_settings
 from tillworks.sources import tables
@@ -27,6 +27,7 @@ JOBS = [
     year_review.store_day_close,
     sales.approx_order_value_quantiles,
     year_review.client_segment_migration,
+    reports.loyal_clients,
 ]
 
 
