@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import month_label, month_number
 from tillworks.functions.money import AMOUNT, SEGMENT_BOUNDS, spend_segment
-from tillworks.operators.sales import order_sales
+from tillworks.operators.sales import client_sales, order_sales
 from tillworks.scaling.ordering import exact_quantiles
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -88,16 +88,15 @@ def client_segment_migration(
     """
 
     def revenue_in(wanted: int) -> Column:
-        return F.sum(F.when(F.year("order_date") == wanted, F.col("revenue")))
+        return F.when(F.year("order_date") == wanted, F.col("revenue"))
 
     def tier(revenue: str) -> Column:
         return F.when(F.isnull(revenue), NO_SEGMENT).otherwise(spend_segment(revenue, bounds))
 
+    sold = order_sales(store, store.dated_orders(date(year - 1, 1, 1), date(year, 12, 31)))
+    by_year = sold.withColumns({"before": revenue_in(year - 1), "after": revenue_in(year)})
     return (
-        order_sales(store, store.dated_orders(date(year - 1, 1, 1), date(year, 12, 31)))
-        .groupBy("user_id")
-        .agg(revenue_in(year - 1).alias("before"), revenue_in(year).alias("after"))
-        .join(store.users.select("user_id"), "user_id")
+        client_sales(store, by_year, before=F.sum, after=F.sum)
         .groupBy(tier("before").alias("from_segment"), tier("after").alias("to_segment"))
         .agg(
             F.count("*").alias("client_count"),

@@ -8,7 +8,9 @@ The aggregates here sum lines before the second join, so that a best seller or a
 it as one row. Columns that a caller does not use are pruned from the scans.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import amount
@@ -39,6 +41,21 @@ def order_sales(store: Store, orders: DataFrame | None = None) -> DataFrame:
     return by_order.join(totals, store.orders if orders is None else orders)
 
 
+def client_sales(store: Store, sold: DataFrame, **totals: Callable[[str], Column]) -> DataFrame:
+    """The users who have orders in `sold`, with the total of each named column over those orders.
+
+    A task takes a bounded number of clients, and a busy account is summed by many. So a total must
+    also hold over partial totals, as sum and max do.
+    """
+    by_client = SpreadGroups(store.orders, "user_id")
+    summed = (
+        by_client.subtotals(sold, **totals)
+        .groupBy("user_id")
+        .agg(*(total(name).alias(name) for name, total in totals.items()))
+    )
+    return by_client.join(summed, store.users)
+
+
 def product_sales(store: Store, how: str = "inner") -> DataFrame:
     """Products with their units and revenue. With how='left', unsold ones stay, with nulls."""
     ordered = store.order_items.join(store.orders, "order_id", "left_semi")

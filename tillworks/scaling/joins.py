@@ -97,7 +97,24 @@ class SpreadGroups:
         if self._hot:
             is_hot = key.isin(self._hot)
             rows = rows.where(~is_hot).unionByName(grouped(rows.where(is_hot)))
-        return grouped(rows.repartition(self._tasks, key) if self._tasks else rows)
+        return grouped(self._dealt(rows))
+
+    def subtotals(
+        self, rows: DataFrame, *within: str, **totals: Callable[[str], Column]
+    ) -> DataFrame:
+        """Partial totals per key and value of the columns `within`, each key's in one task.
+
+        Unlike `totals`, this reads `rows` once, so they may be costly to compute. A hot key has
+        such totals for each task that its rows come from; those of any other key are complete.
+        """
+        columns = [total(name).alias(name) for name, total in totals.items()]
+        rows = rows.where(F.isnotnull(self._key)).select(self._key, *within, *totals)
+        if not self._hot:
+            return self._dealt(rows).groupBy(self._key, *within).agg(*columns)
+        piece = F.when(F.col(self._key).isin(self._hot), F.spark_partition_id())
+        pieces = self._dealt(rows.withColumn("_piece", piece), "_piece")
+        summed = pieces.groupBy(self._key, "_piece", *within).agg(*columns)
+        return self._dealt(summed.drop("_piece"))
 
     def join(self, totals: DataFrame, rows: DataFrame) -> DataFrame:
         """Join `rows` to `totals` in the tasks that made those, with no sort or broadcast."""
@@ -105,6 +122,9 @@ class SpreadGroups:
             totals, rows = totals.hint("shuffle_hash"), rows.repartition(self._tasks, self._key)
         return totals.join(rows, self._key)
 
+    def _dealt(self, rows: DataFrame, *also_by: str) -> DataFrame:
+        return rows.repartition(self._tasks, self._key, *also_by) if self._tasks else rows
+
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use every core, and for none to get more than ROWS_PER_TASK rows."""
