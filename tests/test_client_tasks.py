@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, assert_same_rows, final_plan, rows
 from tests.test_task_sizes import ROWS_PER_TASK, task_sizes
 from tillworks import Store
 from tillworks.definitions import sql_definition
-from tillworks.operators import clients
+from tillworks.operators import clients, reports
 from tillworks.scaling import joins
 
 CLIENTS = 500
@@ -70,3 +70,11 @@ def test_segment_migration_deals_out_its_clients(crowded, crowded_dir, capsys):
     moves = clients.client_segment_migration(crowded, 2025)
     assert_matches_sql(moves, crowded_dir, sql_definition("client_segment_migration"))
     assert_clients_are_dealt_out(final_plan(moves, capsys))
+
+
+def test_loyal_clients_are_summed_and_sorted_in_small_tasks(crowded, crowded_dir, capsys):
+    loyal = reports.loyal_clients(crowded)
+    assert_matches_sql(loyal, crowded_dir, sql_definition("loyal_clients"), ordered=True)
+    assert_clients_are_dealt_out(final_plan(loyal, capsys))
+    sizes = task_sizes(loyal)
+    assert max(sizes) <= ROWS_PER_TASK < sum(sizes)

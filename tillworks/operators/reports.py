@@ -20,8 +20,8 @@ from tillworks.functions.money import (
     spend_segment,
 )
 from tillworks.functions.product_rules import LOW_STOCK
-from tillworks.operators.sales import order_sales
-from tillworks.scaling.joins import broadcast_if_few, skew_join, spread_join
+from tillworks.operators.sales import client_sales, order_sales
+from tillworks.scaling.joins import broadcast_if_few, skew_join, spread_join, spread_sort
 from tillworks.sources.store import Store
 
 BEST_SELLERS = 10
@@ -175,10 +175,9 @@ def loyal_clients(
     `units_pct` is their share of the units on all lines, also those that are no sale.
     """
     all_units = store.order_items.agg(F.sum("quantity")).scalar()
-    return (
-        _totals_by(store, sold, "user_id")
+    regulars = (
+        _client_totals(store, sold)
         .where(F.col("order_count") > more_than)
-        .join(store.users, "user_id")
         .withColumn("all_units", all_units)
         .select(
             "user_id",
@@ -189,8 +188,8 @@ def loyal_clients(
             "revenue",
             _average_order(),
         )
-        .orderBy(F.desc("revenue"), "user_id")
     )
+    return _by_spend(store, regulars)
 
 
 def order_status_stats(store: Store, *, sold: DataFrame | None = None) -> DataFrame:
@@ -236,5 +235,15 @@ def _totals_by(store: Store, sold: DataFrame | None, group: Column | str) -> Dat
     )
 
 
+def _client_totals(store: Store, sold: DataFrame | None) -> DataFrame:
+    """The users who have a sale, with their order count, units and revenue."""
+    orders = (order_sales(store) if sold is None else sold).withColumn("order_count", F.lit(1))
+    return client_sales(store, orders, order_count=F.sum, units=F.sum, revenue=F.sum)
+
+
+def _by_spend(store: Store, clients: DataFrame) -> DataFrame:
+    return spread_sort(clients, F.desc("revenue"), "user_id", at_most=store.users.count())
+
+
 def _average_order() -> Column:
     return rounded_ratio("revenue", "order_count").alias("avg_order")

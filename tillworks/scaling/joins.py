@@ -1,4 +1,4 @@
-"""Joins and sums that send neither a hot key nor ever more rows to one task."""
+"""Joins, sums and sorts that send neither a hot key nor ever more rows to one task."""
 
 import math
 from collections import defaultdict
@@ -126,6 +126,13 @@ class SpreadGroups:
         return rows.repartition(self._tasks, self._key, *also_by) if self._tasks else rows
 
 
+def spread_sort(rows: DataFrame, *order: Column | str, at_most: int) -> DataFrame:
+    """Sort `at_most` rows in tasks of which none gets much more than ROWS_PER_TASK."""
+    if at_most > ROWS_PER_TASK:
+        rows = rows.repartitionByRange(tasks_for(rows.sparkSession, at_most), *order)
+    return rows.orderBy(*order)
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks to use every core, and for none to get more than ROWS_PER_TASK rows."""
     return max(math.ceil(row_count / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
