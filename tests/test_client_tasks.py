@@ -78,3 +78,9 @@ def test_loyal_clients_are_summed_and_sorted_in_small_tasks(crowded, crowded_dir
     assert_clients_are_dealt_out(final_plan(loyal, capsys))
     sizes = task_sizes(loyal)
     assert max(sizes) <= ROWS_PER_TASK < sum(sizes)
+
+
+def test_cohorts_deal_out_their_clients_and_count_a_busy_one_once(crowded, crowded_dir, capsys):
+    cohorts = clients.client_cohort_retention(crowded)
+    assert_matches_sql(cohorts, crowded_dir, sql_definition("client_cohort_retention"))
+    assert_clients_are_dealt_out(final_plan(cohorts, capsys))

@@ -11,6 +11,7 @@ from tillworks.functions.columns import or_zero
 from tillworks.functions.dates import month_label, month_number
 from tillworks.functions.money import AMOUNT, SEGMENT_BOUNDS, spend_segment
 from tillworks.operators.sales import client_sales, order_sales
+from tillworks.scaling.joins import SpreadGroups
 from tillworks.scaling.ordering import exact_quantiles
 from tillworks.sources.scratch import materialize
 from tillworks.sources.store import Store
@@ -56,17 +57,20 @@ def client_rfm_scores(store: Store, as_of: date) -> DataFrame:
 
 def client_cohort_retention(store: Store) -> DataFrame:
     """For the clients who first bought in each month: how many buy later, and for how much."""
-    # A client has at most one row per calendar month here, and a cohort one per later month.
-    active = (
-        order_sales(store, store.dated_orders())
-        .groupBy("user_id", month_number("order_date").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(store.users.select("user_id"), "user_id")
-        .withColumn("cohort", F.min("month").over(Window.partitionBy("user_id")))
+    sold = order_sales(store, store.dated_orders()).withColumn("month", month_number("order_date"))
+    by_client = SpreadGroups(store.orders, "user_id", weight=2)
+    history = Window.partitionBy("user_id").orderBy("month")
+    # A busy account has several subtotals in a month, and only the first counts it as active.
+    months = by_client.subtotals(sold, "month", revenue=F.sum).withColumns(
+        {
+            "cohort": F.min("month").over(history),
+            "opens_month": ~F.lag("month").over(history).eqNullSafe(F.col("month")),
+        }
     )
+    active = by_client.join(months, store.users.select("user_id"))
     cells = active.groupBy(
         "cohort", (F.col("month") - F.col("cohort")).cast("long").alias("months_since")
-    ).agg(F.count("*").alias("active_clients"), F.sum("revenue").alias("revenue"))
+    ).agg(F.count_if("opens_month").alias("active_clients"), F.sum("revenue").alias("revenue"))
     # The whole cohort is active in its first month.
     size = F.max("active_clients").over(Window.partitionBy("cohort"))
     return cells.withColumn("cohort_size", size).select(

@@ -73,11 +73,12 @@ class SpreadGroups:
     A plain aggregation sizes its tasks by compressed bytes, so with small groups each one holds
     millions of them. Here the rows are dealt out first, and only hot keys are summed beforehand.
     `like` is counted and sampled at once. It affects only the balance of the work, so it may be
-    any cheap table with about the same keys as the rows to be grouped.
+    any cheap table with about the same keys as the rows to be grouped. Each of its rows counts
+    `weight` times, which gives smaller tasks to totals that are nearly as many as the rows.
     """
 
-    def __init__(self, like: DataFrame, key: str):
-        count = like.count()
+    def __init__(self, like: DataFrame, key: str, weight: int = 1):
+        count = like.count() * weight
         self._key = key
         self._tasks = tasks_for(like.sparkSession, count) if count > ROWS_PER_TASK else None
         self._hot = list(hot_keys(like.where(F.isnotnull(key)), key)) if self._tasks else []
