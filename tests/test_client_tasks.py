@@ -1,6 +1,7 @@
 """The clients that one task holds do not grow with the store, and no result depends on that."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillworks import Store
 from tillworks.definitions import sql_definition
 from tillworks.operators import clients, reports
 from tillworks.scaling import joins
+from tillworks.sources.scratch import materialize
 
 CLIENTS = 500
 ORDERS = 3000
@@ -84,3 +86,16 @@ def test_cohorts_deal_out_their_clients_and_count_a_busy_one_once(crowded, crowd
     cohorts = clients.client_cohort_retention(crowded)
     assert_matches_sql(cohorts, crowded_dir, sql_definition("client_cohort_retention"))
     assert_clients_are_dealt_out(final_plan(cohorts, capsys))
+
+
+def test_rfm_scores_deal_out_their_clients(crowded, crowded_dir, capsys, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(final_plan(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(clients, "materialize", noted)
+    scores = clients.client_rfm_scores(crowded, date(2025, 12, 31))
+    assert_matches_sql(scores, crowded_dir, sql_definition("client_rfm_scores"))
+    assert_clients_are_dealt_out(*plans)

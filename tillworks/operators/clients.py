@@ -26,16 +26,10 @@ def client_rfm_scores(store: Store, as_of: date) -> DataFrame:
     A score is 1 plus the number of whole fifths of all clients who are strictly worse, so equal
     values score alike. That is the number of quintile bounds a client beats, so no one is ranked.
     """
-    clients = materialize(
-        order_sales(store, store.dated_orders(last=as_of))
-        .groupBy("user_id")
-        .agg(
-            F.datediff(F.lit(as_of), F.max("order_date")).cast("long").alias("recency_days"),
-            F.count("*").alias("order_count"),
-            F.sum("revenue").alias("revenue"),
-        )
-        .join(store.users.select("user_id"), "user_id")
-    )
+    sold = order_sales(store, store.dated_orders(last=as_of)).withColumn("order_count", F.lit(1))
+    totals = client_sales(store, sold, order_date=F.max, order_count=F.sum, revenue=F.sum)
+    recency = F.datediff(F.lit(as_of), "order_date").cast("long").alias("recency_days")
+    clients = materialize(totals.select("user_id", recency, "order_count", "revenue"))
     merits = {
         "recency_score": -F.col("recency_days"),
         "frequency_score": F.col("order_count"),
