@@ -99,3 +99,11 @@ def test_rfm_scores_deal_out_their_clients(crowded, crowded_dir, capsys, monkeyp
     scores = clients.client_rfm_scores(crowded, date(2025, 12, 31))
     assert_matches_sql(scores, crowded_dir, sql_definition("client_rfm_scores"))
     assert_clients_are_dealt_out(*plans)
+
+
+def test_client_segments_are_summed_and_sorted_in_small_tasks(crowded, crowded_dir, capsys):
+    segments = reports.client_segmentation(crowded)
+    assert_matches_sql(segments, crowded_dir, sql_definition("client_segmentation"), ordered=True)
+    assert_clients_are_dealt_out(final_plan(segments, capsys))
+    sizes = task_sizes(segments)
+    assert max(sizes) <= ROWS_PER_TASK < sum(sizes)

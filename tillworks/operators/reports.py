@@ -100,13 +100,12 @@ def client_segmentation(
     store: Store, bounds: Sequence[int] = SEGMENT_BOUNDS, *, sold: DataFrame | None = None
 ) -> DataFrame:
     """Orders, spend, average order and spend tier of every user with a sale, by spend."""
-    return (
-        _totals_by(store, sold, "user_id")
-        .join(store.users, "user_id")
+    clients = (
+        _client_totals(store, sold)
         .withColumn("segment", spend_segment("revenue", bounds))
         .select("user_id", "full_name", "order_count", "revenue", _average_order(), "segment")
-        .orderBy(F.desc("revenue"), "user_id")
     )
+    return _by_spend(store, clients)
 
 
 def discount_above_average(store: Store) -> DataFrame:
